@@ -1,0 +1,251 @@
+"""Forecasts for every series, each by the model that suits it, in windows and aggregates only.
+
+A series is first freed of spikes, of its seasonal pattern if it has one, and of the time before a break
+in its level. Six models then compete by the Bayesian information criterion. All are cases of
+
+    value = constant + first * (value a quarter ago) + second * (value two quarters ago) + noise,
+
+so one set of moments per series fits and scores them all. Gaps are never filled in: only unbroken runs
+of three quarters enter the moments. A series with too few such runs carries its last value forward.
+"""
+
+from collections.abc import Sequence
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.columns import once
+from quartermill.functions.moments import moments
+from quartermill.functions.quarters import ANNUAL_MEAN, PLAUSIBLE_YEARS, QUARTERS, period_of, quarter_number, year_of
+from quartermill.operators.skew import lookup
+from quartermill.plans.analytics.movements import factor_at, in_time, unbroken_lag, whole_series, with_seasonal_factors
+from quartermill.plans.layers.gold import in_periods, in_years
+from quartermill.sources.scratch import stage
+
+# A move of more than this many typical steps is a spike if it is undone at once, and otherwise a jump.
+_UNUSUAL_STEPS = 6
+# The F statistic above which a seasonal pattern is believed.
+_SEASONAL_EVIDENCE = 4
+# The fewest quarters from which anything is estimated.
+_MIN_QUARTERS = 8
+# Coefficients closer to 1 than this cannot be told from a random walk, and may explode.
+_STABLE = 0.95
+
+
+def forecastable(values: DataFrame) -> DataFrame:
+    """Current values on the calendar. A series that has only yearly means gets each as its fourth quarter."""
+    is_quarter = in_periods()
+    rows = values.where(in_periods([*QUARTERS, ANNUAL_MEAN]) & in_years(*PLAUSIBLE_YEARS))
+    rows = rows.withColumn("is_used", is_quarter | ~F.bool_or(is_quarter).over(whole_series())).where("is_used")
+    period = F.when(is_quarter, F.col("period")).otherwise(QUARTERS[-1])
+    return rows.select("series_id", period.alias("period"), quarter_number(F.col("year"), period).alias("quarter"), "value")
+
+
+def fit_models(quarters: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per series with its chosen ``model`` and all that ``project`` needs."""
+    described = catalog.select("series_id", "duration_code", (F.col("seasonal") == "S").alias("is_adjusted"))
+    rows = quarters.join(described, "series_id", "left").fillna({"duration_code": "", "is_adjusted": False})
+    fits = stage(_choose_models(_summarize(_since_break(_without_season(_without_spikes(rows))))), "models")
+    # A series too short to show its own noise borrows that of its kind.
+    usual = fits.groupBy("duration_code").agg(F.percentile_approx("variance", 0.5).alias("usual_variance"))
+    return lookup(fits, usual, ["duration_code"]).withColumn("variance", F.coalesce("variance", "usual_variance"))
+
+
+def project(fits: DataFrame, quarters_ahead: int = 4, levels: Sequence[int] = (80, 95)) -> DataFrame:
+    """The ``forecast`` of the quarters after each series' last, with an interval for each percent level."""
+    model, quarter = F.col("model"), F.col("origin") + F.col("horizon")
+
+    def state(now: Column, past: Column, shock: Column, past_shock: Column, noise: Column) -> Column:
+        fields = {"now": now, "past": past, "shock": shock, "past_shock": past_shock, "noise": noise}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def advance(at: Column, _: Column) -> Column:
+        value = model["constant"] + model["first"] * at["now"] + model["second"] * at["past"]
+        shock = model["first"] * at["shock"] + model["second"] * at["past_shock"]
+        return state(value, at["now"], shock, at["shock"], at["noise"] + at["shock"] ** 2)
+
+    start = state(F.col("last_value"), F.col("value_before"), F.lit(1.0), F.lit(0.0), F.lit(0.0))
+    paths = fits.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(quarters_ahead))))
+    paths = paths.select("*", once(end=F.aggregate(F.sequence(F.col("last_quarter") + 1, quarter), start, advance)))
+
+    forecast, spread = F.col("end.now") + factor_at(quarter), F.sqrt(F.col("variance") * F.col("end.noise"))
+    bounds = []
+    for level in levels:
+        width = _student_quantile(0.5 + level / 200, F.greatest(F.col("steps"), F.lit(2))) * spread
+        bounds += [(forecast - width).alias(f"lower_{level}"), (forecast + width).alias(f"upper_{level}")]
+    return paths.select(
+        "series_id",
+        year_of(quarter).alias("year"),
+        period_of(quarter).alias("period"),
+        "horizon",
+        forecast.alias("forecast"),
+        *bounds,
+        model["name"].alias("model"),
+        "is_seasonal",
+        year_of(F.col("break_quarter")).alias("break_year"),
+        "quarters_used",
+    )
+
+
+def backtest(quarters: DataFrame, catalog: DataFrame, quarters_ahead: int = 4) -> DataFrame:
+    """Forecast each series' last quarters from those before, and score it per kind of series and horizon.
+
+    ``naive_error`` is the mean absolute error of repeating the last value, which a model has to beat.
+    """
+    is_hidden = F.col("quarter") > F.max("quarter").over(whole_series()) - quarters_ahead
+    marked = stage(quarters.withColumn("is_hidden", is_hidden), "backtest")
+    past = marked.where(~F.col("is_hidden"))
+    naive = past.groupBy("series_id").agg(F.max_by("value", "quarter").alias("naive"))
+    outcomes = (
+        project(fit_models(past, catalog), quarters_ahead)
+        .withColumn("quarter", quarter_number(F.col("year"), F.col("period")))
+        .join(marked.where("is_hidden").select("series_id", "quarter", "value"), ["series_id", "quarter"])
+        .join(naive, "series_id")
+        .join(catalog.select("series_id", "duration_code"), "series_id", "left")
+    )
+    return outcomes.groupBy("duration_code", "horizon").agg(
+        F.count("*").alias("forecast_count"),
+        F.expr("avg(abs(value - forecast))").alias("mean_error"),
+        F.expr("avg(abs(value - naive))").alias("naive_error"),
+        F.expr("avg(int(value BETWEEN lower_80 AND upper_80))").alias("coverage_80"),
+        F.expr("avg(int(value BETWEEN lower_95 AND upper_95))").alias("coverage_95"),
+    )
+
+
+def _neighbour(rows_back: int, name: str = "value") -> Column:
+    return F.lag(name, rows_back).over(in_time())
+
+
+def _without_spikes(rows: DataFrame) -> DataFrame:
+    """Drop values that lie far to the same side of their two nearest neighbours."""
+    value, left, right = F.col("value"), F.col("above_left"), F.col("above_right")
+    rows = rows.withColumns(
+        {
+            "step": F.abs(value - _neighbour(1)),
+            "above_left": value - F.coalesce(_neighbour(1), _neighbour(-2)),
+            "above_right": value - F.coalesce(_neighbour(-1), _neighbour(2)),
+        }
+    ).withColumns(
+        {
+            "origin": F.max("quarter").over(whole_series()),
+            "unusual": F.when(
+                F.count("step").over(whole_series()) >= _MIN_QUARTERS,
+                F.percentile("step", 0.6).over(whole_series()) * _UNUSUAL_STEPS,
+            ),
+        }
+    )
+    is_spike = (left * right > 0) & (F.least(F.abs(left), F.abs(right)) > F.col("unusual"))
+    return rows.where(~F.coalesce(is_spike, F.lit(False)))
+
+
+def _without_season(rows: DataFrame) -> DataFrame:
+    """Subtract the seasonal factors, unless the source has done so or they are no clearer than noise."""
+    factor, swing = factor_at(F.col("quarter")), F.col("swing")
+    count = F.count(swing).over(whole_series())
+    pattern = F.sum(F.when(swing.isNotNull(), factor * factor)).over(whole_series()) * (count - len(QUARTERS))
+    noise = F.sum((swing - factor) * (swing - factor)).over(whole_series()) * (len(QUARTERS) - 1)
+    is_seasonal = ~F.col("is_adjusted") & (count >= _MIN_QUARTERS) & (pattern > _SEASONAL_EVIDENCE * noise)
+    return (
+        with_seasonal_factors(rows)
+        .withColumn("is_seasonal", F.coalesce(is_seasonal, F.lit(False)))
+        .withColumn("factors", F.when(F.col("is_seasonal"), F.col("factors")).otherwise(F.lit([0.0] * len(QUARTERS))))
+        .withColumn("value", F.col("value") - factor)
+    )
+
+
+def _since_break(rows: DataFrame) -> DataFrame:
+    """Keep only the later part of a series that two levels explain better than slow drifting does."""
+    value, size, before = F.col("value"), F.col("size"), F.col("count_before")
+    earlier = in_time().rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns(
+        {
+            "count_before": F.count("*").over(earlier),
+            "sum_before": F.sum(value).over(earlier),
+            "step": value - _neighbour(1),
+            "size": F.count("*").over(whole_series()),
+            "mean": F.avg(value).over(whole_series()),
+            "spread": F.var_pop(value).over(whole_series()),
+        }
+    )
+    # The variance that splitting the series before this row explains.
+    gain = (F.col("sum_before") - before * F.col("mean")) ** 2 / (before * (size - before))
+    gain = F.when(F.least(before, size - before) >= _MIN_QUARTERS, gain)
+    left_by_break = 1 - F.try_divide(F.max(gain).over(whole_series()), "spread")
+    persistence = 1 - F.try_divide(F.avg(F.col("step") * F.col("step")).over(whole_series()), 2 * F.col("spread"))
+    is_break = left_by_break * F.pow(size, 3 / size) < 1 - persistence**2
+    rows = rows.withColumn("break_quarter", F.when(is_break, F.max_by("quarter", gain).over(whole_series())))
+    return rows.where(F.col("quarter") >= F.coalesce("break_quarter", F.lit(0)))
+
+
+def _summarize(rows: DataFrame) -> DataFrame:
+    """Per series its last state, and the moments of runs of three quarters that hold no jump."""
+    value, step, elapsed = F.col("value"), F.col("step"), F.col("elapsed")
+    rows = rows.withColumns(
+        {
+            "step": value - _neighbour(1),
+            "elapsed": F.col("quarter") - _neighbour(1, "quarter"),
+            **{f"x{lag}": unbroken_lag(lag) for lag in range(3)},
+        }
+    )
+    largest_step = F.greatest(F.abs(step), F.abs(F.col("x1") - F.col("x2")))
+    is_run = F.col("x2").isNotNull() & ((largest_step <= F.col("unusual")) | (F.col("unusual") == 0))
+    runs = {f"x{lag}": F.when(is_run, F.col(f"x{lag}")) for lag in range(3)}
+    return rows.withColumns(runs).groupBy("series_id", "duration_code", "origin", "factors", "is_seasonal", "break_quarter").agg(
+        *moments(list(runs)),
+        F.count("*").cast("int").alias("quarters_used"),
+        F.count(step).alias("steps"),
+        F.avg(step * step / elapsed).alias("step_variance"),
+        F.max("quarter").alias("last_quarter"),
+        F.max_by(value, "quarter").alias("last_value"),
+        F.max_by(value - F.coalesce(step / elapsed, F.lit(0.0)), "quarter").alias("value_before"),
+    )
+
+
+def _choose_models(series: DataFrame) -> DataFrame:
+    """Add the ``model`` with the best criterion, and the ``variance`` of its error one quarter ahead."""
+    n, mean = F.col("n"), F.col("means")
+
+    def cov(a: int, b: int) -> Column:
+        return F.col("covariances")[a][b]
+
+    def candidate(name: str, size: int, first: Column, second: Column, allowed: Column) -> Column:
+        fields = F.lit(name).alias("name"), F.lit(size).alias("size"), first.alias("first"), second.alias("second")
+        return F.when(allowed, F.struct(*fields))
+
+    def scored(model: Column) -> Column:
+        first, second, size = model["first"], model["second"], model["size"]
+        offset = mean[0] - first * mean[1] - second * mean[2]
+        constant = F.when(size > 0, offset).otherwise(0.0)
+        explained = first * (2 * cov(0, 1) - first * cov(1, 1) - 2 * second * cov(1, 2)) + second * (2 * cov(0, 2) - second * cov(2, 2))
+        error = F.greatest(cov(0, 0) - explained + (offset - constant) ** 2, F.lit(1e-12))
+        return _model(n * F.log(error) + size * F.log(n), model["name"], constant, first, second, error * (n + size) / (n - size))
+
+    zero, one, always = F.lit(0.0), F.lit(1.0), F.lit(True)
+    pull = F.try_divide(cov(0, 1), cov(1, 1))
+    momentum = F.try_divide(cov(0, 1) - cov(0, 2) - cov(1, 1) + cov(1, 2), cov(1, 1) - 2 * cov(1, 2) + cov(2, 2))
+    determinant = cov(1, 1) * cov(2, 2) - cov(1, 2) ** 2
+    near = F.try_divide(cov(0, 1) * cov(2, 2) - cov(0, 2) * cov(1, 2), determinant)
+    far = F.try_divide(cov(0, 2) * cov(1, 1) - cov(0, 1) * cov(1, 2), determinant)
+    candidates = F.array(
+        candidate("random_walk", 0, one, zero, always),
+        candidate("mean", 1, zero, zero, always),
+        candidate("drift", 1, one, zero, always),
+        candidate("mean_reverting", 2, pull, zero, F.abs(pull) < _STABLE),
+        candidate("damped_trend", 2, 1 + momentum, -momentum, F.abs(momentum) < _STABLE),
+        candidate("cycle", 3, near, far, (F.abs(near) + far < _STABLE) & (far > -_STABLE)),
+    )
+    fallback = _model(zero, F.lit("last_value"), zero, one, zero, F.when(F.col("steps") >= 3, F.col("step_variance")))
+    best = F.when(n >= _MIN_QUARTERS, F.array_min(F.transform(F.array_compact(candidates), scored))).otherwise(fallback)
+    return series.select("*", once(model=best)).withColumn("variance", F.col("model.variance")).drop("means", "covariances")
+
+
+def _model(*values: Column) -> Column:
+    names = ("criterion", "name", "constant", "first", "second", "variance")
+    return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
+
+
+def _student_quantile(probability: float, freedom: Column) -> Column:
+    """The Cornish-Fisher expansion, which widens the intervals of short series."""
+    z = NormalDist().inv_cdf(probability)
+    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom * freedom)
