@@ -62,8 +62,9 @@ def with_seasonal_factors(quarters: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     trend = (unbroken_lag(2) + 2 * (unbroken_lag(1) + value + unbroken_lag(-1)) + unbroken_lag(-2)) / 8
-    means = [F.avg(F.when(F.col("period") == period, F.col("swing"))).over(whole_series()) for period in QUARTERS]
-    raw = [F.col("factors")[position] for position in range(len(QUARTERS))]
+    season, positions = F.pmod("quarter", F.lit(len(QUARTERS))), range(len(QUARTERS))
+    means = [F.avg(F.when(season == position, F.col("swing"))).over(whole_series()) for position in positions]
+    raw = [F.col("factors")[position] for position in positions]
     return (
         quarters.withColumn("swing", value - trend)
         .withColumn("factors", F.array(*means))

@@ -15,8 +15,7 @@ CATALOG = Table("series_catalog", "The source's list of series", bronze.RAW)
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every landed series file, also of those that bronze would refuse."""
-    landing = restore_landing(spark, data_dir)
-    lines = delimited.read_lines(landing, landing.files(DATA_FILES)).where(delimited.is_data_line())
+    lines = delimited.read_lines(restore_landing(spark, data_dir), DATA_FILES).where(delimited.is_data_line())
     return bronze.with_series_columns(lines).select("file_name", *bronze.SERIES_COLUMNS)
 
 

@@ -28,7 +28,7 @@ def sync_documents(landing: LandingFolder, responses: DataFrame) -> DataFrame:
     # The last calls are chosen without their bodies, so superseded bodies are never sorted or parsed.
     calls = latest(responses.select("name", *CALL_ORDER), ["name"], CALL_ORDER)
     answers = documents.with_document(responses.join(calls, "response_id", "left_semi"))
-    landed = landing.read(calls).select(
+    landed = landing.read(calls, missing_ok=True).select(
         "name", F.sha2(normal_form(decode_utf8(F.col("content"))), 256).alias("landed_digest")
     )
     document = F.col("document")

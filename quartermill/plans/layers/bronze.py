@@ -37,7 +37,7 @@ def load_series(
     warehouse: Warehouse, landing: LandingFolder, pattern: str = DATA_FILES, rules: Rules = SERIES_RULES
 ) -> DataFrame:
     """Rebuild ``SERIES`` and its load report from the landed files that fit ``pattern``."""
-    lines = delimited.read_lines(landing, landing.files(pattern))
+    lines = delimited.read_lines(landing, pattern)
     report = warehouse.replace(SERIES_LOAD, judge_series_files(lines, rules))
     return warehouse.replace(SERIES, accepted_series_rows(lines, report, column_names(report)))
 

@@ -1,7 +1,7 @@
 """Forecasts for every series, each by the model that suits it, in windows and aggregates only.
 
-A series is first freed of spikes, of its seasonal pattern if it has one, and of the time before a break
-in its level. Six models then compete by the Bayesian information criterion. All are cases of
+An index is modelled in logarithms, because it moves by percentages. A series is then freed of spikes, of
+its seasonal pattern if it has one, and of the time before a break in its level. Six models then compete by the Bayesian information criterion. All are cases of
 
     value = constant + first * (value a quarter ago) + second * (value two quarters ago) + noise,
 
@@ -23,6 +23,9 @@ from quartermill.plans.analytics.movements import factor_at, in_time, unbroken_l
 from quartermill.plans.layers.gold import in_periods, in_years
 from quartermill.sources.scratch import stage
 
+# The catalog's duration code for an index, as opposed to a percent change.
+INDEX_LEVEL = "3"
+
 # A move of more than this many typical steps is a spike if it is undone at once, and otherwise a jump.
 _UNUSUAL_STEPS = 6
 # The F statistic above which a seasonal pattern is believed.
@@ -31,55 +34,79 @@ _SEASONAL_EVIDENCE = 4
 _MIN_QUARTERS = 8
 # Coefficients closer to 1 than this cannot be told from a random walk, and may explode.
 _STABLE = 0.95
+# Errors below this are floating-point noise; among perfect fits the simplest model wins.
+_NO_ERROR = 1e-12
+
 
+def forecastable(values: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Current values on the calendar, with what the catalog says about their series.
 
-def forecastable(values: DataFrame) -> DataFrame:
-    """Current values on the calendar. A series that has only yearly means gets each as its fourth quarter."""
+    A series that has only yearly means gets each of them as its fourth quarter.
+    """
     is_quarter = in_periods()
     rows = values.where(in_periods([*QUARTERS, ANNUAL_MEAN]) & in_years(*PLAUSIBLE_YEARS))
     rows = rows.withColumn("is_used", is_quarter | ~F.bool_or(is_quarter).over(whole_series())).where("is_used")
     period = F.when(is_quarter, F.col("period")).otherwise(QUARTERS[-1])
-    return rows.select("series_id", period.alias("period"), quarter_number(F.col("year"), period).alias("quarter"), "value")
+    return rows.join(catalog, "series_id", "left").select(
+        "series_id",
+        "duration_code",
+        F.col("seasonal").eqNullSafe("S").alias("is_adjusted"),
+        quarter_number(F.col("year"), period).alias("quarter"),
+        "value",
+    )
 
 
-def fit_models(quarters: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per series with its chosen ``model`` and all that ``project`` needs."""
-    described = catalog.select("series_id", "duration_code", (F.col("seasonal") == "S").alias("is_adjusted"))
-    rows = quarters.join(described, "series_id", "left").fillna({"duration_code": "", "is_adjusted": False})
+def fit_models(quarters: DataFrame) -> DataFrame:
+    """One row per series of ``forecastable``, with its chosen ``model`` and all that ``project`` needs."""
+    rows = quarters.fillna({"duration_code": ""})
+    is_positive = F.min("value").over(whole_series()) > 0
+    rows = rows.withColumn("is_logged", (F.col("duration_code") == INDEX_LEVEL) & is_positive)
+    rows = rows.withColumn("value", F.when(F.col("is_logged"), F.log("value")).otherwise(F.col("value")))
     fits = stage(_choose_models(_summarize(_since_break(_without_season(_without_spikes(rows))))), "models")
     # A series too short to show its own noise borrows that of its kind.
-    usual = fits.groupBy("duration_code").agg(F.percentile_approx("variance", 0.5).alias("usual_variance"))
-    return lookup(fits, usual, ["duration_code"]).withColumn("variance", F.coalesce("variance", "usual_variance"))
+    kind = ["duration_code", "is_logged"]
+    usual = fits.groupBy(*kind).agg(F.percentile_approx("variance", 0.5).alias("usual_variance"))
+    return lookup(fits, usual, kind).withColumn("variance", F.coalesce("variance", "usual_variance"))
 
 
 def project(fits: DataFrame, quarters_ahead: int = 4, levels: Sequence[int] = (80, 95)) -> DataFrame:
     """The ``forecast`` of the quarters after each series' last, with an interval for each percent level."""
     model, quarter = F.col("model"), F.col("origin") + F.col("horizon")
 
-    def state(now: Column, past: Column, shock: Column, past_shock: Column, noise: Column) -> Column:
-        fields = {"now": now, "past": past, "shock": shock, "past_shock": past_shock, "noise": noise}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
-
+    # `shock` is what remains of one quarter's noise after the steps so far.
     def advance(at: Column, _: Column) -> Column:
-        value = model["constant"] + model["first"] * at["now"] + model["second"] * at["past"]
-        shock = model["first"] * at["shock"] + model["second"] * at["past_shock"]
-        return state(value, at["now"], shock, at["shock"], at["noise"] + at["shock"] ** 2)
-
-    start = state(F.col("last_value"), F.col("value_before"), F.lit(1.0), F.lit(0.0), F.lit(0.0))
+        return _struct(
+            now=model["constant"] + model["first"] * at["now"] + model["second"] * at["past"],
+            past=at["now"],
+            shock=model["first"] * at["shock"] + model["second"] * at["past_shock"],
+            past_shock=at["shock"],
+            shocks=at["shocks"] + at["shock"],
+            squared_shocks=at["squared_shocks"] + at["shock"] ** 2,
+        )
+
+    def in_source_units(value: Column) -> Column:
+        return F.when(F.col("is_logged"), F.exp(value)).otherwise(value)
+
+    zero, one = F.lit(0.0), F.lit(1.0)
+    now, past = F.col("last_value"), F.col("value_before")
+    start = _struct(now=now, past=past, shock=one, past_shock=zero, shocks=zero, squared_shocks=zero)
     paths = fits.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(quarters_ahead))))
     paths = paths.select("*", once(end=F.aggregate(F.sequence(F.col("last_quarter") + 1, quarter), start, advance)))
 
-    forecast, spread = F.col("end.now") + factor_at(quarter), F.sqrt(F.col("variance") * F.col("end.noise"))
+    forecast = F.col("end.now") + factor_at(quarter)
+    # Future noise adds up in squares, but an error in the estimated constant repeats at every step.
+    spread = F.sqrt(F.col("variance") * (F.col("end.squared_shocks") + F.col("end.shocks") ** 2 / F.col("quarters_used")))
     bounds = []
     for level in levels:
         width = _student_quantile(0.5 + level / 200, F.greatest(F.col("steps"), F.lit(2))) * spread
-        bounds += [(forecast - width).alias(f"lower_{level}"), (forecast + width).alias(f"upper_{level}")]
+        bounds.append(in_source_units(forecast - width).alias(f"lower_{level}"))
+        bounds.append(in_source_units(forecast + width).alias(f"upper_{level}"))
     return paths.select(
         "series_id",
         year_of(quarter).alias("year"),
         period_of(quarter).alias("period"),
         "horizon",
-        forecast.alias("forecast"),
+        in_source_units(forecast).alias("forecast"),
         *bounds,
         model["name"].alias("model"),
         "is_seasonal",
@@ -88,22 +115,21 @@ def project(fits: DataFrame, quarters_ahead: int = 4, levels: Sequence[int] = (8
     )
 
 
-def backtest(quarters: DataFrame, catalog: DataFrame, quarters_ahead: int = 4) -> DataFrame:
-    """Forecast each series' last quarters from those before, and score it per kind of series and horizon.
+def backtest(quarters: DataFrame, quarters_ahead: int = 4, origins: int = 4) -> DataFrame:
+    """Forecast each series' last years from the time before each, and score per kind of series and horizon.
 
+    Series share their shocks, so one origin would mostly measure how unusual that year was.
     ``naive_error`` is the mean absolute error of repeating the last value, which a model has to beat.
     """
-    is_hidden = F.col("quarter") > F.max("quarter").over(whole_series()) - quarters_ahead
-    marked = stage(quarters.withColumn("is_hidden", is_hidden), "backtest")
-    past = marked.where(~F.col("is_hidden"))
-    naive = past.groupBy("series_id").agg(F.max_by("value", "quarter").alias("naive"))
-    outcomes = (
-        project(fit_models(past, catalog), quarters_ahead)
-        .withColumn("quarter", quarter_number(F.col("year"), F.col("period")))
-        .join(marked.where("is_hidden").select("series_id", "quarter", "value"), ["series_id", "quarter"])
-        .join(naive, "series_id")
-        .join(catalog.select("series_id", "duration_code"), "series_id", "left")
+    hidden = F.explode(F.lit([quarters_ahead * (origin + 1) for origin in range(origins)]))
+    trials = quarters.withColumn("last", F.max("quarter").over(whole_series())).withColumn("hidden", hidden)
+    trials = trials.withColumns(
+        {"series_id": F.concat_ws(":", "hidden", "series_id"), "horizon": F.expr("quarter - (last - hidden)")}
     )
+    trials = stage(trials.where(F.col("horizon") <= quarters_ahead), "trials")
+    past, future = trials.where("horizon <= 0").select(*quarters.columns), trials.where("horizon > 0")
+    naive = past.groupBy("series_id").agg(F.max_by("value", "quarter").alias("naive"))
+    outcomes = project(fit_models(past), quarters_ahead).join(naive, "series_id").join(future, ["series_id", "horizon"])
     return outcomes.groupBy("duration_code", "horizon").agg(
         F.count("*").alias("forecast_count"),
         F.expr("avg(abs(value - forecast))").alias("mean_error"),
@@ -191,7 +217,8 @@ def _summarize(rows: DataFrame) -> DataFrame:
     largest_step = F.greatest(F.abs(step), F.abs(F.col("x1") - F.col("x2")))
     is_run = F.col("x2").isNotNull() & ((largest_step <= F.col("unusual")) | (F.col("unusual") == 0))
     runs = {f"x{lag}": F.when(is_run, F.col(f"x{lag}")) for lag in range(3)}
-    return rows.withColumns(runs).groupBy("series_id", "duration_code", "origin", "factors", "is_seasonal", "break_quarter").agg(
+    traits = ("series_id", "duration_code", "is_logged", "origin", "factors", "is_seasonal", "break_quarter")
+    return rows.withColumns(runs).groupBy(*traits).agg(
         *moments(list(runs)),
         F.count("*").cast("int").alias("quarters_used"),
         F.count(step).alias("steps"),
@@ -210,16 +237,19 @@ def _choose_models(series: DataFrame) -> DataFrame:
         return F.col("covariances")[a][b]
 
     def candidate(name: str, size: int, first: Column, second: Column, allowed: Column) -> Column:
-        fields = F.lit(name).alias("name"), F.lit(size).alias("size"), first.alias("first"), second.alias("second")
-        return F.when(allowed, F.struct(*fields))
+        return F.when(allowed, _struct(name=F.lit(name), size=F.lit(size), first=first, second=second))
 
     def scored(model: Column) -> Column:
         first, second, size = model["first"], model["second"], model["size"]
         offset = mean[0] - first * mean[1] - second * mean[2]
         constant = F.when(size > 0, offset).otherwise(0.0)
-        explained = first * (2 * cov(0, 1) - first * cov(1, 1) - 2 * second * cov(1, 2)) + second * (2 * cov(0, 2) - second * cov(2, 2))
-        error = F.greatest(cov(0, 0) - explained + (offset - constant) ** 2, F.lit(1e-12))
-        return _model(n * F.log(error) + size * F.log(n), model["name"], constant, first, second, error * (n + size) / (n - size))
+        explained = first * (2 * cov(0, 1) - first * cov(1, 1)) + second * (2 * cov(0, 2) - second * cov(2, 2))
+        error = cov(0, 0) - explained + 2 * first * second * cov(1, 2) + (offset - constant) ** 2
+        error = F.greatest(error, F.lit(_NO_ERROR))
+        # Every estimated number, seasonal factors included, makes the fit look better than a forecast is.
+        estimated = size + F.when(F.col("is_seasonal"), len(QUARTERS) - 1).otherwise(0)
+        variance = error * (n + estimated) / (n - estimated)
+        return _model(n * F.log(error) + size * F.log(n), model["name"], constant, first, second, variance)
 
     zero, one, always = F.lit(0.0), F.lit(1.0), F.lit(True)
     pull = F.try_divide(cov(0, 1), cov(1, 1))
@@ -235,14 +265,17 @@ def _choose_models(series: DataFrame) -> DataFrame:
         candidate("damped_trend", 2, 1 + momentum, -momentum, F.abs(momentum) < _STABLE),
         candidate("cycle", 3, near, far, (F.abs(near) + far < _STABLE) & (far > -_STABLE)),
     )
-    fallback = _model(zero, F.lit("last_value"), zero, one, zero, F.when(F.col("steps") >= 3, F.col("step_variance")))
+    fallback = _model(zero, F.lit("last_value"), zero, one, zero, F.when(F.col("steps") >= 3, F.nullifzero("step_variance")))
     best = F.when(n >= _MIN_QUARTERS, F.array_min(F.transform(F.array_compact(candidates), scored))).otherwise(fallback)
     return series.select("*", once(model=best)).withColumn("variance", F.col("model.variance")).drop("means", "covariances")
 
 
-def _model(*values: Column) -> Column:
-    names = ("criterion", "name", "constant", "first", "second", "variance")
-    return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
+def _model(criterion: Column, name: Column, constant: Column, first: Column, second: Column, variance: Column) -> Column:
+    return _struct(criterion=criterion, name=name, constant=constant, first=first, second=second, variance=variance)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def _student_quantile(probability: float, freedom: Column) -> Column:

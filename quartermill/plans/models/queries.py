@@ -48,13 +48,17 @@ def revision_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next four quarters of every series, with intervals, by the model that suits each."""
-    quarters = forecast.forecastable(current_values(spark, data_dir))
-    return forecast.project(forecast.fit_models(quarters, read_input(spark, data_dir, "series_catalog")))
+    return forecast.project(forecast.fit_models(forecastable_quarters(spark, data_dir)))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the error and interval coverage of the forecasts on each series' last four quarters."""
-    return forecast.backtest(current_quarters(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
+    """Measure the error and interval coverage of the forecasts on each series' last four years."""
+    return forecast.backtest(forecastable_quarters(spark, data_dir))
+
+
+def forecastable_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of every series, as the forecasts take it."""
+    return forecast.forecastable(current_values(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
 
 
 def current_quarters(spark: SparkSession, data_dir: str) -> DataFrame:

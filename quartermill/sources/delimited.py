@@ -67,25 +67,16 @@ def lines_of(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def read_lines(landing: LandingFolder, files: DataFrame) -> DataFrame:
-    """The lines of ``files``, a scan or a streamed batch of ``landing``. Large files are read in parts."""
-    is_large = F.col("size") > landing.split_bytes
-    small = lines_of(files.where(~is_large))
-    large = files.where(is_large).select("name")
-    some_names = [row.name for row in large.orderBy("name").take(_NAMES_IN_FILTER + 1)]
-    if not some_names:
-        return small
+def read_lines(landing: LandingFolder, pattern: str) -> DataFrame:
+    """The lines of the landed files that fit a pattern. Large files are read in parts."""
+    files, is_large = landing.files(pattern), F.col("size") > landing.split_bytes
+    return _with_large_files(lines_of(files.where(~is_large)), landing, files.where(is_large))
 
-    headers = stage(lines_of(landing.read(large, first_line_only=True)), "headers")
-    scan = landing.spark.read.csv(landing.path, "line string", **_WHOLE_LINES)
-    scan = scan.where(F.col("_metadata.file_size") > landing.split_bytes)
-    if len(some_names) <= _NAMES_IN_FILTER:
-        scan = scan.where(scanned_file_name().isin(some_names))
-    body = scan.where(~is_blank(F.col("line"))).select(
-        scanned_file_name().alias("file_name"), _split_fields(F.col("line")).alias("fields")
-    )
-    body = lookup(body, headers.select("file_name", "header"), ["file_name"], "inner")
-    return small.unionByName(headers).unionByName(body, allowMissingColumns=True)
+
+def read_listed_lines(landing: LandingFolder, manifest: DataFrame) -> DataFrame:
+    """The lines of the landed files in a manifest of ``name`` and ``size``."""
+    is_large = F.col("size") > landing.split_bytes
+    return _with_large_files(lines_of(landing.read(manifest.where(~is_large))), landing, manifest.where(is_large))
 
 
 def with_fields(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -102,6 +93,23 @@ def is_data_line() -> Column:
     return F.col("fields").isNotNull()
 
 
+def _with_large_files(small: DataFrame, landing: LandingFolder, large: DataFrame) -> DataFrame:
+    some_names = [row.name for row in large.select("name").orderBy("name").take(_NAMES_IN_FILTER + 1)]
+    if not some_names:
+        return small
+
+    headers = stage(lines_of(landing.read(large, first_line_only=True)), "headers")
+    scan = landing.spark.read.csv(landing.path, "line string", **_WHOLE_LINES)
+    scan = scan.where(F.col("_metadata.file_size") > landing.split_bytes)
+    if len(some_names) <= _NAMES_IN_FILTER:
+        scan = scan.where(scanned_file_name().isin(some_names))
+    body = scan.where(~is_blank(F.col("line"))).select(
+        scanned_file_name().alias("file_name"), _split_fields(F.col("line")).alias("fields")
+    )
+    body = lookup(body, headers.select("file_name", "header"), ["file_name"], "inner")
+    return small.unionByName(headers).unionByName(body, allowMissingColumns=True)
+
+
 def _split_fields(line: Column) -> Column:
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return F.split(bare, "\t")

@@ -32,3 +32,8 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(target):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(target) if entry.isDirectory())
+
+
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    system, target = _resolve(spark, folder)
+    return len(system.listStatus(target)) == 0

@@ -6,7 +6,7 @@ folder can be on a shared mount, HDFS, S3, GCS or Azure.
 """
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
@@ -20,12 +20,13 @@ from quartermill.functions.files import MB, basename, matches
 from quartermill.sources import filesystem
 from quartermill.sources.scratch import scratch_folder, stage
 
-# Characters that cannot stand in a stored name, and what stands there instead.
-_ESCAPES = (("%", "%25"), ("/", "%2F"), (":", "%3A"), ("\0", "%00"))
+# Stored names are percent-encoded for these characters, which paths forbid or read as a glob.
+_ESCAPED = "%/:\0*?[]{}\\"
 
 # Marks a file that is still being written. No escaped name begins like this.
 _UNFINISHED = ".%unfinished-"
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BATCH_FILES = 10_000
 _BATCH_BYTES = 32 * MB
 _BLANK_BYTES = bytes(range(ord(" ") + 1))
@@ -74,22 +75,22 @@ class LandingFolder:
         return empty.withColumn("content", F.lit(b""))
 
     def stream(self, pattern: str, files_per_batch: int = 100_000) -> DataFrame:
-        """``files`` as a stream that yields each name once. Files above ``split_bytes`` have no content."""
-        files = _named(
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            # By default a file is ignored if it is dated a week before the newest one.
-            .options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .load(self.path)
-        )
-        large = files.where(F.col("size") > self.split_bytes).drop("content")
-        return files.where(F.col("size") <= self.split_bytes).unionByName(large, allowMissingColumns=True)
-
-    def read(self, names: DataFrame, first_line_only: bool = False) -> DataFrame:
-        """``name`` and ``content`` of the named files. The content is null if it cannot be read."""
-        load = partial(_read_files, self.path, first_line_only)
-        stored = names.select(_escape(F.col("name")).alias("name"))
-        return stored.mapInArrow(load, "name string, content binary").withColumn("name", _source_name())
+        """A stream of the ``name`` and ``size`` of new non-empty files.
+
+        A name comes in one batch only, but take it as distinct there: Spark repeats the files of
+        a batch if another tool has left one whose name looks like a glob.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        # By default a file is ignored if it is dated a week before the newest one.
+        reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return _named(reader.load(self.path)).drop("content")
+
+    def read(self, names: DataFrame, first_line_only: bool = False, missing_ok: bool = False) -> DataFrame:
+        """``name`` and ``content`` of the named files. With ``missing_ok``, an unreadable one gives null."""
+        load = partial(_read_files, self.path, partial(_read_file, first_line_only, missing_ok))
+        # Names are so much smaller than contents that Spark, left alone, would use too few tasks.
+        spread = names.select("name").repartition(self.spark.sparkContext.defaultParallelism, "name")
+        return spread.mapInArrow(load, "name string, content binary")
 
     def write(self, files: DataFrame) -> DataFrame:
         """Store each ``content`` under its ``name``; return ``name``, ``size`` and ``error``.
@@ -100,10 +101,8 @@ class LandingFolder:
         return stage(self._receipts(files), "receipts")
 
     def _receipts(self, files: DataFrame) -> DataFrame:
-        stored = files.select(_escape(F.col("name")).alias("name"), "content")
         store = partial(_write_files, self.path)
-        receipts = stored.mapInArrow(store, "name string, size bigint, error string")
-        return receipts.withColumn("name", _source_name())
+        return files.select("name", "content").mapInArrow(store, "name string, size bigint, error string")
 
 
 def scanned_file_name() -> Column:
@@ -117,15 +116,9 @@ def _named(files: DataFrame) -> DataFrame:
     return files.select(name.alias("name"), F.col("length").alias("size"), "content")
 
 
-def _escape(name: Column) -> Column:
-    for character, code in _ESCAPES:
-        name = F.replace(name, F.lit(character), F.lit(code))
-    return name
-
-
 def _source_name(stored: Column | str = "name") -> Column:
-    for character, code in reversed(_ESCAPES):
-        stored = F.replace(stored, F.lit(code), F.lit(character))
+    for character in reversed(_ESCAPED):
+        stored = F.replace(stored, F.lit(quote(character, safe="")), F.lit(character))
     return stored
 
 
@@ -136,6 +129,14 @@ def _connect(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def _path_of(system: fs.FileSystem, folder: str, name: str) -> str:
+    """Where a name is stored: under its escaped form, unless another tool has landed it as it is."""
+    escaped = "".join(quote(character, safe="") if character in _ESCAPED else character for character in name)
+    may_be_literal = escaped != name and "/" not in name and "\0" not in name
+    is_literal = may_be_literal and system.get_file_info(f"{folder}/{name}").is_file
+    return f"{folder}/{name if is_literal else escaped}"
+
+
 def _list_files(path: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = _connect(path)
     entries = system.get_file_info(fs.FileSelector(folder))
@@ -145,12 +146,12 @@ def _list_files(path: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"name": [f.base_name for f in part], "size": [f.size for f in part]})
 
 
-def _read_files(path: str, first_line: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(path: str, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = _connect(path)
     for batch in batches:
         contents, held = [], 0
         for end, name in enumerate(batch["name"].to_pylist(), start=1):
-            contents.append(_read_file(system, f"{folder}/{name}", first_line))
+            contents.append(read(system, folder, name))
             held += len(contents[-1] or b"")
             if held > _BATCH_BYTES or end == batch.num_rows:
                 names = batch["name"][end - len(contents) : end]
@@ -158,14 +159,16 @@ def _read_files(path: str, first_line: bool, batches: Iterator[pa.RecordBatch])
                 contents, held = [], 0
 
 
-def _read_file(system: fs.FileSystem, path: str, first_line: bool) -> bytes | None:
+def _read_file(first_line: bool, missing_ok: bool, system: fs.FileSystem, folder: str, name: str) -> bytes | None:
     try:
-        with system.open_input_stream(path, compression=None) as stream:
+        with system.open_input_stream(_path_of(system, folder, name), compression=None) as stream:
             if first_line:
                 return next((line for line in io.BufferedReader(stream) if line.strip(_BLANK_BYTES)), b"")
             return stream.read()
     except OSError:
-        return None
+        if missing_ok:
+            return None
+        raise
 
 
 def _write_files(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +187,7 @@ def _write_file(system: fs.FileSystem, folder: str, name: str, content: pa.Buffe
     try:
         with system.open_output_stream(unfinished, compression=None) as stream:
             stream.write(content)
-        system.move(unfinished, f"{folder}/{name}")
+        system.move(unfinished, _path_of(system, folder, name))
     except OSError as error:
         if system.get_file_info(unfinished).is_file:
             system.delete_file(unfinished)

@@ -23,6 +23,9 @@ from quartermill.operators.relational import upsert
 from quartermill.sources import filesystem
 from quartermill.sources.scratch import scratch_folder
 
+# Names and types, as in ``DataFrame.dtypes``.
+Columns = list[tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -89,7 +92,7 @@ class Warehouse:
         folder = self._new_folder(table)
         rows.write.parquet(folder)
         with self._catalog_lock:
-            self._switch_table(table, rows, folder)
+            self._switch_table(table, rows.dtypes, folder)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, clear: Iterable = ()) -> DataFrame:
@@ -103,7 +106,7 @@ class Warehouse:
             # The empty folder keeps a later session from registering the dropped rows again.
             filesystem.make_folder(self.spark, f"{folder}/{table.partition_by}={value}")
         with self._catalog_lock:
-            self._switch_partitions(table, rows, folder, written)
+            self._switch_partitions(table, rows.dtypes, folder, written)
             if dropped:
                 self._alter(table, "DROP " + ", ".join(_partition(table, value) for value in dropped))
         return self.read(table)
@@ -112,7 +115,10 @@ class Warehouse:
         """Add rows. Columns match by name; new ones are added to the table and are null in older rows."""
         if not self.exists(table):
             return self.replace(table, rows)
-        self._add_columns(table, rows)
+        self._add_columns(table, rows.dtypes)
+        if table.partition_by:
+            # New partitions are made below the table's location, which must not hold a dropped one's files.
+            self._alter(table, f"SET LOCATION {_literal(self._new_folder(table))}")
         aligned = self.read(table).limit(0).unionByName(rows, allowMissingColumns=True)
         aligned.write.insertInto(self.name_of(table))
         return self.read(table)
@@ -141,8 +147,7 @@ class Warehouse:
         if not table.partition_by:
             return folders[:-1]
         owners = {value: folder for folder in folders for value in self._partition_folders(folder)}
-        # The first folder is the table's location, below which appends create new partitions.
-        return sorted(set(folders[1:]).difference(owners.values()))
+        return sorted(set(folders).difference(owners.values()))
 
     def _new_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
@@ -156,42 +161,41 @@ class Warehouse:
         names = filesystem.subfolders(self.spark, folder)
         return {_partition_value(name): f"{folder}/{name}" for name in names if "=" in name}
 
-    def _has_files(self, folder: str) -> bool:
-        return bool(self.spark.read.format("binaryFile").load(folder).inputFiles())
-
     def _is_registered(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))
 
     def _register_again(self, table: Table) -> bool:
         """Restore the entry of a table that a catalog without a metastore has forgotten."""
         folders = self._finished_folders(table)
-        newest = next((folder for folder in reversed(folders) if self._has_files(folder)), None)
-        if newest is None:
+        if not folders:
             return False
-        rows = self.spark.read.parquet(newest)
-        if table.partition_by:
-            latest = {value: path for f in folders for value, path in self._partition_folders(f).items()}
-            self._create(table, rows, folders[0])
-            self._switch_partitions(table, rows, folders[0], latest)
-        else:
-            self._create(table, rows, newest)
-        return True
-
-    def _switch_table(self, table: Table, rows: DataFrame, folder: str) -> None:
+        if not table.partition_by:
+            self._create(table, self.spark.read.parquet(folders[-1], mergeSchema=True).dtypes, folders[-1])
+            return True
+        latest = {value: path for folder in folders for value, path in self._partition_folders(folder).items()}
+        filled = {value: path for value, path in latest.items() if not filesystem.is_empty(self.spark, path)}
+        if filled:
+            some_partition = next(iter(filled.values()))
+            key = self.spark.read.option("basePath", some_partition.rpartition("/")[0]).parquet(some_partition).dtypes[-1]
+            columns = self.spark.read.parquet(*filled.values(), mergeSchema=True).dtypes
+            self._switch_partitions(table, [*columns, key], folders[-1], filled)
+        return bool(filled)
+
+    def _switch_table(self, table: Table, columns: Columns, folder: str) -> None:
         if self._is_registered(table):
-            if self.read(table).dtypes == rows.dtypes:
+            if self.read(table).dtypes == columns:
                 self._alter(table, f"SET LOCATION {_literal(folder)}")
                 return
             if self.spark.catalog.getTable(self.name_of(table)).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name_of(table)} is managed; redefining it would delete its files")
             self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-        self._create(table, rows, folder)
+        self._create(table, columns, folder)
 
-    def _switch_partitions(self, table: Table, rows: DataFrame, home: str, paths: Mapping[str, str]) -> None:
+    def _switch_partitions(self, table: Table, columns: Columns, home: str, paths: Mapping[str, str]) -> None:
         if self._is_registered(table):
-            self._add_columns(table, rows)
+            self._add_columns(table, columns)
         else:
-            self._create(table, rows, home)
+            self._create(table, columns, home)
         present = set(self.partitions(table))
         additions = []
         for value, path in paths.items():
@@ -202,18 +206,18 @@ class Warehouse:
         if additions:
             self._alter(table, "ADD " + " ".join(additions))
 
-    def _create(self, table: Table, rows: DataFrame, folder: str) -> None:
+    def _create(self, table: Table, columns: Columns, folder: str) -> None:
         clauses = [f"COMMENT {_literal(table.comment)}", f"LOCATION {_literal(folder)}"]
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({_identifier(table.partition_by)})")
         if table.properties:
             clauses.append(f"TBLPROPERTIES ({_assignments(table.properties)})")
-        columns = _declarations(rows.dtypes)
-        self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet {' '.join(clauses)}")
+        declared = _declarations(columns)
+        self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({declared}) USING parquet {' '.join(clauses)}")
 
-    def _add_columns(self, table: Table, rows: DataFrame) -> None:
+    def _add_columns(self, table: Table, columns: Columns) -> None:
         known = set(self.read(table).columns)
-        added = [(name, kind) for name, kind in rows.dtypes if name not in known]
+        added = [(name, kind) for name, kind in columns if name not in known]
         if added:
             self._alter(table, f"ADD COLUMNS ({_declarations(added)})")
 
@@ -233,7 +237,7 @@ def _assignments(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
 
 
-def _declarations(columns: Iterable[tuple[str, str]]) -> str:
+def _declarations(columns: Columns) -> str:
     return ", ".join(f"{_identifier(name)} {kind}" for name, kind in columns)
 
 

@@ -13,7 +13,7 @@ from quartermill.sources import delimited
 from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
-from quartermill.streaming.runner import BATCH, append_batch, start
+from quartermill.streaming.runner import BATCH, append_batch, computed_once, start
 
 RAW_ROWS = Table("streamed_bronze_series", "Lines of series files, loaded as the files land", bronze.RAW, BATCH)
 RAW_FILES = Table("streamed_series_files", "Which streamed files were loaded or refused", partition_by=BATCH)
@@ -27,10 +27,11 @@ def start_file_load(
     """Load each series file into ``RAW_ROWS`` once, when it appears. A refused file stops nothing."""
 
     def load(files: DataFrame, batch_id: int) -> None:
-        lines = delimited.read_lines(landing, files)
-        report = append_batch(warehouse, RAW_FILES, bronze.judge_series_files(lines), batch_id)
-        rows = bronze.accepted_series_rows(lines, report, bronze.column_names(report))
-        append_batch(warehouse, RAW_ROWS, rows, batch_id)
+        with computed_once(files.distinct()) as manifest:
+            lines = delimited.read_listed_lines(landing, manifest)
+            report = append_batch(warehouse, RAW_FILES, bronze.judge_series_files(lines), batch_id)
+            rows = bronze.accepted_series_rows(lines, report, bronze.column_names(report))
+            append_batch(warehouse, RAW_ROWS, rows, batch_id)
 
     return start(warehouse, RAW_ROWS, landing.stream(pattern), load, every=every)
 
