@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.columns import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 ARRAY = "["
 OBJECT = "{"
@@ -59,10 +59,10 @@ def quote_fractions(text: Column) -> Column:
 
 
 def shape_of(value: Column) -> Column:
-    """A value in normal form, with its strings emptied and its numbers zeroed.
+    """A value in normal form, with a zero in place of each string's text and each run of digits.
 
     Keys and types survive, so a great many records share a handful of shapes. Runs of 19 digits
     or more stay, since they decide whether an integer fits 64 bits.
     """
-    no_strings = F.regexp_replace(value, rf'"(?:({_STRING_BODY})(?=":)|{_STRING_BODY})"', '"$1"')
-    return F.regexp_replace(no_strings, rf'\G((?:[^"\d]++|"{_STRING_BODY}"|\d{{19,}}+)*+)\d++', r"$1\0")
+    untouched = rf'[^"\d]++|"{_STRING_BODY}":|\d{{19,}}+'
+    return F.regexp_replace(value, rf'\G((?:{untouched})*+)(?:("){_STRING_BODY}"|\d++)', r"$1$2\0$2")

@@ -50,4 +50,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast these rows in a join, by its own estimate and threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= threshold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from file sizes. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

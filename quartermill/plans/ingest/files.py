@@ -15,6 +15,7 @@ from quartermill.functions.text import decode_latin1
 from quartermill.operators.skew import lookup
 from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
+from quartermill.sources.web import Client
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,14 @@ def plan_downloads(remote: DataFrame, manifest: DataFrame) -> DataFrame:
     return _compare_sizes(remote, manifest).where(F.col("reason").isNotNull())
 
 
+def fetch_listed_files(client: Client, pages: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``name``, ``size`` and ``content`` of the listed files, downloading only those worth fetching."""
+    links = stage(listed_links(pages).groupBy("name").agg(F.min("file_url").alias("url")), "links")
+    announced = client.sizes(links)
+    wanted = links.join(plan_downloads(announced, manifest), "name", "left_semi")
+    return announced.join(client.contents(wanted), "name", "left")
+
+
 def sync_files(landing: LandingFolder, pages: DataFrame, remote: DataFrame) -> DataFrame:
     """Land the listed files that are new or have another size, with their bytes unchanged.
 
@@ -86,6 +95,13 @@ def summarize_by_directory(pages: DataFrame, remote: DataFrame, manifest: DataFr
     return pages.select("url").join(counts, "url", "left").fillna(0)
 
 
+def withdrawn_files(pages: DataFrame, manifest: DataFrame, prefix: str = LISTED_PREFIX) -> DataFrame:
+    """The landed server files that no page lists. The mirror keeps them, so they still feed every refresh."""
+    return manifest.where(F.col("name").startswith(prefix)).join(
+        listed_links(pages, prefix).select("name").distinct(), "name", "left_anti"
+    )
+
+
 def status_counts(report: DataFrame) -> dict[str, int]:
     """How many names of a sync report were downloaded, skipped and failed."""
     return report.agg(*(F.count_if(F.col("status") == name).alias(name) for name in STATUSES)).first().asDict()

@@ -63,12 +63,6 @@ def apply_changes(warehouse: Warehouse, remote: DataFrame) -> DataFrame:
     return compared.select("name", action.alias("action"), "size", "sha256")
 
 
-def read_mirror(warehouse: Warehouse) -> DataFrame:
-    """``name`` and current ``content`` of every mirrored file."""
-    current = warehouse.read(CONTENTS).join(warehouse.read(INDEX), ["name", "generation"], "left_semi")
-    return current.select("name", "content")
-
-
 def _add_generation(warehouse: Warehouse, files: DataFrame, generation: int) -> DataFrame:
     # A merge that stopped may have left contents under this number; no index entry refers to them.
     numbered = files.withColumn("generation", F.lit(generation))

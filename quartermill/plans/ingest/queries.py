@@ -41,6 +41,11 @@ def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.summarize_by_directory(*file_server(spark, data_dir), landed_sizes(spark, data_dir))
 
 
+def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed files that the server no longer lists, but that every refresh still loads."""
+    return files.withdrawn_files(read_input(spark, data_dir, "listing_pages"), landed_sizes(spark, data_dir))
+
+
 def sync_api_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the service's latest answer for each document, unless it equals the landed copy."""
     return responses.sync_documents(restore_landing(spark, data_dir), read_input(spark, data_dir, "api_responses"))

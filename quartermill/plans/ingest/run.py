@@ -2,15 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.files import source_label
 from quartermill.operators.relational import union_all
-from quartermill.plans.ingest.files import sync_files
+from quartermill.plans.ingest.files import fetch_listed_files, sync_files
 from quartermill.plans.ingest.inventory import totals
 from quartermill.plans.ingest.responses import sync_documents
 from quartermill.sources.landing import LandingFolder
+from quartermill.sources.web import Client
 
 log = logging.getLogger(__name__)
 
@@ -56,11 +57,20 @@ def ingest(
     return outcomes
 
 
+def ingest_from_web(
+    spark: SparkSession, landing_path: str, client: Client, directories: DataFrame, calls: DataFrame
+) -> DataFrame:
+    """``ingest`` straight from the sources: ``directories`` has a ``url``, ``calls`` a ``name`` and ``url``."""
+    pages = client.pages(directories)
+    remote = fetch_listed_files(client, pages, LandingFolder(spark, landing_path).listing())
+    return ingest(spark, landing_path, pages, remote, client.responses(calls))
+
+
 def _outcomes(before: DataFrame, after: DataFrame, reports: list[DataFrame]) -> DataFrame:
     listings = [before.withColumn("status", F.lit("before")), after.withColumn("status", F.lit("after"))]
     events = union_all(part.select("name", "status") for part in [*listings, *reports])
 
-    def was(status: str):
+    def was(status: str) -> Column:
         return F.bool_or(F.col("status") == status)
 
     outcome = (

@@ -84,7 +84,7 @@ def best_years(series: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFram
 def series_with_population(
     series: DataFrame, population: DataFrame, series_id: str, period: str, area_code: str | None
 ) -> DataFrame:
-    """The values of one series and period, by year, each beside every population record of that year.
+    """The values of one series and period, each beside every population record of that year.
 
     A year without a record keeps its values. ``area_code=None`` takes all records, for a source that
     covers a single area.
@@ -92,9 +92,13 @@ def series_with_population(
     values = one_series(series, series_id, period).select("year", F.col("value").alias("productivity_value"))
     if area_code is not None:
         population = population.where(F.col("area_code") == area_code)
-    paired = lookup(values, population.select("year", "population"), ["year"])
+    return lookup(values, population.select("year", "population"), ["year"])
+
+
+def in_year_order(paired: DataFrame) -> DataFrame:
+    """Sort the third answer for a reader; a stored table has no order of its own."""
     # Sorting by the year alone could use no more tasks than there are years.
-    return paired.orderBy(*paired.columns)
+    return paired.orderBy("year", "productivity_value", "population")
 
 
 def store_range_stats(warehouse: Warehouse, population: DataFrame, asked: Questions = STANDARD) -> DataFrame:

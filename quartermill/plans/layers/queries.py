@@ -68,8 +68,7 @@ def gold_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_series_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the headline series' first quarters beside the population, and read them in order of year."""
     clean = clean_series(spark, data_dir), clean_population(spark, data_dir)
-    stored = gold.store_series_population(Warehouse.scratch(spark), *clean)
-    return stored.orderBy(*stored.columns)
+    return gold.in_year_order(gold.store_series_population(Warehouse.scratch(spark), *clean))
 
 
 def sql_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:

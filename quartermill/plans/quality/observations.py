@@ -41,10 +41,13 @@ def dangling_codes(raw: DataFrame, catalog: DataFrame, population: DataFrame, co
 
 def repeated_keys(usable: DataFrame) -> DataFrame:
     """The observations that occur more than once. A ``value_count`` above 1 means that they conflict."""
-    counts = usable.groupBy(*KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("delivery_id").alias("delivery_count"),
-        F.count_distinct("value").alias("value_count"),
+    # The two grouping sets find a key's distinct deliveries and distinct values in one shuffle.
+    by_delivery, by_value = [*KEY, "delivery_id"], [*KEY, "value"]
+    distinct = usable.groupingSets([by_delivery, by_value], *KEY, "delivery_id", "value").count()
+    counts = distinct.groupBy(*KEY).agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("row_count"),
+        F.count("delivery_id").alias("delivery_count"),
+        F.count("value").alias("value_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )

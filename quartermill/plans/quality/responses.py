@@ -39,15 +39,11 @@ def dead_letters(responses: DataFrame) -> DataFrame:
 def page_completeness(responses: DataFrame) -> DataFrame:
     """Whether the pages and records held for each area are as many as the service last announced."""
     metadata = F.from_json(documents.metadata_of(F.col("document")), "pages string, total string")
-    answer = F.struct(
-        *CALL_ORDER,
-        F.array_size("records").alias("records"),
-        to_long(F.col("metadata.pages")).alias("pages"),
-        to_long(F.col("metadata.total")).alias("total"),
-    )
+    announced = (to_long(F.col("metadata")[name]).alias(name) for name in ("pages", "total"))
+    answer = F.struct(*CALL_ORDER, "records", *announced)
     pages = (
-        documents.with_records(responses)
-        .select("*", once(metadata=metadata))
+        documents.with_document(responses)
+        .select("*", once(metadata=metadata, records=F.json_array_length(documents.record_array(F.col("document")))))
         .groupBy("area_code", "page")
         .agg(F.max(F.when(F.col("records").isNotNull(), answer)).alias("held"))
     )

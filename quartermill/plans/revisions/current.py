@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import is_finite
 from quartermill.functions.quarters import PLAUSIBLE_YEARS, decade_of, quarter_number
-from quartermill.operators.relational import latest
 from quartermill.plans.layers import gold, silver
+from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
 KEY = ("series_id", "year", "period")
@@ -45,19 +45,15 @@ def on_calendar(values: DataFrame) -> DataFrame:
 def merge_deliveries(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
     """Upsert a batch into ``CURRENT``. Batches may come in any order, and more than once.
 
-    Only the decades that the batch reports on are rewritten; a routine delivery touches one.
+    Only the decades that the batch reports on are rewritten.
     """
-
-    def keep_last(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(batch), [*KEY, "decade"], PUBLICATION_ORDER)
-
-    decade = decade_of(F.col("year")).alias("decade")
-    return warehouse.merge(CURRENT, usable.select(*KEY, "value", "footnote_codes", *PUBLICATION_ORDER, decade), keep_last)
+    batch = usable.select(*KEY, "value", "footnote_codes", *PUBLICATION_ORDER)
+    return warehouse.keep_latest(CURRENT, batch.withColumn("decade", decade_of(F.col("year"))), KEY, PUBLICATION_ORDER)
 
 
 def update_best_years(warehouse: Warehouse, usable: DataFrame, batch_no: int) -> None:
     """Merge a batch into ``CURRENT``, and recompute ``BEST_YEAR`` for the series in the batch only."""
-    touched = usable.select("series_id").distinct()
+    touched = stage(usable.select("series_id").distinct(), "touched")
     values = merge_deliveries(warehouse, usable).join(touched, "series_id", "left_semi")
     # A series without quarters is stored too, without a year, so that its last batch is remembered.
     changes = touched.join(gold.best_years(values), "series_id", "left").withColumn("last_batch", F.lit(batch_no))

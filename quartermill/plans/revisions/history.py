@@ -55,3 +55,37 @@ def best_years_as_of(usable: DataFrame, days: Sequence[str]) -> DataFrame:
     ]
     known = totals.select("series_id", "year", F.inline(F.array(*dated))).where(F.col("total_value").isNotNull())
     return gold.leading_years(known, ["as_of", "series_id"])
+
+
+def revision_bias(usable: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How often and how far first publications are revised, per measure and duration.
+
+    A ``mean_revision`` that is large beside its ``standard_error`` means that first estimates lean one way.
+    """
+    kind = ["measure_code", "duration_code"]
+    moved = F.nullifzero("revision")
+    observations = first_and_last(usable).join(catalog.select("series_id", *kind), "series_id", "left")
+    return observations.groupBy(*kind).agg(
+        F.count("*").alias("observation_count"),
+        F.count(moved).alias("revised_count"),
+        F.avg(moved).alias("mean_revision"),
+        F.avg(F.abs(moved)).alias("mean_absolute_revision"),
+        F.try_divide(F.stddev_samp(moved), F.sqrt(F.count(moved))).alias("standard_error"),
+    )
+
+
+def years_won_by_repeats(usable: DataFrame) -> DataFrame:
+    """The series whose best year changes once every observation counts once, with its current value.
+
+    The gold table adds up all delivered rows, so a year can lead merely because it was published often.
+    """
+    observations = usable.where(gold.in_periods()).groupBy(*KEY).agg(
+        F.sum("value").alias("delivered"), last_published().alias("current")
+    )
+    views = ("delivered", "current")
+    totals = observations.groupBy("series_id", "year").agg(*(settle(F.sum(view)).alias(view) for view in views))
+    leaders = []
+    for view in views:
+        ranking = F.struct(view, -F.col("year").cast("bigint"))
+        leaders += [F.max_by("year", ranking).alias(f"{view}_year"), F.max(view).alias(f"{view}_total")]
+    return totals.groupBy("series_id").agg(*leaders).where(F.col("delivered_year") != F.col("current_year"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.columns import once
 from quartermill.functions.quarters import decade_of
-from quartermill.operators.relational import latest
 from quartermill.plans.layers import silver
 from quartermill.sources import documents
 from quartermill.sources.documents import CALL_ORDER
@@ -40,12 +39,8 @@ def figures_in(responses: DataFrame) -> DataFrame:
 
 def merge_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Upsert a batch of responses into ``FIGURES``. Batches may come in any order, and more than once."""
-
-    def keep_last(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(batch), [*KEY, "population", "decade"], CALL_ORDER)
-
     figures = figures_in(responses).withColumn("decade", decade_of(F.col("year")))
-    warehouse.merge(FIGURES, stage(figures, "figures"), keep_last)
+    warehouse.keep_latest(FIGURES, stage(figures, "figures"), [*KEY, "population"], CALL_ORDER)
 
 
 def read_population(warehouse: Warehouse) -> DataFrame:

@@ -55,6 +55,16 @@ def best_year_as_of(spark: SparkSession, data_dir: str, days: Sequence[str] = AU
     return history.best_years_as_of(usable_rows(spark, data_dir), days)
 
 
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often, how far and in which direction first publications are revised."""
+    return history.revision_bias(usable_rows(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
+
+
+def years_won_by_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the series whose best year leads only because superseded and repeated rows are added."""
+    return history.years_won_by_repeats(usable_rows(spark, data_dir))
+
+
 def merge_population_responses(spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2025-07-01",)) -> DataFrame:
     """Upsert all pages and refetches of the population service into one table, in batches."""
     warehouse, responses = Warehouse.scratch(spark), read_input(spark, data_dir, "api_responses")

@@ -22,31 +22,39 @@ def compact(warehouse: Warehouse, file_bytes: int = 128 * MB) -> DataFrame:
 
     A month switches to its new files once they are complete. Returns ``files_before`` per month.
     """
-    stored, path = warehouse.read(AUDIT_TRAIL), F.col("_metadata.file_path")
-    files = stored.select("arrival_month", path, "_metadata.file_size").distinct()
+    stored = warehouse.read(AUDIT_TRAIL)
+    files = stored.select("arrival_month", _file_id(), "_metadata.file_size").distinct()
     months = files.groupBy("arrival_month").agg(F.count("*"), F.ceil(F.sum("file_size") / file_bytes)).collect()
     plan = small_table(warehouse.spark, months, "arrival_month date, files_before bigint, files_wanted bigint")
 
     fragmented = {month: wanted for month, present, wanted in months if wanted < present}
     if fragmented:
         # Each old file goes whole into one of its month's new files, so a large month is spread over tasks.
-        rows = stored.where(F.col("arrival_month").isin(list(fragmented))).withColumn("old_file", F.xxhash64(path))
-        rows = rows.join(F.broadcast(plan), "arrival_month")
-        rows = rows.select(*stored.columns, F.pmod("old_file", "files_wanted").alias("new_file"))
-        packed = rows.repartition(sum(fragmented.values()), "arrival_month", "new_file")
+        packed = (
+            stored.where(F.col("arrival_month").isin(list(fragmented)))
+            .select("*", _file_id())
+            .join(plan, "arrival_month")
+            .select(*stored.columns, F.pmod("file_id", "files_wanted").alias("new_file"))
+            .repartition(sum(fragmented.values()), "arrival_month", "new_file")
+        )
         warehouse.replace_partitions(AUDIT_TRAIL, packed.drop("new_file"))
     return plan.drop("files_wanted")
 
 
 def month_summary(warehouse: Warehouse) -> DataFrame:
     """Control totals and the number of data files per month, to confirm that no row was altered."""
-    return warehouse.read(AUDIT_TRAIL).withColumn("file", F.col("_metadata.file_path")).groupBy("arrival_month").agg(
-        F.count("*").alias("row_count"),
+    pieces = (
+        warehouse.read(AUDIT_TRAIL)
+        .groupBy("arrival_month", "delivery_id", _file_id())
+        .agg(F.count("*").alias("row_count"), F.sum(F.zeroifnull(F.length("value"))).alias("value_chars"))
+    )
+    return pieces.groupBy("arrival_month").agg(
+        F.sum("row_count").alias("row_count"),
         F.count_distinct("delivery_id").alias("delivery_count"),
-        F.sum(_characters("value")).alias("value_chars"),
-        F.count_distinct("file").alias("file_count"),
+        F.sum("value_chars").alias("value_chars"),
+        F.count_distinct("file_id").alias("file_count"),
     )
 
 
-def _characters(name: str) -> Column:
-    return F.coalesce(F.length(name), F.lit(0))
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_name").alias("file_id")

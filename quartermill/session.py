@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Landed files are mostly a few KB. At the default cost of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # Listing a few dozen partitions directly is quicker than launching a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Series compress so well that a shuffle partition of the default 1 MB is already a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,21 +14,25 @@ from quartermill.functions.text import decode_utf8
 CALL_ORDER = ("fetched_at", "response_id")
 
 
+def record_array(document: Column) -> Column:
+    """The array of records as JSON text, or null if the document has none."""
+    return F.get(jsontext.items_of_kind(document, jsontext.ARRAY), 1)
+
+
 def records_of(document: Column) -> Column:
     """The records as JSON text, null for an item that is no object. Null if there is no record array."""
-    return jsontext.items_of_kind(_record_array(document), jsontext.OBJECT)
+    return jsontext.items_of_kind(record_array(document), jsontext.OBJECT)
 
 
 def record_count(document: Column) -> Column:
     """The length of the record array; 0 if there is none, and null if there is no document."""
-    return F.when(document.isNotNull(), F.coalesce(F.json_array_length(_record_array(document)), F.lit(0)))
+    return F.when(document.isNotNull(), F.zeroifnull(F.json_array_length(record_array(document))))
 
 
 def metadata_of(document: Column) -> Column:
     """The metadata object as JSON text. The service sometimes wraps it in a list."""
-    wrapper = F.get(jsontext.items_of_kind(document, jsontext.ARRAY), 0)
-    holder = F.when(document.startswith("[["), wrapper).otherwise(document)
-    return F.get(jsontext.items_of_kind(holder, jsontext.OBJECT), 0)
+    wrapped, plain = F.get_json_object(document, "$[0][0]"), F.get_json_object(document, "$[0]")
+    return F.when(document.startswith("[[{"), wrapped).when(document.startswith("[{"), plain)
 
 
 def main_fields(record: Column) -> Column:
@@ -99,7 +103,3 @@ def read_records(files: DataFrame) -> DataFrame:
             F.col("main.country.id").alias("country_id"),
         )
     )
-
-
-def _record_array(document: Column) -> Column:
-    return F.get(jsontext.items_of_kind(document, jsontext.ARRAY), 1)

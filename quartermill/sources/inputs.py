@@ -33,10 +33,18 @@ SCHEMAS = {
     "source_codes": "kind string, code string, label string",
 }
 
+# Pages and bodies are small when compressed but costly to parse. A table that has too few splits
+# to occupy the cores is spread by its key; a larger one is never shuffled.
+_SPREAD_BY = {"listing_pages": "url", "api_responses": "response_id"}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in _SPREAD_BY and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, _SPREAD_BY[name])
+    return rows
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.functions.files import MB, basename, matches
+from quartermill.functions.files import KB, MB, basename, matches
 from quartermill.sources import filesystem
 from quartermill.sources.scratch import scratch_folder, stage
 
@@ -27,6 +27,9 @@ _ESCAPED = "%/:\0*?[]{}\\"
 _UNFINISHED = ".%unfinished-"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASK_BYTES = 64 * MB
+_FILE_OVERHEAD_BYTES = 32 * KB
 _BATCH_FILES = 10_000
 _BATCH_BYTES = 32 * MB
 _BLANK_BYTES = bytes(range(ord(" ") + 1))
@@ -67,7 +70,12 @@ class LandingFolder:
     def files(self, pattern: str) -> DataFrame:
         """``name``, ``size`` and ``content`` of the non-empty files that fit a pattern."""
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-        return _named(reader.load(self.path))
+        files, cores = _named(reader.load(self.path)), self.spark.sparkContext.defaultParallelism
+        if files.rdd.getNumPartitions() <= 2 * cores:
+            return files
+        # Spark reckons every file at several MB, which turns many tiny files into many tiny tasks and outputs.
+        weight = files.coalesce(cores).agg(F.sum(F.col("size") + _FILE_OVERHEAD_BYTES)).first()[0]
+        return files.coalesce(max(cores, weight // _TASK_BYTES))
 
     def empty_files(self, pattern: str) -> DataFrame:
         """The files that ``files`` leaves out, in the same columns."""
@@ -80,6 +88,9 @@ class LandingFolder:
         A name comes in one batch only, but take it as distinct there: Spark repeats the files of
         a batch if another tool has left one whose name looks like a glob.
         """
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            # Spark looks up the files of each batch in a job, by default with a task per file.
+            self.spark.conf.set(_LISTING_TASKS, 4 * self.spark.sparkContext.defaultParallelism)
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         # By default a file is ignored if it is dated a week before the newest one.
         reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -89,7 +100,7 @@ class LandingFolder:
         """``name`` and ``content`` of the named files. With ``missing_ok``, an unreadable one gives null."""
         load = partial(_read_files, self.path, partial(_read_file, first_line_only, missing_ok))
         # Names are so much smaller than contents that Spark, left alone, would use too few tasks.
-        spread = names.select("name").repartition(self.spark.sparkContext.defaultParallelism, "name")
+        spread = names.select("name").repartition(self.spark.sparkContext.defaultParallelism)
         return spread.mapInArrow(load, "name string, content binary")
 
     def write(self, files: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.operators.relational import upsert
+from quartermill.operators.relational import merge_latest, upsert
 from quartermill.sources import filesystem
 from quartermill.sources.scratch import scratch_folder
 
@@ -141,6 +141,12 @@ class Warehouse:
         """Replace the stored rows of every key that occurs in ``changes``."""
         return self.merge(table, changes, partial(upsert, keys=keys))
 
+    def keep_latest(self, table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Keep each key's last row in ``order``. Changes may come in any order, and more than once."""
+        # With the partition column first, the rows leave the aggregate in the order that the writer needs.
+        keys = [table.partition_by, *keys] if table.partition_by else keys
+        return self.merge(table, changes, partial(merge_latest, keys=keys, order=order))
+
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished writes that hold none of the table's current rows."""
         folders = self._finished_folders(table)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.functions.quarters import decade_of
-from quartermill.operators.relational import latest
 from quartermill.plans.layers import gold, silver
 from quartermill.plans.layers.gold import STANDARD, Questions
 from quartermill.sources.warehouse import Table, Warehouse
@@ -22,11 +21,8 @@ def start_range_stats(
 ) -> StreamingQuery:
     """Keep ``RANGE_STATS`` current. A newer figure replaces an older one; a late older one does nothing."""
 
-    def keep_last(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(batch), ["area_code", "year"], ["fetched_at", "population"])
-
     def update(batch: DataFrame, _: int) -> None:
-        figures = warehouse.merge(FIGURES, batch, keep_last)
+        figures = warehouse.keep_latest(FIGURES, batch, ["area_code", "year"], ["fetched_at", "population"])
         warehouse.replace(RANGE_STATS, figures.agg(F.count("*").alias("figure_count"), *gold.population_moments()))
 
     in_range = silver.clean_population(raw).where(gold.in_years(asked.first_year, asked.last_year))

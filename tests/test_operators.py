@@ -44,6 +44,14 @@ def test_upsert_replaces_all_rows_of_a_key(spark):
     assert_rows(relational.upsert(stored, changes, ["k"]), [("a", 4), ("b", 3), ("c", 5), ("c", 5)])
 
 
+@pytest.mark.parametrize("large_bytes", [0, 10**9], ids=["passing through", "shuffled"])
+def test_merging_keeps_the_latest_row_of_each_key(spark, large_bytes):
+    stored = small_table(spark, [("a", 1, "old"), ("b", 5, "kept"), ("c", 1, "kept"), (None, 1, "old")], "k string, t int, v string")
+    changes = small_table(spark, [("a", 2, None), ("b", 4, "late"), ("d", 0, "new"), (None, 2, "new")] * 2, stored.schema.toDDL())
+    merged = relational.merge_latest(stored, changes, ["k"], ["t"], large_bytes)
+    assert_rows(merged, [("a", 2, None), ("b", 5, "kept"), ("c", 1, "kept"), ("d", 0, "new"), (None, 2, "new")])
+
+
 def test_padded_column_names_are_stripped_unless_they_collide(spark):
     assert relational.strip_column_names(spark.range(1).toDF(" id\t")).columns == ["id"]
     with pytest.raises(ValueError, match="value"):
