@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.plans.analytics import queries as analytics
 from quartermill.plans.explore import rows, storage, values
+from quartermill.plans.forecasting import queries as forecasting
 from quartermill.plans.ingest import queries as ingestion
 from quartermill.plans.ingest.run import ingest, ingest_from_web
 from quartermill.plans.layers import queries as layers
@@ -25,7 +26,8 @@ from quartermill.sources.scratch import small_table
 from quartermill.sources.web import Client
 from quartermill.streaming import queries as streaming
 
-_QUERY_MODULES = (ingestion, layers, quality, revisions, upkeep, analytics, models, streaming, storage, rows, values)
+_JOB_MODULES = (ingestion, layers, quality, revisions, upkeep, analytics, models, forecasting, streaming)
+_EXPLORING_MODULES = (storage, rows, values)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,7 +45,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions that turn a folder of input tables into a result."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in (*_JOB_MODULES, *_EXPLORING_MODULES)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

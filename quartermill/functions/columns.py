@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 MAX_COLUMNS = 5_000
 
 
+def named_struct(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` refers to it."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -21,7 +25,7 @@ def once(**columns: Column) -> Column:
     Spark pushes a filter below a plain projection by copying the projected expression into it,
     which doubles the cost of parsing. It does not push a filter below a generator.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return F.inline(F.array(named_struct(**columns)))
 
 
 def storage_name(name: str, taken: Collection[str] = ()) -> str:

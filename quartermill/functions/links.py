@@ -29,7 +29,7 @@ def hrefs(page: Column) -> Column:
 
 
 def decode_entities(texts: Column) -> Column:
-    """Decode the named and numeric character references in every item of a non-null array."""
+    """Decode the named and numeric entities in every item of a non-null array."""
 
     @F.pandas_udf("array<string>")
     def unescape(arrays: pd.Series) -> pd.Series:

@@ -26,6 +26,11 @@ def period_of(quarter: Column) -> Column:
     return F.concat(F.lit("Q0"), (F.pmod(quarter, F.lit(4)) + 1).cast("string"))
 
 
+def year_and_period(quarter: Column) -> tuple[Column, Column]:
+    """A quarter number as the columns ``year`` and ``period``."""
+    return year_of(quarter).alias("year"), period_of(quarter).alias("period")
+
+
 def decade_of(year: Column) -> Column:
     """The partition of a table that is kept by year. Implausible years share the two outermost ones."""
     first, last = PLAUSIBLE_YEARS

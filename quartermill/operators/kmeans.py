@@ -27,7 +27,7 @@ def cluster(points: DataFrame, key: str, k: int, unsettled_share: float = 0.005)
     over the points; they end when at most ``unsettled_share`` of them lie nearer to another mean.
     """
     points = stage(points.select(key, "vector"), "points")
-    start = points.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(_START_POINTS).toArrow()
+    start = _sample(points, k)
     if not start.num_rows:
         return points.select(key, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
@@ -45,6 +45,18 @@ def cluster(points: DataFrame, key: str, k: int, unsettled_share: float = 0.005)
             previous = None
 
 
+def _sample(points: DataFrame, k: int) -> pa.Table:
+    """The distinct vectors with the smallest hashes: at most ``_START_POINTS``, and ``k`` if there are."""
+    draw = F.xxhash64("vector") / 2.0**64 + 0.5
+
+    def smallest(share: float) -> pa.Table:
+        drawn = points.select("vector").where(draw <= share).distinct()
+        return drawn.orderBy(draw, "vector").limit(_START_POINTS).toArrow()
+
+    sample = smallest(_START_POINTS / max(points.count(), 1))
+    return sample if sample.num_rows >= k else smallest(1.0)
+
+
 def _starting_centers(sample: np.ndarray, k: int) -> np.ndarray:
     """K-means++ and Lloyd's steps on the bounded sample, which leaves few steps for the full data."""
     random = np.random.default_rng(0)

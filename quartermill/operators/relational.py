@@ -1,6 +1,5 @@
 """Ranking, deduplicating and upserting rows."""
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -61,12 +60,3 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
-
-
-def strip_column_names(rows: DataFrame) -> DataFrame:
-    """Remove the padding that a reader took over from a header. Raises if two names become equal."""
-    names = [name.strip() for name in rows.columns]
-    repeated = sorted(name for name, count in Counter(names).items() if count > 1)
-    if repeated:
-        raise ValueError(f"column names collide once stripped: {repeated}")
-    return rows.toDF(*names)

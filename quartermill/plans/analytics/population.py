@@ -6,6 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartermill.functions.quarters import PLAUSIBLE_YEARS
 from quartermill.operators.skew import fits_broadcast, lookup
 from quartermill.plans.layers.gold import in_years, population_moments
 
@@ -32,11 +33,42 @@ def rolling_stats(figures: DataFrame, years: int = 6) -> DataFrame:
     )
 
 
-def figures_by_series(catalog: DataFrame, figures: DataFrame) -> DataFrame:
-    """``series_id``, ``area_code`` and that area's ``populations`` as a map by year, null if it has none."""
+def interpolated(figures: DataFrame) -> DataFrame:
+    """Every year from an area's first positive figure to its last; ``is_estimate`` marks the filled ones."""
+    year, population = F.col("year"), F.col("population")
+    by_year = Window.partitionBy("area_code").orderBy("year")
+    known = figures.where((population > 0) & in_years(*PLAUSIBLE_YEARS)).withColumns(
+        {"span": F.lead(year).over(by_year) - year, "ratio": F.lead(population).over(by_year) / population}
+    )
+    is_estimate = F.col("elapsed") > 0
+    estimate = F.round(population * F.pow("ratio", F.col("elapsed") / F.col("span"))).cast("bigint")
+    return known.withColumn("elapsed", F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("span") - 1)))).select(
+        "area_code",
+        (year + F.col("elapsed")).alias("year"),
+        F.when(is_estimate, estimate).otherwise(population).alias("population"),
+        is_estimate.alias("is_estimate"),
+    )
+
+
+def figures_by_area(figures: DataFrame) -> DataFrame:
+    """``area_code`` and its ``populations`` as a map by year."""
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "population")))
-    by_area = figures.groupBy("area_code").agg(by_year.alias("populations"))
-    return lookup(catalog.select("series_id", "area_code"), by_area, ["area_code"])
+    return figures.groupBy("area_code").agg(by_year.alias("populations"))
+
+
+def figures_by_series(catalog: DataFrame, figures: DataFrame) -> DataFrame:
+    """``series_id``, ``area_code`` and that area's ``populations``, null if it has none."""
+    return lookup(catalog.select("series_id", "area_code"), figures_by_area(figures), ["area_code"])
+
+
+def population_in(year: Column) -> Column:
+    """The item of ``populations`` for a year, if there is one."""
+    return F.try_element_at("populations", year)
+
+
+def last_year_known_by(year: Column) -> Column:
+    """The latest year of ``populations`` that is not after ``year``."""
+    return F.array_max(F.filter(F.map_keys("populations"), lambda held: held <= year))
 
 
 def with_area_population(series: DataFrame, catalog: DataFrame, figures: DataFrame) -> DataFrame:
@@ -50,15 +82,17 @@ def with_area_population(series: DataFrame, catalog: DataFrame, figures: DataFra
         joined = lookup(series.join(areas, "series_id", "left"), figures, ["area_code", "year"])
     else:
         joined = lookup(series, figures_by_series(areas, figures), ["series_id"])
-        joined = joined.withColumn("population", _population_in(F.col("year")))
+        joined = joined.withColumn("population", population_in(F.col("year")))
     return joined.select(*series.columns, "area_code", "population")
 
 
 def with_population_known_by(years: DataFrame, year: str, catalog: DataFrame, figures: DataFrame) -> DataFrame:
     """Add to one row per series the latest ``population_year`` up to column ``year``, and its figure."""
-    known = F.array_max(F.filter(F.map_keys("populations"), lambda held: held <= F.col(year)))
-    joined = years.join(figures_by_series(catalog, figures), "series_id", "left").withColumn("population_year", known)
-    return joined.select(*years.columns, "population_year", _population_in(F.col("population_year")).alias("population"))
+    return (
+        years.join(figures_by_series(catalog, figures), "series_id", "left")
+        .withColumn("population_year", last_year_known_by(F.col(year)))
+        .select(*years.columns, "population_year", population_in(F.col("population_year")).alias("population"))
+    )
 
 
 def correlations(values: DataFrame, catalog: DataFrame, figures: DataFrame, period: str = "Q01") -> DataFrame:
@@ -69,7 +103,7 @@ def correlations(values: DataFrame, catalog: DataFrame, figures: DataFrame, peri
     pairs = (
         values.where(F.col("period") == period)
         .join(figures_by_series(catalog, figures), "series_id")
-        .withColumn("population", _population_in(F.col("year")))
+        .withColumn("population", population_in(F.col("year")))
         .dropna(subset="population")
     )
     both_vary = (F.min("value") < F.max("value")) & (F.min("population") < F.max("population"))
@@ -78,7 +112,3 @@ def correlations(values: DataFrame, catalog: DataFrame, figures: DataFrame, peri
         F.count("*").alias("pair_count"), F.when(both_vary, coefficient).alias("correlation")
     )
     return series.where(F.col("pair_count") >= 3)
-
-
-def _population_in(year: Column) -> Column:
-    return F.try_element_at("populations", year)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.plans.analytics import movements, population, rankings, sectors
+from quartermill.plans.analytics import indexes, movements, population, rankings, sectors
 from quartermill.plans.layers.gold import STANDARD
 from quartermill.plans.layers.queries import clean_series
 from quartermill.plans.revisions.current import on_calendar
-from quartermill.plans.revisions.queries import current_values, latest_population, usable_rows
+from quartermill.plans.revisions.queries import current_quarters, current_values, latest_population, usable_rows
+from quartermill.sources.codes import UNADJUSTED
 from quartermill.sources.inputs import read_input
 
 
@@ -33,7 +34,8 @@ def rolling_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_series_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every observation beside the population of its own area in that year."""
-    rows = clean_series(spark, data_dir).select("series_id", "year", "period", F.col("value").alias("productivity_value"))
+    value = F.col("value").alias("productivity_value")
+    rows = clean_series(spark, data_dir).select("series_id", "year", "period", value)
     return population.with_area_population(rows, *areas_and_figures(spark, data_dir))
 
 
@@ -50,7 +52,7 @@ def series_population_correlation(spark: SparkSession, data_dir: str) -> DataFra
 
 def series_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change on the quarter, change on the year and the four-quarter moving sum of every series."""
-    return movements.changes(on_calendar(current_values(spark, data_dir)))
+    return movements.changes(current_quarters(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,8 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the quarterly pattern from the series that the source has not adjusted."""
-    unadjusted = read_input(spark, data_dir, "series_catalog").where(F.col("seasonal") == "U")
-    values = current_values(spark, data_dir).join(unadjusted, "series_id", "left_semi")
-    return movements.seasonally_adjusted(on_calendar(values))
+    unadjusted = read_input(spark, data_dir, "series_catalog").where(F.col("seasonal") == UNADJUSTED)
+    return movements.seasonally_adjusted(current_quarters(spark, data_dir).join(unadjusted, "series_id", "left_semi"))
 
 
 def sector_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,21 @@ def sector_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.growth_summary(current_values(spark, data_dir), *lists)
 
 
+def rebased_indexes(spark: SparkSession, data_dir: str, base_year: int = 2015) -> DataFrame:
+    """Express index and quarterly growth series as indexes with a common base year, so that they compare."""
+    return indexes.rebased(current_quarters(spark, data_dir), read_input(spark, data_dir, "series_catalog"), base_year)
+
+
+def population_weighted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's growth per quarter, with areas weighted by their population and not by their series."""
+    return sectors.weighted_growth(current_values(spark, data_dir), *areas_and_figures(spark, data_dir))
+
+
+def interpolated_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the missing years of every area's population, assuming steady growth between known figures."""
+    return population.interpolated(latest_population(spark, data_dir))
+
+
 def areas_and_figures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The catalog, which says what area a series describes, and the areas' latest populations."""
     return read_input(spark, data_dir, "series_catalog"), latest_population(spark, data_dir)

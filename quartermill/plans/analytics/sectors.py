@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions.columns import once
+from quartermill.plans.analytics.population import figures_by_area, last_year_known_by, population_in
 from quartermill.plans.layers.gold import in_periods
-
-# The catalog's duration code for a percent change over one quarter.
-QUARTERLY_GROWTH = "2"
+from quartermill.sources.codes import QUARTERLY_GROWTH
 
 
 def growth_series(catalog: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def with_sector_labels(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
 def growth_summary(values: DataFrame, catalog: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Mean and spread of current growth values per sector and year, per sector, and over all."""
     # Unlike a null test, `grouping` tells a subtotal from the series that have no sector.
-    level = F.when(F.grouping("sector_code") == 1, "all").when(F.grouping("year") == 1, "sector").otherwise("sector_year")
+    all_sectors, all_years = F.grouping("sector_code") == 1, F.grouping("year") == 1
+    level = F.when(all_sectors, "all").when(all_years, "sector").otherwise("sector_year")
     measures = {
         "series_count": F.count_distinct("series_id"),
         "value_count": F.count("*"),
@@ -35,3 +36,28 @@ def growth_summary(values: DataFrame, catalog: DataFrame, code_lists: DataFrame)
         level.alias("level"), *(measure.alias(name) for name, measure in measures.items())
     )
     return with_sector_labels(groups, code_lists).select("level", "sector_code", "year", "sector_label", *measures)
+
+
+def weighted_growth(values: DataFrame, catalog: DataFrame, figures: DataFrame) -> DataFrame:
+    """Growth per sector and quarter: the mean within each area, weighted by the area's population.
+
+    Population figures lag behind the series, so each area's latest known by that year is used.
+    """
+    quarter = ["sector_code", "year", "period"]
+    series = catalog.where(F.col("duration_code") == QUARTERLY_GROWTH).select("series_id", "sector_code", "area_code")
+    weight = F.col("population").cast("double")
+    return (
+        values.where(in_periods())
+        .join(series.dropna(), "series_id")
+        .groupBy(*quarter, "area_code")
+        .agg(F.avg("value").alias("growth"))
+        .join(figures_by_area(figures), "area_code")
+        .select(*quarter, "growth", once(population=population_in(last_year_known_by(F.col("year")))))
+        .where(weight > 0)
+        .groupBy(*quarter)
+        .agg(
+            F.count("*").alias("area_count"),
+            F.avg("growth").alias("mean_growth"),
+            (F.sum(F.col("growth") * weight) / F.sum(weight)).alias("weighted_growth"),
+        )
+    )

@@ -88,7 +88,8 @@ def ranked_population_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_area_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most populous area of each year."""
-    return top_per_group(latest_population(spark, data_dir), ["year"], [F.desc("population"), "area_code"]).drop("place")
+    figures = latest_population(spark, data_dir)
+    return top_per_group(figures, ["year"], [F.desc("population"), "area_code"]).drop("place")
 
 
 def population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

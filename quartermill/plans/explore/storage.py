@@ -27,7 +27,7 @@ def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and size of every file in the landing folder. No file is opened."""
-    return restore_landing(spark, data_dir).listing()
+    return restore_landing(spark, data_dir).manifest()
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

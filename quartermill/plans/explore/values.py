@@ -15,7 +15,8 @@ from quartermill.sources.inputs import read_input
 
 def trimmed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a series id, and the id that it becomes once trimmed."""
-    return _spellings(read_input(spark, data_dir, "series_rows"), "series_id").withColumn("series_id", F.trim("written"))
+    spellings = _spellings(read_input(spark, data_dir, "series_rows"), "series_id")
+    return spellings.withColumn("series_id", F.trim("written"))
 
 
 def parsed_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def parsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every population that the service has answered, and the 64-bit integer that it is read as, if any."""
-    records = documents.good_responses(read_input(spark, data_dir, "api_responses")).select(F.explode("records").alias("record"))
+    responses = documents.good_responses(read_input(spark, data_dir, "api_responses"))
+    records = responses.select(F.explode("records").alias("record"))
     spellings = _spellings(records.select(documents.main_fields(F.col("record"))["value"].alias("value")), "value")
     return spellings.withColumn("population", numbers.to_long(F.col("written")))
 
@@ -52,7 +54,8 @@ def server_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_list(spark: SparkSession, data_dir: str, landing_path: str = "landing") -> DataFrame:
     """The source URL and the landing path of every listed file, as a copy tool needs them."""
     links = listed_links(read_input(spark, data_dir, "listing_pages"))
-    return links.select("file_url", files.join_path(F.lit(landing_path), F.col("name")).alias("landing_path")).distinct()
+    target = files.join_path(F.lit(landing_path), F.col("name"))
+    return links.select("file_url", target.alias("landing_path")).distinct()
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def sizes_of(files: DataFrame) -> DataFrame:
 
 def plan_downloads(remote: DataFrame, manifest: DataFrame) -> DataFrame:
     """The remote files worth fetching, with the ``reason``. An edit that keeps the size goes unnoticed."""
-    return _compare_sizes(remote, manifest).where(F.col("reason").isNotNull())
+    selected = _compare_sizes(remote, manifest).where(F.col("reason").isNotNull())
+    return selected.select("name", "reason", "remote_size", "landed_size")
 
 
 def fetch_listed_files(client: Client, pages: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def sync_files(landing: LandingFolder, pages: DataFrame, remote: DataFrame) -> D
     """
     listed = listed_links(pages).select("name").distinct()
     announced = listed.join(remote.select("name", "size"), "name", "left")
-    plan = stage(_compare_sizes(announced, landing.listing()), "downloads")
+    plan = stage(_compare_sizes(announced, landing.manifest()), "downloads")
 
     wanted = plan.where(F.col("reason").isNotNull())
     receipts = landing.write(remote.where(F.col("content").isNotNull()).join(wanted, "name", "left_semi"))
@@ -82,10 +83,10 @@ def sync_files(landing: LandingFolder, pages: DataFrame, remote: DataFrame) -> D
 
 def summarize_by_directory(pages: DataFrame, remote: DataFrame, manifest: DataFrame) -> DataFrame:
     """For each listing page, how many of its files a run would download, skip and fail on."""
-    fetched = sizes_of(remote).withColumnRenamed("size", "fetched_size")
-    outcomes = _compare_sizes(remote, manifest).join(fetched, "name").withColumn("status", _status())
+    answers = remote.select("name", "size", F.octet_length("content").alias("fetched_size"))
+    outcomes = _compare_sizes(answers, manifest).select("name", _status().alias("status"), "fetched_size")
     listed = listed_links(pages).select("url", "name").distinct()
-    judged = lookup(listed, outcomes.select("name", "status", "fetched_size"), ["name"]).fillna({"status": "failed"})
+    judged = lookup(listed, stage(outcomes, "outcomes"), ["name"]).fillna({"status": "failed"})
 
     status = F.col("status")
     counts = judged.groupBy("url").agg(
@@ -135,11 +136,8 @@ def _compare_sizes(remote: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(remote_size.isNull(), "size_unknown")
         .when(remote_size != landed_size, "size_differs")
     )
-    return (
-        remote.select("name", F.col("size").alias("remote_size"))
-        .join(manifest.select("name", F.col("size").alias("landed_size")), "name", "left")
-        .select("name", reason.alias("reason"), remote_size, landed_size)
-    )
+    landed = manifest.select("name", F.col("size").alias("landed_size"))
+    return remote.withColumnRenamed("size", "remote_size").join(landed, "name", "left").withColumn("reason", reason)
 
 
 def _status() -> Column:

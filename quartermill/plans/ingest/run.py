@@ -62,7 +62,7 @@ def ingest_from_web(
 ) -> DataFrame:
     """``ingest`` straight from the sources: ``directories`` has a ``url``, ``calls`` a ``name`` and ``url``."""
     pages = client.pages(directories)
-    remote = fetch_listed_files(client, pages, LandingFolder(spark, landing_path).listing())
+    remote = fetch_listed_files(client, pages, LandingFolder(spark, landing_path).manifest())
     return ingest(spark, landing_path, pages, remote, client.responses(calls))
 
 

@@ -97,8 +97,8 @@ def series_with_population(
 
 def in_year_order(paired: DataFrame) -> DataFrame:
     """Sort the third answer for a reader; a stored table has no order of its own."""
-    # Sorting by the year alone could use no more tasks than there are years.
-    return paired.orderBy("year", "productivity_value", "population")
+    # The further keys let several tasks share a year, even if its rows are all equal.
+    return paired.orderBy("year", "productivity_value", "population", F.spark_partition_id())
 
 
 def store_range_stats(warehouse: Warehouse, population: DataFrame, asked: Questions = STANDARD) -> DataFrame:

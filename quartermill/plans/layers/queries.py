@@ -52,7 +52,8 @@ def silver_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that break a rule, with their file, their line and the rules they break."""
-    return silver.store_with_quarantine(Warehouse.scratch(spark), read_input(spark, data_dir, "series_rows"))
+    raw = read_input(spark, data_dir, "series_rows")
+    return silver.store_with_quarantine(Warehouse.scratch(spark), raw).drop("footnote_codes")
 
 
 def gold_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quartermill.operators.rules import Rules, any_broken, broken_rules, expect_
 from quartermill.plans.layers.bronze import SERIES_COLUMNS
 from quartermill.plans.layers.publishing import publish_or_fail, publish_passing
 from quartermill.session import run_together
+from quartermill.sources.inputs import LINE
 from quartermill.sources.warehouse import Table, Warehouse
 
 CLEAN = {"quality": "silver"}
@@ -66,15 +67,17 @@ def store_population(warehouse: Warehouse, raw: DataFrame, strict: bool = False)
     return publish(warehouse, POPULATION, typed, POPULATION_RULES)
 
 
+def rejected_rows(raw: DataFrame, rules: Rules = QUARANTINE_RULES) -> DataFrame:
+    """The delivered rows that break a rule once typed, as they came, with their origin and ``broken_rules``."""
+    typed = typed_series(raw.withColumn("original", F.struct("file_name", *LINE, *SERIES_COLUMNS)))
+    return typed.where(any_broken(rules)).select("original.*", broken_rules(rules).alias("broken_rules"))
+
+
 def store_with_quarantine(warehouse: Warehouse, raw: DataFrame, rules: Rules = QUARANTINE_RULES) -> DataFrame:
-    """Put each delivered row either in ``SERIES`` or, as it came, in ``QUARANTINE``; return the latter."""
-    original = F.struct("file_name", "delivery_id", "line_no", "series_id", "year", "period", "value")
-    typed = typed_series(raw.withColumn("original", original))
-    passing = expect_or_drop(typed, rules).select(*SERIES_COLUMNS)
-    failing = typed.where(any_broken(rules)).select("original.*", broken_rules(rules).alias("broken_rules"))
+    """Put each delivered row either in ``SERIES`` or in ``QUARANTINE``; return the latter."""
     _, quarantined = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(SERIES, passing),
-        lambda: warehouse.replace(QUARANTINE, failing),
+        lambda: warehouse.replace(SERIES, expect_or_drop(typed_series(raw), rules).select(*SERIES_COLUMNS)),
+        lambda: warehouse.replace(QUARANTINE, rejected_rows(raw, rules)),
     )
     return quarantined

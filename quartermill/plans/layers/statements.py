@@ -35,7 +35,7 @@ SERIES_POPULATION = """
            SELECT year, population FROM IDENTIFIER(:population_table)
            WHERE :area_code IS NULL OR area_code = :area_code
        ) USING (year)
-    |> ORDER BY year, productivity_value, population
+    |> ORDER BY year, productivity_value, population, spark_partition_id()
 """
 
 

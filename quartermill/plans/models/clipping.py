@@ -13,7 +13,9 @@ from quartermill.plans.layers.gold import in_periods
 # Keeps floating-point noise from being taken for an outlier in a constant series.
 _SLACK = 1e-9
 
-_RESULT = "series_id string, kept_count long, removed_count long, round_count int, mean_value double, stddev_value double"
+_RESULT = """
+    series_id string, kept_count long, removed_count long, round_count int, mean_value double, stddev_value double
+"""
 
 
 def clipped_stats(values: DataFrame, deviations: float = 3.0) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.plans.analytics.sectors import growth_series
 from quartermill.plans.layers.gold import STANDARD
-from quartermill.plans.models import clipping, forecast, regressions, sector_effects, shapes, trend
-from quartermill.plans.revisions.current import on_calendar
-from quartermill.plans.revisions.queries import current_values, latest_population, usable_rows
+from quartermill.plans.models import clipping, regressions, sector_effects, shapes, trend
+from quartermill.plans.revisions.queries import current_quarters, current_values, latest_population, usable_rows
 from quartermill.sources.inputs import read_input
 
 
@@ -33,7 +32,8 @@ def population_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_quarter_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn per kind of series how to predict a quarter from the four before it, and test on later years."""
-    return regressions.next_quarter_models(current_quarters(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
+    catalog = read_input(spark, data_dir, "series_catalog")
+    return regressions.next_quarter_models(current_quarters(spark, data_dir), catalog)
 
 
 def series_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,23 +44,3 @@ def series_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how likely a newly published value is to be revised later."""
     return regressions.revision_risk(usable_rows(spark, data_dir))
-
-
-def series_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the next four quarters of every series, with intervals, by the model that suits each."""
-    return forecast.project(forecast.fit_models(forecastable_quarters(spark, data_dir)))
-
-
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the error and interval coverage of the forecasts on each series' last four years."""
-    return forecast.backtest(forecastable_quarters(spark, data_dir))
-
-
-def forecastable_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of every series, as the forecasts take it."""
-    return forecast.forecastable(current_values(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
-
-
-def current_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current value of every quarter of a plausible year."""
-    return on_calendar(current_values(spark, data_dir))

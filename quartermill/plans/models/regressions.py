@@ -62,8 +62,9 @@ def next_quarter_models(
         .groupBy("duration_code", (F.col("year") > last_training_year).alias("is_test"))
         .agg(*moments(["value", *inputs]))
     )
-    numbers = ", ".join(f"{name} double" for name in ("intercept", *weights, "test_rmse"))
-    return parts.groupBy("duration_code").applyInPandas(fit, f"duration_code string, train_count long, test_count long, {numbers}")
+    numbers = (f"{name} double" for name in ("intercept", *weights, "test_rmse"))
+    schema = ", ".join(["duration_code string", "train_count long", "test_count long", *numbers])
+    return parts.groupBy("duration_code").applyInPandas(fit, schema)
 
 
 def revision_risk(usable: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -79,14 +80,17 @@ def revision_risk(usable: DataFrame, penalty: float = 0.0005) -> DataFrame:
         (F.col("period") == ANNUAL_MEAN).alias("annual"),
         (F.min("value") < F.max("value")).alias("revised"),
     )
-    cells = examples.groupBy(*_RISK_FEATURES).agg(F.count("*").alias("examples"), F.count_if("revised").alias("revised"))
+    cells = examples.groupBy(*_RISK_FEATURES).agg(
+        F.count("*").alias("examples"), F.count_if("revised").alias("revised")
+    )
 
     def fit(counts: pd.DataFrame) -> pd.DataFrame:
         total = counts["examples"].sum()
         if not 0 < counts["revised"].sum() < total:
             return pd.DataFrame()
         design = np.column_stack([np.ones(len(counts)), counts[_RISK_FEATURES].to_numpy(float)])
-        weight = _logistic_weights(design, counts["examples"].to_numpy() / total, counts["revised"].to_numpy() / total, penalty)
+        shares, positives = counts[["examples", "revised"]].to_numpy().T / total
+        weight = _logistic_weights(design, shares, positives, penalty)
         return pd.DataFrame({"term": ["intercept", *_RISK_FEATURES], "weight": weight, "example_count": total})
 
     return cells.groupBy().applyInPandas(fit, "term string, weight double, example_count long")

@@ -18,16 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.quarters import period_of, year_of
+from quartermill.functions.quarters import year_and_period
 from quartermill.plans.models.histories import histories, points_of
 
+_SUMS = "sector_code string, quarter int, other int, overlap double, residual double, series_count long"
+
 
 def quarter_effects(quarters: DataFrame, sectors: DataFrame, sweeps: int = 10) -> DataFrame:
     """The ``effect`` per sector and quarter after ``sweeps`` alternations that start from zero."""
 
     def alternate(sums: pa.Table) -> pa.Table:
         own = sums.filter(pc.field("quarter") == pc.field("other")).sort_by("quarter")
-        first, second = (np.searchsorted(own["quarter"].to_numpy(), sums[name].to_numpy()) for name in ("quarter", "other"))
+        calendar = own["quarter"].to_numpy()
+        first, second = (np.searchsorted(calendar, sums[name].to_numpy()) for name in ("quarter", "other"))
         overlap = np.zeros((own.num_rows, own.num_rows))
         overlap[first, second] = overlap[second, first] = sums["overlap"].to_numpy()
         effect = np.zeros(own.num_rows)
@@ -35,16 +38,16 @@ def quarter_effects(quarters: DataFrame, sectors: DataFrame, sweeps: int = 10) -
             effect = (own["residual"].to_numpy() + overlap @ effect) / own["series_count"].to_numpy()
         return own.select(["sector_code", "quarter", "series_count"]).append_column("effect", pa.array(effect))
 
-    series = histories(quarters.join(sectors.dropna(), "series_id"), keep=["sector_code"])
-    partials = series.sortWithinPartitions("sector_code").mapInArrow(
-        _partial_sums, "sector_code string, quarter int, other int, overlap double, residual double, series_count long"
-    )
-    sums = partials.groupBy("sector_code", "quarter", "other").agg(
-        *(F.sum(name).alias(name) for name in ("overlap", "residual", "series_count"))
+    return (
+        histories(quarters.join(sectors.dropna(), "series_id"), keep=["sector_code"])
+        .sortWithinPartitions("sector_code")
+        .mapInArrow(_partial_sums, _SUMS)
+        .groupBy("sector_code", "quarter", "other")
+        .agg(*(F.sum(name).alias(name) for name in ("overlap", "residual", "series_count")))
+        .groupBy("sector_code")
+        .applyInArrow(alternate, "sector_code string, quarter int, series_count long, effect double")
+        .select("sector_code", *year_and_period(F.col("quarter")), "series_count", "effect")
     )
-    effects = sums.groupBy("sector_code").applyInArrow(alternate, "sector_code string, quarter int, series_count long, effect double")
-    quarter = F.col("quarter")
-    return effects.select("sector_code", year_of(quarter).alias("year"), period_of(quarter).alias("period"), "series_count", "effect")
 
 
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

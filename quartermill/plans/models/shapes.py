@@ -23,12 +23,15 @@ def shapes(quarters: DataFrame, first_year: int, last_year: int) -> DataFrame:
     def total(items: Column) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + item)
 
+    def standardised(offset: Column) -> Column:
+        return F.rint(offset / F.col("spread") / _GRID) * _GRID
+
     return (
         series.where((F.col("n") == count) & (F.array_min(values) < F.array_max(values)))
         .select("*", once(mean=total(values) / count))
         .select("*", once(offsets=F.transform(values, lambda value: value - F.col("mean"))))
         .select("*", once(spread=F.sqrt(total(F.transform("offsets", lambda x: x * x)) / (count - 1))))
-        .select("series_id", F.transform("offsets", lambda x: F.rint(x / F.col("spread") / _GRID) * _GRID).alias("vector"))
+        .select("series_id", F.transform("offsets", standardised).alias("vector"))
     )
 
 

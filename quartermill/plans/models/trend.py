@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.quarters import period_of, year_of
+from quartermill.functions.quarters import year_and_period
 from quartermill.plans.models.histories import histories, points_of
 
 _SERIES_PER_SOLVE = 2_048
@@ -20,16 +20,13 @@ def trend_and_cycle(quarters: DataFrame, smoothing: float = 1600.0, min_values:
     The trend minimises its squared distance from the known values plus ``smoothing`` times its squared
     second differences.
     """
-    series = histories(quarters).where(F.array_size("values") >= max(min_values, 2))
-    spans = series.withColumns({"first": F.array_min("quarters"), "last": F.array_max("quarters")})
-    smoothed = spans.mapInArrow(partial(_smooth, smoothing), "series_id string, quarter long, value double, trend double")
-    return smoothed.select(
-        "series_id",
-        year_of(F.col("quarter")).alias("year"),
-        period_of(F.col("quarter")).alias("period"),
-        "value",
-        "trend",
-        (F.col("value") - F.col("trend")).alias("cycle"),
+    return (
+        histories(quarters)
+        .where(F.array_size("values") >= max(min_values, 2))
+        .withColumns({"first": F.array_min("quarters"), "last": F.array_max("quarters")})
+        .mapInArrow(partial(_smooth, smoothing), "series_id string, quarter long, value double, trend double")
+        .withColumn("cycle", F.col("value") - F.col("trend"))
+        .select("series_id", *year_and_period(F.col("quarter")), "value", "trend", "cycle")
     )
 
 

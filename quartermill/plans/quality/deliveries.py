@@ -8,8 +8,7 @@ from quartermill.operators.ordered import OrderedGroups
 from quartermill.operators.relational import top_per_group
 from quartermill.operators.rules import any_broken
 from quartermill.plans.layers import bronze, silver
-
-LINE = ("delivery_id", "line_no")
+from quartermill.sources.inputs import LINE
 
 
 def with_rule_outcomes(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.plans.layers.gold import STANDARD
 from quartermill.plans.layers.queries import clean_series
-from quartermill.plans.quality import deliveries, distributions, files, observations, responses
+from quartermill.plans.layers.silver import rejected_rows
+from quartermill.plans.quality import deliveries, distributions, files, observations, repairs, responses
 from quartermill.plans.revisions.queries import current_values, usable_rows
 from quartermill.sources.inputs import read_input
 from quartermill.sources.warehouse import Warehouse
@@ -58,6 +59,11 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.sample_lines(read_input(spark, data_dir, "series_rows"))
 
 
+def recoverable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the rejected rows whose year or value is damaged in a way that has only one reading."""
+    return repairs.recover(rejected_rows(read_input(spark, data_dir, "series_rows"))).drop("broken_rules")
+
+
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the series, periods, footnotes and areas that refer to nothing."""
     names = ("series_rows", "series_catalog", "population_rows", "source_codes")

@@ -51,7 +51,8 @@ def best_years_as_of(usable: DataFrame, days: Sequence[str]) -> DataFrame:
     )
     totals = values.groupBy("series_id", "year").agg(*(settle(F.sum(name)).alias(name) for name in names.values()))
     dated = [
-        F.struct(F.lit(day).cast("date").alias("as_of"), F.col(name).alias("total_value")) for day, name in names.items()
+        F.struct(F.lit(day).cast("date").alias("as_of"), F.col(name).alias("total_value"))
+        for day, name in names.items()
     ]
     known = totals.select("series_id", "year", F.inline(F.array(*dated))).where(F.col("total_value").isNotNull())
     return gold.leading_years(known, ["as_of", "series_id"])

@@ -24,6 +24,11 @@ def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.current_values(usable_rows(spark, data_dir))
 
 
+def current_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current value of every quarter of a plausible year."""
+    return current.on_calendar(current_values(spark, data_dir))
+
+
 def latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fetched population of every area and year."""
     return population.latest_population(clean_population(spark, data_dir))
@@ -34,7 +39,8 @@ def merge_revisions(spark: SparkSession, data_dir: str, cuts: Sequence[str] = YE
     warehouse, rows = Warehouse.scratch(spark), usable_rows(spark, data_dir)
     for arrived in spans("arrived_at", cuts):
         current.merge_deliveries(warehouse, rows.where(arrived))
-    return warehouse.read(current.CURRENT).select(*current.KEY, "value", "footnote_codes", "delivery_id", "published_at")
+    columns = (*current.KEY, "value", "footnote_codes", "delivery_id", "published_at")
+    return warehouse.read(current.CURRENT).select(*columns)
 
 
 def incremental_best_year(spark: SparkSession, data_dir: str, cuts: Sequence[str] = YEARLY_LOADS) -> DataFrame:

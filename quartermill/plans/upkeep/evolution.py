@@ -38,7 +38,9 @@ def column_coverage(warehouse: Warehouse) -> DataFrame:
     """Per header name: the files that have it, the stored rows that fill it, and when it first landed."""
     report = warehouse.read(FILES)
     named = report.where(F.col("state") == "loaded").select(F.explode("header").alias("column_name"), "landed_at")
-    files = named.groupBy("column_name").agg(F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed_at"))
+    files = named.groupBy("column_name").agg(
+        F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed_at")
+    )
 
     counts = [
         F.struct(F.lit(name).alias("column_name"), F.count(bronze.stored_column(name)).alias("filled"))

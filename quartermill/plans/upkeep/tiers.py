@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from quartermill.plans.layers import silver
 from quartermill.plans.layers.bronze import SERIES_COLUMNS
+from quartermill.sources.inputs import LINE
 from quartermill.sources.warehouse import Table, Warehouse
 
 HOT = Table("series_by_year", "Clean series rows that everyday queries read", silver.CLEAN, partition_by="year")
 COLD = Table("series_archive", "Clean series rows of archived years", silver.CLEAN, partition_by="year")
 
-_LINE = ("delivery_id", "line_no")
-
 
 def load(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Make the clean rows the whole content of ``HOT``."""
@@ -32,7 +31,7 @@ def archive_before(warehouse: Warehouse, first_hot_year: int, archive: Warehouse
     """
     old_years = [year for year in warehouse.partitions(HOT) if int(year) < first_hot_year]
     hot = warehouse.read(HOT)
-    (archive or warehouse).upsert(COLD, hot.where(F.col("year") < first_hot_year), _LINE)
+    (archive or warehouse).upsert(COLD, hot.where(F.col("year") < first_hot_year), LINE)
     warehouse.replace_partitions(HOT, hot.limit(0), clear=old_years)
 
 
@@ -58,4 +57,4 @@ def tier_summary(stored: DataFrame, tier: str) -> DataFrame:
 
 def _laid_out(clean: DataFrame) -> DataFrame:
     # Rebalancing gathers a small year in one file, and splits a large one over many tasks.
-    return clean.select(*SERIES_COLUMNS, *_LINE, "arrived_at").hint("rebalance", "year")
+    return clean.select(*SERIES_COLUMNS, *LINE, "arrived_at").hint("rebalance", "year")

@@ -33,6 +33,9 @@ SCHEMAS = {
     "source_codes": "kind string, code string, label string",
 }
 
+# Rows of series_rows that are equal in these columns are copies of one delivered line.
+LINE = ("delivery_id", "line_no")
+
 # Pages and bodies are small when compressed but costly to parse. A table that has too few splits
 # to occupy the cores is spread by its key; a larger one is never shuffled.
 _SPREAD_BY = {"listing_pages": "url", "api_responses": "response_id"}

@@ -57,15 +57,12 @@ class LandingFolder:
             raise OSError(f"cannot restore {landing.path}: {failure}")
         return landing
 
-    def listing(self) -> DataFrame:
-        """``name`` and ``size`` of every file, empty and hidden ones included, whenever it is computed."""
-        one_task = self.spark.range(1, numPartitions=1)
-        listed = one_task.mapInArrow(partial(_list_files, self.path), "name string, size bigint")
-        return listed.withColumn("name", _source_name())
-
     def manifest(self) -> DataFrame:
-        """The listing as of now."""
-        return stage(self.listing(), "manifest")
+        """``name`` and ``size`` of every file as of now, empty and hidden ones included.
+
+        It is stored, so later writes cannot change it and Spark knows its size before broadcasting it.
+        """
+        return stage(self._listing(), "manifest")
 
     def files(self, pattern: str) -> DataFrame:
         """``name``, ``size`` and ``content`` of the non-empty files that fit a pattern."""
@@ -79,7 +76,7 @@ class LandingFolder:
 
     def empty_files(self, pattern: str) -> DataFrame:
         """The files that ``files`` leaves out, in the same columns."""
-        empty = self.listing().where((F.col("size") == 0) & matches(F.col("name"), pattern))
+        empty = self._listing().where((F.col("size") == 0) & matches(F.col("name"), pattern))
         return empty.withColumn("content", F.lit(b""))
 
     def stream(self, pattern: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -111,6 +108,11 @@ class LandingFolder:
         """
         return stage(self._receipts(files), "receipts")
 
+    def _listing(self) -> DataFrame:
+        one_task = self.spark.range(1, numPartitions=1)
+        listed = one_task.mapInArrow(partial(_list_files, self.path), "name string, size bigint")
+        return listed.withColumn("name", _source_name())
+
     def _receipts(self, files: DataFrame) -> DataFrame:
         store = partial(_write_files, self.path)
         return files.select("name", "content").mapInArrow(store, "name string, size bigint, error string")
@@ -118,8 +120,7 @@ class LandingFolder:
 
 def scanned_file_name() -> Column:
     """The name of the landed file that a row of a Spark file scan comes from."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return _source_name(F.url_decode(encoded))
+    return _source_name(_percent_decode(F.col("_metadata.file_name")))
 
 
 def _named(files: DataFrame) -> DataFrame:
@@ -128,9 +129,12 @@ def _named(files: DataFrame) -> DataFrame:
 
 
 def _source_name(stored: Column | str = "name") -> Column:
-    for character in reversed(_ESCAPED):
-        stored = F.replace(stored, F.lit(quote(character, safe="")), F.lit(character))
-    return stored
+    codes = "|".join(f"{ord(character):02X}" for character in _ESCAPED)
+    return _percent_decode(F.regexp_replace(stored, f"%(?!{codes})", "%25"))
+
+
+def _percent_decode(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _connect(path: str) -> tuple[fs.FileSystem, str]:

@@ -108,6 +108,7 @@ class Warehouse:
         with self._catalog_lock:
             self._switch_partitions(table, rows.dtypes, folder, written)
             if dropped:
+                self._require_external(table)
                 self._alter(table, "DROP " + ", ".join(_partition(table, value) for value in dropped))
         return self.read(table)
 
@@ -181,8 +182,8 @@ class Warehouse:
         latest = {value: path for folder in folders for value, path in self._partition_folders(folder).items()}
         filled = {value: path for value, path in latest.items() if not filesystem.is_empty(self.spark, path)}
         if filled:
-            some_partition = next(iter(filled.values()))
-            key = self.spark.read.option("basePath", some_partition.rpartition("/")[0]).parquet(some_partition).dtypes[-1]
+            path = next(iter(filled.values()))
+            key = self.spark.read.option("basePath", path.rpartition("/")[0]).parquet(path).dtypes[-1]
             columns = self.spark.read.parquet(*filled.values(), mergeSchema=True).dtypes
             self._switch_partitions(table, [*columns, key], folders[-1], filled)
         return bool(filled)
@@ -192,8 +193,7 @@ class Warehouse:
             if self.read(table).dtypes == columns:
                 self._alter(table, f"SET LOCATION {_literal(folder)}")
                 return
-            if self.spark.catalog.getTable(self.name_of(table)).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name_of(table)} is managed; redefining it would delete its files")
+            self._require_external(table)
             self.spark.sql(f"DROP TABLE {self.name_of(table)}")
         self._create(table, columns, folder)
 
@@ -227,6 +227,10 @@ class Warehouse:
         if added:
             self._alter(table, f"ADD COLUMNS ({_declarations(added)})")
 
+    def _require_external(self, table: Table) -> None:
+        if self.spark.catalog.getTable(self.name_of(table)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name_of(table)} is a managed table, whose files a drop would delete")
+
     def _alter(self, table: Table, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} {change}")
 

@@ -90,7 +90,8 @@ class Client:
             with urlopen(request, timeout=self.timeout_seconds) as reply:
                 length = reply.headers.get("Content-Length", "")
                 content = reply.read() if method == "GET" else None
-                return {"status": reply.status or 200, "size": int(length) if length.isdigit() else None, "content": content}
+                size = int(length) if length.isdecimal() else None
+                return {"status": reply.status or 200, "size": size, "content": content}
         except HTTPError as refusal:
             return {"status": refusal.code}
         except (OSError, HTTPException, ValueError):

@@ -8,8 +8,8 @@ from quartermill.functions.files import DATA_FILES
 from quartermill.operators.relational import upsert
 from quartermill.plans.analytics.population import with_area_population
 from quartermill.plans.layers import bronze, gold, silver
-from quartermill.plans.quality.deliveries import LINE
 from quartermill.sources import delimited
+from quartermill.sources.inputs import LINE
 from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse

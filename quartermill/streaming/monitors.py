@@ -45,7 +45,11 @@ def start_daily_quality(
         F.count_if(F.col("value").isNull()).alias("bad_values"),
         F.count_if(is_late).alias("late_rows"),
     )
-    return start(warehouse, DAILY_QUALITY, days, lambda rows, _: warehouse.replace(DAILY_QUALITY, rows), "complete", every)
+
+    def store(all_days: DataFrame, _: int) -> None:
+        warehouse.replace(DAILY_QUALITY, all_days)
+
+    return start(warehouse, DAILY_QUALITY, days, store, "complete", every)
 
 
 def start_change_log(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:

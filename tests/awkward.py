@@ -1,13 +1,14 @@
 """Rows that push every query to its edges. All of them, the corrupted ones too, are made up for the tests."""
 
+from quartermill.functions.quarters import QUARTERS
 from tests.feeds import at, data_file, document, figure, page, response, row
 
-QUARTERS = ("Q01", "Q02", "Q03", "Q04")
-
 
 def _series_rows() -> list[dict]:
-    values = ["+3.4", ".5", "5.", "1.25e1", "-0.0", "NaN", "nan", "Infinity", "1e999", "1.5d", "0x10", "1\t", "1\n", "", None]
+    values = ["+3.4", ".5", "5.", "1.25e1", "-0.0", "NaN", "Infinity", "1e999"]
+    values += ["nan", "1.5d", "0x10", "1\t", "1\n", "", None]
     years = ["+2013", "02013", "-5", "2147483647", "-2147483648", "2147483648", "2013.0", "٢٠١٣", "2013\n", " ", None]
+    names = ["", "  ", "a", "A", "A\xa0", None]
     copied = row("COPIED", 2020, "Q01", 1)
     flapping = [
         row("FLAPS", 2020, "Q01", number % 3 // 2, f"2024-03-{1 + number // 4:02}", "2025-06-01", delivery=100 - number)
@@ -16,11 +17,11 @@ def _series_rows() -> list[dict]:
     return [
         *(row(f"V{number}", 2014, "Q01", value) for number, value in enumerate(values)),
         *(row("YEARS", year, period, 1) for year in years for period in QUARTERS),
-        *(row(name, 2015, period, 2) for name in ("", "  ", "a", "A", "A\xa0", None) for period in (*QUARTERS, " ", None)),
-        *(row("TIED", year, period, 0.1 * (year % 2 + 1)) for year in range(2012, 2020) for period in (*QUARTERS, "Q05")),
+        *(row(name, 2015, period, 2) for name in names for period in (*QUARTERS, " ", None)),
+        *(row("TIED", y, period, 0.1 * (y % 2 + 1)) for y in range(2012, 2020) for period in (*QUARTERS, "Q05")),
         row("ZERO", 2020, "Q01", "0.0", "2023-02-01", delivery=2, footnote_codes=" P , ,Z,Z"),
         row("ZERO", 2020, "Q01", "-0.0", "2024-02-01", delivery=3, footnote_codes="  "),
-        row("EARLY", 2020, "Q05", 1, "2024-03-10T02:30", "2024-03-10T01:59:59.5", delivery=4, file_name="pr.data.early"),
+        row("EARLY", 2020, "Q05", 1, "2024-03-10T02:30", "2024-03-10T01:59:59.500", delivery=4, file_name="early"),
         row("DST", 2020, "Q01", 1, "2024-03-09T02:30", "2024-03-10T02:30", delivery=5, file_name="pr.data.dst"),
         *[copied] * 30,
         *flapping,
@@ -28,9 +29,11 @@ def _series_rows() -> list[dict]:
 
 
 def _files() -> dict[str, bytes]:
+    ragged = data_file("A\t2013\tQ01\t1", " \t ", "A\t2013\tQ02\t2\tP\textra", end="\r\n")
+    odd_names = "series_id\tyear\tperiod\tNote\tnote\ta.b c\tfile_name"
     return {
-        "pr.data.blank-start": b"\n \t\r\n" + data_file("A\t2013\tQ01\t1", " \t ", "A\t2013\tQ02\t2\tP\textra", end="\r\n"),
-        "pr.data.cased": data_file("\xe5\t2013\tQ01\tx\ty\tz\tw", header="series_id\tyear\tperiod\tNote\tnote\ta.b c\tfile_name"),
+        "pr.data.blank-start": b"\n \t\r\n" + ragged,
+        "pr.data.cased": data_file("\xe5\t2013\tQ01\tx\ty\tz\tw", header=odd_names),
         "pr.data.header-only": data_file(header="series_id\tnever_filled"),
         "pr.data.white": b" \n\n",
         "pr.data.a b+c%20:d?[x]": data_file("PRS900000002\t2013\tQ01\tNaN"),
@@ -43,7 +46,9 @@ def _files() -> dict[str, bytes]:
 
 
 def rows_by_table() -> dict[str, list[dict]]:
-    bodies = ['"[{}, []]"', "7", '[{}, "[]"]', "[{}, [1, null]]", "[{}, []] x", "[{}, []]", '[[{"pages": 1, "total": 0}], []]']
+    bodies = ['"[{}, []]"', "7", '[{}, "[]"]', "[{}, [1, null]]", "[{}, []] x", "[{}, []]"]
+    bodies.append('[[{"pages": 1, "total": 0}], []]')
+    refetches = [(document(("2013", n // 3 % 2)), f"2025-06-{20 + n // 4}") for n in range(40)]
     return {
         "series_rows": _series_rows(),
         "series_catalog": [
@@ -64,10 +69,7 @@ def rows_by_table() -> dict[str, list[dict]]:
         "landed_files": [{"name": n, "content": c, "landed_at": at("2025-02-01")} for n, c in _files().items()],
         "api_responses": [
             *(response(n, body, name=f"population.odd.{n}.json", area_code=f"O{n}") for n, body in enumerate(bodies)),
-            *(
-                response(200 - n, document(("2013", n // 3 % 2)), f"2025-06-{20 + n // 4}", status=500 if n % 7 > 4 else 200)
-                for n in range(40)
-            ),
+            *(response(200 - n, *call, status=500 if n % 7 > 4 else 200) for n, call in enumerate(refetches)),
         ],
         "source_codes": [],
     }

@@ -47,5 +47,5 @@ def _close(a: object, b: object, tolerance: float) -> bool:
 def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that noise in a float cannot reorder rows that have a key."""
     exact = [repr(None if isinstance(value, float) else value) for value in row]
-    floats = [(i, math.inf if math.isnan(v) else round(v, 7), math.isnan(v)) for i, v in enumerate(row) if isinstance(v, float)]
-    return exact, floats
+    floats = [(place, value) for place, value in enumerate(row) if isinstance(value, float)]
+    return exact, [(place, math.isnan(value), 0 if math.isnan(value) else round(value, 7)) for place, value in floats]

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quartermill.plans.revisions.current import current_values, usable_rows
 from quartermill.sources.inputs import SCHEMAS
+from quartermill.sources.scratch import stage
 
 HEADER = "series_id   \tyear\tperiod\t   value\tfootnote_codes"
 
@@ -66,6 +69,16 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
 
+def label(quarter: int) -> tuple[int, str]:
+    return quarter // 4, f"Q0{quarter % 4 + 1}"
+
+
+def values_of(spark: SparkSession, panel: dict[str, dict[int, float]], extra: Iterable[dict] = ()) -> DataFrame:
+    """The current values of ``{series: {quarter number: value}}`` and of further delivered lines."""
+    rows = [row(name, *label(quarter), value) for name, series in panel.items() for quarter, value in series.items()]
+    return stage(current_values(usable_rows(table(spark, "series_rows", [*rows, *extra]))), "test")
+
+
 def add_part(data_dir: Path, name: str, rows: list[dict]) -> None:
     """Add a Parquet file to an input table that is a folder."""
     folder = data_dir / f"{name}.parquet"

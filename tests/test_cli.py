@@ -25,11 +25,11 @@ def test_fetch_and_refresh_a_source_of_one_area(spark, warehouse, folder, tmp_pa
             "files-": page("", "pr.data.0 a", "pr.same", "pr.dead")["html"],
             "files-pr.data.0 a": data_file("\xc5\t2013\tQ01\t1.5"),
             "files-pr.same": "new",
-            "service": json.dumps([{}, records]),
+            "api": json.dumps([{}, records]),
         },
     )
     put(folder, {"pr.same": "old"})
-    sources = ["--directory", (server / "files-").as_uri(), "--document", "population.json", (server / "service").as_uri()]
+    sources = ["--directory", f"{server.as_uri()}/files-", "--document", "population.json", f"{server.as_uri()}/api"]
     report = str(tmp_path / "report")
     cli.main(["fetch", "--landing", str(folder), "--user-agent", "tests@made-up.example", *sources, "--output", report])
     outcomes = spark.read.parquet(report).select("name", "outcome")

@@ -10,6 +10,7 @@ import pytest
 
 import quartermill
 from quartermill.crosscheck import duckdb_sql
+from quartermill.plans.forecasting import queries as forecasting
 from quartermill.plans.models import queries as models
 from quartermill.plans.quality import queries as quality
 from quartermill.plans.upkeep import queries as upkeep
@@ -76,7 +77,7 @@ def test_query_matches_its_sql(comparisons, query):
         models.next_quarter_model,
         models.series_shape_clusters,
         models.revision_risk_model,
-        models.series_auto_forecast,
+        forecasting.series_auto_forecast,
         quality.audit_sample,
         quality.approx_series_counts,
         quality.approx_value_quantiles,

@@ -17,7 +17,9 @@ FEW_EXAMPLES = settings(max_examples=10, deadline=None, database=None, derandomi
 
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 WORDS = st.text(st.sampled_from('ab"\\[]{}:, 1.e\nö岚😀'), max_size=6)
-VALUES = st.recursive(SCALARS | WORDS, lambda inner: st.lists(inner, max_size=4) | st.dictionaries(WORDS, inner, max_size=4))
+VALUES = st.recursive(
+    SCALARS | WORDS, lambda inner: st.lists(inner, max_size=4) | st.dictionaries(WORDS, inner, max_size=4)
+)
 
 
 def evaluate(spark, function, values, kind="string"):
@@ -42,7 +44,7 @@ def test_numbers_are_decimal(spark):
 
 
 def test_latin1_maps_every_byte_to_its_code_point(spark):
-    assert evaluate(spark, text.decode_latin1, [bytes(range(256)), b""], "binary") == ["".join(map(chr, range(256))), ""]
+    assert_maps(spark, text.decode_latin1, {bytes(range(256)): "".join(map(chr, range(256))), b"": ""}, "binary")
     assert_maps(spark, text.decode_utf8, {"ö".encode(): "ö", b"\xf6": None}, "binary")
 
 
@@ -60,7 +62,8 @@ def test_file_names_and_sizes(spark):
 
 
 def test_calendar(spark):
-    assert_maps(spark, lambda period: quarters.period_of(quarters.quarter_number(F.lit(2020), period) + 1), {"Q04": "Q01"})
+    assert_maps(spark, lambda period: quarters.quarter_number(F.lit(2020), period), {"Q01": 8080, "Q04": 8083})
+    assert_maps(spark, lambda n: F.struct(*quarters.year_and_period(n)), {8084: (2021, "Q01")}, "int")
     assert_maps(spark, quarters.decade_of, {2019: 2010, 213: 1890, -(2**31): 1890, 2**31 - 1: 2110}, "int")
     hours = {timedelta(minutes=119): 1, timedelta(hours=2): 2, timedelta(microseconds=-1): -1}
     assert_maps(spark, times.whole_hours, hours, "interval day to second")
@@ -74,7 +77,8 @@ def test_storage_names_are_plain_and_distinct():
 
 
 def test_invalid_json_has_no_normal_form(spark):
-    texts = ["", " ", "[1", "[1,]", "[1] x", "[1]]", "1,2", "{'a': 1}", "[NaN]", "01", '["a\tb"]', "\N{BOM}[1]", '"a', None]
+    texts = ["", " ", "[1", "[1,]", "[1] x", "[1]]", "1,2", '"a', None]
+    texts += ["{'a': 1}", "[NaN]", "01", '["a\tb"]', "\N{BOM}[1]"]
     assert evaluate(spark, jsontext.normal_form, texts) == [None] * len(texts)
 
 
@@ -111,7 +115,8 @@ def test_rewritten_json_keeps_its_structure(spark, values):
 def test_strings_do_not_pass_for_arrays_or_objects(spark):
     cases = {'[[1],"[2]",{},null]': ["[1]", None, None, None], '"[[1]]"': None, "{}": None, "[]": []}
     assert_maps(spark, lambda item: jsontext.items_of_kind(item, jsontext.ARRAY), cases)
-    assert_maps(spark, lambda item: jsontext.items_of_kind(item, jsontext.OBJECT), {'["{}",{"a":"{"}]': [None, '{"a":"{"}']})
+    cases = {'["{}",{"a":"{"}]': [None, '{"a":"{"}']}
+    assert_maps(spark, lambda item: jsontext.items_of_kind(item, jsontext.OBJECT), cases)
 
 
 def test_long_texts_do_not_overflow_the_pattern_matcher(spark):

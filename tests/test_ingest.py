@@ -34,12 +34,20 @@ def test_sync_follows_the_sizes_and_can_be_repeated(spark, landing, folder):
     put(folder, {f"pr.{name}": "old" for name in ("same", "grown", "unsized", "zero", "broken", "unlisted")})
     (folder / "pr.blocked").mkdir()
     server = remote(
-        spark, same=(3, b"new"), grown=(4, b"new\xe5"), unsized=(None, b"new"), zero=(0, b"new"), broken=(9, None),
-        fresh=(0, b""), unlisted=(1, b"x"), blocked=(1, b"x"),
+        spark,
+        same=(3, b"new"),
+        grown=(4, b"new\xe5"),
+        unsized=(None, b"new"),
+        zero=(0, b"new"),
+        broken=(9, None),
+        fresh=(0, b""),
+        unlisted=(1, b"x"),
+        blocked=(1, b"x"),
     )
     pages = listing(spark, "same", "grown", "grown", "unsized", "zero", "broken", "fresh", "dead", "blocked")
     report = files.sync_files(landing, pages, server)
-    downloaded = [(f"pr.{name}", "downloaded", size) for name, size in {"grown": 4, "unsized": 3, "zero": 3, "fresh": 0}.items()]
+    sizes = {"grown": 4, "unsized": 3, "zero": 3, "fresh": 0}
+    downloaded = [(f"pr.{name}", "downloaded", size) for name, size in sizes.items()]
     failed = [("pr.broken", "failed", 3), ("pr.dead", "failed", None), ("pr.blocked", "failed", None)]
     assert_rows(report, [("pr.same", "skipped", 3), *downloaded, *failed])
     expected = dict.fromkeys(["pr.same", "pr.broken", "pr.unlisted"], b"old")
@@ -55,12 +63,14 @@ def test_documents_are_landed_only_when_they_change(spark, landing, folder):
     body = document(("2013", 1.5), note="ö")
     respelt = json.dumps(json.loads(body), indent=2, ensure_ascii=False).replace("1.5", "1.50")
     put(folder, {"same.json": respelt, "changed.json": document(), "cut.json": body[:-3], "failing.json": "kept"})
-    calls = [response(n, body, name=f"{name}.json") for n, name in enumerate(["same", "changed", "cut", "new", "failing"])]
+    names = ["same", "changed", "cut", "new", "failing"]
+    calls = [response(n, body, name=f"{name}.json") for n, name in enumerate(names)]
     calls.append(response(-1, body, "2025-02-01", name="failing.json", status=503))
     calls = table(spark, "api_responses", calls)
 
     downloaded = [(f"{name}.json", n, "downloaded", 1) for n, name in enumerate(["changed", "cut", "new"], start=1)]
-    assert_rows(sync_documents(landing, calls), [("same.json", 0, "skipped", 1), ("failing.json", -1, "failed", None), *downloaded])
+    others = [("same.json", 0, "skipped", 1), ("failing.json", -1, "failed", None)]
+    assert_rows(sync_documents(landing, calls), downloaded + others)
     held = contents(folder)
     assert (held["same.json"].decode(), held["failing.json"]) == (respelt, b"kept")
     assert held["changed.json"] == held["cut.json"] and json.loads(held["new.json"]) == json.loads(body)

@@ -39,7 +39,8 @@ def test_refresh_builds_seven_described_tables_and_a_rerun_replaces_them(spark,
     assert_rows(warehouse.read(gold.BEST_YEAR), BEST_YEARS)
     assert_rows(warehouse.read(gold.SERIES_POPULATION), [(2013, 1.5, 100), (2014, 4.0, 200), (2020, 0.5, None)])
     violated = warehouse.read(RULE_METRICS).where("violations > 0")
-    assert_rows(violated, [("valid_year", 10, 1, "silver_series"), ("valid_value", 10, 1, "silver_series"), ("valid_year", 6, 1, "silver_population")])
+    in_series = [("valid_year", 10, 1, "silver_series"), ("valid_value", 10, 1, "silver_series")]
+    assert_rows(violated, [*in_series, ("valid_year", 6, 1, "silver_population")])
 
     put(folder, {"pr.data.0": data_file("AAA\t2018\tQ01\t1")})
     refresh.refresh(spark, str(folder), warehouse.schema, warehouse.root, ASKED)
@@ -65,8 +66,9 @@ def test_a_restarted_refresh_finishes_without_redoing_bronze(warehouse, landing,
 
 @pytest.mark.parametrize("split_bytes", [10**6, 0], ids=["whole", "in parts"])
 def test_each_series_file_is_read_by_its_own_header(spark, warehouse, folder, split_bytes):
+    ragged = [' \t2013\tQ01\t"1\t\tbeyond', "\t \t", "#\xe5\x85\t2014\tQ\r2"]
     sound = {
-        "pr.data.padded": b"\r\n \n" + data_file(' \t2013\tQ01\t"1\t\tbeyond', "\t \t", "#\xe5\x85\t2014\tQ\r2", end="\r\n"),
+        "pr.data.padded": b"\r\n \n" + data_file(*ragged, end="\r\n"),
         "pr.data.re ordered+%25": data_file("x\tQ03\tB\t2015", header="status \tperiod\tseries_id\tyear")[:-1],
         "pr.data.header-only": data_file(),
     }
@@ -93,7 +95,8 @@ def test_each_series_file_is_read_by_its_own_header(spark, warehouse, folder, sp
 def test_a_large_file_is_read_by_several_tasks(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
-    put(folder, {"pr.data.large": data_file(*(f"S{n}\t2013\tQ01\t{n}" for n in range(5_000)), end="\r\n"), "pr.data.0": OBSERVATIONS})
+    lines = [f"S{n}\t2013\tQ01\t{n}" for n in range(5_000)]
+    put(folder, {"pr.data.large": data_file(*lines, end="\r\n"), "pr.data.0": OBSERVATIONS})
     stored = bronze.load_series(Warehouse.scratch(session), LandingFolder(session, str(folder), split_bytes=10_000))
     large = stored.where("file_name = 'pr.data.large'")
     assert_rows(large.select("series_id", "value"), [(f"S{n}", str(n)) for n in range(5_000)])

@@ -6,15 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from quartermill.plans.models import clipping, forecast, queries, regressions, sector_effects, shapes, trend
+from quartermill.plans.models import clipping, regressions, sector_effects, shapes, trend
 from quartermill.plans.revisions import current
-from quartermill.sources.scratch import stage
 from tests.compare import assert_rows, rows_of
-from tests.feeds import row, table
-
-
-def label(quarter):
-    return quarter // 4, f"Q0{quarter % 4 + 1}"
+from tests.feeds import label, row, table, values_of
 
 
 def make_panel():
@@ -35,14 +30,10 @@ PANEL = make_panel()
 GROUPS = {name: None if name == "S0" else "late" if name == "single" else str(len(name) % 2) for name in PANEL}
 
 
-def values_of(spark, panel, extra=()):
-    rows = [row(name, *label(quarter), value) for name, series in panel.items() for quarter, value in series.items()]
-    return stage(current.current_values(current.usable_rows(table(spark, "series_rows", [*rows, *extra]))), "test")
-
-
 @pytest.fixture(scope="module")
 def values(strained):
-    ignored = [row("S1", 2015, "Q01", 999, "2023-01-01"), row("S1", 2015, "Q02", "NaN", "2025-01-01"), row("S1", 2015, "Q05", 9)]
+    superseded, unusable = row("S1", 2015, "Q01", 999, "2023-01-01"), row("S1", 2015, "Q02", "NaN", "2025-01-01")
+    ignored = [superseded, unusable, row("S1", 2015, "Q05", 9)]
     return values_of(strained, PANEL, ignored)
 
 
@@ -75,7 +66,9 @@ def test_trend_and_cycle(values):
             bends = 40 * np.diff(np.eye(len(span)), 2, axis=0)
             design = np.vstack([np.eye(len(span))[[quarter - span[0] for quarter in series]], bends])
             fitted = np.linalg.lstsq(design, [*series.values(), *[0] * len(bends)])[0].tolist()
-            expected += [(name, *label(q), series.get(q), t, series[q] - t if q in series else None) for q, t in zip(span, fitted)]
+            for quarter, level in zip(span, fitted):
+                value = series.get(quarter)
+                expected.append((name, *label(quarter), value, level, None if value is None else value - level))
     assert_rows(trend.trend_and_cycle(current.on_calendar(values)), expected, tolerance=1e-5)
 
 
@@ -86,7 +79,11 @@ def test_sector_effects(values, catalog):
             members[GROUPS[name], quarter].append(name)
     effects = dict.fromkeys(members, 0.0)
     for _ in range(10):
-        levels = {n: statistics.fmean(v - effects[GROUPS[n], q] for q, v in s.items()) for n, s in PANEL.items() if GROUPS[n]}
+        levels = {
+            name: statistics.fmean(value - effects[GROUPS[name], quarter] for quarter, value in series.items())
+            for name, series in PANEL.items()
+            if GROUPS[name]
+        }
         effects = {key: statistics.fmean(PANEL[n][key[1]] - levels[n] for n in names) for key, names in members.items()}
     found = sector_effects.quarter_effects(current.on_calendar(values), catalog.select("series_id", "sector_code"))
     assert_rows(found, [(key[0], *label(key[1]), len(members[key]), effect) for key, effect in effects.items()])
@@ -109,7 +106,8 @@ def test_next_quarter_models(values, catalog):
         expected.append((group, len(train), len(test), *weights.tolist(), float(error)))
     quarters = current.on_calendar(values)
     assert_rows(regressions.next_quarter_models(quarters, catalog), expected, tolerance=1e-7)
-    assert_rows(regressions.next_quarter_models(quarters, catalog, 2100).select("test_count", "test_rmse"), [(0, None)] * 2)
+    untested = regressions.next_quarter_models(quarters, catalog, 2100)
+    assert_rows(untested.select("test_count", "test_rmse"), [(0, None)] * 2)
     assert_rows(regressions.next_quarter_models(quarters, catalog, 1900), [])
 
 
@@ -132,50 +130,13 @@ def test_revision_risk_minimises_the_penalised_loss(spark):
     rows = []
     for number, ((_, preliminary, recent, annual), changes) in enumerate(zip(features, revised)):
         key = f"S{number}", 2022 + int(recent), "Q05" if annual else "Q01"
-        rows.append(row(*key, 1, "2024-01-01", "2025-09-01", footnote_codes="R,P" if preliminary else [None, "p"][number % 2]))
+        footnotes = "R,P" if preliminary else [None, "p"][number % 2]
+        rows.append(row(*key, 1, "2024-01-01", "2025-09-01", footnote_codes=footnotes))
         rows += [row(*key, 2 if changes else "1.0", "2025-01-01", footnote_codes="P"), row(*key, 1, "2025-06-01")]
 
-    model = {term: rest for term, *rest in rows_of(regressions.revision_risk(current.usable_rows(table(spark, "series_rows", rows))))}
+    usable = current.usable_rows(table(spark, "series_rows", rows))
+    model = {term: rest for term, *rest in rows_of(regressions.revision_risk(usable))}
     weights = np.array([model[term][0] for term in ("intercept", "preliminary", "recent", "annual")])
     gradient = features.T @ (1 / (1 + np.exp(-features @ weights)) - revised) / 600 + 0.001 * weights * [0, 1, 1, 1]
     assert np.abs(gradient).max() < 1e-10 and model["intercept"][1] == 600
     assert_rows(regressions.revision_risk(current.usable_rows(table(spark, "series_rows", rows[::3]))), [])
-
-
-def test_each_series_gets_the_forecast_that_suits_it(spark):
-    start, noise = 2010 * 4, np.random.default_rng(5).normal(0, 0.1, 64)
-    truths = {
-        "level": lambda t: 5,
-        "trend": lambda t: 100 + 2 * t,
-        "seasonal": lambda t: 20 + [3, -1, 0, -2][t % 4],
-        "broken": lambda t: 1 if t < 40 else 9,
-        "spiked": lambda t: 5,
-        "gappy trend": lambda t: 50 - t,
-    }
-    panel = {name: {start + t: truth(t) + noise[t] for t in range(60)} for name, truth in truths.items()}
-    panel["spiked"] |= {start + 30: 50, start + 59: 50}
-    panel["gappy trend"] = {quarter: value for quarter, value in panel["gappy trend"].items() if (quarter - start) % 7 != 2}
-    panel |= {"constant": dict.fromkeys(range(start, start + 60), 2.5), "single": {start + 59: 7.0}}
-    truths |= {"constant": lambda t: 2.5, "single": lambda t: 7, "yearly": lambda t: 3}
-    yearly = [row("yearly", year, "Q05", 3) for year in range(2020, 2025)] + [row("level", 2030, "Q05", 99)]
-
-    quarters = forecast.forecastable(values_of(spark, panel, yearly), table(spark, "series_catalog", []))
-    found = forecast.project(forecast.fit_models(quarters)).collect()
-    assert sorted(item[:4] for item in found) == sorted((name, 2025, f"Q0{h}", h) for name in truths for h in range(1, 5))
-    for item in found:
-        assert item.forecast == pytest.approx(truths[item.series_id](59 + item.horizon), abs=0.35), item
-        assert item.lower_95 < item.lower_80 < item.forecast < item.upper_80 < item.upper_95 < item.forecast + 2, item
-    assert {item.series_id for item in found if item.is_seasonal} == {"seasonal"}
-    assert {(item.series_id, item.break_year) for item in found if item.break_year} == {("broken", 2020)}
-
-
-def test_forecasts_beat_the_last_value_on_held_out_quarters(spark, data_dir):
-    scores = queries.forecast_backtest(spark, data_dir.replace("sf0.001", "sf0.01")).toPandas()
-
-    def overall(name):
-        return np.average(scores[name], weights=scores["forecast_count"])
-
-    assert scores["forecast_count"].sum() > 1_500
-    assert overall("mean_error") < 0.9 * overall("naive_error")
-    assert overall("coverage_80") == pytest.approx(0.8, abs=0.07)
-    assert overall("coverage_95") == pytest.approx(0.95, abs=0.04)

@@ -46,21 +46,17 @@ def test_upsert_replaces_all_rows_of_a_key(spark):
 
 @pytest.mark.parametrize("large_bytes", [0, 10**9], ids=["passing through", "shuffled"])
 def test_merging_keeps_the_latest_row_of_each_key(spark, large_bytes):
-    stored = small_table(spark, [("a", 1, "old"), ("b", 5, "kept"), ("c", 1, "kept"), (None, 1, "old")], "k string, t int, v string")
-    changes = small_table(spark, [("a", 2, None), ("b", 4, "late"), ("d", 0, "new"), (None, 2, "new")] * 2, stored.schema.toDDL())
+    schema = "k string, t int, v string"
+    stored = small_table(spark, [("a", 1, "old"), ("b", 5, "kept"), ("c", 1, "kept"), (None, 1, "old")], schema)
+    changes = small_table(spark, [("a", 2, None), ("b", 4, "late"), ("d", 0, "new"), (None, 2, "new")] * 2, schema)
     merged = relational.merge_latest(stored, changes, ["k"], ["t"], large_bytes)
     assert_rows(merged, [("a", 2, None), ("b", 5, "kept"), ("c", 1, "kept"), ("d", 0, "new"), (None, 2, "new")])
 
 
-def test_padded_column_names_are_stripped_unless_they_collide(spark):
-    assert relational.strip_column_names(spark.range(1).toDF(" id\t")).columns == ["id"]
-    with pytest.raises(ValueError, match="value"):
-        relational.strip_column_names(spark.range(1).select("id", "id").toDF("value ", " value"))
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_join_and_spreads_the_heavy_key(strained, how):
-    facts = strained.range(900, numPartitions=10).select(F.expr("CASE WHEN id % 9 < 6 THEN 0 WHEN id % 9 = 6 THEN id END k"))
+    key = F.expr("CASE WHEN id % 9 < 6 THEN 0 WHEN id % 9 = 6 THEN id END")
+    facts = strained.range(900, numPartitions=10).select(key.alias("k"))
     dimension = small_table(strained, [(0, "x"), (0, "y"), (6, "z"), (None, "never")], "k long, label string")
     joined = lookup(facts, dimension, ["k"], how)
     assert_rows(joined, rows_of(facts.join(dimension, "k", how)))
@@ -93,16 +89,26 @@ def test_sliced_windows_equal_a_loop(strained, build):
 
 
 def test_inferred_schema_keeps_every_field(spark):
+    nested = {"o": {"p": {"q": True}}, "list": [{"hidden": 1}]}
     items = [
-        {"n": 1, "x": 1, "big": 2**63, "mix": "1", "o": {"p": {"q": True}}, "list": [{"hidden": 1}], "void": None, "N": ""},
+        {"n": 1, "x": 1, "big": 2**63, "mix": "1", "void": None, "N": "", **nested},
         {"n": -(2**63), "x": 0.5, "mix": {"inner": 2}, "o": None, "hollow": {}},
     ]
     texts = small_table(spark, [(json.dumps(item, separators=(",", ":")),) for item in items], "record string")
     kinds = records.field_kinds(texts)
     expected = {
-        "n": ("long", 2), "x": ("double", 2), "big": ("double", 1), "mix": ("string", 2), "mix.inner": ("long", 1),
-        "o": ("struct", 1), "o.p": ("struct", 1), "o.p.q": ("boolean", 1), "list": ("array", 1), "void": ("string", 0),
-        "N": ("string", 1), "hollow": ("struct", 1),
+        "n": ("long", 2),
+        "N": ("string", 1),
+        "x": ("double", 2),
+        "big": ("double", 1),
+        "mix": ("string", 2),
+        "mix.inner": ("long", 1),
+        "o": ("struct", 1),
+        "o.p": ("struct", 1),
+        "o.p.q": ("boolean", 1),
+        "list": ("array", 1),
+        "void": ("string", 0),
+        "hollow": ("struct", 1),
     }
     assert_rows(records.infer_types(kinds, F.array_join("path", ".")), [(k, *v) for k, v in expected.items()])
     typed = stage(records.expand(texts, records.record_schema(kinds), []), "test")

@@ -14,7 +14,8 @@ from tests.feeds import document, response, row, table
 
 
 def test_the_sample_is_fair_to_repeated_lines_and_repeatable(spark):
-    lines = [row(None, "x", "Q01", n, delivery=file, line_no=n, file_name=f"f{file}") for file in range(50) for n in range(100)]
+    places = [(file, n) for file in range(50) for n in range(100)]
+    lines = [row(None, "x", "Q01", n, delivery=file, line_no=n, file_name=f"f{file}") for file, n in places]
     short = [row("A", 2013, "Q01", None, delivery=99, file_name="short")] * 30
     raw = table(spark, "series_rows", lines + [line for line in lines if line["line_no"] < 50] * 3 + short)
     sample = rows_of(deliveries.sample_lines(raw))
@@ -70,6 +71,8 @@ def test_dead_letters_keep_their_bodies_and_name_the_next_good_call(spark):
         response(9, document(), "2025-01-05", name="other.json"),
     ]
     bodies = {call["response_id"]: call["body"] for call in calls}
-    expected = [(5, "no_answer", 3), (4, "http_error", 3), (6, "not_json", None), (7, "no_records", None), (8, "missing_field", None)]
+    expected = [(5, "no_answer", 3), (4, "http_error", 3)]
+    expected += [(6, "not_json", None), (7, "no_records", None), (8, "missing_field", None)]
     letters = responses.dead_letters(table(spark, "api_responses", calls))
-    assert_rows(letters.select("response_id", "reason", "recovered_by", "body"), [(*item, bodies[item[0]]) for item in expected])
+    with_bodies = [(*item, bodies[item[0]]) for item in expected]
+    assert_rows(letters.select("response_id", "reason", "recovered_by", "body"), with_bodies)

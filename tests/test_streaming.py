@@ -93,7 +93,8 @@ def test_each_landed_file_is_loaded_once(spark, folder, tmp_path):
     assert_rows(loads.file_states(catch_up(), landing), [])
     put(folder, {"pr.data.large": data_file(*["A\t2013\tQ01\t1"] * 9), "pr.data.empty": b"", "pr.notes": "text"})
     catch_up()
-    put(folder, {"pr.data.cut": data_file("B\t2013"), "pr.data.wide": data_file("C\t2013\tQ01\tx", header="series_id\tyear\tperiod\tnote")})
+    wide = data_file("C\t2013\tQ01\tx", header="series_id\tyear\tperiod\tnote")
+    put(folder, {"pr.data.cut": data_file("B\t2013"), "pr.data.wide": wide})
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         catch_up(fatal=loads.RAW_ROWS)
     put(folder, {"pr.data.later?v=[2]": data_file(*["D\t2013\tQ01\t1"] * 8)})
@@ -122,7 +123,8 @@ def test_late_rows_can_withdraw_an_alert_and_a_lead(spark, warehouse, tmp_path):
 def test_a_late_response_can_make_a_change_of_a_repeat(spark, warehouse, tmp_path):
     old, new = document(("2013", 1)), document(("2013", 2))
     feeds.add_part(tmp_path, "api_responses", [response(1, old, "2025-01-01"), response(3, old, "2025-03-01")])
-    running = monitors.start_change_log(warehouse, stream_input(spark, str(tmp_path), "api_responses"), every="1 second")
+    responses = stream_input(spark, str(tmp_path), "api_responses")
+    running = monitors.start_change_log(warehouse, responses, every="1 second")
     try:
         running.processAllAvailable()
         assert_rows(warehouse.read(monitors.CHANGE_LOG).select("version_no", "response_id"), [(1, 1)])
