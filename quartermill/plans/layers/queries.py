@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.times import before
 from quartermill.operators.relational import union_all
-from quartermill.operators.rules import Rules, RuleViolation, expect_or_drop, rule_metrics
+from quartermill.operators.rules import Rules, RuleViolation, expect_or_drop
 from quartermill.plans.ingest.files import sync_files
-from quartermill.plans.layers import bronze, gold, refresh, silver, statements
+from quartermill.plans.layers import bronze, gold, metrics, refresh, silver, statements
 from quartermill.plans.layers.publishing import publish_or_fail
 from quartermill.session import run_together
 from quartermill.sources.inputs import read_input, restore_landing
@@ -114,19 +114,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each of the two fail rules and six drop rules."""
-    series, population = read_input(spark, data_dir, "series_rows"), read_input(spark, data_dir, "population_rows")
-    checks = [
-        (bronze.SERIES, "fail", series, bronze.SERIES_RULES),
-        (bronze.POPULATION, "fail", population, bronze.POPULATION_RULES),
-        (silver.SERIES, "drop", silver.typed_series(series), silver.SERIES_RULES),
-        (silver.POPULATION, "drop", silver.typed_population(population), silver.POPULATION_RULES),
-    ]
-    return union_all(
-        rule_metrics(rows, rules).select(
-            F.lit(table.name).alias("table_name"), "rule", F.lit(action).alias("action"), "checked", "violations"
-        )
-        for table, action, rows, rules in checks
-    )
+    series = metrics.series_metrics(read_input(spark, data_dir, "series_rows"))
+    return series.unionByName(metrics.population_metrics(read_input(spark, data_dir, "population_rows")))
 
 
 def expect_or_fail(spark: SparkSession, data_dir: str, first_run: str = "2025-07-01") -> DataFrame:

@@ -77,7 +77,7 @@ def dominant_series(raw: DataFrame, share: float = 0.0035) -> DataFrame:
     """
     ids = raw.where(F.col("series_id").isNotNull())
     counts = ids.groupBy(F.trim("series_id").alias("series_id")).agg(F.count("*").alias("row_estimate"))
-    shares = counts.withColumn("total_rows", ids.agg(F.count("*")).scalar())
+    shares = counts.withColumn("total_rows", counts.agg(F.sum("row_estimate")).scalar())
     return shares.where(F.col("row_estimate") > F.col("total_rows") * share)
 
 

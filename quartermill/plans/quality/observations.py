@@ -24,20 +24,30 @@ def dangling_codes(raw: DataFrame, catalog: DataFrame, population: DataFrame, co
         return code_lists.where(F.col("kind") == kind).select("code")
 
     footnotes = F.array_remove(F.array_distinct(F.transform(F.split("footnote_codes", ","), lambda c: F.trim(c))), "")
-    delivered = uses(raw, F.trim("series_id"))
-    catalogued = catalog.select(F.col("series_id").alias("code"), F.lit(1).cast("bigint").alias("row_count"))
     checks = {
-        "unknown_series": (delivered, catalogued),
-        "unused_series": (catalogued, delivered),
         "unknown_period": (uses(raw, F.trim("period")), listed("period")),
         "unknown_footnote": (uses(raw.dropna(subset="footnote_codes"), F.explode(footnotes)), listed("footnote")),
         "unknown_area": (uses(catalog, F.col("area_code")), uses(population, F.col("area_code"))),
     }
-    return union_all(
+    unknown_codes = union_all(
         used.join(known, "code", "left_anti").select(F.lit(problem).alias("problem"), "code", "row_count")
         for problem, (used, known) in checks.items()
     )
 
+    # One outer join finds the series that either side lacks.
+    code, series_id = F.col("code"), F.col("series_id")
+    unmatched_series = (
+        uses(raw, F.trim("series_id"))
+        .join(catalog, code == series_id, "full")
+        .where(code.isNull() | series_id.isNull())
+        .select(
+            F.when(code.isNull(), "unused_series").otherwise("unknown_series").alias("problem"),
+            F.coalesce(code, series_id).alias("code"),
+            F.coalesce("row_count", F.lit(1)).alias("row_count"),
+        )
+    )
+    return unmatched_series.unionByName(unknown_codes)
+
 
 def repeated_keys(usable: DataFrame) -> DataFrame:
     """The observations that occur more than once. A ``value_count`` above 1 means that they conflict."""

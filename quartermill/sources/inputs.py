@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartermill.functions.files import MB
+from quartermill.operators.skew import estimated_bytes
 from quartermill.sources.landing import LandingFolder
 
 SCHEMAS = {
@@ -39,13 +41,14 @@ LINE = ("delivery_id", "line_no")
 # Pages and bodies are small when compressed but costly to parse. A table that has too few splits
 # to occupy the cores is spread by its key; a larger one is never shuffled.
 _SPREAD_BY = {"listing_pages": "url", "api_responses": "response_id"}
+_SMALLEST_SPLIT = 4 * MB
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if name in _SPREAD_BY and rows.rdd.getNumPartitions() < cores:
+    if name in _SPREAD_BY and estimated_bytes(rows) < cores * _SMALLEST_SPLIT:
         return rows.repartition(cores, _SPREAD_BY[name])
     return rows
 

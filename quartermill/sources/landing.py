@@ -16,7 +16,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.functions.files import KB, MB, basename, matches
+from quartermill.functions.files import MB, basename, matches
+from quartermill.operators.skew import estimated_bytes
 from quartermill.sources import filesystem
 from quartermill.sources.scratch import scratch_folder, stage
 
@@ -28,8 +29,7 @@ _UNFINISHED = ".%unfinished-"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_TASK_BYTES = 64 * MB
-_FILE_OVERHEAD_BYTES = 32 * KB
+_TASK_BYTES = 16 * MB
 _BATCH_FILES = 10_000
 _BATCH_BYTES = 32 * MB
 _BLANK_BYTES = bytes(range(ord(" ") + 1))
@@ -66,13 +66,10 @@ class LandingFolder:
 
     def files(self, pattern: str) -> DataFrame:
         """``name``, ``size`` and ``content`` of the non-empty files that fit a pattern."""
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-        files, cores = _named(reader.load(self.path)), self.spark.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() <= 2 * cores:
-            return files
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(self.path)
         # Spark reckons every file at several MB, which turns many tiny files into many tiny tasks and outputs.
-        weight = files.coalesce(cores).agg(F.sum(F.col("size") + _FILE_OVERHEAD_BYTES)).first()[0]
-        return files.coalesce(max(cores, weight // _TASK_BYTES))
+        tasks = max(2 * self.spark.sparkContext.defaultParallelism, estimated_bytes(files) // _TASK_BYTES)
+        return _named(files).coalesce(tasks)
 
     def empty_files(self, pattern: str) -> DataFrame:
         """The files that ``files`` leaves out, in the same columns."""

@@ -52,15 +52,16 @@ def start_cleaning(warehouse: Warehouse, raw: DataFrame, every: str | None = Non
     """Append the clean rows to ``CLEAN_ROWS``, dropping a line that comes again however much later.
 
     Remembering every line in a state store would be a second copy of the table. Instead a batch is
-    checked against the stored rows of its own range of deliveries, and Parquet statistics skip the rest.
+    checked against the stored rows of its own deliveries; Parquet statistics skip the files of other times.
     """
 
     def append_new_lines(batch: DataFrame, batch_id: int) -> None:
         lines = batch.distinct()
         if warehouse.exists(CLEAN_ROWS):
-            first, last = batch.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-            earlier = (F.col(BATCH) < batch_id) & F.col("delivery_id").between(first, last)
-            lines = lines.join(warehouse.read(CLEAN_ROWS).where(earlier), list(LINE), "left_anti")
+            deliveries = stage(batch.select("delivery_id").distinct(), "deliveries")
+            in_range = F.col("delivery_id").between(*deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first())
+            earlier = warehouse.read(CLEAN_ROWS).where((F.col(BATCH) < batch_id) & in_range)
+            lines = lines.join(earlier.join(deliveries, "delivery_id", "left_semi"), list(LINE), "left_anti")
         append_batch(warehouse, CLEAN_ROWS, lines, batch_id)
 
     clean = silver.clean_series(raw).select(*LINE, *bronze.SERIES_COLUMNS)

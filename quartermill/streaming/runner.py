@@ -1,5 +1,6 @@
 """Starting a stream whose batches update warehouse tables."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 def start(
@@ -40,7 +42,7 @@ def start(
         .foreachBatch(apply_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _settings_lock, _state_on_disk(stream.sparkSession):
         return writer.start()
 
 
