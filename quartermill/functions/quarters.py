@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The source's period codes: four quarters, and their yearly mean.
 QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 ANNUAL_MEAN = "Q05"
+PERIODS = (*QUARTERS, ANNUAL_MEAN)
 
 # Years outside this range are typing errors. It also bounds a series to 804 quarters.
 PLAUSIBLE_YEARS = (1900, 2100)

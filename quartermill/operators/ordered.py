@@ -155,8 +155,9 @@ class OrderedGroups:
                 .agg(*(summary(values[name], name).alias(carries[name]) for name in columns))
                 .withColumns({carry: across(carry, slices) for carry in carries.values()})
             )
+            # Every row has a summary, but only in a left join can Spark never choose to broadcast the rows.
             sliced = (
-                inside.join(outside, slice_keys)
+                inside.join(outside, slice_keys, "left")
                 .withColumns({name: combine(F.col(name), F.col(carries[name])) for name in columns})
                 .drop(*values.values(), *carries.values())
             )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.quarters import PLAUSIBLE_YEARS
 from quartermill.operators.skew import fits_broadcast, lookup
 from quartermill.plans.layers.gold import in_years, population_moments
+from quartermill.plans.revisions.current import current_values
 
 
 def range_stats_by_area(figures: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -95,13 +96,13 @@ def with_population_known_by(years: DataFrame, year: str, catalog: DataFrame, fi
     )
 
 
-def correlations(values: DataFrame, catalog: DataFrame, figures: DataFrame, period: str = "Q01") -> DataFrame:
-    """Pearson's coefficient of each series' values in one period with its area's population.
+def correlations(usable: DataFrame, catalog: DataFrame, figures: DataFrame, period: str = "Q01") -> DataFrame:
+    """Pearson's coefficient of each series' current values in one period with its area's population.
 
     A series needs three pairs, and has no coefficient if either side never varies.
     """
     pairs = (
-        values.where(F.col("period") == period)
+        current_values(usable, [period])
         .join(figures_by_series(catalog, figures), "series_id")
         .withColumn("population", population_in(F.col("year")))
         .dropna(subset="population")

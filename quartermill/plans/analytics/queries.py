@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quartermill.plans.analytics import indexes, movements, population, rankings, sectors
 from quartermill.plans.layers.gold import STANDARD
 from quartermill.plans.layers.queries import clean_series
-from quartermill.plans.revisions.current import on_calendar
-from quartermill.plans.revisions.queries import current_quarters, current_values, latest_population, usable_rows
+from quartermill.plans.revisions.current import current_values_of, on_calendar
+from quartermill.plans.revisions.queries import current_quarters, latest_population, usable_rows
 from quartermill.sources.codes import UNADJUSTED
 from quartermill.sources.inputs import read_input
 
@@ -19,7 +19,7 @@ def ranked_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_series_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading series of each year, among series of the same measure and duration."""
-    return rankings.leading_series(current_values(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
+    return rankings.leading_series(usable_rows(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
 
 
 def range_stats_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def all_series_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_year_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best complete year, its lead, and the latest population known for its area by then."""
-    best = rankings.best_complete_years(current_values(spark, data_dir))
+    best = rankings.best_complete_years(usable_rows(spark, data_dir))
     return population.with_population_known_by(best, "best_year", *areas_and_figures(spark, data_dir))
 
 
 def series_population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely each series' first quarters move with its area's population."""
-    return population.correlations(current_values(spark, data_dir), *areas_and_figures(spark, data_dir))
+    return population.correlations(usable_rows(spark, data_dir), *areas_and_figures(spark, data_dir))
 
 
 def series_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,14 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the quarterly pattern from the series that the source has not adjusted."""
     unadjusted = read_input(spark, data_dir, "series_catalog").where(F.col("seasonal") == UNADJUSTED)
-    return movements.seasonally_adjusted(current_quarters(spark, data_dir).join(unadjusted, "series_id", "left_semi"))
+    values = current_values_of(usable_rows(spark, data_dir), unadjusted.select("series_id"))
+    return movements.seasonally_adjusted(on_calendar(values))
 
 
 def sector_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of quarterly growth by sector and year, with subtotals and a grand total."""
     lists = read_input(spark, data_dir, "series_catalog"), read_input(spark, data_dir, "source_codes")
-    return sectors.growth_summary(current_values(spark, data_dir), *lists)
+    return sectors.growth_summary(usable_rows(spark, data_dir), *lists)
 
 
 def rebased_indexes(spark: SparkSession, data_dir: str, base_year: int = 2015) -> DataFrame:
@@ -79,7 +80,7 @@ def rebased_indexes(spark: SparkSession, data_dir: str, base_year: int = 2015) -
 
 def population_weighted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's growth per quarter, with areas weighted by their population and not by their series."""
-    return sectors.weighted_growth(current_values(spark, data_dir), *areas_and_figures(spark, data_dir))
+    return sectors.weighted_growth(usable_rows(spark, data_dir), *areas_and_figures(spark, data_dir))
 
 
 def interpolated_population(spark: SparkSession, data_dir: str) -> DataFrame:

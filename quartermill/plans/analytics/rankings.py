@@ -7,6 +7,7 @@ from quartermill.functions.numbers import settle
 from quartermill.functions.quarters import QUARTERS
 from quartermill.operators.relational import ranked, top_per_group
 from quartermill.plans.layers.gold import year_ranking, yearly_totals
+from quartermill.plans.revisions.current import current_by_year
 
 
 def ranked_years(clean: DataFrame) -> DataFrame:
@@ -16,24 +17,24 @@ def ranked_years(clean: DataFrame) -> DataFrame:
     return ranked(totals, ["series_id"], year_ranking(), "year_rank")
 
 
-def complete_years(values: DataFrame) -> DataFrame:
+def complete_years(usable: DataFrame) -> DataFrame:
     """The totals of the years that have a current value for all four quarters."""
-    totals = yearly_totals(values, QUARTERS, F.count("*").alias("quarters"))
-    return totals.where(F.col("quarters") == len(QUARTERS)).drop("quarters")
+    total = settle(sum(map(F.col, QUARTERS)))
+    return current_by_year(usable).dropna().select("series_id", "year", total.alias("total_value"))
 
 
-def leading_series(values: DataFrame, catalog: DataFrame, places: int = 10) -> DataFrame:
+def leading_series(usable: DataFrame, catalog: DataFrame, places: int = 10) -> DataFrame:
     """Each year's largest complete totals among series that measure the same thing in the same way."""
     group = ["measure_code", "duration_code", "year"]
     kinds = catalog.select("series_id", "measure_code", "duration_code").dropna()
     order = [F.desc("total_value"), F.asc("series_id")]
-    leaders = top_per_group(complete_years(values).join(kinds, "series_id"), group, order, places)
+    leaders = top_per_group(complete_years(usable).join(kinds, "series_id"), group, order, places)
     return leaders.select(*group, "place", "series_id", "total_value")
 
 
-def best_complete_years(values: DataFrame) -> DataFrame:
+def best_complete_years(usable: DataFrame) -> DataFrame:
     """Each series' best complete year, and its ``margin`` over the runner-up."""
-    first_two = top_per_group(complete_years(values), ["series_id"], year_ranking(), 2)
+    first_two = top_per_group(complete_years(usable), ["series_id"], year_ranking(), 2)
     margin = F.when(F.count("*") == 2, settle(F.max("total_value") - F.min("total_value")))
     return first_two.groupBy("series_id").agg(
         F.min_by("year", "place").alias("best_year"), F.max("total_value").alias("total_value"), margin.alias("margin")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.columns import once
 from quartermill.plans.analytics.population import figures_by_area, last_year_known_by, population_in
-from quartermill.plans.layers.gold import in_periods
+from quartermill.plans.revisions.current import current_values_of
 from quartermill.sources.codes import QUARTERLY_GROWTH
 
 
-def growth_series(catalog: DataFrame) -> DataFrame:
-    """``series_id`` and ``sector_code`` of the series that measure growth over one quarter."""
-    return catalog.where(F.col("duration_code") == QUARTERLY_GROWTH).select("series_id", "sector_code")
+def growth_values(usable: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The current values of the series that measure quarterly growth, with their sector and area."""
+    series = catalog.where(F.col("duration_code") == QUARTERLY_GROWTH)
+    return current_values_of(usable, series.select("series_id", "sector_code", "area_code"))
 
 
 def with_sector_labels(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def with_sector_labels(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
     return rows.join(labels, "sector_code", "left")
 
 
-def growth_summary(values: DataFrame, catalog: DataFrame, code_lists: DataFrame) -> DataFrame:
+def growth_summary(usable: DataFrame, catalog: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Mean and spread of current growth values per sector and year, per sector, and over all."""
     # Unlike a null test, `grouping` tells a subtotal from the series that have no sector.
     all_sectors, all_years = F.grouping("sector_code") == 1, F.grouping("year") == 1
@@ -31,24 +32,22 @@ def growth_summary(values: DataFrame, catalog: DataFrame, code_lists: DataFrame)
         "mean_value": F.avg("value"),
         "stddev_value": F.stddev_samp("value"),
     }
-    growth = values.where(in_periods()).join(growth_series(catalog), "series_id")
-    groups = growth.rollup("sector_code", "year").agg(
+    groups = growth_values(usable, catalog).rollup("sector_code", "year").agg(
         level.alias("level"), *(measure.alias(name) for name, measure in measures.items())
     )
     return with_sector_labels(groups, code_lists).select("level", "sector_code", "year", "sector_label", *measures)
 
 
-def weighted_growth(values: DataFrame, catalog: DataFrame, figures: DataFrame) -> DataFrame:
+def weighted_growth(usable: DataFrame, catalog: DataFrame, figures: DataFrame) -> DataFrame:
     """Growth per sector and quarter: the mean within each area, weighted by the area's population.
 
     Population figures lag behind the series, so each area's latest known by that year is used.
     """
     quarter = ["sector_code", "year", "period"]
-    series = catalog.where(F.col("duration_code") == QUARTERLY_GROWTH).select("series_id", "sector_code", "area_code")
     weight = F.col("population").cast("double")
     return (
-        values.where(in_periods())
-        .join(series.dropna(), "series_id")
+        growth_values(usable, catalog)
+        .dropna()
         .groupBy(*quarter, "area_code")
         .agg(F.avg("value").alias("growth"))
         .join(figures_by_area(figures), "area_code")

@@ -6,9 +6,10 @@ All steps are windows over one series, so they share one shuffle and one sort.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.quarters import ANNUAL_MEAN, PLAUSIBLE_YEARS, QUARTERS, quarter_number
+from quartermill.functions.quarters import PERIODS, PLAUSIBLE_YEARS, QUARTERS, quarter_number
 from quartermill.plans.analytics.movements import factor_at, in_time, whole_series, with_seasonal_factors
 from quartermill.plans.layers.gold import in_periods, in_years
+from quartermill.plans.revisions.current import current_values
 from quartermill.sources.codes import ADJUSTED, INDEX_LEVEL
 
 # The fewest quarters from which anything is estimated.
@@ -22,7 +23,7 @@ _UNUSUAL_STEPS = 6
 _SEASONAL_EVIDENCE = 4
 
 
-def forecastable(values: DataFrame, catalog: DataFrame) -> DataFrame:
+def forecastable(usable: DataFrame, catalog: DataFrame) -> DataFrame:
     """Current values on the calendar, with what the catalog says about their series.
 
     A series that has only yearly means gets each of them as its fourth quarter.
@@ -30,7 +31,7 @@ def forecastable(values: DataFrame, catalog: DataFrame) -> DataFrame:
     is_quarter = in_periods()
     period = F.when(is_quarter, F.col("period")).otherwise(QUARTERS[-1])
     return (
-        values.where(in_periods([*QUARTERS, ANNUAL_MEAN]) & in_years(*PLAUSIBLE_YEARS))
+        current_values(usable.where(in_years(*PLAUSIBLE_YEARS)), PERIODS)
         .withColumn("has_quarters", F.bool_or(is_quarter).over(whole_series()))
         .where(is_quarter | ~F.col("has_quarters"))
         .join(catalog, "series_id", "left")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermill.plans.forecasting.preparation import forecastable
 from quartermill.plans.forecasting.projection import backtest, project
 from quartermill.plans.forecasting.selection import fit_models
-from quartermill.plans.revisions.queries import current_values
+from quartermill.plans.revisions.queries import usable_rows
 from quartermill.sources.inputs import read_input
 
 
@@ -20,4 +20,4 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecastable(current_values(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
+    return forecastable(usable_rows(spark, data_dir), read_input(spark, data_dir, "series_catalog"))

@@ -34,7 +34,7 @@ def ingest(
     copy was kept) or untouched. A source that fails does not stop the other; ``IngestionIncomplete`` is
     raised at the end. A run that stopped can be started again and ends with the same files.
     """
-    landing = LandingFolder(spark, landing_path)
+    landing = LandingFolder.create(spark, landing_path)
     before = landing.manifest()
     sources = {
         "file server": lambda: sync_files(landing, pages, remote),
@@ -62,7 +62,7 @@ def ingest_from_web(
 ) -> DataFrame:
     """``ingest`` straight from the sources: ``directories`` has a ``url``, ``calls`` a ``name`` and ``url``."""
     pages = client.pages(directories)
-    remote = fetch_listed_files(client, pages, LandingFolder(spark, landing_path).manifest())
+    remote = fetch_listed_files(client, pages, LandingFolder.create(spark, landing_path).manifest())
     return ingest(spark, landing_path, pages, remote, client.responses(calls))
 
 

@@ -4,9 +4,10 @@ A fail rule guards against a source that has changed its layout. Each file is on
 a row that breaks the rule is refused whole and named in a load report, and the other files go on.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import MAX_COLUMNS, storage_name
@@ -18,6 +19,8 @@ from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 RAW = {"quality": "bronze", "layer": "raw"}
 
 SERIES = Table("bronze_series", "Lines of the landed series files, as they are written", RAW)
@@ -38,7 +41,7 @@ def load_series(
 ) -> DataFrame:
     """Rebuild ``SERIES`` and its load report from the landed files that fit ``pattern``."""
     lines = delimited.read_lines(landing, pattern)
-    report = warehouse.replace(SERIES_LOAD, judge_series_files(lines, rules))
+    report = _store_report(warehouse, SERIES_LOAD, judge_series_files(lines, rules))
     return warehouse.replace(SERIES, accepted_series_rows(lines, report, column_names(report)))
 
 
@@ -84,13 +87,18 @@ def load_population(
     files = landing.files(pattern).unionByName(landing.empty_files(pattern))
     parsed = stage(documents.read_records(files), "records")
     is_record = F.col("record_no").isNotNull()
-    report = warehouse.replace(POPULATION_LOAD, _judge(parsed, ["problem"], is_record, F.col("problem"), rules))
+    report = _store_report(warehouse, POPULATION_LOAD, _judge(parsed, ["problem"], is_record, F.col("problem"), rules))
 
     accepted = without_refused(parsed.where(F.col("record").isNotNull()), report)
     schema = records.record_schema(records.field_kinds(accepted), omit=("area_code", "date", "value"))
     return warehouse.replace(POPULATION, records.expand(accepted, schema, ["file_name", *POPULATION_COLUMNS]))
 
 
+def without_refused(rows: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` a load report does not refuse."""
+    return rows.join(report.where(F.col("state") == "refused").select("file_name"), "file_name", "left_anti")
+
+
 def _judge(rows: DataFrame, traits: Sequence[str], is_data: Column, flaw: Column, rules: Rules) -> DataFrame:
     """One row per file and its ``traits``. The problem is its ``flaw``, or the first rule a row breaks."""
     violations = (F.when(F.bool_or(is_data & is_broken(test)), name) for name, test in rules.items())
@@ -106,6 +114,9 @@ def _judge(rows: DataFrame, traits: Sequence[str], is_data: Column, flaw: Column
     return files.withColumns(outcome).drop("_problem")
 
 
-def without_refused(rows: DataFrame, report: DataFrame) -> DataFrame:
-    """The rows whose ``file_name`` a load report does not refuse."""
-    return rows.join(report.where(F.col("state") == "refused").select("file_name"), "file_name", "left_anti")
+def _store_report(warehouse: Warehouse, table: Table, report: DataFrame) -> DataFrame:
+    seen = Observation()
+    stored = warehouse.replace(table, report.observe(seen, F.count("problem").alias("refused")))
+    if seen.get.get("refused"):
+        log.warning("%d files were refused; %s names them", seen.get["refused"], warehouse.name_of(table))
+    return stored

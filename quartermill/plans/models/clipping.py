@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.plans.layers.gold import in_periods
-
 # Keeps floating-point noise from being taken for an outlier in a constant series.
 _SLACK = 1e-9
 
@@ -24,7 +22,7 @@ def clipped_stats(values: DataFrame, deviations: float = 3.0) -> DataFrame:
     Each pass removes all values too far from the mean of those still kept, until one removes nothing.
     A series has one current value per quarter, so all passes run in the task that holds it.
     """
-    series = values.where(in_periods()).groupBy("series_id").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    series = values.groupBy("series_id").agg(F.sort_array(F.collect_list("value")).alias("values"))
     return series.mapInArrow(partial(_clip, deviations), _RESULT)
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.plans.analytics.sectors import growth_series
+from quartermill.plans.analytics.sectors import growth_values
 from quartermill.plans.layers.gold import STANDARD
 from quartermill.plans.models import clipping, regressions, sector_effects, shapes, trend
+from quartermill.plans.revisions.current import on_calendar
 from quartermill.plans.revisions.queries import current_quarters, current_values, latest_population, usable_rows
 from quartermill.sources.inputs import read_input
 
@@ -21,8 +22,8 @@ def series_trend_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_quarter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each sector's common growth per quarter from series that cover different times."""
-    sectors = growth_series(read_input(spark, data_dir, "series_catalog"))
-    return sector_effects.quarter_effects(current_quarters(spark, data_dir), sectors)
+    growth = growth_values(usable_rows(spark, data_dir), read_input(spark, data_dir, "series_catalog"))
+    return sector_effects.quarter_effects(on_calendar(growth))
 
 
 def population_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from quartermill.plans.models.histories import histories, points_of
 _SUMS = "sector_code string, quarter int, other int, overlap double, residual double, series_count long"
 
 
-def quarter_effects(quarters: DataFrame, sectors: DataFrame, sweeps: int = 10) -> DataFrame:
-    """The ``effect`` per sector and quarter after ``sweeps`` alternations that start from zero."""
+def quarter_effects(quarters: DataFrame, sweeps: int = 10) -> DataFrame:
+    """The ``effect`` per ``sector_code`` and quarter after ``sweeps`` alternations that start from zero."""
 
     def alternate(sums: pa.Table) -> pa.Table:
         own = sums.filter(pc.field("quarter") == pc.field("other")).sort_by("quarter")
@@ -39,7 +39,7 @@ def quarter_effects(quarters: DataFrame, sectors: DataFrame, sweeps: int = 10) -
         return own.select(["sector_code", "quarter", "series_count"]).append_column("effect", pa.array(effect))
 
     return (
-        histories(quarters.join(sectors.dropna(), "series_id"), keep=["sector_code"])
+        histories(quarters.dropna(subset="sector_code"), keep=["sector_code"])
         .sortWithinPartitions("sector_code")
         .mapInArrow(_partial_sums, _SUMS)
         .groupBy("sector_code", "quarter", "other")

@@ -17,7 +17,7 @@ def yearly_shift(values: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     kinds = catalog.select("series_id", "duration_code").dropna()
     year = F.col("year").cast("bigint")
-    counts = values.where(in_periods()).join(kinds, "series_id").groupBy(*_GROUP, "value").count()
+    counts = values.join(kinds, "series_id").groupBy(*_GROUP, "value").count()
 
     # A value counts in its own year, and again as the past of the next one.
     count, zero = F.col("count"), F.lit(0).cast("bigint")

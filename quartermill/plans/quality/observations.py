@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import settle
-from quartermill.functions.quarters import ANNUAL_MEAN, QUARTERS
+from quartermill.functions.quarters import PERIODS
 from quartermill.operators.relational import union_all
-from quartermill.plans.layers.gold import in_periods
-from quartermill.plans.revisions.current import KEY
+from quartermill.plans.revisions.current import KEY, current_by_year
 
 
 def dangling_codes(raw: DataFrame, catalog: DataFrame, population: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -64,12 +63,9 @@ def repeated_keys(usable: DataFrame) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def annual_average_gaps(values: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def annual_average_gaps(usable: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Each year's current quarters side by side, and how far the published yearly mean is from theirs."""
-    columns = dict(zip(("q1", "q2", "q3", "q4", "annual"), (*QUARTERS, ANNUAL_MEAN)))
-    years = values.where(in_periods(list(columns.values()))).groupBy("series_id", "year").agg(
-        *(F.max(F.when(F.col("period") == period, F.col("value"))).alias(name) for name, period in columns.items())
-    )
+    years = current_by_year(usable, PERIODS).toDF("series_id", "year", "q1", "q2", "q3", "q4", "annual")
     gap = F.col("gap")
     verdict = F.when(gap.isNull(), "incomplete").when(F.abs(gap) > tolerance, "mismatch").otherwise("ok")
     return years.withColumn("gap", settle(F.expr("annual - (q1 + q2 + q3 + q4) / 4"))).withColumn("verdict", verdict)

@@ -77,7 +77,7 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each published yearly mean against the four quarters."""
-    return observations.annual_average_gaps(current_values(spark, data_dir))
+    return observations.annual_average_gaps(usable_rows(spark, data_dir))
 
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,15 @@ The source publishes an observation again whenever it revises or restates it. Th
 the last in order of publication, whenever it arrived.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions.columns import named_struct
 from quartermill.functions.numbers import is_finite
-from quartermill.functions.quarters import PLAUSIBLE_YEARS, decade_of, quarter_number
+from quartermill.functions.quarters import PLAUSIBLE_YEARS, QUARTERS, decade_of, quarter_number
+from quartermill.operators.skew import fits_broadcast
 from quartermill.plans.layers import gold, silver
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
@@ -31,9 +35,30 @@ def last_published(where: Column | None = None) -> Column:
     return F.max(row if where is None else F.when(where, row))["value"]
 
 
-def current_values(usable: DataFrame) -> DataFrame:
-    """``series_id``, ``year``, ``period`` and current ``value`` of every observation."""
-    return usable.groupBy(*KEY).agg(last_published().alias("value"))
+def current_by_year(usable: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
+    """One row per ``series_id`` and ``year``, with the current value of each period in a column of its name."""
+    values = (last_published(F.col("period") == period).alias(period) for period in periods)
+    return usable.where(gold.in_periods(periods)).groupBy("series_id", "year").agg(*values)
+
+
+def current_values(usable: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
+    """``series_id``, ``year``, ``period`` and current ``value`` of the observations in the given periods.
+
+    A year's periods cross the shuffle as one row, which is markedly cheaper than one row each.
+    """
+    cells = F.array(*(named_struct(period=F.lit(period), value=F.col(period)) for period in periods))
+    return current_by_year(usable, periods).select("series_id", "year", F.inline(cells)).dropna(subset="value")
+
+
+def current_values_of(usable: DataFrame, series: DataFrame) -> DataFrame:
+    """The current quarters of the listed series, with the list's further columns.
+
+    A list that is small enough to broadcast first discards the other series' rows where they are read.
+    A larger one is joined only after the reduction, when no series is heavy any more.
+    """
+    if fits_broadcast(series):
+        usable = usable.join(series, "series_id", "left_semi")
+    return current_values(usable).join(series, "series_id")
 
 
 def on_calendar(values: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last published value of every observation."""
+    """The last published value of every quarter."""
     return current.current_values(usable_rows(spark, data_dir))
 
 

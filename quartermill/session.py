@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Landed files are mostly a few KB. At the default cost of 4 MB a task would read only 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
     # Listing a few dozen partitions directly is quicker than launching a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Series compress so well that a shuffle partition of the default 1 MB is already a lot of work.
@@ -25,7 +23,30 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Without ``master``, the one that ``spark-submit`` was given is used."""
     builder = SparkSession.builder.appName("quartermill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    suit_small_files(spark)
+    return spark
+
+
+def suit_small_files(spark: SparkSession) -> None:
+    """Prepare a session for folders of very many files of a few KB."""
+    supply_settings(
+        spark,
+        {
+            # At the default cost of 4 MB per file, a task would read only 32 of them.
+            "spark.sql.files.openCostInBytes": "256k",
+            # By default a stream looks up the files of a batch with a task for each.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        },
+    )
+
+
+def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has not chosen, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

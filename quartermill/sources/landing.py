@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.files import MB, basename, matches
-from quartermill.operators.skew import estimated_bytes
+from quartermill.session import suit_small_files
 from quartermill.sources import filesystem
 from quartermill.sources.scratch import scratch_folder, stage
 
@@ -28,15 +28,13 @@ _ESCAPED = "%/:\0*?[]{}\\"
 _UNFINISHED = ".%unfinished-"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_TASK_BYTES = 16 * MB
 _BATCH_FILES = 10_000
 _BATCH_BYTES = 32 * MB
 _BLANK_BYTES = bytes(range(ord(" ") + 1))
 
 
 class LandingFolder:
-    """The folder at ``path``, created if missing.
+    """The folder at ``path``. It must exist, so that a mistyped path is not taken for an empty source.
 
     Data files above ``split_bytes`` are not read as one row, but line by line in several tasks.
     """
@@ -45,13 +43,21 @@ class LandingFolder:
         self.spark = spark
         self.path = filesystem.qualify(spark, path)
         self.split_bytes = split_bytes
-        filesystem.make_folder(spark, self.path)
+        if not filesystem.exists(spark, self.path):
+            raise FileNotFoundError(f"there is no landing folder at {self.path}")
+        suit_small_files(spark)
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str) -> "LandingFolder":
+        """The folder at ``path``, made if it is missing."""
+        filesystem.make_folder(spark, path)
+        return cls(spark, path)
 
     @classmethod
     def restore(cls, snapshot: DataFrame, path: str | None = None) -> "LandingFolder":
         """Unpack a table of ``name`` and ``content`` into a folder, by default a new scratch folder."""
         spark = snapshot.sparkSession
-        landing = cls(spark, path or scratch_folder(spark, "landing"))
+        landing = cls.create(spark, path or scratch_folder(spark, "landing"))
         failure = landing._receipts(snapshot).agg(F.max("error")).first()[0]
         if failure:
             raise OSError(f"cannot restore {landing.path}: {failure}")
@@ -66,10 +72,7 @@ class LandingFolder:
 
     def files(self, pattern: str) -> DataFrame:
         """``name``, ``size`` and ``content`` of the non-empty files that fit a pattern."""
-        files = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(self.path)
-        # Spark reckons every file at several MB, which turns many tiny files into many tiny tasks and outputs.
-        tasks = max(2 * self.spark.sparkContext.defaultParallelism, estimated_bytes(files) // _TASK_BYTES)
-        return _named(files).coalesce(tasks)
+        return _named(self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(self.path))
 
     def empty_files(self, pattern: str) -> DataFrame:
         """The files that ``files`` leaves out, in the same columns."""
@@ -82,9 +85,6 @@ class LandingFolder:
         A name comes in one batch only, but take it as distinct there: Spark repeats the files of
         a batch if another tool has left one whose name looks like a glob.
         """
-        if self.spark.conf.get(_LISTING_TASKS, None) is None:
-            # Spark looks up the files of each batch in a job, by default with a task per file.
-            self.spark.conf.set(_LISTING_TASKS, 4 * self.spark.sparkContext.defaultParallelism)
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         # By default a file is ignored if it is dated a week before the newest one.
         reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -149,12 +149,13 @@ class Warehouse:
         return self.merge(table, changes, partial(merge_latest, keys=keys, order=order))
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of finished writes that hold none of the table's current rows."""
+        """The folders of finished writes that later ones have replaced, and that the table does not read."""
         folders = self._finished_folders(table)
-        if not table.partition_by:
-            return folders[:-1]
         owners = {value: folder for folder in folders for value in self._partition_folders(folder)}
-        return sorted(set(folders).difference(owners.values()))
+        replaced = set(folders[:-1]).difference(owners.values())
+        # A job may have stopped between finishing a write and switching to it.
+        in_use = {part for path in self.read(table).inputFiles() for part in path.split("/")}
+        return sorted(folder for folder in replaced if folder.rpartition("/")[2] not in in_use)
 
     def _new_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"

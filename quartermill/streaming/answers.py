@@ -40,10 +40,10 @@ def start_best_years(
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        with computed_once(batch.withColumn("decade", decade_of(F.col("year")))) as changed:
-            totals = warehouse.upsert(TOTALS, changed, ["series_id", "year"])
-            touched = totals.join(changed.select("series_id").distinct(), "series_id", "left_semi")
-            warehouse.upsert(BEST_YEAR, gold.leading_years(touched), ["series_id"])
+        changed = computed_once(batch).withColumn("decade", decade_of(F.col("year")))
+        totals = warehouse.upsert(TOTALS, changed, ["series_id", "year"])
+        touched = totals.join(changed.select("series_id").distinct(), "series_id", "left_semi")
+        warehouse.upsert(BEST_YEAR, gold.leading_years(touched), ["series_id"])
 
     running_totals = gold.yearly_totals(silver.clean_series(raw), asked.periods)
     return start(warehouse, BEST_YEAR, running_totals, update, "update", every)

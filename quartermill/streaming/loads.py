@@ -27,11 +27,10 @@ def start_file_load(
     """Load each series file into ``RAW_ROWS`` once, when it appears. A refused file stops nothing."""
 
     def load(files: DataFrame, batch_id: int) -> None:
-        with computed_once(files.distinct()) as manifest:
-            lines = delimited.read_listed_lines(landing, manifest)
-            report = append_batch(warehouse, RAW_FILES, bronze.judge_series_files(lines), batch_id)
-            rows = bronze.accepted_series_rows(lines, report, bronze.column_names(report))
-            append_batch(warehouse, RAW_ROWS, rows, batch_id)
+        lines = delimited.read_listed_lines(landing, computed_once(files.distinct()))
+        report = append_batch(warehouse, RAW_FILES, bronze.judge_series_files(lines), batch_id)
+        rows = bronze.accepted_series_rows(lines, report, bronze.column_names(report))
+        append_batch(warehouse, RAW_ROWS, rows, batch_id)
 
     return start(warehouse, RAW_ROWS, landing.stream(pattern), load, every=every)
 

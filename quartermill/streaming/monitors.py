@@ -27,8 +27,7 @@ def start_revision_alerts(warehouse: Warehouse, raw: DataFrame, every: str | Non
         return upsert(stored, changed, KEY).where(F.col("original_value") != F.col("current_value"))
 
     def update(batch: DataFrame, _: int) -> None:
-        with computed_once(batch) as changed:
-            warehouse.merge(ALERTS, changed, renew)
+        warehouse.merge(ALERTS, computed_once(batch), renew)
 
     return start(warehouse, ALERTS, first_and_last(usable_rows(raw)), update, "update", every)
 

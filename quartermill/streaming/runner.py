@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quartermill.session import supply_settings
+from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
 BATCH = "batch_id"
@@ -52,24 +54,20 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id:
     return stored.where(F.col(BATCH) == batch_id).drop(BATCH)
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read several times, so that its state updates are not repeated."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def computed_once(batch: DataFrame) -> DataFrame:
+    """Store a batch that is read several times, so that its state updates are not repeated.
+
+    Caching would not do: Spark misses the cache when a batch appears twice in one plan.
+    """
+    return stage(batch, "batch")
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks. A query copies the settings when it starts."""
-    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    supplied = supply_settings(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in missing:
+        for key in supplied:
             spark.conf.unset(key)

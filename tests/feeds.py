@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quartermill.plans.revisions.current import current_values, usable_rows
+from quartermill.plans.revisions.current import usable_rows
 from quartermill.sources.inputs import SCHEMAS
 from quartermill.sources.scratch import stage
 
@@ -73,10 +73,10 @@ def label(quarter: int) -> tuple[int, str]:
     return quarter // 4, f"Q0{quarter % 4 + 1}"
 
 
-def values_of(spark: SparkSession, panel: dict[str, dict[int, float]], extra: Iterable[dict] = ()) -> DataFrame:
-    """The current values of ``{series: {quarter number: value}}`` and of further delivered lines."""
+def usable_of(spark: SparkSession, panel: dict[str, dict[int, float]], extra: Iterable[dict] = ()) -> DataFrame:
+    """The usable rows of ``{series: {quarter number: value}}`` and of further delivered lines."""
     rows = [row(name, *label(quarter), value) for name, series in panel.items() for quarter, value in series.items()]
-    return stage(current_values(usable_rows(table(spark, "series_rows", [*rows, *extra]))), "test")
+    return stage(usable_rows(table(spark, "series_rows", [*rows, *extra])), "test")
 
 
 def add_part(data_dir: Path, name: str, rows: list[dict]) -> None:

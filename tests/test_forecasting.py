@@ -7,7 +7,7 @@ from quartermill.plans.forecasting import queries
 from quartermill.plans.forecasting.preparation import forecastable
 from quartermill.plans.forecasting.projection import project
 from quartermill.plans.forecasting.selection import fit_models
-from tests.feeds import row, table, values_of
+from tests.feeds import row, table, usable_of
 
 
 def test_each_series_gets_the_forecast_that_suits_it(spark):
@@ -27,7 +27,7 @@ def test_each_series_gets_the_forecast_that_suits_it(spark):
     truths |= {"constant": lambda t: 2.5, "single": lambda t: 7, "yearly": lambda t: 3}
     yearly = [row("yearly", year, "Q05", 3) for year in range(2020, 2025)] + [row("level", 2030, "Q05", 99)]
 
-    quarters = forecastable(values_of(spark, panel, yearly), table(spark, "series_catalog", []))
+    quarters = forecastable(usable_of(spark, panel, yearly), table(spark, "series_catalog", []))
     found = project(fit_models(quarters)).collect()
     expected = [(name, 2025, f"Q0{horizon}", horizon) for name in truths for horizon in range(1, 5)]
     assert sorted(item[:4] for item in found) == sorted(expected)

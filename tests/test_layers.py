@@ -50,6 +50,11 @@ def test_refresh_builds_seven_described_tables_and_a_rerun_replaces_them(spark,
         assert warehouse.properties(stored).items() >= stored.properties.items()
 
 
+def test_a_missing_landing_folder_is_an_error(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        refresh.refresh(spark, str(tmp_path / "mistyped"), warehouse.schema, warehouse.root)
+
+
 def test_a_restarted_refresh_finishes_without_redoing_bronze(warehouse, landing, folder, monkeypatch):
     put(folder, {"pr.data.0": OBSERVATIONS})
     run, typed_series = refresh.Refresh(warehouse, landing, run_id="monday"), silver.typed_series

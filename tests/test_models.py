@@ -9,7 +9,7 @@ import pytest
 from quartermill.plans.models import clipping, regressions, sector_effects, shapes, trend
 from quartermill.plans.revisions import current
 from tests.compare import assert_rows, rows_of
-from tests.feeds import label, row, table, values_of
+from tests.feeds import label, row, table, usable_of
 
 
 def make_panel():
@@ -34,7 +34,7 @@ GROUPS = {name: None if name == "S0" else "late" if name == "single" else str(le
 def values(strained):
     superseded, unusable = row("S1", 2015, "Q01", 999, "2023-01-01"), row("S1", 2015, "Q02", "NaN", "2025-01-01")
     ignored = [superseded, unusable, row("S1", 2015, "Q05", 9)]
-    return values_of(strained, PANEL, ignored)
+    return current.current_values(usable_of(strained, PANEL, ignored))
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +85,7 @@ def test_sector_effects(values, catalog):
             if GROUPS[name]
         }
         effects = {key: statistics.fmean(PANEL[n][key[1]] - levels[n] for n in names) for key, names in members.items()}
-    found = sector_effects.quarter_effects(current.on_calendar(values), catalog.select("series_id", "sector_code"))
+    found = sector_effects.quarter_effects(current.on_calendar(values).join(catalog, "series_id"))
     assert_rows(found, [(key[0], *label(key[1]), len(members[key]), effect) for key, effect in effects.items()])
 
 

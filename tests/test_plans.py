@@ -80,6 +80,11 @@ def test_nothing_is_forced_through_one_task_or_a_broadcast(strained, data_dir, p
     assert not re.search("SinglePartition|Broadcast|Cartesian|BatchEvalPython", plan_of(job(strained, data_dir)))
 
 
+def test_a_sliced_window_broadcasts_its_summaries_and_not_its_rows(spark, data_dir, plan_of):
+    plan = plan_of(ingest.file_inventory(spark, data_dir))
+    assert "LeftOuter BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_the_history_of_one_busy_observation_is_shared_by_tasks(strained):
     rows = [row("A", 2020, "Q01", number % 2) for number in range(1_000)]
     versions = history.versions(current.usable_rows(table(strained, "series_rows", rows)))

@@ -36,6 +36,13 @@ def test_a_failed_write_is_never_seen(spark, warehouse, reopen):
     assert_rows(reopen().read(PLAIN), [(0,)])
 
 
+def test_a_folder_in_use_is_not_offered_for_removal(spark, warehouse, monkeypatch):
+    warehouse.replace(PLAIN, spark.range(1))
+    monkeypatch.setattr(warehouse, "_switch_table", lambda *_: None)
+    assert_rows(warehouse.replace(PLAIN, spark.range(5)), [(0,)])
+    assert warehouse.superseded(PLAIN) == []
+
+
 def test_a_replacement_may_change_the_columns(spark, warehouse):
     warehouse.replace(PLAIN, spark.range(1))
     assert_rows(warehouse.replace(PLAIN, spark.range(1).select(F.lit("a").alias("id"))), [("a",)])
