@@ -24,4 +24,9 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space."""
-    return ~text.rlike(f"[^{WHITE_SPACE}]")
+    return ~(starts_visibly(text) | text.rlike(f"[^{WHITE_SPACE}]"))
+
+
+def starts_visibly(text: Column) -> Column:
+    """Whether the first character is printable ASCII: a cheap test that spares most texts a pattern."""
+    return (text >= "!") & (text < "\x7f")

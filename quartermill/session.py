@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark 4.1 can plan a union as co-partitioned and then, once it reuses an exchange, not run it so.
+    "spark.sql.unionOutputPartitioning": "false",
     # Listing a few dozen partitions directly is quicker than launching a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Series compress so well that a shuffle partition of the default 1 MB is already a lot of work.

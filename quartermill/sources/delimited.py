@@ -16,14 +16,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.text import WHITE_SPACE, decode_latin1, is_blank, strip
+from quartermill.functions.columns import let, once
+from quartermill.functions.text import WHITE_SPACE, decode_latin1, is_blank, starts_visibly, strip
 from quartermill.operators.skew import lookup
-from quartermill.sources.landing import LandingFolder, scanned_file_name
+from quartermill.sources.landing import LandingFolder, scan_key
 from quartermill.sources.scratch import stage
 
 LINE_COLUMNS = ("file_name", "header", "line_no", "fields")
 
-_NAMES_IN_FILTER = 1_000
+_FILES_IN_FILTER = 1_000
 
 # With special characters that Latin-1 lacks, the CSV reader yields whole lines. Unlike the text
 # reader it skips each file's header, and it still splits a file over many tasks.
@@ -40,8 +41,7 @@ _WHOLE_LINES = {
 
 def written_header(content: Column) -> Column:
     """The names in a file's header with their padding; none if the file is blank."""
-    line = F.regexp_extract(decode_latin1(content), rf"\A(?:[{WHITE_SPACE}]*\n)?([^\n]*)", 1)
-    return F.when(is_blank(line), F.array().cast("array<string>")).otherwise(_split_fields(line))
+    return let(F.substring_index(_text_of(content), "\n", 1), _header_fields)
 
 
 def header_of(content: Column) -> Column:
@@ -56,12 +56,12 @@ def names_collide(header: Column) -> Column:
 
 def lines_of(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines of files given as ``name`` and ``content``, with the columns in ``keep``. No shuffle."""
-    text = F.regexp_replace(decode_latin1(F.col("content")), rf"\A[{WHITE_SPACE}]*\n", "")
-    carried = ["file_name", *keep, "header"]
-    is_header = F.col("line_no") == 0
+    header = F.transform(let(F.get("lines", 0), _header_fields), strip)
+    carried, is_header = ["file_name", *keep, "header"], F.col("line_no") == 0
     return (
-        files.withColumns({"file_name": F.col("name"), "header": header_of(F.col("content"))})
-        .select(*carried, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+        files.select(F.col("name").alias("file_name"), *keep, once(lines=F.split(_text_of(F.col("content")), "\n")))
+        .withColumn("header", header)
+        .select(*carried, F.posexplode("lines").alias("line_no", "line"))
         .where(is_header | ~is_blank(F.col("line")))
         .select(*carried, "line_no", F.when(~is_header, _split_fields(F.col("line"))).alias("fields"))
     )
@@ -94,20 +94,33 @@ def is_data_line() -> Column:
 
 
 def _with_large_files(small: DataFrame, landing: LandingFolder, large: DataFrame) -> DataFrame:
-    some_names = [row.name for row in large.select("name").orderBy("name").take(_NAMES_IN_FILTER + 1)]
-    if not some_names:
+    if large.select("name").count() == 0:
         return small
+    headers = lines_of(landing.read(large, first_line_only=True))
+    headers = stage(headers.join(landing.scan_keys().withColumnRenamed("name", "file_name"), "file_name"), "headers")
 
-    headers = stage(lines_of(landing.read(large, first_line_only=True)), "headers")
     scan = landing.spark.read.csv(landing.path, "line string", **_WHOLE_LINES)
-    scan = scan.where(F.col("_metadata.file_size") > landing.split_bytes)
-    if len(some_names) <= _NAMES_IN_FILTER:
-        scan = scan.where(scanned_file_name().isin(some_names))
-    body = scan.where(~is_blank(F.col("line"))).select(
-        scanned_file_name().alias("file_name"), _split_fields(F.col("line")).alias("fields")
-    )
-    body = lookup(body, headers.select("file_name", "header"), ["file_name"], "inner")
-    return small.unionByName(headers).unionByName(body, allowMissingColumns=True)
+    scan = scan.where(F.col("_metadata.file_size") > landing.split_bytes).select(scan_key(), "line")
+    some_keys = [row.scan_key for row in headers.select("scan_key").take(_FILES_IN_FILTER + 1)]
+    if len(some_keys) <= _FILES_IN_FILTER:
+        # The join below would discard the lines of other files too, but only after reading them.
+        scan = scan.where(F.col("scan_key").isin(some_keys))
+    body = lookup(scan.where(~is_blank(F.col("line"))), headers.drop("line_no", "fields"), ["scan_key"], "inner")
+    body = body.select("file_name", "header", _split_fields(F.col("line")).alias("fields"))
+    return small.unionByName(headers.drop("scan_key")).unionByName(body, allowMissingColumns=True)
+
+
+def _text_of(content: Column) -> Column:
+    """The file's text from its header on."""
+
+    def from_header(text: Column) -> Column:
+        return F.when(starts_visibly(text), text).otherwise(F.regexp_replace(text, rf"\A[{WHITE_SPACE}]*\n", ""))
+
+    return let(decode_latin1(content), from_header)
+
+
+def _header_fields(line: Column) -> Column:
+    return F.when(is_blank(line), F.array().cast("array<string>")).otherwise(_split_fields(line))
 
 
 def _split_fields(line: Column) -> Column:

@@ -72,7 +72,13 @@ class LandingFolder:
 
     def files(self, pattern: str) -> DataFrame:
         """``name``, ``size`` and ``content`` of the non-empty files that fit a pattern."""
-        return _named(self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(self.path))
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+        return _named(reader.load(self.path), "content")
+
+    def scan_keys(self) -> DataFrame:
+        """``name`` and ``scan_key`` of the files above ``split_bytes``."""
+        files = _named(self.spark.read.format("binaryFile").load(self.path), scan_key())
+        return files.where(F.col("size") > self.split_bytes).drop("size")
 
     def empty_files(self, pattern: str) -> DataFrame:
         """The files that ``files`` leaves out, in the same columns."""
@@ -88,7 +94,7 @@ class LandingFolder:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         # By default a file is ignored if it is dated a week before the newest one.
         reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return _named(reader.load(self.path)).drop("content")
+        return _named(reader.load(self.path))
 
     def read(self, names: DataFrame, first_line_only: bool = False, missing_ok: bool = False) -> DataFrame:
         """``name`` and ``content`` of the named files. With ``missing_ok``, an unreadable one gives null."""
@@ -115,23 +121,19 @@ class LandingFolder:
         return files.select("name", "content").mapInArrow(store, "name string, size bigint, error string")
 
 
-def scanned_file_name() -> Column:
-    """The name of the landed file that a row of a Spark file scan comes from."""
-    return _source_name(_percent_decode(F.col("_metadata.file_name")))
+def scan_key() -> Column:
+    """What identifies the file of a row in a Spark file scan. It is not quite the file's name."""
+    return F.col("_metadata.file_name").alias("scan_key")
 
 
-def _named(files: DataFrame) -> DataFrame:
-    name = _source_name(basename(F.col("path")))
-    return files.select(name.alias("name"), F.col("length").alias("size"), "content")
+def _named(files: DataFrame, *columns: Column | str) -> DataFrame:
+    return files.select(_source_name(basename(F.col("path"))).alias("name"), F.col("length").alias("size"), *columns)
 
 
 def _source_name(stored: Column | str = "name") -> Column:
+    """Undo the escaping. Any other percent sign, and any plus sign, stands for itself."""
     codes = "|".join(f"{ord(character):02X}" for character in _ESCAPED)
-    return _percent_decode(F.regexp_replace(stored, f"%(?!{codes})", "%25"))
-
-
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.regexp_replace(stored, f"%(?!{codes})", "%25"), F.lit("+"), F.lit("%2B")))
 
 
 def _connect(path: str) -> tuple[fs.FileSystem, str]:

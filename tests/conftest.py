@@ -31,6 +31,8 @@ def strained(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    # Spark's default, which the jobs must also get right in sessions that others build.
+    session.conf.set("spark.sql.unionOutputPartitioning", "true")
     session.conf.set(HEAVY_ROWS_SETTING, "3")
     return session
 

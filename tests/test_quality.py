@@ -1,4 +1,4 @@
-"""The checks that have no SQL, against brute force. The broken bodies are made up for the tests."""
+"""Checks against brute force and hand-worked cases. The broken values and bodies are made up for the tests."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from quartermill.plans.quality import deliveries, distributions, responses
+from quartermill.plans.layers.silver import rejected_rows
+from quartermill.plans.quality import deliveries, distributions, repairs, responses
 from quartermill.sources.scratch import small_table
 from tests.compare import assert_rows, rows_of
 from tests.feeds import document, response, row, table
@@ -76,3 +77,9 @@ def test_dead_letters_keep_their_bodies_and_name_the_next_good_call(spark):
     letters = responses.dead_letters(table(spark, "api_responses", calls))
     with_bodies = [(*item, bodies[item[0]]) for item in expected]
     assert_rows(letters.select("response_id", "reason", "recovered_by", "body"), with_bodies)
+
+
+def test_only_damage_with_one_reading_is_repaired(spark):
+    written = [("2O13", "1"), ("2013", " 1,204.5"), ("2013", "3.2*"), ("2013", "1,204"), ("FY13", "1"), ("2013", "1")]
+    rejected = rejected_rows(table(spark, "series_rows", [row("A", year, "Q01", value) for year, value in written]))
+    assert_rows(repairs.recover(rejected).select("year", "value"), [(2013, 1.0), (2013, 1204.5), (2013, 3.2)])
