@@ -3,14 +3,17 @@
 ``figures`` is one ``population`` per ``area_code`` and ``year``, as ``latest_population`` gives it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.quarters import PLAUSIBLE_YEARS
+from quartermill.operators.asof import as_of_join
 from quartermill.operators.skew import fits_broadcast, lookup
 from quartermill.plans.layers.gold import in_years, population_moments
 from quartermill.plans.revisions.current import current_values
 
+_YEARS_PER_MAP = 300
+
 
 def range_stats_by_area(figures: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """The range statistics of every area, also of one that has no year in the range."""
@@ -51,49 +54,27 @@ def interpolated(figures: DataFrame) -> DataFrame:
     )
 
 
-def figures_by_area(figures: DataFrame) -> DataFrame:
-    """``area_code`` and its ``populations`` as a map by year."""
-    by_year = F.map_from_entries(F.collect_list(F.struct("year", "population")))
-    return figures.groupBy("area_code").agg(by_year.alias("populations"))
-
-
-def figures_by_series(catalog: DataFrame, figures: DataFrame) -> DataFrame:
-    """``series_id``, ``area_code`` and that area's ``populations``, null if it has none."""
-    return lookup(catalog.select("series_id", "area_code"), figures_by_area(figures), ["area_code"])
-
-
-def population_in(year: Column) -> Column:
-    """The item of ``populations`` for a year, if there is one."""
-    return F.try_element_at("populations", year)
-
-
-def last_year_known_by(year: Column) -> Column:
-    """The latest year of ``populations`` that is not after ``year``."""
-    return F.array_max(F.filter(F.map_keys("populations"), lambda held: held <= year))
-
-
 def with_area_population(series: DataFrame, catalog: DataFrame, figures: DataFrame) -> DataFrame:
     """Add ``area_code`` and its ``population`` in the row's year. No row is lost or multiplied.
 
-    The series rows are shuffled at most once: a catalog too large to broadcast is first joined with
-    the figures, which are far smaller than the rows.
+    With a catalog too large to broadcast, two joins would shuffle the rows twice. So each series is
+    first given its area's figures as a map by year, provided that no area has very many of them.
     """
-    areas = catalog.select("series_id", "area_code")
-    if fits_broadcast(areas):
-        joined = lookup(series.join(areas, "series_id", "left"), figures, ["area_code", "year"])
+    areas, by_area = catalog.select("series_id", "area_code"), figures.groupBy("area_code")
+    if fits_broadcast(areas) or not by_area.count().where(F.col("count") > _YEARS_PER_MAP).isEmpty():
+        joined = lookup(lookup(series, areas, ["series_id"]), figures, ["area_code", "year"])
     else:
-        joined = lookup(series, figures_by_series(areas, figures), ["series_id"])
-        joined = joined.withColumn("population", population_in(F.col("year")))
+        maps = by_area.agg(F.map_from_entries(F.collect_list(F.struct("year", "population"))).alias("populations"))
+        joined = lookup(series, lookup(areas, maps, ["area_code"]), ["series_id"])
+        joined = joined.withColumn("population", F.try_element_at("populations", "year"))
     return joined.select(*series.columns, "area_code", "population")
 
 
-def with_population_known_by(years: DataFrame, year: str, catalog: DataFrame, figures: DataFrame) -> DataFrame:
-    """Add to one row per series the latest ``population_year`` up to column ``year``, and its figure."""
-    return (
-        years.join(figures_by_series(catalog, figures), "series_id", "left")
-        .withColumn("population_year", last_year_known_by(F.col(year)))
-        .select(*years.columns, "population_year", population_in(F.col("population_year")).alias("population"))
-    )
+def with_population_known_by(rows: DataFrame, year: str, figures: DataFrame) -> DataFrame:
+    """Add to rows with an ``area_code`` the latest ``population_year`` up to column ``year``, and its figure."""
+    history = figures.select("area_code", "year", F.col("year").alias("population_year"), "population")
+    joined = as_of_join(rows, history.withColumnRenamed("year", year), ["area_code"], year)
+    return joined.select(*rows.columns, "population_year", "population")
 
 
 def correlations(usable: DataFrame, catalog: DataFrame, figures: DataFrame, period: str = "Q01") -> DataFrame:
@@ -101,12 +82,7 @@ def correlations(usable: DataFrame, catalog: DataFrame, figures: DataFrame, peri
 
     A series needs three pairs, and has no coefficient if either side never varies.
     """
-    pairs = (
-        current_values(usable, [period])
-        .join(figures_by_series(catalog, figures), "series_id")
-        .withColumn("population", population_in(F.col("year")))
-        .dropna(subset="population")
-    )
+    pairs = with_area_population(current_values(usable, [period]), catalog, figures).dropna(subset="population")
     both_vary = (F.min("value") < F.max("value")) & (F.min("population") < F.max("population"))
     coefficient = F.try_divide(F.covar_pop("value", "population"), F.stddev_pop("value") * F.stddev_pop("population"))
     series = pairs.groupBy("series_id", "area_code").agg(

@@ -41,8 +41,10 @@ def all_series_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_year_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best complete year, its lead, and the latest population known for its area by then."""
+    catalog, figures = areas_and_figures(spark, data_dir)
     best = rankings.best_complete_years(usable_rows(spark, data_dir))
-    return population.with_population_known_by(best, "best_year", *areas_and_figures(spark, data_dir))
+    located = best.join(catalog.select("series_id", "area_code"), "series_id", "left")
+    return population.with_population_known_by(located, "best_year", figures).drop("area_code")
 
 
 def series_population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

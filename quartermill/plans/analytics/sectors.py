@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import once
-from quartermill.plans.analytics.population import figures_by_area, last_year_known_by, population_in
+from quartermill.plans.analytics.population import with_population_known_by
 from quartermill.plans.revisions.current import current_values_of
 from quartermill.sources.codes import QUARTERLY_GROWTH
 
@@ -44,14 +43,10 @@ def weighted_growth(usable: DataFrame, catalog: DataFrame, figures: DataFrame) -
     Population figures lag behind the series, so each area's latest known by that year is used.
     """
     quarter = ["sector_code", "year", "period"]
+    areas = growth_values(usable, catalog).dropna().groupBy(*quarter, "area_code").agg(F.avg("value").alias("growth"))
     weight = F.col("population").cast("double")
     return (
-        growth_values(usable, catalog)
-        .dropna()
-        .groupBy(*quarter, "area_code")
-        .agg(F.avg("value").alias("growth"))
-        .join(figures_by_area(figures), "area_code")
-        .select(*quarter, "growth", once(population=population_in(last_year_known_by(F.col("year")))))
+        with_population_known_by(areas, "year", figures)
         .where(weight > 0)
         .groupBy(*quarter)
         .agg(

@@ -21,8 +21,13 @@ POPULATION = Table("silver_population", "Population by area and year, typed", CL
 QUARANTINE = Table("quarantined_series", "Raw series rows that broke a rule, with their origin and the rules")
 
 # The fields that a clean row must have once it is typed.
-SERIES_RULES = {f"valid_{name}": f"{name} IS NOT NULL" for name in ("series_id", "year", "period", "value")}
-POPULATION_RULES = {f"valid_{name}": f"{name} IS NOT NULL" for name in ("year", "population")}
+SERIES_RULES = {
+    "valid_series_id": "series_id IS NOT NULL",
+    "valid_year": "year IS NOT NULL",
+    "valid_period": "period IS NOT NULL",
+    "valid_value": "value IS NOT NULL",
+}
+POPULATION_RULES = {"valid_year": "year IS NOT NULL", "valid_population": "population IS NOT NULL"}
 
 QUARANTINE_RULES = {**SERIES_RULES, "plausible_year": "year BETWEEN {} AND {}".format(*PLAUSIBLE_YEARS)}
 

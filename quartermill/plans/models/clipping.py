@@ -1,4 +1,7 @@
-"""Statistics of a series without its outliers, such as slipped decimal points."""
+"""Statistics of a series without its outliers, such as slipped decimal points.
+
+Each pass removes all values too far from the mean of those still kept, until one removes nothing.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -8,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.skew import lookup
+from quartermill.sources.scratch import stage
+
 # Keeps floating-point noise from being taken for an outlier in a constant series.
 _SLACK = 1e-9
 
@@ -16,17 +22,50 @@ _RESULT = """
 """
 
 
-def clipped_stats(values: DataFrame, deviations: float = 3.0) -> DataFrame:
+def clipped_stats(values: DataFrame, deviations: float = 3.0, years_per_block: int = 100_000) -> DataFrame:
     """Mean and deviation of each series' current quarters after sigma clipping.
 
-    Each pass removes all values too far from the mean of those still kept, until one removes nothing.
-    A series has one current value per quarter, so all passes run in the task that holds it.
+    Implausible years count here, so the calendar does not bound a series. Values are therefore gathered
+    in blocks of years. A series within one block, as any real one is, makes all its passes in one task;
+    any other makes them as joins and aggregates.
     """
-    series = values.groupBy("series_id").agg(F.sort_array(F.collect_list("value")).alias("values"))
-    return series.mapInArrow(partial(_clip, deviations), _RESULT)
+    blocks = values.groupBy("series_id", F.floor(F.col("year") / years_per_block).alias("block"))
+    blocks = stage(blocks.agg(F.sort_array(F.collect_list("value")).alias("values")), "blocks")
+    scattered = blocks.groupBy("series_id").count().where(F.col("count") > 1)
+    if scattered.isEmpty():
+        return _clip_in_tasks(blocks, deviations)
+    long_series = blocks.join(scattered, "series_id", "left_semi")
+    short_series = blocks.join(scattered, "series_id", "left_anti")
+    return _clip_in_tasks(short_series, deviations).unionByName(_clip_across_tasks(long_series, deviations))
+
+
+def _clip_across_tasks(blocks: DataFrame, deviations: float) -> DataFrame:
+    """The same passes as jobs. A value is marked with the number of the pass that removes it."""
+    kept = F.when(F.col("removed_in") == 0, F.col("value"))
+    is_outlier = F.abs(kept - F.col("mean_value")) > deviations * F.col("stddev_value") + _SLACK
+    values = blocks.select("series_id", F.explode("values").alias("value"), F.lit(0).alias("removed_in"))
+    pass_no = 0
+    while True:
+        stats = values.groupBy("series_id").agg(
+            F.count(kept).alias("kept_count"),
+            F.count_if(kept.isNull()).alias("removed_count"),
+            F.max("removed_in").alias("round_count"),
+            F.avg(kept).alias("mean_value"),
+            F.stddev_samp(kept).alias("stddev_value"),
+        )
+        stats = stage(stats, "clipping")
+        if stats.where(F.col("round_count") == pass_no).isEmpty():
+            return stats
+        pass_no += 1
+        removed_in = F.when(is_outlier, pass_no).otherwise(F.col("removed_in")).alias("removed_in")
+        values = stage(lookup(values, stats, ["series_id"]).select("series_id", "value", removed_in), "clipping")
+
+
+def _clip_in_tasks(series: DataFrame, deviations: float) -> DataFrame:
+    return series.mapInArrow(partial(_clip_batches, deviations), _RESULT)
 
 
-def _clip(deviations: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _clip_batches(deviations: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["values"].value_lengths().to_numpy()
         rows, values = np.repeat(np.arange(len(sizes)), sizes), batch["values"].flatten().to_numpy()

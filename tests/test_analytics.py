@@ -54,3 +54,11 @@ def test_an_area_weighs_by_its_last_known_population_not_by_its_series(spark):
     known = figures(spark, ("small", 2020, 10), ("large", 2018, 30), ("large", 2021, 1_000))
     weighted = sectors.weighted_growth(usable, table(spark, "series_catalog", listed), known)
     assert_rows(weighted, [("1", 2020, "Q01", 2, 3.0, 2.0)])
+
+
+def test_an_area_with_very_many_years_is_joined_like_any_other(strained):
+    rows = small_table(strained, [("A", 7)] * 9 + [("A", -1), ("unlisted", 7)], "series_id string, year int")
+    catalog = table(strained, "series_catalog", [{"series_id": "A", "area_code": "old"}])
+    known = figures(strained, *(("old", year, 10 * year) for year in range(1_000)))
+    expected = [("A", 7, "old", 70)] * 9 + [("A", -1, "old", None), ("unlisted", 7, None, None)]
+    assert_rows(population.with_area_population(rows, catalog, known), expected)

@@ -43,7 +43,8 @@ def catalog(strained):
     return table(strained, "series_catalog", rows)
 
 
-def test_clipping(values):
+@pytest.mark.parametrize("years_per_block", [100_000, 10], ids=["in tasks", "across tasks"])
+def test_clipping(values, years_per_block):
     expected = []
     for name, series in PANEL.items():
         kept, passes = list(series.values()), 0
@@ -55,7 +56,7 @@ def test_clipping(values):
             kept, passes = near, passes + 1
         expected.append((name, len(kept), len(series) - len(kept), passes, mean, spread))
     assert max(item[3] for item in expected) > 2
-    assert_rows(clipping.clipped_stats(values), expected)
+    assert_rows(clipping.clipped_stats(values, years_per_block=years_per_block), expected)
 
 
 def test_trend_and_cycle(values):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartermill.operators import kmeans, records, relational, rules
+from quartermill.operators.asof import as_of_join
 from quartermill.operators.ordered import OrderedGroups
 from quartermill.operators.skew import lookup
 from quartermill.sources.scratch import small_table, stage
@@ -64,6 +65,13 @@ def test_salted_lookup_equals_a_join_and_spreads_the_heavy_key(strained, how):
     assert len(tasks) > 1
 
 
+def test_as_of_join_takes_the_latest_entry_up_to_each_time(strained):
+    history = small_table(strained, [("a", 2, "x"), ("a", 5, "y"), (None, 0, "never")], "k string, t int, v string")
+    expected = [("a", 1, None), ("a", 2, "x"), ("a", 9, "y"), ("b", 9, None), (None, 9, None)] + [("a", 4, "x")] * 9
+    rows = small_table(strained, [item[:2] for item in expected], "k string, t int")
+    assert_rows(as_of_join(rows, history, ["k"], "t"), expected)
+
+
 @pytest.mark.parametrize("build", [OrderedGroups.of, OrderedGroups.of_large])
 def test_sliced_windows_equal_a_loop(strained, build):
     chance = random.Random(1)
