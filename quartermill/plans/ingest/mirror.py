@@ -63,14 +63,16 @@ def apply_changes(warehouse: Warehouse, remote: DataFrame) -> DataFrame:
     return compared.select("name", action.alias("action"), "size", "sha256")
 
 
+def mirror_view(warehouse: Warehouse) -> DataFrame:
+    """Define and read ``MIRROR``: the ``name`` and current ``content`` of every mirrored file."""
+    query = "SELECT name, content FROM {contents} LEFT SEMI JOIN {index} USING (name, generation)"
+    return warehouse.view(MIRROR, query, contents=CONTENTS, index=INDEX)
+
+
 def _add_generation(warehouse: Warehouse, files: DataFrame, generation: int) -> DataFrame:
     # A merge that stopped may have left contents under this number; no index entry refers to them.
     numbered = files.withColumn("generation", F.lit(generation))
     contents = warehouse.replace_partitions(CONTENTS, numbered, clear=[generation])
     index = warehouse.upsert(INDEX, contents.where(F.col("generation") == generation).drop("content"), ["name"])
-    warehouse.spark.sql(
-        f"""CREATE VIEW IF NOT EXISTS {warehouse.name_of(MIRROR)} COMMENT '{MIRROR.comment}' AS
-        SELECT name, content FROM {warehouse.name_of(CONTENTS)}
-        LEFT SEMI JOIN {warehouse.name_of(INDEX)} USING (name, generation)"""
-    )
+    mirror_view(warehouse)
     return index

@@ -10,6 +10,7 @@ from quartermill.operators.relational import union_all
 from quartermill.operators.rules import Rules, RuleViolation, expect_or_drop
 from quartermill.plans.ingest.files import sync_files
 from quartermill.plans.layers import bronze, gold, metrics, refresh, silver, statements
+from quartermill.plans.layers.gold import STANDARD, Questions
 from quartermill.plans.layers.publishing import publish_or_fail
 from quartermill.session import run_together
 from quartermill.sources.inputs import read_input, restore_landing
@@ -50,46 +51,47 @@ def silver_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.store_population(Warehouse.scratch(spark), read_input(spark, data_dir, "population_rows"))
 
 
-def quarantine_series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_series_rows(spark: SparkSession, data_dir: str, rules: Rules = silver.QUARANTINE_RULES) -> DataFrame:
     """Set aside the rows that break a rule, with their file, their line and the rules they break."""
     raw = read_input(spark, data_dir, "series_rows")
-    return silver.store_with_quarantine(Warehouse.scratch(spark), raw).drop("footnote_codes")
+    return silver.store_with_quarantine(Warehouse.scratch(spark), raw, rules).drop("footnote_codes")
 
 
-def gold_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_range_stats(spark: SparkSession, data_dir: str, asked: Questions = STANDARD) -> DataFrame:
     """Store the mean and sample standard deviation of population over the reporting years."""
-    return gold.store_range_stats(Warehouse.scratch(spark), clean_population(spark, data_dir))
+    return gold.store_range_stats(Warehouse.scratch(spark), clean_population(spark, data_dir), asked)
 
 
-def gold_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_best_year(spark: SparkSession, data_dir: str, asked: Questions = STANDARD) -> DataFrame:
     """Store each series' year with the largest sum of quarterly values."""
-    return gold.store_best_years(Warehouse.scratch(spark), clean_series(spark, data_dir))
+    return gold.store_best_years(Warehouse.scratch(spark), clean_series(spark, data_dir), asked)
 
 
-def gold_series_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_series_population(spark: SparkSession, data_dir: str, asked: Questions = STANDARD) -> DataFrame:
     """Store the headline series' first quarters beside the population, and read them in order of year."""
     clean = clean_series(spark, data_dir), clean_population(spark, data_dir)
-    return gold.in_year_order(gold.store_series_population(Warehouse.scratch(spark), *clean))
+    return gold.in_year_order(gold.store_series_population(Warehouse.scratch(spark), *clean, asked))
 
 
-def sql_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_range_stats(spark: SparkSession, data_dir: str, asked: Questions = STANDARD) -> DataFrame:
     """The population range statistics, through SQL."""
-    return _ask(spark, data_dir, statements.RANGE_STATS)
+    return _ask(spark, data_dir, statements.RANGE_STATS, asked)
 
 
-def sql_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_best_year(spark: SparkSession, data_dir: str, asked: Questions = STANDARD) -> DataFrame:
     """Each series' best year, through SQL."""
-    return _ask(spark, data_dir, statements.BEST_YEAR)
+    return _ask(spark, data_dir, statements.BEST_YEAR, asked)
 
 
-def sql_series_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_series_population(spark: SparkSession, data_dir: str, asked: Questions = STANDARD) -> DataFrame:
     """The headline series beside the population, through SQL."""
-    return _ask(spark, data_dir, statements.SERIES_POPULATION)
+    return _ask(spark, data_dir, statements.SERIES_POPULATION, asked)
 
 
-def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all(spark: SparkSession, data_dir: str, asked: Questions = STANDARD) -> DataFrame:
     """Take the landed files through to all seven stored tables, and count their rows."""
-    return refresh.Refresh(Warehouse.scratch(spark), restore_landing(spark, data_dir)).everything()
+    warehouse = Warehouse.scratch(spark)
+    return refresh.refresh(spark, restore_landing(spark, data_dir).path, warehouse.schema, warehouse.root, asked)
 
 
 def sync_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +152,7 @@ def _offer(warehouse: Warehouse, table: Table, update_no: int, rows: DataFrame,
     )
 
 
-def _ask(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+def _ask(spark: SparkSession, data_dir: str, statement: str, asked: Questions) -> DataFrame:
     clean_series(spark, data_dir).createOrReplaceTempView(statements.SERIES_VIEW)
     clean_population(spark, data_dir).createOrReplaceTempView(statements.POPULATION_VIEW)
-    return statements.run(spark, statement)
+    return statements.run(spark, statement, asked)

@@ -19,6 +19,7 @@ FIGURES = Table(
     silver.CLEAN,
     partition_by="decade",
 )
+CURRENT = Table("current_population", "The last population that the service gave for each area and year")
 
 
 def latest_population(clean: DataFrame) -> DataFrame:
@@ -37,17 +38,23 @@ def figures_in(responses: DataFrame) -> DataFrame:
     return silver.clean_population(fields.select("area_code", *CALL_ORDER, "main.date", "main.value"))
 
 
-def merge_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Upsert a batch of responses into ``FIGURES``. Batches may come in any order, and more than once."""
+def merge_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Upsert a batch of responses into ``FIGURES``. Batches may come in any order, and more than once.
+
+    Each value is a row rather than an item of a list, so a figure may be revised any number of times.
+    """
     figures = figures_in(responses).withColumn("decade", decade_of(F.col("year")))
     warehouse.keep_latest(FIGURES, stage(figures, "figures"), [*KEY, "population"], CALL_ORDER)
+    return population_view(warehouse)
 
 
-def read_population(warehouse: Warehouse) -> DataFrame:
-    """Per area and year the merged ``population``, its ``response_id``, and how many values it has had."""
-    last = F.max(F.struct(*CALL_ORDER, "population"))
-    return warehouse.read(FIGURES).groupBy(*KEY).agg(
-        last["population"].alias("population"),
-        last["response_id"].alias("response_id"),
-        F.count("*").alias("value_count"),
-    )
+def population_view(warehouse: Warehouse) -> DataFrame:
+    """Define and read ``CURRENT``: the merged ``population``, its response, and how many values it has had."""
+    query = """
+        SELECT area_code, year, last.population, last.response_id, value_count
+        FROM (
+            SELECT area_code, year, max((fetched_at, response_id, population)) AS last, count(*) AS value_count
+            FROM {figures} GROUP BY area_code, year
+        )
+    """
+    return warehouse.view(CURRENT, query, figures=FIGURES)

@@ -76,4 +76,4 @@ def merge_population_responses(spark: SparkSession, data_dir: str, cuts: Sequenc
     warehouse, responses = Warehouse.scratch(spark), read_input(spark, data_dir, "api_responses")
     for fetched in spans("fetched_at", cuts):
         population.merge_responses(warehouse, responses.where(fetched))
-    return population.read_population(warehouse)
+    return population.population_view(warehouse)

@@ -148,6 +148,13 @@ class Warehouse:
         keys = [table.partition_by, *keys] if table.partition_by else keys
         return self.merge(table, changes, partial(merge_latest, keys=keys, order=order))
 
+    def view(self, view: Table, query: str, **tables: Table) -> DataFrame:
+        """Read a view, defining it if it is missing. ``{name}`` in the query stands for one of ``tables``."""
+        names = {name: self.name_of(table) for name, table in tables.items() if self.exists(table)}
+        definition = f"COMMENT {_literal(view.comment)} AS {query.format(**names)}"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name_of(view)} {definition}")
+        return self.read(view)
+
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished writes that later ones have replaced, and that the table does not read."""
         folders = self._finished_folders(table)

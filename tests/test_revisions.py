@@ -39,11 +39,12 @@ def test_a_version_starts_only_when_the_value_changes(spark):
     )
 
 
-def test_population_batches_may_repeat_and_come_in_any_order(spark, warehouse):
+def test_population_batches_may_repeat_and_come_in_any_order(spark, warehouse, reopen):
     older = [response(9, document(("2013", 10), ("2014", 20), ("2015", 30)), "2025-01-01")]
     partly_readable = document((2013, " 8 "), ("2013", 7), ("2014", None), ("2016Q1", 1), ("2017", 1.0))
     newer = [response(1, partly_readable, "2025-08-01")]
     for batch in (newer, older, newer):
         population.merge_responses(warehouse, table(spark, "api_responses", batch))
     expected = [("XX", 2013, 8, 1, 3), ("XX", 2014, 20, 9, 1), ("XX", 2015, 30, 9, 1)]
-    assert_rows(population.read_population(warehouse), expected)
+    assert_rows(spark.table(warehouse.name_of(population.CURRENT)), expected)
+    assert_rows(population.population_view(reopen()), expected)
