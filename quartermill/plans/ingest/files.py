@@ -42,9 +42,9 @@ def listed_links(pages: DataFrame, prefix: str = LISTED_PREFIX) -> DataFrame:
     return links.select("url", link_no, "name", F.concat("url", "name").alias("file_url"))
 
 
-def sizes_of(files: DataFrame) -> DataFrame:
+def sizes_of(files: DataFrame, *keep: str) -> DataFrame:
     """The manifest, ``name`` and ``size``, of files given with their ``content``."""
-    return files.select("name", F.octet_length("content").cast("bigint").alias("size"))
+    return files.select("name", F.octet_length("content").cast("bigint").alias("size"), *keep)
 
 
 def plan_downloads(remote: DataFrame, manifest: DataFrame) -> DataFrame:

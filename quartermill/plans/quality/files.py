@@ -43,8 +43,7 @@ def version_changes(remote: DataFrame, landed: DataFrame) -> DataFrame:
         files.join(changed, "name", "left_semi").select("name", "content", F.lit(copy).alias("copy"))
         for copy, files in {"old": landed, "new": remote}.items()
     )
-    # The copies are read twice. Storing them also keeps Spark 4.1 from wrongly taking the union as co-partitioned.
-    lines = delimited.lines_of(stage(copies, "copies"), keep=["copy"])
+    lines = delimited.spread_lines_of(copies, keep=["copy"])
 
     def last_value(copy: str) -> Column:
         return F.max_by("value", F.when(F.col("copy") == copy, F.col("line_no"))).alias(f"{copy}_value")

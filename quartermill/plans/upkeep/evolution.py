@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quartermill.plans.layers import bronze
 from quartermill.sources import delimited
+from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
@@ -16,16 +17,18 @@ ROWS = Table("evolving_series", "Raw series rows with every column that any file
 FILES = Table("evolving_series_files", "The header and outcome of every file offered to evolving_series")
 
 
-def append_files(warehouse: Warehouse, files: DataFrame) -> list[str]:
-    """Append the sound files among ``name``, ``content`` and ``landed_at``; return the new column names.
+def append_files(warehouse: Warehouse, landing: LandingFolder, arrivals: DataFrame) -> list[str]:
+    """Append the sound files in a manifest that also has ``landed_at``; return the new column names.
 
     Earlier rows are not rewritten; they read as null in the new columns.
     """
-    lines = delimited.lines_of(files, keep=["landed_at"])
-    report = stage(bronze.judge_series_files(lines, keep=["landed_at"]), "report")
+    arrivals = stage(arrivals, "arrivals")
+    lines = delimited.read_listed_lines(landing, arrivals)
+    times = arrivals.select(F.col("name").alias("file_name"), "landed_at")
+    report = stage(bronze.judge_series_files(lines).join(times, "file_name", "left"), "report")
     names = bronze.column_names(report)
     known = warehouse.read(ROWS).columns if warehouse.exists(ROWS) else []
-    warehouse.append(ROWS, bronze.accepted_series_rows(lines.drop("landed_at"), report, names))
+    warehouse.append(ROWS, bronze.accepted_series_rows(lines, report, names))
     warehouse.append(FILES, report)
 
     added = [name for name in names if bronze.stored_column(name) not in known]

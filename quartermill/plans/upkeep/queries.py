@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.times import before, spans
+from quartermill.plans.ingest.files import sizes_of
 from quartermill.plans.layers.queries import clean_series
 from quartermill.plans.quality.files import data_files
 from quartermill.plans.upkeep import audit_trail, evolution, tiers
-from quartermill.sources.inputs import read_input
+from quartermill.sources.inputs import read_input, restore_landing
 from quartermill.sources.warehouse import Warehouse
 
 # The days of a month whose arrivals are loaded together.
@@ -46,7 +47,8 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_bronze_schema(spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2025-01-01",)) -> DataFrame:
     """Load series files with changing columns into one table, and report each column's coverage."""
-    warehouse, files = Warehouse.scratch(spark), data_files(read_input(spark, data_dir, "landed_files"))
+    warehouse, landing = Warehouse.scratch(spark), restore_landing(spark, data_dir)
+    arrivals = sizes_of(data_files(read_input(spark, data_dir, "landed_files")), "landed_at")
     for landed in spans("landed_at", cuts):
-        evolution.append_files(warehouse, files.where(landed))
+        evolution.append_files(warehouse, landing, arrivals.where(landed))
     return evolution.column_coverage(warehouse)

@@ -56,15 +56,19 @@ def names_collide(header: Column) -> Column:
 
 def lines_of(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines of files given as ``name`` and ``content``, with the columns in ``keep``. No shuffle."""
-    header = F.transform(let(F.get("lines", 0), _header_fields), strip)
-    carried, is_header = ["file_name", *keep, "header"], F.col("line_no") == 0
-    return (
-        files.select(F.col("name").alias("file_name"), *keep, once(lines=F.split(_text_of(F.col("content")), "\n")))
-        .withColumn("header", header)
-        .select(*carried, F.posexplode("lines").alias("line_no", "line"))
-        .where(is_header | ~is_blank(F.col("line")))
-        .select(*carried, "line_no", F.when(~is_header, _split_fields(F.col("line"))).alias("fields"))
+    return _explode(_split_files(files, keep).withColumn("offset", F.lit(0)), keep)
+
+
+def spread_lines_of(files: DataFrame, keep: Sequence[str] = (), lines_per_piece: int = 20_000) -> DataFrame:
+    """``lines_of``, but the files are first stored in pieces, so that many tasks share a long one."""
+    offsets = F.sequence(F.lit(0), F.array_size("lines") - 1, F.lit(lines_per_piece))
+    pieces = (
+        _split_files(files, keep)
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("lines", F.slice("lines", F.col("offset") + 1, lines_per_piece))
+        .repartition("file_name", *keep, "offset")
     )
+    return _explode(stage(pieces, "pieces"), keep)
 
 
 def read_lines(landing: LandingFolder, pattern: str) -> DataFrame:
@@ -93,6 +97,22 @@ def is_data_line() -> Column:
     return F.col("fields").isNotNull()
 
 
+def _split_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    lines = once(lines=F.split(_text_of(F.col("content")), "\n"))
+    header = F.transform(let(F.get("lines", 0), _header_fields), strip)
+    return files.select(F.col("name").alias("file_name"), *keep, lines).withColumn("header", header)
+
+
+def _explode(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+    carried, is_header = ["file_name", *keep, "header"], F.col("line_no") == 0
+    return (
+        pieces.select(*carried, "offset", F.posexplode("lines").alias("position", "line"))
+        .withColumn("line_no", F.col("offset") + F.col("position"))
+        .where(is_header | ~is_blank(F.col("line")))
+        .select(*carried, "line_no", F.when(~is_header, _split_fields(F.col("line"))).alias("fields"))
+    )
+
+
 def _with_large_files(small: DataFrame, landing: LandingFolder, large: DataFrame) -> DataFrame:
     if large.select("name").count() == 0:
         return small

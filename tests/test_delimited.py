@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from quartermill.sources import delimited
 from quartermill.sources.landing import LandingFolder
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.feeds import put
 
 PIECES = st.sampled_from(["a", "b ", " ", "\t", "\t", "\n", "\n", "\r\n", '"', "\\", "#", ",", "\xe5", "x\xa0"])
@@ -29,3 +29,5 @@ def test_files_give_the_same_lines_whole_and_in_parts(spark, tmp_path_factory, t
     for split_bytes in (0, 1_000):
         lines = delimited.read_lines(LandingFolder(spark, str(folder), split_bytes), "*")
         assert_rows(lines.drop("line_no"), expected)
+    in_pieces = delimited.spread_lines_of(LandingFolder(spark, str(folder)).files("*"), lines_per_piece=2)
+    assert_rows(in_pieces, rows_of(lines))
