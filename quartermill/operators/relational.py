@@ -12,14 +12,24 @@ from quartermill.operators.skew import estimated_bytes
 _BROADCAST_KEYS = 2_000_000
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key in ascending ``order``.
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
+    """Number each group's rows from 1. Only for groups of bounded size; see ``OrderedGroups``."""
+    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
-    This is an aggregate, so a task sends one row per key into the shuffle, however many it read.
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, rank: str = "place"
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered in the column ``rank``.
+
+    Groups may have any size: Spark keeps only each task's best rows before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys and name not in order]
-    last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
-    return last.select(*keys, "_last.*").select(*rows.columns)
+    return ranked(rows, keys, order, rank).where(F.col(rank) <= count)
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key in ascending ``order``. A task sends one row per key into the shuffle."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], rank="_place").drop("_place")
 
 
 def merge_latest(
@@ -37,21 +47,6 @@ def merge_latest(
     return stored.join(changed, is_changed, "left_anti").unionByName(latest(contested, keys, order))
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
-    """Number each group's rows from 1. Only for groups of bounded size; see ``OrderedGroups``."""
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, rank: str = "place"
-) -> DataFrame:
-    """The first ``count`` rows of each group, numbered in the column ``rank``.
-
-    Groups may have any size: Spark keeps only each task's best rows before the shuffle.
-    """
-    return ranked(rows, keys, order, rank).where(F.col(rank) <= count)
-
-
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored``, with all rows of each key in ``changes`` replaced by that key's new rows."""
     return stored.join(changes.select(*keys).distinct(), list(keys), "left_anti").unionByName(changes)

@@ -144,7 +144,7 @@ class Warehouse:
 
     def keep_latest(self, table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Keep each key's last row in ``order``. Changes may come in any order, and more than once."""
-        # With the partition column first, the rows leave the aggregate in the order that the writer needs.
+        # With the partition column first, the rows come out in the order that the writer needs.
         keys = [table.partition_by, *keys] if table.partition_by else keys
         return self.merge(table, changes, partial(merge_latest, keys=keys, order=order))
 

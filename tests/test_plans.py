@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartermill.functions.times import spans
+from quartermill.operators.relational import latest
 from quartermill.plans.analytics import queries as analytics
 from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.layers import gold
@@ -47,6 +48,11 @@ def test_best_years_read_four_columns_and_reduce_before_each_shuffle(spark, data
     assert "partial_sum" in plan and any("Partial" in node for node in nodes(plan, "WindowGroupLimit"))
 
 
+def test_latest_rows_are_chosen_before_the_shuffle_too(spark, data_dir, plan_of):
+    plan = plan_of(latest(layers.clean_series(spark, data_dir), current.KEY, current.PUBLICATION_ORDER))
+    assert any("Partial" in node for node in nodes(plan, "WindowGroupLimit"))
+
+
 def test_contents_are_compared_without_being_shuffled(strained, data_dir, plan_of):
     exchanges = nodes(plan_of(ingest.diff_by_content(strained, data_dir)), "Exchange")
     assert exchanges and not any("content" in node for node in exchanges)
