@@ -11,7 +11,7 @@ _GROUP = ("duration_code", "year")
 
 
 def yearly_shift(values: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each year's quarterly values from the year before.
+    """The exact Kolmogorov-Smirnov distance of each year's current quarters from the year before.
 
     Series are compared within their ``duration_code``, since percent changes and indexes differ in scale.
     """

@@ -13,10 +13,10 @@ def usable(spark, rows):
     return current.usable_rows(table(spark, "series_rows", rows))
 
 
-@pytest.mark.parametrize("order", [(1, 2, 3, 2), (3, 2, 1)])
+@pytest.mark.parametrize("order", [(1, 2, 3, 2, 4), (4, 3, 2, 1)])
 def test_batches_may_repeat_and_come_in_any_order(spark, warehouse, order):
     for batch_no in order:
-        current.update_best_years(warehouse, usable(spark, [FIRST, REVISION, LATE][batch_no - 1]), batch_no)
+        current.update_best_years(warehouse, usable(spark, [FIRST, REVISION, LATE, []][batch_no - 1]), batch_no)
     values = warehouse.read(current.CURRENT).select("series_id", "year", "value")
     assert_rows(values, [("A", 2009, 5.0), ("A", 2020, 2.0), ("B", 2020, 1.0), ("C", 2020, 1.0)])
     assert_rows(current.read_best_years(warehouse), [("A", 2009, 5.0, 3), ("B", 2020, 1.0, 1)])

@@ -66,6 +66,8 @@ def feed_in_parts(spark, data_dir, folder, job):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         catch_up(fatal=table)
     feeds.add_part(folder, source, rows[2::3])
+    catch_up()
+    feeds.add_part(folder, source, [])
     return catch_up()
 
 
