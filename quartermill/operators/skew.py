@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split over several tasks. Results do not depend on the setting.
@@ -10,7 +10,7 @@ HEAVY_ROWS_SETTING = "spark.quartermill.heavyKeyRows"
 _DEFAULT_HEAVY_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
-_SALTED_KEYS = 200
+_BROADCAST_BYTES = 32 * 2**20
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> list[int]:
@@ -28,17 +28,18 @@ def is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or inner equi-join in which any key, null included, may hold most of ``facts``.
+    """A left, inner, semi or anti equi-join in which any key, null included, may hold most of ``facts``.
 
     A dimension within the session's broadcast threshold is broadcast, and the facts stay where they
     are. A larger one is joined by shuffle, with the heavy keys salted: their facts are spread over all
     tasks and only their dimension rows are copied. Adaptive execution evens out what skew remains.
     Key columns must have the same types on both sides.
     """
-    heavy = [] if fits_broadcast(dimension) else heavy_keys(facts, keys, _SALTED_KEYS)
+    ways = shuffle_partitions(facts.sparkSession)
+    # Any key beyond the heaviest 2 * ways holds less than half the rows of an average task.
+    heavy = [] if fits_broadcast(dimension) else heavy_keys(facts, keys, 2 * ways)
     if not heavy:
         return facts.join(dimension, list(keys), how)
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_heavy = is_among(keys, heavy)
     # The partition id also separates exact copies, and unlike a random salt it is the same on a retry.
     salt = F.when(is_heavy, F.pmod(F.spark_partition_id(), F.lit(ways))).otherwise(0)
@@ -47,12 +48,36 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return salted.join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_measured(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for a dimension that is cheap to read twice: its true size decides whether it is broadcast."""
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return lookup(facts, dimension, keys, how)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts and these rows, counted and measured, take at most 32 MB."""
+    if _broadcast_threshold(rows.sparkSession) < 0:
+        return False
+    fixed = {"boolean", "int", "bigint", "double"}
+    texts = (F.octet_length(rows[name].cast("string")) for name, kind in rows.dtypes if kind not in fixed)
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(8 + 8 * len(rows.columns)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _BROADCAST_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast these rows in a join, by its own estimate and threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,5 +1,8 @@
 """Folder operations on whatever file system a path names, with the session's Hadoop settings."""
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +40,11 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 def is_empty(spark: SparkSession, folder: str) -> bool:
     system, target = _resolve(spark, folder)
     return len(system.listStatus(target)) == 0
+
+
+def connect(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it. For tasks, which have no session."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.files import MB, basename, matches
 from quartermill.session import suit_small_files
 from quartermill.sources import filesystem
+from quartermill.sources.filesystem import connect
 from quartermill.sources.scratch import scratch_folder, stage
 
 # Stored names are percent-encoded for these characters, which paths forbid or read as a glob.
@@ -136,13 +137,6 @@ def _source_name(stored: Column | str = "name") -> Column:
     return F.url_decode(F.replace(F.regexp_replace(stored, f"%(?!{codes})", "%25"), F.lit("+"), F.lit("%2B")))
 
 
-def _connect(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _path_of(system: fs.FileSystem, folder: str, name: str) -> str:
     """Where a name is stored: under its escaped form, unless another tool has landed it as it is."""
     escaped = "".join(quote(character, safe="") if character in _ESCAPED else character for character in name)
@@ -152,7 +146,7 @@ def _path_of(system: fs.FileSystem, folder: str, name: str) -> str:
 
 
 def _list_files(path: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = _connect(path)
+    system, folder = connect(path)
     entries = system.get_file_info(fs.FileSelector(folder))
     files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(_UNFINISHED)]
     for start in range(0, len(files), _BATCH_FILES):
@@ -161,7 +155,7 @@ def _list_files(path: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _read_files(path: str, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = _connect(path)
+    system, folder = connect(path)
     for batch in batches:
         contents, held = [], 0
         for end, name in enumerate(batch["name"].to_pylist(), start=1):
@@ -186,7 +180,7 @@ def _read_file(first_line: bool, missing_ok: bool, system: fs.FileSystem, folder
 
 
 def _write_files(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = _connect(path)
+    system, folder = connect(path)
     for batch in batches:
         contents = [content.as_buffer() for content in batch["content"]]
         errors = [_write_file(system, folder, *file) for file in zip(batch["name"].to_pylist(), contents)]
