@@ -8,14 +8,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quartermill.sources.inputs import SCHEMAS
-
 
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
