@@ -22,6 +22,7 @@ PRIOR_WEIGHTS = {
     "negated": 0.1,
     "reported": 0.25,
 }
+UNTARGETED = ["untargeted_insult", "untargeted_threat"]
 
 _INTENT_REACH = 3
 _NEGATION_REACH = 4

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quartermill.functions.columns import let
 from quartermill.llm.columns import or_empty
-from quartermill.llm.toxicity.grammar import ALPHABET, PRIOR_WEIGHTS, clause_grammar
+from quartermill.llm.toxicity.grammar import ALPHABET, PRIOR_WEIGHTS, UNTARGETED, clause_grammar
 from quartermill.llm.toxicity.lexicon import Lexicon
 from quartermill.llm.toxicity.transducer import Decoder
 
@@ -21,14 +22,21 @@ _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]+|"[^"\n]*"|[“„«][^“”„«
 _TOKEN = re.compile(r"'(?:t|ll)\b|[^\W_]+|[\"“”„«»,:]")
 
 _CLAUSES = pa.list_(pa.struct({"text": pa.string(), "probability": pa.float64(), "pattern": pa.list_(pa.string())}))
+# Keeps the evidence of a clause with probability 1 finite.
+_CERTAIN = 1 - 1e-12
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and the grammar's weights. The defaults suit English; ``fit_toxicity`` learns both from labels."""
+    """A lexicon and the grammar's weights. The defaults suit English; ``fit_toxicity`` learns them from labels.
+
+    Where entries are also harmless words, a long text collects untargeted clauses by chance. Their evidence,
+    in nats, counts only beyond ``background`` per character. Targeted clauses always count in full.
+    """
 
     lexicon: Lexicon = field(default_factory=Lexicon)
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
+    background: float = 0.0
 
     def clauses(self, text: Column | str) -> Column:
         """Every matched clause of a whole text: its lower-cased ``text``, ``probability`` and ``pattern``."""
@@ -45,16 +53,20 @@ class ToxicityModel:
 
         It depends on the text alone, so null and repeated ids do not matter. A null or empty text scores 0.
         """
-        matched = docs.select("doc_id", self.clauses("text").alias("clauses"))
-        return matched.select("doc_id", _any_abusive(F.col("clauses")).alias("score"), "clauses")
+        matched = docs.select("doc_id", "text", self.clauses("text").alias("clauses"))
+        return matched.select("doc_id", self._any_abusive(F.col("clauses")).alias("score"), "clauses")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
-        return docs.where(_any_abusive(self.clauses("text")) < threshold)
+        return docs.where(let(self.clauses("text"), self._any_abusive) < threshold)
 
+    def _any_abusive(self, clauses: Column) -> Column:
+        def evidence(untargeted: bool) -> Column:
+            chosen = F.filter(clauses, lambda clause: F.arrays_overlap(clause.pattern, F.lit(UNTARGETED)) == untargeted)
+            return F.aggregate(chosen, F.lit(0.0), lambda nats, clause: nats - F.log1p(-_CERTAIN * clause.probability))
 
-def _any_abusive(clauses: Column) -> Column:
-    return 1 - F.aggregate(clauses, F.lit(1.0), lambda harmless, clause: harmless * (1 - clause.probability))
+        beyond_chance = F.greatest(evidence(True) - self.background * F.length("text"), F.lit(0.0))
+        return 1 - F.exp(-evidence(False) - beyond_chance)
 
 
 class _Matcher:

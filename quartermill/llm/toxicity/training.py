@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.columns import named_struct, once
 from quartermill.llm.columns import or_empty
-from quartermill.llm.toxicity.grammar import PRIOR_WEIGHTS
+from quartermill.llm.toxicity.grammar import PRIOR_WEIGHTS, UNTARGETED
 from quartermill.llm.toxicity.lexicon import STEM_LENGTHS, Lexicon
 from quartermill.llm.toxicity.model import ToxicityModel
 from quartermill.sources.scratch import stage
@@ -19,8 +19,11 @@ from quartermill.sources.scratch import stage
 _PRIOR_STRENGTH = 2.0
 _SKETCH_SIZE = 3
 _SHINGLE = 5
-_WEIGHT_GRID = np.arange(1, 100) / 100
-_ASCENT_SWEEPS = 3
+# The evidence that every example is granted for abuse that the lexicon does not know.
+_UNEXPLAINED = 0.01
+_WEIGHT_GRID = [step / 100 for step in range(1, 100)]
+_BACKGROUND_GRID = [step / 10_000 for step in range(50)]
+_ASCENT_SWEEPS = 4
 
 
 def fit_toxicity(
@@ -34,8 +37,7 @@ def fit_toxicity(
     result is the default model.
     """
     examples = _without_near_copies(_examples(docs, labels, max_examples))
-    lexicon = _fit_lexicon(examples, min_precision)
-    return ToxicityModel(lexicon, _fit_weights(examples, lexicon))
+    return _fit_weights(examples, _fit_lexicon(examples, min_precision))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -126,26 +128,42 @@ def _smoothed(entry: Row, prior: float) -> float:
     return (entry.toxic + _PRIOR_STRENGTH * prior) / (entry.toxic + entry.clean + _PRIOR_STRENGTH)
 
 
-def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> dict[str, float]:
-    """The grammar's weights under which the labels are most probable, found one weight at a time."""
-    clauses = examples.select("doc_id", "toxic", F.inline(ToxicityModel(lexicon).clauses("text")))
-    patterns = clauses.groupBy("doc_id", "toxic", "pattern")
+def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> ToxicityModel:
+    """The grammar's weights and the background under which the labels are most probable, found one at a time."""
+    found = F.inline(ToxicityModel(lexicon).clauses("text"))
+    clauses = examples.select("doc_id", "toxic", F.length("text").alias("length"), found)
+    patterns = clauses.groupBy("doc_id", "toxic", "length", "pattern")
     patterns = sorted(patterns.agg(F.count("*").alias("clauses"), F.avg("probability").alias("probability")).collect())
-    weights = dict(PRIOR_WEIGHTS)
     if not patterns:
-        return weights
+        return ToxicityModel(lexicon)
+
+    posterior = _posterior(patterns)
+    grids = {**dict.fromkeys(PRIOR_WEIGHTS, _WEIGHT_GRID), "background": _BACKGROUND_GRID}
+    fitted = {**PRIOR_WEIGHTS, "background": 0.0}
+    for name in _ASCENT_SWEEPS * list(grids):
+        fitted[name] = max(grids[name], key=lambda value: posterior(**{**fitted, name: value}))
+    background = fitted.pop("background")
+    return ToxicityModel(lexicon, fitted, background)
+
+
+def _posterior(patterns: Sequence[Row]) -> Callable[..., float]:
+    """The log posterior of the parameters, given how often each example has each pattern of clause."""
     _, firsts, example = np.unique([row.doc_id for row in patterns], return_index=True, return_inverse=True)
-    toxic = np.array([row.toxic for row in patterns])[firsts]
-    counts, probability = np.array([(row.clauses, row.probability) for row in patterns]).T
-
-    def posterior(tag: str, has_tag: np.ndarray, weight: float) -> float:
-        harmless = np.bincount(example, counts * np.log1p(-probability * (weight / weights[tag]) ** has_tag))
-        prior = PRIOR_WEIGHTS[tag] * math.log(weight) + (1 - PRIOR_WEIGHTS[tag]) * math.log(1 - weight)
-        return np.log(-np.expm1(harmless[toxic])).sum() + harmless[~toxic].sum() + _PRIOR_STRENGTH * prior
-
-    for tag in _ASCENT_SWEEPS * list(weights):
-        has_tag = np.array([tag in row.pattern for row in patterns])
-        best = float(_WEIGHT_GRID[np.argmax([posterior(tag, has_tag, weight) for weight in _WEIGHT_GRID])])
-        probability[has_tag] *= best / weights[tag]
-        weights[tag] = best
-    return weights
+    toxic, length, counts, probability = (
+        np.array([row[name] for row in patterns]) for name in ("toxic", "length", "clauses", "probability")
+    )
+    toxic, length = toxic[firsts], length[firsts]
+    has_tag = np.array([[tag in row.pattern for tag in PRIOR_WEIGHTS] for row in patterns])
+    untargeted = np.array([any(tag in row.pattern for tag in UNTARGETED) for row in patterns])
+    priors = np.array(list(PRIOR_WEIGHTS.values()))
+
+    def posterior(background: float, **by_tag: float) -> float:
+        weights = np.array([by_tag[tag] for tag in PRIOR_WEIGHTS])
+        nats = -counts * np.log1p(-probability * np.exp(has_tag @ np.log(weights / priors)))
+        beyond_chance = np.maximum(np.bincount(example, nats * untargeted) - background * length, 0)
+        evidence = np.bincount(example, nats * ~untargeted) + beyond_chance + _UNEXPLAINED
+        likelihood = np.log(-np.expm1(-evidence[toxic])).sum() - evidence[~toxic].sum()
+        prior = priors @ np.log(weights) + (1 - priors) @ np.log1p(-weights) - background / _BACKGROUND_GRID[-1]
+        return likelihood + _PRIOR_STRENGTH * prior
+
+    return posterior
