@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 from quartermill.llm.extraction.blocks import Element, Page
@@ -109,15 +110,16 @@ def _frame(page: Page, words: list[frozenset], articles: list[int]) -> list[bool
 def _core(page: Page, framed: list[bool], articles: list[int]) -> set[int]:
     """The core, with any siblings of the same kind over which its text continues."""
     elements = page.elements
+    own_blocks = Counter(block.element for block in page.blocks)
     holders = list(range(len(elements)))
     for index, element in enumerate(elements):
-        if element.tag in _TEXT_TAGS:
+        serves_as_paragraph = own_blocks[index] == 1 and articles[index] != index
+        if element.tag in _TEXT_TAGS or serves_as_paragraph:
             holders[index] = holders[element.parent]
     credit = [0.0] * len(elements)
     for text, linked, element, _ in page.blocks:
         if not framed[element]:
-            # An element with text of its own, such as a division that is used as a paragraph, credits its parent.
-            holder = holders[elements[element].parent]
+            holder = holders[element]
             credit[holder] += len(text) - linked
             credit[elements[holder].parent] += (len(text) - linked) / 2 if holder else 0
     best = max(range(len(elements)), key=credit.__getitem__)
