@@ -59,8 +59,8 @@ def assign_shards(
     """``rows`` with their ``shard`` and their ``slot`` in it, both gapless from 0 in order of the key.
 
     A shard's bytes differ from the mean by at most ``tolerance`` of it, or by the largest row if that is
-    more, and only groups beyond that size can span shards. Where a row is larger than a whole shard, its
-    neighbours are left small rather than empty. Null keys sort first, a null or zero size counts as 1, and
+    more, and only groups beyond that size can span shards. No shard stays empty unless there are fewer
+    groups than shards. Null keys sort first, a null or zero size counts as 1, and
     rows with equal keys stay together like one row. Existing ``shard`` and ``slot`` columns are replaced.
     """
     plan = plan_ranges(rows, shards, size, group, member, tolerance, range_rows)
@@ -157,8 +157,9 @@ def _overfull(ranges: Sequence[Row], shards: int, tolerance: float, range_rows:
         allowed = max(tolerance * total / shards, largest_row if part.one_group else 0)
         for_balance = _RANGES_PER_CUT * shard_ends if part.bytes > allowed else 0
         for_sorting = math.ceil(2 * part.rows / range_rows) if part.rows > range_rows else 0
-        if part.sure_cut and (for_balance or for_sorting):
-            overfull[part] = max(for_balance, for_sorting)
+        for_empty_shards = shards if len(ranges) < shards and not part.one_group else 0
+        if part.sure_cut and (pieces := max(for_balance, for_sorting, for_empty_shards)):
+            overfull[part] = pieces
         before += part.bytes
     return overfull
 
