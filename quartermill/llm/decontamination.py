@@ -49,8 +49,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no window occurs. Rows without a ``doc_id`` cannot be cleared, and go."""
-    matches = PositionalIndex.build(docs).search(_windows(benchmark, window), slack)
-    contaminated = stage(matches.select("doc_id").distinct(), "contaminated")
+    phrases = _windows(benchmark, window)
+    index = PositionalIndex.build(docs, terms=phrases.select(F.explode("terms").alias("term")))
+    contaminated = stage(index.search(phrases, slack).select("doc_id").distinct(), "contaminated")
     named = pack(docs, doc_id=F.col("doc_id")).where(F.col("doc_id").isNotNull())
     return lookup_measured(named, contaminated, ["doc_id"], "left_anti").select("row.*")
 

@@ -35,15 +35,18 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str | None = None) -> "PositionalIndex":
+    def build(cls, docs: DataFrame, folder: str | None = None, terms: DataFrame | None = None) -> "PositionalIndex":
         """Index ``doc_id`` and the whole ``text`` into a new folder, by default in the scratch area.
 
         A null or empty text has no postings, nor has a row without an id. Rows that share an id are
-        taken to be copies of one document.
+        taken to be copies of one document. An index that is only needed for known phrases can be limited to
+        their ``terms``; it finds the same matches, but cannot count words.
         """
         folder = folder or scratch_folder(docs.sparkSession, "postings")
         named = docs.where(F.col("doc_id").isNotNull())
         postings = named.select("doc_id", F.posexplode(index_terms("text")).alias("position", "term"))
+        if terms is not None:
+            postings = cls(postings)._lists(terms)
         # Ordering by a number lets Spark use a radix sort, and brings each term's postings together as well.
         postings.sortWithinPartitions(F.hash("term")).write.parquet(folder)
         return cls(docs.sparkSession.read.schema(postings.schema).parquet(folder))
