@@ -3,11 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import let
+from quartermill.functions.columns import let, named_struct
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
+# A double keeps a decimal number, and is printed as that number, within so many digits and powers of ten.
+_SAFE_DIGITS = 15
+_MAY_BE_UNSAFE = r"\d(?:[eE]|[\d.]{15})"
+_FRACTION = r"^(-?)(\d++)\.?(\d*+)(?:[eE](.+))?"
+
 ARRAY = "["
 OBJECT = "{"
 
@@ -16,20 +21,17 @@ def normal_form(text: Column) -> Column:
     """Compact JSON with the same values and key order, or null if the text is not valid JSON.
 
     Texts that differ only in spacing, in escapes or in the spelling of fractions get the same form.
+    Numbers keep their exact value, also those that no double can hold.
     """
-    # Spark stops reading after the first value and ignores what follows. Finding a marker directly
-    # behind the text proves that it was exactly one value; no text can contain its own hash.
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    is_string = F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
 
-    def first_of(parts: Column) -> Column:
-        value = F.get(parts, 0)
-        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        form = F.when(is_string, quoted).otherwise(F.coalesce(value, F.lit("null")))
-        return F.when((F.array_size(parts) == 2) & (F.get(parts, 1) == marker), form)
+    def exact(source: Column) -> Column:
+        def of_valid(parsed: Column) -> Column:
+            is_doubtful = parsed.isNotNull() & source.rlike(_MAY_BE_UNSAFE)
+            return F.when(is_doubtful, _with_exact_numbers(source)).otherwise(parsed)
 
-    return let(F.from_json(wrapped, "array<string>", _STRICT), first_of)
+        return let(_parsed_form(source), of_valid)
+
+    return let(text, exact)
 
 
 def items_of_kind(array: Column, kind: str) -> Column:
@@ -66,3 +68,53 @@ def shape_of(value: Column) -> Column:
     """
     untouched = rf'[^"\d]++|"{_STRING_BODY}":|\d{{19,}}+'
     return F.regexp_replace(value, rf'\G((?:{untouched})*+)(?:("){_STRING_BODY}"|\d++)', r"$1$2\0$2")
+
+
+def _with_exact_numbers(text: Column) -> Column:
+    """The form of valid JSON whose unsafe numbers pass the parser as marked strings."""
+    mark = F.hex(F.xxhash64(text))
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?:[^"\d-]++|"{_STRING_BODY}")++|[-+.\deE]++'), 0)
+
+    def protected(token: Column) -> Column:
+        quoted = F.concat(F.lit('"'), mark, _unsafe_decimal(token), F.lit('"'))
+        return F.coalesce(F.when(token.rlike(r"^-?\d++[.eE]"), quoted), token)
+
+    parsed = let(F.array_join(F.transform(tokens, protected), ""), _parsed_form)
+    return F.regexp_replace(parsed, F.concat(F.lit('"'), mark, F.lit('([^"]++)"')), F.lit("$1"))
+
+
+def _unsafe_decimal(token: Column) -> Column:
+    """A fraction without needless zeros, laid out as Java prints doubles; null if a double keeps it anyway."""
+    sign, whole, fraction, exponent = (F.regexp_extract(token, _FRACTION, group) for group in range(1, 5))
+    unpadded = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(37, 0)"))
+
+    def laid_out(number: Column) -> Column:
+        digits, power = number.digits, number.power
+        is_plain = power.between(-3, 6)
+        places = F.when(is_plain, power.try_cast("int")).otherwise(0)
+        padded = F.concat(F.repeat(F.lit("0"), -places), F.rpad(digits, F.greatest(F.length(digits), F.lit(2)), "0"))
+        pointed = F.overlay(padded, F.lit("."), F.greatest(places, F.lit(0)) + 2, 0)
+        written = F.when(is_plain, pointed).otherwise(F.concat(pointed, F.lit("E"), power.cast("string")))
+        is_safe = (digits == "") | ((F.length(digits) <= _SAFE_DIGITS) & (F.abs(power) < _SAFE_DIGITS))
+        return F.when(is_safe, None).otherwise(F.coalesce(F.concat(sign, written), token))
+
+    power = shift + (F.length(unpadded) - F.length(fraction) - 1)
+    return let(named_struct(digits=F.rtrim(unpadded, F.lit("0")), power=power), laid_out)
+
+
+def _parsed_form(text: Column) -> Column:
+    """The text as Spark's parser writes it back, which reads every fraction as a double."""
+    # Spark stops reading after the first value and ignores what follows. Finding a marker directly
+    # behind the text proves that it was exactly one value; no text can contain its own hash.
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
+    is_string = F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
+
+    def first_of(parts: Column) -> Column:
+        value = F.get(parts, 0)
+        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        form = F.when(is_string, quoted).otherwise(F.coalesce(value, F.lit("null")))
+        return F.when((F.array_size(parts) == 2) & (F.get(parts, 1) == marker), form)
+
+    return let(F.from_json(wrapped, "array<string>", _STRICT), first_of)

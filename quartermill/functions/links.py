@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quartermill.functions.columns import named_struct
+
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE}|(?!\s*+=))"
 
@@ -29,10 +31,17 @@ def hrefs(page: Column) -> Column:
 
 
 def decode_entities(texts: Column) -> Column:
-    """Decode the named and numeric entities in every item of a non-null array."""
+    """Decode the named and numeric entities in every item of a non-null array.
+
+    Only the items that contain an ampersand are sent to Python.
+    """
 
     @F.pandas_udf("array<string>")
     def unescape(arrays: pd.Series) -> pd.Series:
         return arrays.map(lambda items: [html.unescape(item) for item in items])
 
-    return unescape(texts)
+    numbered = F.transform(texts, lambda text, place: named_struct(place=place, text=text))
+    plain = F.filter(numbered, lambda item: ~item.text.contains("&"))
+    encoded = F.filter(numbered, lambda item: item.text.contains("&"))
+    decoded = F.zip_with(encoded.place, unescape(encoded.text), lambda at, text: named_struct(place=at, text=text))
+    return F.sort_array(F.concat(plain, decoded)).text
