@@ -61,8 +61,10 @@ def backtest(quarters: DataFrame, quarters_ahead: int = 4, origins: int = 4) ->
     )
     trials = stage(trials.where(F.col("horizon") <= quarters_ahead), "trials")
     past, future = trials.where("horizon <= 0").drop("horizon"), trials.where("horizon > 0")
+    # Forecasts count from the cut-off, like the hidden quarters, even if the quarters just before it are missing.
+    cutoffs = future.groupBy("series_id").agg(F.max(F.col("quarter") - F.col("horizon")).alias("origin"))
     return (
-        project(fit_models(past), quarters_ahead)
+        project(fit_models(past).drop("origin").join(cutoffs, "series_id"), quarters_ahead)
         .join(past.groupBy("series_id").agg(F.max_by("value", "quarter").alias("naive")), "series_id")
         .join(future, ["series_id", "horizon"])
         .groupBy("duration_code", "horizon")

@@ -6,6 +6,8 @@ All six candidates are cases of
 
 so one set of moments per series fits and scores them all. Gaps are never filled in: only unbroken runs
 of three quarters enter the moments. A series with too few such runs carries its last value forward.
+So does one that has just jumped to a new level, if its model would pull it back to the old one; the jump
+then counts as noise, which widens the intervals.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +28,22 @@ _NO_ERROR = 1e-12
 _SEASONAL_PARAMETERS = 3
 # The fewest steps from which a series without a model judges its own noise.
 _MIN_STEPS = 3
+# The models that return to the mean of the past.
+_REVERTING = ("mean", "mean_reverting", "cycle")
 
 
 def fit_models(quarters: DataFrame) -> DataFrame:
     """One row per series of ``forecastable``: its ``model``, its last state and its one-step ``variance``."""
     series = _summarize(prepare(quarters))
-    chosen = F.when(F.col("n") >= MIN_QUARTERS, F.array_min(F.transform(_candidates(), _scored)))
-    fits = series.select("*", once(model=chosen.otherwise(_last_value()))).drop("means", "covariances")
+    best = F.when(F.col("n") >= MIN_QUARTERS, F.array_min(F.transform(_candidates(), _scored)))
+    is_outdated = F.col("jump_quarter").isNotNull() & F.col("best.name").isin(*_REVERTING)
+    fits = series.select("*", once(best=best)).withColumns(
+        {
+            "model": F.when(F.col("best").isNull() | is_outdated, _last_value()).otherwise(F.col("best")),
+            "break_quarter": F.coalesce("jump_quarter", "break_quarter"),
+        }
+    )
+    fits = fits.drop("best", "means", "covariances")
     fits = stage(fits.withColumn("kind", F.concat_ws(" ", "duration_code", "is_logged")), "models")
 
     # A series too short to show its own noise borrows that of its kind.
@@ -41,19 +52,26 @@ def fit_models(quarters: DataFrame) -> DataFrame:
 
 
 def _summarize(rows: DataFrame) -> DataFrame:
-    """Per series its last state, and the moments of runs ``x0, x1, x2`` (newest first) that hold no jump."""
+    """Per series its last state, and the moments of runs ``x0, x1, x2`` (newest first) that hold no jump.
+
+    ``jump_quarter`` dates a jump that later values confirm, but that is too recent to be fitted as a break.
+    """
     value, step, elapsed, unusual = F.col("value"), F.col("step"), F.col("elapsed"), F.col("unusual")
     lags = {f"x{lag}": unbroken_lag(lag) for lag in range(3)}
     largest_step = F.greatest(F.abs(step), F.abs(F.col("x1") - F.col("x2")))
     is_run = F.col("x2").isNotNull() & ((largest_step <= unusual) | (unusual == 0))
+    is_recent_jump = (F.abs(step) > unusual * elapsed) & neighbour(1 - MIN_QUARTERS).isNull()
+    has_moved = F.abs(F.sum("jump")) > F.max(F.abs("jump")) / 2
     return (
         rows.withColumns({"step": value - neighbour(1), "elapsed": F.col("quarter") - neighbour(1, "quarter"), **lags})
         .withColumns({name: F.when(is_run, F.col(name)) for name in lags})
+        .withColumn("jump", F.when(is_recent_jump, step))
         .groupBy("series_id", "duration_code", "origin", "is_logged", "is_seasonal", "factors", "break_quarter")
         .agg(
             *moments(list(lags)),
             F.count("*").cast("int").alias("quarters_used"),
             F.avg(step * step / elapsed).alias("step_variance"),
+            F.when(has_moved, F.max(F.when(F.col("jump").isNotNull(), F.col("quarter")))).alias("jump_quarter"),
             F.max("quarter").alias("last_quarter"),
             F.max_by(value, "quarter").alias("last_value"),
             F.max_by(value - F.zeroifnull(step / elapsed), "quarter").alias("value_before"),

@@ -5,8 +5,9 @@ import pytest
 
 from quartermill.plans.forecasting import queries
 from quartermill.plans.forecasting.preparation import forecastable
-from quartermill.plans.forecasting.projection import project
+from quartermill.plans.forecasting.projection import backtest, project
 from quartermill.plans.forecasting.selection import fit_models
+from tests.compare import assert_rows
 from tests.feeds import row, table, usable_of
 
 
@@ -48,3 +49,20 @@ def test_forecasts_beat_the_last_value_on_held_out_quarters(spark, data_dir):
     assert overall("mean_error") < 0.9 * overall("naive_error")
     assert overall("coverage_80") == pytest.approx(0.8, abs=0.07)
     assert overall("coverage_95") == pytest.approx(0.95, abs=0.04)
+
+
+def test_a_gap_at_the_cut_off_does_not_shift_the_scored_quarters(spark):
+    line = {2010 * 4 + t: 10.0 * t for t in range(60) if t not in (54, 55)}
+    scores = backtest(forecastable(usable_of(spark, {"line": line}), table(spark, "series_catalog", [])), origins=1)
+    assert_rows(scores.select("horizon", "mean_error", "coverage_95"), [(n, 0.0, 1.0) for n in range(1, 5)], 1e-6)
+
+
+def test_a_fresh_level_is_followed_and_a_passing_shock_is_not(spark):
+    noise = np.random.default_rng(1).normal(0, 0.1, 60)
+    raised = {f"since {first}": range(first, 60) for first in range(53, 59)} | {"passing": range(55, 57)}
+    panel = {name: {8040 + t: (9 if t in span else 1) + noise[t] for t in range(60)} for name, span in raised.items()}
+    found = project(fit_models(forecastable(usable_of(spark, panel), table(spark, "series_catalog", [])))).collect()
+    for item in found:
+        level = 1 if item.series_id == "passing" else 9
+        assert item.lower_95 < level < item.upper_95 and item.forecast == pytest.approx(level, abs=0.5), item
+    assert len(found) == 4 * len(panel)
