@@ -1,22 +1,21 @@
 """K-means whose result depends only on the points, not on their order or partitioning.
 
 Spark ML's k-means seeds itself per partition and may leave clusters empty, so reports built on it change
-from run to run. Here the start comes from the points with the smallest hashes, and the distributed sums
-are taken in fixed point, which adds up the same in any order.
+from run to run. Here the starting centers are drawn from all points by their hashes, and the distributed
+sums are taken in fixed point, which adds up the same in any order.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.sources.scratch import stage
 
-_START_POINTS = 2_048
-_START_STEPS = 200
 _FIXED_POINT = 2.0**40
 
 
@@ -27,11 +26,10 @@ def cluster(points: DataFrame, key: str, k: int, unsettled_share: float = 0.005)
     over the points; they end when at most ``unsettled_share`` of them lie nearer to another mean.
     """
     points = stage(points.select(key, "vector"), "points")
-    start = _sample(points, k)
-    if not start.num_rows:
+    centers = _starting_centers(points, k)
+    if not len(centers):
         return points.select(key, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    centers = _starting_centers(_matrix(start["vector"].combine_chunks()), min(k, start.num_rows))
     previous = None
     while True:
         sizes, means, moved = _step(points, centers, centers if previous is None else previous)
@@ -45,32 +43,24 @@ def cluster(points: DataFrame, key: str, k: int, unsettled_share: float = 0.005)
             previous = None
 
 
-def _sample(points: DataFrame, k: int) -> pa.Table:
-    """The distinct vectors with the smallest hashes: at most ``_START_POINTS``, and ``k`` if there are."""
-    draw = F.xxhash64("vector") / 2.0**64 + 0.5
-
-    def smallest(share: float) -> pa.Table:
-        drawn = points.select("vector").where(draw <= share).distinct()
-        return drawn.orderBy(draw, "vector").limit(_START_POINTS).toArrow()
-
-    sample = smallest(_START_POINTS / max(points.count(), 1))
-    return sample if sample.num_rows >= k else smallest(1.0)
-
-
-def _starting_centers(sample: np.ndarray, k: int) -> np.ndarray:
-    """K-means++ and Lloyd's steps on the bounded sample, which leaves few steps for the full data."""
-    random = np.random.default_rng(0)
-    centers = sample[:1]
+def _starting_centers(points: DataFrame, k: int) -> np.ndarray:
+    """K-means++: one pass draws each center, with odds by the squared distance from the nearest so far."""
+    centers = []
     while len(centers) < k:
-        odds = _squared_distances(sample, centers).min(axis=1)
-        centers = np.vstack([centers, random.choice(sample, p=odds / odds.sum())])
-    for _ in range(_START_STEPS):
-        nearest = _nearest(sample, centers)
-        means = np.array([sample[nearest == c].mean(axis=0) if c in nearest else centers[c] for c in range(k)])
-        if np.array_equal(means, centers):
+        odds = F.array_min(F.array(*map(_squared_distance, centers))) if centers else F.lit(1.0)
+        # The first to finish a race with exponential times is a draw in proportion to the rates.
+        time = -F.log(F.xxhash64(F.lit(len(centers)), "vector") / 2.0**64 + 0.5)
+        racing = points.select("vector", F.try_divide(time, odds).alias("time")).dropna()
+        winner = racing.orderBy("time", "vector").first()
+        if winner is None:
             break
-        centers = means
-    return centers.copy()
+        centers.append(winner.vector)
+    return np.array(centers)
+
+
+def _squared_distance(center: list[float]) -> Column:
+    constant = F.from_json(F.lit(json.dumps(center)), "array<double>")
+    return F.aggregate(F.zip_with("vector", constant, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
 
 def _step(points: DataFrame, centers: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:

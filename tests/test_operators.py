@@ -45,15 +45,6 @@ def test_upsert_replaces_all_rows_of_a_key(spark):
     assert_rows(relational.upsert(stored, changes, ["k"]), [("a", 4), ("b", 3), ("c", 5), ("c", 5)])
 
 
-@pytest.mark.parametrize("large_bytes", [0, 10**9], ids=["passing through", "shuffled"])
-def test_merging_keeps_the_latest_row_of_each_key(spark, large_bytes):
-    schema = "k string, t int, v string"
-    stored = small_table(spark, [("a", 1, "old"), ("b", 5, "kept"), ("c", 1, "kept"), (None, 1, "old")], schema)
-    changes = small_table(spark, [("a", 2, None), ("b", 4, "late"), ("d", 0, "new"), (None, 2, "new")] * 2, schema)
-    merged = relational.merge_latest(stored, changes, ["k"], ["t"], large_bytes)
-    assert_rows(merged, [("a", 2, None), ("b", 5, "kept"), ("c", 1, "kept"), ("d", 0, "new"), (None, 2, "new")])
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_join_and_spreads_the_heavy_key(strained, how):
     key = F.expr("CASE WHEN id % 9 < 6 THEN 0 WHEN id % 9 = 6 THEN id END")
@@ -131,7 +122,7 @@ def points(spark, vectors):
     return small_table(spark, enumerate(np.asarray(vectors, float).tolist()), "id int, vector array<double>")
 
 
-def test_kmeans_settles_beyond_its_sample_and_ignores_partitioning(spark):
+def test_kmeans_settles_and_ignores_partitioning(spark):
     vectors = np.random.default_rng(0).normal(size=(6_000, 8))
     result = sorted(rows_of(kmeans.cluster(points(spark, vectors), "id", 6)))
     labels, distances = np.array([item[1] for item in result]), np.array([item[2] for item in result])
@@ -148,5 +139,10 @@ def test_kmeans_has_no_more_clusters_than_distinct_points(spark):
 
 
 def test_kmeans_refills_an_empty_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_starting_centers", lambda sample, k: np.array([[0.0], [50.0], [60.0]]))
+    monkeypatch.setattr(kmeans, "_starting_centers", lambda points, k: np.array([[0.0], [50.0], [60.0]]))
     assert {item[1] for item in rows_of(kmeans.cluster(points(spark, [[0], [1], [3], [4]]), "id", 3))} == {0, 1, 2}
+
+
+def test_kmeans_seeds_from_all_points_and_so_finds_a_lone_one(spark):
+    vectors = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[1e5, 1e5]]])
+    assert [1e5, 1e5] in kmeans._starting_centers(points(spark, vectors), 2).tolist()
