@@ -6,11 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.operators.skew import estimated_bytes
-
-# The most changed rows whose key hashes, 8 bytes each, are broadcast.
-_BROADCAST_KEYS = 2_000_000
-
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
     """Number each group's rows from 1. Only for groups of bounded size; see ``OrderedGroups``."""
@@ -32,21 +27,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return top_per_group(rows, keys, [F.desc(name) for name in order], rank="_place").drop("_place")
 
 
-def merge_latest(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str], large_bytes: int = 2**30
-) -> DataFrame:
-    """``latest`` over both inputs, of which ``stored`` already has one row per key.
-
-    When few changes meet a large table, the stored rows of all other keys pass through unshuffled.
-    """
-    if estimated_bytes(stored) < large_bytes or changes.count() > _BROADCAST_KEYS:
-        return latest(stored.unionByName(changes), keys, order)
-    changed = F.broadcast(changes.select(F.xxhash64(*keys).alias("_changed")))
-    is_changed = F.xxhash64(*keys) == F.col("_changed")
-    contested = stored.join(changed, is_changed, "left_semi").unionByName(changes)
-    return stored.join(changed, is_changed, "left_anti").unionByName(latest(contested, keys, order))
-
-
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored``, with all rows of each key in ``changes`` replaced by that key's new rows."""
     return stored.join(changes.select(*keys).distinct(), list(keys), "left_anti").unionByName(changes)

@@ -1,5 +1,6 @@
 """Folder operations on whatever file system a path names, with the session's Hadoop settings."""
 
+import re
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -37,6 +38,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target) if entry.isDirectory())
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that fit a glob, relative to it, from a single search."""
+    system, target = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths, depth = (entry.getPath().toString() for entry in system.globStatus(target) or ()), pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
 def is_empty(spark: SparkSession, folder: str) -> bool:
     system, target = _resolve(spark, folder)
     return len(system.listStatus(target)) == 0

@@ -9,23 +9,25 @@ at a time.
 """
 
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.operators.relational import merge_latest, upsert
+from quartermill.operators.relational import upsert
 from quartermill.sources import filesystem
 from quartermill.sources.scratch import scratch_folder
 
 # Names and types, as in ``DataFrame.dtypes``.
 Columns = list[tuple[str, str]]
 
+# The column in which ``append`` notes the load that a row came with.
+LOAD = "load_id"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,6 +42,14 @@ class Table:
     partition_by: str | None = None
 
 
+@dataclass(frozen=True, kw_only=True)
+class View(Table):
+    """A query that is read like a table, once its ``tables`` exist. In the query, ``{name}`` stands for one of them."""
+
+    query: str
+    tables: Mapping[str, Table]
+
+
 class Warehouse:
     """A catalog schema, created if missing, whose tables lie below the folder ``root``."""
 
@@ -112,11 +122,19 @@ class Warehouse:
                 self._alter(table, "DROP " + ", ".join(_partition(table, value) for value in dropped))
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows. Columns match by name; new ones are added to the table and are null in older rows."""
+    def append(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
+        """Add a load's rows, in place of any that an earlier attempt with the same id has left.
+
+        Columns match by name; new ones are added to the table and are null in older rows.
+        """
+        rows = rows.withColumn(LOAD, F.lit(load_id))
         if not self.exists(table):
             return self.replace(table, rows)
         self._add_columns(table, rows.dtypes)
+        leftovers = self.read(table).where(F.col(LOAD) == load_id)
+        if not leftovers.isEmpty():
+            stored, touched = self._partitions_of(table, leftovers)
+            self._rewrite(table, stored.where(~F.col(LOAD).eqNullSafe(load_id)), touched)
         if table.partition_by:
             # New partitions are made below the table's location, which must not hold a dropped one's files.
             self._alter(table, f"SET LOCATION {_literal(self._new_folder(table))}")
@@ -124,53 +142,52 @@ class Warehouse:
         aligned.write.insertInto(self.name_of(table))
         return self.read(table)
 
-    def merge(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Store ``combine(stored, changes)``, reading and rewriting only the partitions that change."""
+    def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace the stored rows of every key in ``changes``, by rewriting the partitions that they fall into.
+
+        That suits rare, large changes. For frequent small ones, see ``batches.MergedTable``.
+        """
         if not self.exists(table):
-            return self.replace(table, combine(changes.limit(0), changes))
-        if not table.partition_by:
-            return self.replace(table, combine(self.read(table), changes))
-        touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-        if not touched:
-            return self.read(table)
-        stored = self.read(table).where(F.col(table.partition_by).isin(touched))
-        return self.replace_partitions(table, combine(stored, changes), clear=touched)
+            return self.replace(table, changes)
+        stored, touched = self._partitions_of(table, changes)
+        return self._rewrite(table, upsert(stored, changes, keys), touched)
 
-    def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the stored rows of every key that occurs in ``changes``."""
-        return self.merge(table, changes, partial(upsert, keys=keys))
-
-    def keep_latest(self, table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Keep each key's last row in ``order``. Changes may come in any order, and more than once."""
-        # With the partition column first, the rows come out in the order that the writer needs.
-        keys = [table.partition_by, *keys] if table.partition_by else keys
-        return self.merge(table, changes, partial(merge_latest, keys=keys, order=order))
-
-    def view(self, view: Table, query: str, **tables: Table) -> DataFrame:
-        """Read a view, defining it if it is missing. ``{name}`` in the query stands for one of ``tables``."""
-        names = {name: self.name_of(table) for name, table in tables.items() if self.exists(table)}
-        definition = f"COMMENT {_literal(view.comment)} AS {query.format(**names)}"
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name_of(view)} {definition}")
-        return self.read(view)
+    def define(self, view: View) -> None:
+        """Define a view anew, so that it shows the columns that its tables have now."""
+        query = view.query.format(**{name: self.name_of(table) for name, table in view.tables.items()})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} {_description(view)} AS {query}")
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished writes that later ones have replaced, and that the table does not read."""
-        folders = self._finished_folders(table)
-        owners = {value: folder for folder in folders for value in self._partition_folders(folder)}
-        replaced = set(folders[:-1]).difference(owners.values())
+        owners = {path.rpartition("/")[0] for path in self._latest_partition_folders(table).values()}
+        replaced = set(self._finished_folders(table)[:-1]) - owners
         # A job may have stopped between finishing a write and switching to it.
         in_use = {part for path in self.read(table).inputFiles() for part in path.split("/")}
         return sorted(folder for folder in replaced if folder.rpartition("/")[2] not in in_use)
 
+    def _partitions_of(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list]:
+        """The stored rows of the partitions that ``rows`` fall into, and those partitions."""
+        if not table.partition_by:
+            return self.read(table), []
+        touched = [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+        return self.read(table).where(F.col(table.partition_by).isin(touched)), touched
+
+    def _rewrite(self, table: Table, rows: DataFrame, partitions: Iterable) -> DataFrame:
+        if table.partition_by:
+            return self.replace_partitions(table, rows, clear=partitions)
+        return self.replace(table, rows)
+
     def _new_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
 
     def _finished_folders(self, table: Table) -> list[str]:
         home = f"{self.root}/{table.name}"
-        folders = (f"{home}/{name}" for name in filesystem.subfolders(self.spark, home))
-        return [folder for folder in folders if filesystem.exists(self.spark, f"{folder}/_SUCCESS")]
+        return [f"{home}/{mark.partition('/')[0]}" for mark in filesystem.find(self.spark, home, "*/_SUCCESS")]
+
+    def _latest_partition_folders(self, table: Table) -> dict[str, str]:
+        home, finished = f"{self.root}/{table.name}", set(self._finished_folders(table))
+        paths = (f"{home}/{path}".rpartition("/") for path in filesystem.find(self.spark, home, "*/*=*"))
+        return {_partition_value(name): f"{folder}/{name}" for folder, _, name in paths if folder in finished}
 
     def _partition_folders(self, folder: str) -> dict[str, str]:
         names = filesystem.subfolders(self.spark, folder)
@@ -180,14 +197,18 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name_of(table))
 
     def _register_again(self, table: Table) -> bool:
-        """Restore the entry of a table that a catalog without a metastore has forgotten."""
+        """Make the entry of a view, or of a table that a catalog without a metastore has forgotten."""
+        if isinstance(table, View):
+            if is_ready := all(map(self.exists, table.tables.values())):
+                self.define(table)
+            return is_ready
         folders = self._finished_folders(table)
         if not folders:
             return False
         if not table.partition_by:
             self._create(table, self.spark.read.parquet(folders[-1], mergeSchema=True).dtypes, folders[-1])
             return True
-        latest = {value: path for folder in folders for value, path in self._partition_folders(folder).items()}
+        latest = self._latest_partition_folders(table)
         filled = {value: path for value, path in latest.items() if not filesystem.is_empty(self.spark, path)}
         if filled:
             path = next(iter(filled.values()))
@@ -197,13 +218,17 @@ class Warehouse:
         return bool(filled)
 
     def _switch_table(self, table: Table, columns: Columns, folder: str) -> None:
-        if self._is_registered(table):
-            if self.read(table).dtypes == columns:
-                self._alter(table, f"SET LOCATION {_literal(folder)}")
-                return
+        if not self._is_registered(table):
+            self._create(table, columns, folder)
+        elif set(self.read(table).dtypes) <= set(columns):
+            self._add_columns(table, columns)
+            self._alter(table, f"SET LOCATION {_literal(folder)}")
+        else:
+            # Spark cannot drop or retype a column of a Parquet table.
             self._require_external(table)
+            described = Table(table.name, table.comment, self.properties(table) | dict(table.properties))
             self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-        self._create(table, columns, folder)
+            self._create(described, columns, folder)
 
     def _switch_partitions(self, table: Table, columns: Columns, home: str, paths: Mapping[str, str]) -> None:
         if self._is_registered(table):
@@ -221,11 +246,9 @@ class Warehouse:
             self._alter(table, "ADD " + " ".join(additions))
 
     def _create(self, table: Table, columns: Columns, folder: str) -> None:
-        clauses = [f"COMMENT {_literal(table.comment)}", f"LOCATION {_literal(folder)}"]
+        clauses = [_description(table), f"LOCATION {_literal(folder)}"]
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({_identifier(table.partition_by)})")
-        if table.properties:
-            clauses.append(f"TBLPROPERTIES ({_assignments(table.properties)})")
         declared = _declarations(columns)
         self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({declared}) USING parquet {' '.join(clauses)}")
 
@@ -255,6 +278,11 @@ def _assignments(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
 
 
+def _description(table: Table) -> str:
+    properties = f" TBLPROPERTIES ({_assignments(table.properties)})" if table.properties else ""
+    return f"COMMENT {_literal(table.comment)}{properties}"
+
+
 def _declarations(columns: Columns) -> str:
     return ", ".join(f"{_identifier(name)} {kind}" for name, kind in columns)
 

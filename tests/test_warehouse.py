@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartermill.sources.scratch import scratch_folder, small_table
-from quartermill.sources.warehouse import Table
+from quartermill.sources.warehouse import LOAD, Table
 from tests.compare import assert_rows
 from tests.feeds import failing
 
@@ -49,6 +49,14 @@ def test_a_replacement_may_change_the_columns(spark, warehouse):
     assert warehouse.comment(PLAIN) == PLAIN.comment
 
 
+def test_added_columns_keep_the_table_and_its_later_properties(spark, warehouse, monkeypatch):
+    warehouse.replace(PLAIN, spark.range(1))
+    warehouse.set_properties(PLAIN, {"team": "statistics"})
+    monkeypatch.setattr(warehouse, "_create", None)
+    assert_rows(warehouse.replace(PLAIN, spark.range(1).withColumn("note", F.lit("a"))), [(0, "a")])
+    assert warehouse.properties(PLAIN)["team"] == "statistics"
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.range(1).write.saveAsTable(warehouse.name_of(PLAIN))
     with pytest.raises(ValueError, match="managed"):
@@ -68,18 +76,20 @@ def test_partitions_are_found_again_without_a_metastore(spark, warehouse, reopen
     warehouse.replace_partitions(BY_YEAR, years(spark, ("obsolete", 2)))
     warehouse.replace_partitions(BY_YEAR, years(spark, ("B", 2)))
     warehouse.replace_partitions(BY_YEAR, years(spark), clear=[3, 4])
-    warehouse.append(BY_YEAR, years(spark, ("e", 2), ("f", 5)))
+    warehouse.append(BY_YEAR, years(spark, ("e", 2), ("f", 5)), "monday")
     expected = [("a", 1), ("B", 2), ("e", 2), ("f", 5)]
-    assert_rows(warehouse.read(BY_YEAR), expected)
-    assert_rows(reopen().read(BY_YEAR), expected)
+    assert_rows(warehouse.read(BY_YEAR).drop(LOAD), expected)
+    assert_rows(reopen().read(BY_YEAR).drop(LOAD), expected)
     (old_folder,) = warehouse.superseded(BY_YEAR)
     assert_rows(spark.read.parquet(old_folder), [("obsolete", 2)])
 
 
 @pytest.mark.parametrize("table", [PLAIN, BY_YEAR], ids=lambda table: table.name)
-def test_appending_matches_columns_by_name(spark, warehouse, reopen, table):
-    warehouse.append(table, years(spark, ("a", 1)))
-    warehouse.append(table, small_table(spark, [(2, "x")], "year int, note string"))
+def test_appending_matches_columns_by_name_and_a_retry_replaces_itself(spark, warehouse, reopen, table):
+    warehouse.append(table, years(spark, ("a", 1)), "monday")
+    warehouse.append(table, years(spark, ("first attempt", 1), ("first attempt", 3)), "tuesday")
+    for _ in range(2):
+        warehouse.append(table, small_table(spark, [(2, "x")], "year int, note string"), "tuesday")
     for opened in (warehouse, reopen()):
         assert_rows(opened.read(table).select("name", "year", "note"), [("a", 1, None), (None, 2, "x")])
 
@@ -87,9 +97,9 @@ def test_appending_matches_columns_by_name(spark, warehouse, reopen, table):
 def test_appending_to_a_dropped_partition_does_not_revive_its_rows(spark, warehouse, reopen):
     warehouse.replace(BY_YEAR, years(spark, ("a", 1), ("dropped", 2)))
     warehouse.replace_partitions(BY_YEAR, years(spark), clear=[2])
-    warehouse.append(BY_YEAR, years(spark, ("b", 2)))
+    warehouse.append(BY_YEAR, years(spark, ("b", 2)), "monday")
     for opened in (warehouse, reopen()):
-        assert_rows(opened.read(BY_YEAR), [("a", 1), ("b", 2)])
+        assert_rows(opened.read(BY_YEAR).drop(LOAD), [("a", 1), ("b", 2)])
 
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
