@@ -108,7 +108,9 @@ class OrderedGroups:
     def changes_of(self, column: str) -> "OrderedGroups":
         """Keep each group's first row, and every row whose non-null ``column`` differs from the last."""
         marked = self.with_previous(_before=F.col(column))
-        return marked.where(~F.col(column).eqNullSafe(F.col("_before")))
+        changes = marked.where(~F.col(column).eqNullSafe(F.col("_before")))
+        # Every further step reads the sliced rows twice, and would repeat this one each time.
+        return changes if changes.sliced is None else replace(changes, sliced=stage(changes.sliced, "changes"))
 
     def _with_neighbour(self, columns: Mapping[str, Column], offset: str, edge: Callable) -> "OrderedGroups":
         def neighbour(value: str, window: WindowSpec) -> Column:

@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.columns import named_struct
 from quartermill.functions.numbers import is_finite
-from quartermill.functions.quarters import PLAUSIBLE_YEARS, QUARTERS, decade_of, quarter_number
+from quartermill.functions.quarters import PLAUSIBLE_YEARS, QUARTERS, quarter_number
 from quartermill.operators.skew import fits_broadcast
 from quartermill.plans.layers import gold, silver
+from quartermill.sources.batches import MergedTable
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
 KEY = ("series_id", "year", "period")
 PUBLICATION_ORDER = ("published_at", "delivery_id", "line_no")
 
-CURRENT = Table("current_series", "The last published row of every observation", silver.CLEAN, "decade")
-BEST_YEAR = Table("current_best_year", "Each series' best year by its current values", gold.ANSWER)
+CURRENT = MergedTable.of(
+    Table("current_series", "The last published row of every observation", silver.CLEAN), KEY, PUBLICATION_ORDER
+)
+BEST_YEAR = MergedTable.of(
+    Table("current_best_year", "Each series' best year by its current values", gold.ANSWER),
+    keys=["series_id"],
+    shown="best_year IS NOT NULL",
+)
 
 
 def usable_rows(raw: DataFrame) -> DataFrame:
@@ -68,29 +75,17 @@ def on_calendar(values: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
-    """Upsert a batch into ``CURRENT``. Batches may come in any order, and more than once.
-
-    Only the decades that the batch reports on are rewritten.
-    """
-    batch = usable.select(*KEY, "value", "footnote_codes", *PUBLICATION_ORDER)
-    return warehouse.keep_latest(CURRENT, batch.withColumn("decade", decade_of(F.col("year"))), KEY, PUBLICATION_ORDER)
+    """Upsert a batch into ``CURRENT``, and return its rows as stored. Batches may come in any order, and again."""
+    return CURRENT.merge(warehouse, usable.select(*KEY, "value", "footnote_codes", *PUBLICATION_ORDER))
 
 
 def update_best_years(warehouse: Warehouse, usable: DataFrame, batch_no: int) -> None:
     """Merge a batch into ``CURRENT``, and recompute ``BEST_YEAR`` for the series in the batch only."""
-    touched = stage(usable.select("series_id").distinct(), "touched")
-    values = merge_deliveries(warehouse, usable).join(touched, "series_id", "left_semi")
+    touched = stage(merge_deliveries(warehouse, usable).select("series_id").distinct(), "touched")
+    batches = touched.withColumn("last_batch", F.lit(batch_no))
+    if warehouse.exists(BEST_YEAR):
+        batches = batches.unionByName(BEST_YEAR.rows_of(warehouse, touched).select(*batches.columns))
+    last_batches = batches.groupBy("series_id").agg(F.max("last_batch").alias("last_batch"))
     # A series without quarters is stored too, without a year, so that its last batch is remembered.
-    changes = touched.join(gold.best_years(values), "series_id", "left").withColumn("last_batch", F.lit(batch_no))
-
-    def renew(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        both = stored.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
-        answers = [F.max_by(name, "fresh").alias(name) for name in ("best_year", "total_value")]
-        return both.groupBy("series_id").agg(*answers, F.max("last_batch").alias("last_batch"))
-
-    warehouse.merge(BEST_YEAR, changes, renew)
-
-
-def read_best_years(warehouse: Warehouse) -> DataFrame:
-    """The best years that ``update_best_years`` maintains."""
-    return warehouse.read(BEST_YEAR).where(F.col("best_year").isNotNull())
+    best_years = gold.best_years(CURRENT.rows_of(warehouse, touched))
+    BEST_YEAR.merge(warehouse, best_years.join(last_batches, "series_id", "right"))

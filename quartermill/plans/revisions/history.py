@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.numbers import settle
+from quartermill.functions.numbers import is_finite, settle
 from quartermill.functions.times import before
 from quartermill.operators.ordered import OrderedGroups
 from quartermill.plans.layers import gold, silver
 from quartermill.plans.revisions.current import KEY, PUBLICATION_ORDER, last_published
+from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table
 
 HISTORY = Table("series_history", "Every value an observation has had, and when it held", silver.CLEAN)
@@ -20,23 +21,25 @@ def versions(usable: DataFrame) -> DataFrame:
 
     Restating an equal value starts no version; returning to an older value does.
     """
-    rows = usable.select(*KEY, "value", *PUBLICATION_ORDER)
+    rows = stage(usable.select(*KEY, "value", *PUBLICATION_ORDER), "publications")
     changes = OrderedGroups.of(rows, KEY, PUBLICATION_ORDER, has_copies=True).changes_of("value")
     spans = changes.with_position("version_no").with_next(valid_to=F.col("published_at")).rows()
     version_no = F.col("version_no").cast("int")
     return spans.select(*KEY, version_no, "value", F.col("published_at").alias("valid_from"), "valid_to")
 
 
-def first_and_last(usable: DataFrame) -> DataFrame:
-    """Each observation's ``original_value`` and ``current_value``. Also works on a stream."""
+def first_and_last(usable: DataFrame, **extras: Column) -> DataFrame:
+    """Each observation's ``original_value`` and ``current_value``, and further aggregates. Also works on a stream."""
     row = F.struct(*PUBLICATION_ORDER, "value")
-    ends = usable.groupBy(*KEY).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    aggregates = {"first": F.min(row), "last": F.max(row), **extras}
+    ends = usable.groupBy(*KEY).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return ends.select(
         *KEY,
         F.col("first.value").alias("original_value"),
         F.col("last.value").alias("current_value"),
         settle(F.col("last.value") - F.col("first.value")).alias("revision"),
         F.col("last.published_at").alias("last_published_at"),
+        *extras,
     )
 
 
@@ -75,12 +78,13 @@ def revision_bias(usable: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def years_won_by_repeats(usable: DataFrame) -> DataFrame:
+def years_won_by_repeats(clean: DataFrame) -> DataFrame:
     """The series whose best year changes once every observation counts once, with its current value.
 
-    The gold table adds up all delivered rows, so a year can lead merely because it was published often.
+    The gold table adds up all clean rows, so its ``delivered_year`` can lead merely because it was published
+    often. A series with a quarter of NaN or infinity is left out, since that decides its ranking instead.
     """
-    observations = usable.where(gold.in_periods()).groupBy(*KEY).agg(
+    observations = clean.where(gold.in_periods()).groupBy(*KEY).agg(
         F.sum("value").alias("delivered"), last_published().alias("current")
     )
     views = ("delivered", "current")
@@ -89,4 +93,5 @@ def years_won_by_repeats(usable: DataFrame) -> DataFrame:
     for view in views:
         ranking = F.struct(view, -F.col("year").cast("bigint"))
         leaders += [F.max_by("year", ranking).alias(f"{view}_year"), F.max(view).alias(f"{view}_total")]
-    return totals.groupBy("series_id").agg(*leaders).where(F.col("delivered_year") != F.col("current_year"))
+    series = totals.groupBy("series_id").agg(*leaders, F.bool_and(is_finite(F.col("delivered"))).alias("finite"))
+    return series.where(F.col("finite") & (F.col("delivered_year") != F.col("current_year"))).drop("finite")

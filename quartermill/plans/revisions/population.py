@@ -4,22 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import once
-from quartermill.functions.quarters import decade_of
 from quartermill.plans.layers import silver
 from quartermill.sources import documents
+from quartermill.sources.batches import MergedTable
 from quartermill.sources.documents import CALL_ORDER
-from quartermill.sources.scratch import stage
-from quartermill.sources.warehouse import Table, Warehouse
+from quartermill.sources.warehouse import Table, View, Warehouse
 
 KEY = ("area_code", "year")
 
-FIGURES = Table(
-    "population_figures",
-    "Every population given for an area and year, with the last response that gave it",
-    silver.CLEAN,
-    partition_by="decade",
+FIGURES = MergedTable.of(
+    Table("population_figures", "Every population given for an area and year, with its last response", silver.CLEAN),
+    keys=[*KEY, "population"],
+    order=CALL_ORDER,
+)
+CURRENT = View(
+    "current_population",
+    "The last population that the service gave for each area and year, and how many values it has had",
+    query="""
+        SELECT area_code, year, last.population, last.response_id, value_count
+        FROM (
+            SELECT area_code, year, max((fetched_at, response_id, population)) AS last, count(*) AS value_count
+            FROM {figures} GROUP BY area_code, year
+        )
+    """,
+    tables={"figures": FIGURES},
 )
-CURRENT = Table("current_population", "The last population that the service gave for each area and year")
 
 
 def latest_population(clean: DataFrame) -> DataFrame:
@@ -43,18 +52,5 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     Each value is a row rather than an item of a list, so a figure may be revised any number of times.
     """
-    figures = figures_in(responses).withColumn("decade", decade_of(F.col("year")))
-    warehouse.keep_latest(FIGURES, stage(figures, "figures"), [*KEY, "population"], CALL_ORDER)
-    return population_view(warehouse)
-
-
-def population_view(warehouse: Warehouse) -> DataFrame:
-    """Define and read ``CURRENT``: the merged ``population``, its response, and how many values it has had."""
-    query = """
-        SELECT area_code, year, last.population, last.response_id, value_count
-        FROM (
-            SELECT area_code, year, max((fetched_at, response_id, population)) AS last, count(*) AS value_count
-            FROM {figures} GROUP BY area_code, year
-        )
-    """
-    return warehouse.view(CURRENT, query, figures=FIGURES)
+    FIGURES.merge(warehouse, figures_in(responses))
+    return warehouse.read(CURRENT)

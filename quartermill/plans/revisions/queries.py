@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.functions.times import spans
-from quartermill.plans.layers.queries import clean_population
+from quartermill.plans.layers.queries import clean_population, clean_series
 from quartermill.plans.revisions import current, history, population
 from quartermill.sources.inputs import read_input
 from quartermill.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ def incremental_best_year(spark: SparkSession, data_dir: str, cuts: Sequence[str
     warehouse, rows = Warehouse.scratch(spark), usable_rows(spark, data_dir)
     for batch_no, arrived in enumerate(spans("arrived_at", cuts), start=1):
         current.update_best_years(warehouse, rows.where(arrived), batch_no)
-    return current.read_best_years(warehouse)
+    return warehouse.read(current.BEST_YEAR)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def years_won_by_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the series whose best year leads only because superseded and repeated rows are added."""
-    return history.years_won_by_repeats(usable_rows(spark, data_dir))
+    return history.years_won_by_repeats(clean_series(spark, data_dir))
 
 
 def merge_population_responses(spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2025-07-01",)) -> DataFrame:
@@ -76,4 +76,4 @@ def merge_population_responses(spark: SparkSession, data_dir: str, cuts: Sequenc
     warehouse, responses = Warehouse.scratch(spark), read_input(spark, data_dir, "api_responses")
     for fetched in spans("fetched_at", cuts):
         population.merge_responses(warehouse, responses.where(fetched))
-    return population.population_view(warehouse)
+    return warehouse.read(population.CURRENT)

@@ -1,6 +1,10 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from quartermill.plans.revisions import current, history, population
+from quartermill.plans.layers import silver
+from quartermill.plans.revisions import current, history, population, queries
 from tests.compare import assert_rows
 from tests.feeds import at, document, failing, response, row, table
 
@@ -19,7 +23,7 @@ def test_batches_may_repeat_and_come_in_any_order(spark, warehouse, order):
         current.update_best_years(warehouse, usable(spark, [FIRST, REVISION, LATE, []][batch_no - 1]), batch_no)
     values = warehouse.read(current.CURRENT).select("series_id", "year", "value")
     assert_rows(values, [("A", 2009, 5.0), ("A", 2020, 2.0), ("B", 2020, 1.0), ("C", 2020, 1.0)])
-    assert_rows(current.read_best_years(warehouse), [("A", 2009, 5.0, 3), ("B", 2020, 1.0, 1)])
+    assert_rows(warehouse.read(current.BEST_YEAR), [("A", 2009, 5.0, 3), ("B", 2020, 1.0, 1)])
 
 
 def test_a_stopped_merge_leaves_the_table(spark, warehouse):
@@ -47,4 +51,27 @@ def test_population_batches_may_repeat_and_come_in_any_order(spark, warehouse, r
         population.merge_responses(warehouse, table(spark, "api_responses", batch))
     expected = [("XX", 2013, 8, 1, 3), ("XX", 2014, 20, 9, 1), ("XX", 2015, 30, 9, 1)]
     assert_rows(spark.table(warehouse.name_of(population.CURRENT)), expected)
-    assert_rows(population.population_view(reopen()), expected)
+    assert_rows(reopen().read(population.CURRENT), expected)
+
+
+def test_a_batch_of_one_row_writes_two(spark, warehouse, data_dir):
+    def rows_on_disk():
+        files = Path(warehouse.root.removeprefix("file:")).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    current.update_best_years(warehouse, queries.usable_rows(spark, data_dir), 1)
+    before = rows_on_disk()
+    current.update_best_years(warehouse, usable(spark, [row("PRS900000002", 2001, "Q01", 1e9, "2026-01-01")]), 2)
+    assert before > 1_000 and rows_on_disk() == before + 2
+    assert_rows(warehouse.read(current.BEST_YEAR).where("last_batch = 2").select("best_year"), [(2001,)])
+
+
+def test_only_years_that_gold_chose_for_their_repeats_are_reported(spark):
+    values = {
+        "repeated": [(2013, 3), (2014, 2), (2014, 2)],
+        "fair": [(2013, 5), (2014, 2), (2014, 2)],
+        "won by NaN": [(2013, 3), (2014, 2), (2014, 2), (2015, "NaN")],
+    }
+    raw = [row(name, year, "Q01", value) for name, pairs in values.items() for year, value in pairs]
+    found = history.years_won_by_repeats(silver.clean_series(table(spark, "series_rows", raw)))
+    assert_rows(found, [("repeated", 2014, 4.0, 2013, 3.0)])
