@@ -7,8 +7,6 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 5_000
-
 
 def named_struct(**fields: Column) -> Column:
     return F.struct(*(field.alias(name) for name, field in fields.items()))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quartermill.functions.columns import MAX_COLUMNS, once, storage_name
+from quartermill.functions.columns import once, storage_name
 from quartermill.functions.jsontext import shape_of
 
 # Arrays are not entered: their items are kept as text.
@@ -53,11 +53,9 @@ def infer_types(kinds: DataFrame, field: Column) -> DataFrame:
 
 def record_schema(kinds: DataFrame, omit: Collection[str] = ()) -> T.StructType:
     """The schema that holds every field of ``field_kinds`` but the top-level ones in ``omit``."""
-    fields = infer_types(kinds, F.col("path")).orderBy("field").take(MAX_COLUMNS + 1)
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
+    fields = infer_types(kinds, F.col("path")).collect()
     children = defaultdict(list)
-    for row in fields:
+    for row in sorted(fields):
         children[tuple(row.field[:-1])].append((tuple(row.field), row.inferred_type))
 
     def struct_at(path: tuple[str, ...]) -> T.StructType:

@@ -21,10 +21,10 @@ _ALARM = "data-quality rule <<{}>> is broken"
 
 
 class RuleViolation(Exception):
-    """An update was aborted because a row broke ``rule``."""
+    """An update was aborted because a row or a file broke ``rule``."""
 
-    def __init__(self, rule: str):
-        super().__init__(f"a row breaks the data-quality rule {rule}")
+    def __init__(self, rule: str, offender: str = "a row"):
+        super().__init__(f"{offender} breaks the data-quality rule {rule}")
         self.rule = rule
 
 

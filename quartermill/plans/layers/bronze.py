@@ -2,22 +2,25 @@
 
 A fail rule guards against a source that has changed its layout. Each file is one update: a file with
 a row that breaks the rule is refused whole and named in a load report, and the other files go on.
+Files are read and parsed once, so the rows that are stored are the ones that were judged.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import MAX_COLUMNS, storage_name
+from quartermill.functions.columns import storage_name
 from quartermill.functions.files import DATA_FILES, DOCUMENTS
 from quartermill.operators import records
 from quartermill.operators.rules import Rules, is_broken
 from quartermill.sources import delimited, documents
+from quartermill.sources.batches import BATCH, GENERATION
 from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
-from quartermill.sources.warehouse import Table, Warehouse
+from quartermill.sources.warehouse import LOAD, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,19 +39,43 @@ POPULATION_RULES = {"has_required_fields": "date IS NOT NULL AND value IS NOT NU
 POPULATION_COLUMNS = ("area_code", "date", "value", "country_id")
 
 
+@dataclass(frozen=True)
+class Load:
+    """Files that have been read and judged, but not stored: the ``report`` on all, and the ``rows`` of the sound."""
+
+    table: Table
+    report_table: Table
+    report: DataFrame
+    rows: DataFrame
+
+    def store(self, warehouse: Warehouse) -> DataFrame:
+        """Replace the raw table and its load report; return the stored rows."""
+        seen = Observation()
+        warehouse.replace(self.report_table, self.report.observe(seen, F.count("problem").alias("refused")))
+        if refused := seen.get.get("refused"):
+            log.warning("%d files were refused; %s names them", refused, warehouse.name_of(self.report_table))
+        return warehouse.replace(self.table, self.rows)
+
+
 def load_series(
     warehouse: Warehouse, landing: LandingFolder, pattern: str = DATA_FILES, rules: Rules = SERIES_RULES
 ) -> DataFrame:
     """Rebuild ``SERIES`` and its load report from the landed files that fit ``pattern``."""
-    lines = delimited.read_lines(landing, pattern)
-    report = _store_report(warehouse, SERIES_LOAD, judge_series_files(lines, rules))
-    return warehouse.replace(SERIES, accepted_series_rows(lines, report, column_names(report)))
+    return series_load(delimited.read_lines(landing, pattern), rules).store(warehouse)
+
+
+def series_load(lines: DataFrame, rules: Rules = SERIES_RULES) -> Load:
+    """Judge the lines of series files. The rows have ``file_name`` and a column per header name."""
+    lines = stage(with_series_columns(lines).withColumn("fields", _fields_if_unusual()).drop("line_no"), "lines")
+    report = stage(_judge_series(lines, rules), "report")
+    further = {stored_column(name): name for name in column_names(report) if name not in SERIES_COLUMNS}
+    rows = delimited.with_fields(without_refused(lines.where(delimited.is_data_line()), report), further)
+    return Load(SERIES, SERIES_LOAD, report, rows.drop("header", "fields"))
 
 
 def judge_series_files(lines: DataFrame, rules: Rules = SERIES_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """The load report: per file its ``header``, ``state``, ``problem`` and loaded ``row_count``."""
-    collision = F.when(delimited.names_collide(F.col("header")), "repeated_column")
-    return _judge(with_series_columns(lines), [*keep, "header"], delimited.is_data_line(), collision, rules)
+    return _judge_series(with_series_columns(lines), rules, keep)
 
 
 def with_series_columns(lines: DataFrame) -> DataFrame:
@@ -57,41 +84,39 @@ def with_series_columns(lines: DataFrame) -> DataFrame:
 
 
 def column_names(report: DataFrame) -> list[str]:
-    """The expected header names, followed by the further ones of the files that gave rows."""
-    names = report.where(F.col("row_count") > 0).select(F.explode("header").alias("name")).distinct()
-    found = [row.name for row in names.orderBy("name").take(MAX_COLUMNS + 1)]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_COLUMNS} different columns")
-    return [*SERIES_COLUMNS, *(name for name in found if name not in SERIES_COLUMNS)]
+    """The expected header names, followed by the further ones of the files that were loaded."""
+    names = report.where(F.col("state") == "loaded").select(F.explode("header")).distinct()
+    return [*SERIES_COLUMNS, *sorted(name for (name,) in names.collect() if name not in SERIES_COLUMNS)]
 
 
 def stored_column(name: str) -> str:
     """The table column that holds a header name."""
-    return storage_name(name, taken=("batch_id", *delimited.LINE_COLUMNS))
-
-
-def accepted_series_rows(lines: DataFrame, report: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines of the files that were not refused: ``file_name`` and a column per header name."""
-    columns = {stored_column(name): name for name in names}
-    rows = delimited.with_fields(lines.where(delimited.is_data_line()), columns)
-    return without_refused(rows.select("file_name", *columns), report)
+    return storage_name(name, taken=(BATCH, GENERATION, LOAD, *delimited.LINE_COLUMNS))
 
 
 def load_population(
     warehouse: Warehouse, landing: LandingFolder, pattern: str = DOCUMENTS, rules: Rules = POPULATION_RULES
 ) -> DataFrame:
-    """Rebuild ``POPULATION`` and its load report from the landed documents that fit ``pattern``.
+    """Rebuild ``POPULATION`` and its load report from the landed documents that fit ``pattern``."""
+    return population_load(landing.files(pattern), rules).store(warehouse)
+
+
+def population_load(files: DataFrame, rules: Rules = POPULATION_RULES) -> Load:
+    """Judge documents given as ``name`` and ``content``.
 
-    ``POPULATION_COLUMNS`` are text as written. Every other field follows, with an inferred type.
+    In the rows, ``POPULATION_COLUMNS`` are text as written. Every other field follows, with an inferred type.
     """
-    files = landing.files(pattern).unionByName(landing.empty_files(pattern))
     parsed = stage(documents.read_records(files), "records")
-    is_record = F.col("record_no").isNotNull()
-    report = _store_report(warehouse, POPULATION_LOAD, _judge(parsed, ["problem"], is_record, F.col("problem"), rules))
-
+    report = stage(judge_documents(parsed, rules), "report")
     accepted = without_refused(parsed.where(F.col("record").isNotNull()), report)
     schema = records.record_schema(records.field_kinds(accepted), omit=("area_code", "date", "value"))
-    return warehouse.replace(POPULATION, records.expand(accepted, schema, ["file_name", *POPULATION_COLUMNS]))
+    rows = records.expand(accepted, schema, ["file_name", *POPULATION_COLUMNS])
+    return Load(POPULATION, POPULATION_LOAD, report, rows)
+
+
+def judge_documents(parsed: DataFrame, rules: Rules = POPULATION_RULES) -> DataFrame:
+    """The load report on the rows of ``read_records``: per file its ``state``, ``problem`` and ``row_count``."""
+    return _judge(parsed, ["problem"], F.col("record_no").isNotNull(), F.col("problem"), rules)
 
 
 def without_refused(rows: DataFrame, report: DataFrame) -> DataFrame:
@@ -99,6 +124,17 @@ def without_refused(rows: DataFrame, report: DataFrame) -> DataFrame:
     return rows.join(report.where(F.col("state") == "refused").select("file_name"), "file_name", "left_anti")
 
 
+def _fields_if_unusual() -> Column:
+    """A line's fields are needed again only if its file has columns beyond the expected ones."""
+    is_usual = F.col("header") == F.lit(list(SERIES_COLUMNS))
+    return F.when(is_usual, F.slice("fields", 1, 0)).otherwise(F.col("fields"))
+
+
+def _judge_series(lines: DataFrame, rules: Rules, keep: Sequence[str] = ()) -> DataFrame:
+    collision = F.when(delimited.names_collide(F.col("header")), "repeated_column")
+    return _judge(lines, [*keep, "header"], delimited.is_data_line(), collision, rules)
+
+
 def _judge(rows: DataFrame, traits: Sequence[str], is_data: Column, flaw: Column, rules: Rules) -> DataFrame:
     """One row per file and its ``traits``. The problem is its ``flaw``, or the first rule a row breaks."""
     violations = (F.when(F.bool_or(is_data & is_broken(test)), name) for name, test in rules.items())
@@ -112,11 +148,3 @@ def _judge(rows: DataFrame, traits: Sequence[str], is_data: Column, flaw: Column
         "row_count": F.when(is_sound, F.col("row_count")).otherwise(0),
     }
     return files.withColumns(outcome).drop("_problem")
-
-
-def _store_report(warehouse: Warehouse, table: Table, report: DataFrame) -> DataFrame:
-    seen = Observation()
-    stored = warehouse.replace(table, report.observe(seen, F.count("problem").alias("refused")))
-    if seen.get.get("refused"):
-        log.warning("%d files were refused; %s names them", seen.get["refused"], warehouse.name_of(table))
-    return stored

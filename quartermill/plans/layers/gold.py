@@ -10,6 +10,7 @@ from quartermill.functions.numbers import settle
 from quartermill.functions.quarters import QUARTERS
 from quartermill.operators.relational import top_per_group
 from quartermill.operators.skew import lookup
+from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
 ANSWER = {"quality": "gold", "implementation": "pyspark"}
@@ -90,9 +91,13 @@ def series_with_population(
     covers a single area.
     """
     values = one_series(series, series_id, period).select("year", F.col("value").alias("productivity_value"))
-    if area_code is not None:
-        population = population.where(F.col("area_code") == area_code)
-    return lookup(values, population.select("year", "population"), ["year"])
+    return lookup(values, records_of_area(population, area_code).drop("area_code"), ["year"])
+
+
+def records_of_area(population: DataFrame, area_code: str | None) -> DataFrame:
+    """One area's records, stored. Spark would take them to be as large as the whole table, and not broadcast them."""
+    records = population.select("area_code", "year", "population")
+    return records if area_code is None else stage(records.where(F.col("area_code") == area_code), "area")
 
 
 def in_year_order(paired: DataFrame) -> DataFrame:

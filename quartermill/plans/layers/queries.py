@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.functions.files import DATA_FILES, DOCUMENTS, matches
 from quartermill.functions.times import before
 from quartermill.operators.relational import union_all
 from quartermill.operators.rules import Rules, RuleViolation, expect_or_drop
@@ -13,7 +14,10 @@ from quartermill.plans.layers import bronze, gold, metrics, refresh, silver, sta
 from quartermill.plans.layers.gold import STANDARD, Questions
 from quartermill.plans.layers.publishing import publish_or_fail
 from quartermill.session import run_together
+from quartermill.sources import delimited, documents
 from quartermill.sources.inputs import read_input, restore_landing
+from quartermill.sources.landing import LandingFolder
+from quartermill.sources.scratch import small_table, stage
 from quartermill.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,6 +98,20 @@ def refresh_all(spark: SparkSession, data_dir: str, asked: Questions = STANDARD)
     return refresh.refresh(spark, restore_landing(spark, data_dir).path, warehouse.schema, warehouse.root, asked)
 
 
+def refresh_or_abort(spark: SparkSession, data_dir: str, first_run: str = "2025-10-01") -> DataFrame:
+    """Refresh strictly over the earlier sound files, all files and all sound files, and show which runs abort."""
+    warehouse, files = Warehouse.scratch(spark), read_input(spark, data_dir, "landed_files")
+    lines = delimited.lines_of(files.where(matches(F.col("name"), DATA_FILES)))
+    records = documents.read_records(files.where(matches(F.col("name"), DOCUMENTS)))
+    reports = bronze.judge_series_files(lines), bronze.judge_documents(records)
+    states = stage(union_all(report.select("file_name", "state") for report in reports), "states")
+    sound = bronze.without_refused(files.withColumn("file_name", F.col("name")), states)
+    offers = [sound.where(before("landed_at", first_run)), files, sound]
+    outcomes = [row for run_no, offer in enumerate(offers, 1) for row in _refresh_strictly(warehouse, run_no, offer)]
+    columns = "run_no int, table_name string, outcome string, row_count bigint, unsound_files bigint"
+    return small_table(spark, outcomes, columns)
+
+
 def sync_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run: mirror the listed files, then rebuild the series tables from the folder."""
     landing = restore_landing(spark, data_dir)
@@ -137,6 +155,17 @@ def expect_or_fail(spark: SparkSession, data_dir: str, first_run: str = "2025-07
     return union_all(outcomes)
 
 
+def _refresh_strictly(warehouse: Warehouse, run_no: int, files: DataFrame) -> list[tuple]:
+    try:
+        refresh.Refresh(warehouse, LandingFolder.restore(files), strict=True).everything()
+        outcome, unsound = "published", {}
+    except refresh.RefreshAborted as abort:
+        log.warning("run %d: %s", run_no, abort)
+        outcome, unsound = "aborted", abort.unsound_files
+    counts = {table.name: warehouse.read(table).count() if warehouse.exists(table) else 0 for table in refresh.TABLES}
+    return [(run_no, name, outcome, count, unsound.get(name, 0)) for name, count in counts.items()]
+
+
 def _offer(warehouse: Warehouse, table: Table, update_no: int, rows: DataFrame, rules: Rules) -> DataFrame:
     try:
         publish_or_fail(warehouse, table, rows, rules)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from quartermill.operators.relational import union_all
 from quartermill.plans.layers import bronze, gold, silver
 from quartermill.plans.layers.gold import STANDARD, Questions
 from quartermill.session import run_together
+from quartermill.sources import delimited
 from quartermill.sources.landing import LandingFolder
 from quartermill.sources.warehouse import Table, Warehouse
 
@@ -21,6 +23,15 @@ DERIVED_TABLES = (silver.SERIES, silver.POPULATION, gold.RANGE_STATS, gold.BEST_
 TABLES = (bronze.SERIES, bronze.POPULATION, *DERIVED_TABLES)
 
 _RUN_PROPERTY = "refreshed_by"
+_FAIL_RULES = {bronze.SERIES.name: bronze.SERIES_RULES, bronze.POPULATION.name: bronze.POPULATION_RULES}
+
+
+class RefreshAborted(Exception):
+    """A strict refresh changed no table. ``unsound_files`` counts the refused files by raw table."""
+
+    def __init__(self, complaints: Iterable[str], unsound_files: dict[str, int]):
+        super().__init__(f"the refresh was aborted: {'; '.join(complaints)}")
+        self.unsound_files = unsound_files
 
 
 @dataclass(frozen=True)
@@ -29,6 +40,9 @@ class Refresh:
 
     A run that stopped can simply be started again. If it has a ``run_id``, such as the scheduler's
     date, a second start with the same id skips the tables that the first one finished.
+
+    An unsound file is refused and the others go on. If the run is ``strict``, such a file, or a source
+    without any file, raises ``RefreshAborted`` before any table is written, so the previous answers stay.
     """
 
     warehouse: Warehouse
@@ -37,26 +51,49 @@ class Refresh:
     run_id: str | None = None
     data_files: str = DATA_FILES
     documents: str = DOCUMENTS
+    strict: bool = False
 
     def series(self) -> DataFrame:
         """Build the bronze, silver and gold series tables; return the best years."""
-        raw = self._build(bronze.SERIES, bronze.load_series, self.landing, self.data_files)
-        clean = self._build(silver.SERIES, silver.store_series, raw)
-        return self._build(gold.BEST_YEAR, gold.store_best_years, clean, self.asked)
+        return self._series(*self._raw_writers(bronze.SERIES))
 
     def population(self) -> DataFrame:
         """Build the bronze, silver and gold population tables; return the range statistics."""
-        raw = self._build(bronze.POPULATION, bronze.load_population, self.landing, self.documents)
-        clean = self._build(silver.POPULATION, silver.store_population, raw)
-        return self._build(gold.RANGE_STATS, gold.store_range_stats, clean, self.asked)
+        return self._population(*self._raw_writers(bronze.POPULATION))
 
     def everything(self) -> DataFrame:
         """Build all seven tables; return their row counts."""
-        run_together(self.warehouse.spark, self.series, self.population)
+        series, population = self._raw_writers(bronze.SERIES, bronze.POPULATION)
+        run_together(self.warehouse.spark, partial(self._series, series), partial(self._population, population))
         clean = self.warehouse.read(silver.SERIES), self.warehouse.read(silver.POPULATION)
         self._build(gold.SERIES_POPULATION, gold.store_series_population, *clean, self.asked)
         return stored_row_counts(self.warehouse, TABLES)
 
+    def _series(self, store_raw: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        clean = self._build(silver.SERIES, silver.store_series, self._build(bronze.SERIES, store_raw))
+        return self._build(gold.BEST_YEAR, gold.store_best_years, clean, self.asked)
+
+    def _population(self, store_raw: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        clean = self._build(silver.POPULATION, silver.store_population, self._build(bronze.POPULATION, store_raw))
+        return self._build(gold.RANGE_STATS, gold.store_range_stats, clean, self.asked)
+
+    def _raw_writers(self, *tables: Table) -> list[Callable[[Warehouse], DataFrame]]:
+        """What stores each raw table. A strict run first reads and vets the files of all that it has to build."""
+        pending = [table for table in tables if self.strict and not self._is_finished(table)]
+        loads = run_together(self.warehouse.spark, *(partial(self._read, table) for table in pending))
+        _require_sound(loads)
+        vetted = {load.table.name: load for load in loads}
+
+        def store(table: Table, warehouse: Warehouse) -> DataFrame:
+            return (vetted.get(table.name) or self._read(table)).store(warehouse)
+
+        return [partial(store, table) for table in tables]
+
+    def _read(self, table: Table) -> bronze.Load:
+        if table == bronze.SERIES:
+            return bronze.series_load(delimited.read_lines(self.landing, self.data_files))
+        return bronze.population_load(self.landing.files(self.documents))
+
     def _build(self, table: Table, store: Callable[..., DataFrame], *inputs) -> DataFrame:
         if self._is_finished(table):
             log.info("%s is already finished for run %s", table.name, self.run_id)
@@ -78,9 +115,11 @@ def refresh(
     root: str,
     asked: Questions = STANDARD,
     run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rebuild all tables of ``schema``, stored below ``root``, and return their row counts."""
-    return Refresh(Warehouse(spark, schema, root), LandingFolder(spark, landing_path), asked, run_id).everything()
+    """Rebuild all tables of ``schema``, stored below ``root``, and return their row counts. See ``Refresh``."""
+    warehouse, landing = Warehouse(spark, schema, root), LandingFolder(spark, landing_path)
+    return Refresh(warehouse, landing, asked, run_id, strict=strict).everything()
 
 
 def rebuild_from_raw(
@@ -122,5 +161,20 @@ def layer_totals(row_counts: DataFrame) -> DataFrame:
     return totals.fillna({"layer": "total"})
 
 
+def _require_sound(loads: Iterable[bronze.Load]) -> None:
+    complaints, unsound_files = [], {}
+    offender = F.min(F.when(F.col("state") == "refused", F.struct("file_name", "problem")))
+    for load in loads:
+        name = load.table.name
+        files, unsound_files[name], first = load.report.agg(F.count("*"), F.count("problem"), offender).first()
+        if not files:
+            complaints.append(f"no file has landed for {name}")
+        elif first:
+            failing = f"{unsound_files[name]} of the {files} files for {name} fail {', '.join(_FAIL_RULES[name])}"
+            complaints.append(f"{failing}, such as {first.file_name} ({first.problem})")
+    if complaints:
+        raise RefreshAborted(complaints, unsound_files)
+
+
 def _row_count(rows: DataFrame, name: str, layer: str) -> DataFrame:
     return rows.agg(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.count("*").alias("row_count"))

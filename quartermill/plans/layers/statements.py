@@ -5,10 +5,11 @@ Each statement gives the rows of its counterpart in ``gold``. The parameters are
 """
 
 from dataclasses import asdict
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.plans.layers.gold import STANDARD, Questions
+from quartermill.plans.layers.gold import STANDARD, Questions, records_of_area
 
 SERIES_VIEW = "clean_series"
 POPULATION_VIEW = "clean_population"
@@ -47,5 +48,13 @@ def run(
     population_table: str = POPULATION_VIEW,
 ) -> DataFrame:
     """Run a statement over the named tables or views."""
-    parameters = asdict(asked) | {"periods": list(asked.periods)}
-    return spark.sql(statement, parameters | {"series_table": series_table, "population_table": population_table})
+    parameters = asdict(asked) | {"periods": list(asked.periods), "series_table": series_table}
+    if statement != SERIES_POPULATION:
+        return spark.sql(statement, parameters | {"population_table": population_table})
+    # With the area's few records stored first, the join is planned by their true size.
+    area_view = f"area_{uuid4().hex}"
+    records_of_area(spark.table(population_table), asked.area_code).createTempView(area_view)
+    try:
+        return spark.sql(statement, parameters | {"population_table": area_view})
+    finally:
+        spark.catalog.dropTempView(area_view)

@@ -25,22 +25,7 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Without ``master``, the one that ``spark-submit`` was given is used."""
     builder = SparkSession.builder.appName("quartermill").config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    suit_small_files(spark)
-    return spark
-
-
-def suit_small_files(spark: SparkSession) -> None:
-    """Prepare a session for folders of very many files of a few KB."""
-    supply_settings(
-        spark,
-        {
-            # At the default cost of 4 MB per file, a task would read only 32 of them.
-            "spark.sql.files.openCostInBytes": "256k",
-            # By default a stream looks up the files of a batch with a task for each.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
-        },
-    )
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -56,6 +41,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Every step runs to its end; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

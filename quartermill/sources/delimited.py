@@ -5,38 +5,31 @@ a file whose columns were reordered. So files are first turned into *lines*, whi
 
 - ``file_name``;
 - ``header``: the names in the file's first line that is not blank, stripped of white space;
-- ``line_no``: rises through the file; null in files that are read in parts;
+- ``line_no``: rises through the file, though not in even steps;
 - ``fields``: the line split at tabs. Blank lines are skipped.
 
 Every file also has exactly one row whose ``fields`` are null, so that a file without data is still seen.
+
+Landed files are read in pieces: byte ranges, widened to whole lines, that each begin with the file's header.
+A small file is a single piece, so files of all sizes go through the same parser.
 """
 
+import io
+import re
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import let, once
 from quartermill.functions.text import WHITE_SPACE, decode_latin1, is_blank, starts_visibly, strip
-from quartermill.operators.skew import lookup
-from quartermill.sources.landing import LandingFolder, scan_key
+from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
 
 LINE_COLUMNS = ("file_name", "header", "line_no", "fields")
 
-_FILES_IN_FILTER = 1_000
-
-# With special characters that Latin-1 lacks, the CSV reader yields whole lines. Unlike the text
-# reader it skips each file's header, and it still splits a file over many tasks.
-_WHOLE_LINES = {
-    "header": True,
-    "encoding": "ISO-8859-1",
-    "lineSep": "\n",
-    "sep": chr(0xE000),
-    "quote": chr(0xE001),
-    "escape": chr(0xE002),
-    "comment": chr(0xE003),
-}
+_VISIBLE_BYTE = re.compile(f"[^{WHITE_SPACE}]".encode())
 
 
 def written_header(content: Column) -> Column:
@@ -65,29 +58,32 @@ def spread_lines_of(files: DataFrame, keep: Sequence[str] = (), lines_per_piece:
     pieces = (
         _split_files(files, keep)
         .withColumn("offset", F.explode(offsets))
-        .withColumn("lines", F.slice("lines", F.col("offset") + 1, lines_per_piece))
+        .withColumn("lines", F.slice("lines", F.col("offset") + 1, lines_per_piece + 1))
         .repartition("file_name", *keep, "offset")
     )
     return _explode(stage(pieces, "pieces"), keep)
 
 
 def read_lines(landing: LandingFolder, pattern: str) -> DataFrame:
-    """The lines of the landed files that fit a pattern. Large files are read in parts."""
-    files, is_large = landing.files(pattern), F.col("size") > landing.split_bytes
-    return _with_large_files(lines_of(files.where(~is_large)), landing, files.where(is_large))
+    """The lines of the landed files that fit a pattern."""
+    return read_listed_lines(landing, landing.manifest(pattern))
 
 
 def read_listed_lines(landing: LandingFolder, manifest: DataFrame) -> DataFrame:
-    """The lines of the landed files in a manifest of ``name`` and ``size``."""
-    is_large = F.col("size") > landing.split_bytes
-    return _with_large_files(lines_of(landing.read(manifest.where(~is_large))), landing, manifest.where(is_large))
+    """The lines of the landed files in a manifest of ``name`` and ``size``. Several tasks share a large file."""
+    step = F.lit(max(landing.split_bytes, 1)).cast("bigint")
+    offsets = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), step))
+    ranges = manifest.select("name", "size", offsets.alias("offset"))
+    ranges = ranges.withColumn("length", F.least(step, F.col("size") - F.col("offset")))
+    return _explode(_split_files(landing.read_parts(ranges, _read_piece), ["offset"]), ())
 
 
 def with_fields(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add a text column for each ``{column: header name}``. Empty, missing and absent fields are null."""
 
     def field(name: str) -> Column:
-        return F.nullif(F.get("fields", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
+        # As SQL text a column takes one call to the JVM, which matters when there are thousands.
+        return F.expr(f"nullif(get(fields, int(array_position(header, string(x'{name.encode().hex()}'))) - 1), '')")
 
     return lines.withColumns({column: field(name) for column, name in columns.items()})
 
@@ -104,30 +100,31 @@ def _split_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _explode(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
-    carried, is_header = ["file_name", *keep, "header"], F.col("line_no") == 0
+    """A piece's first line is not its own: it is the header, or belongs to the piece before."""
+    carried, is_own = ["file_name", *keep, "header"], F.col("position") > 0
+    line_no, fields = F.col("offset").cast("bigint") + F.col("position"), F.when(is_own, _split_fields(F.col("line")))
     return (
         pieces.select(*carried, "offset", F.posexplode("lines").alias("position", "line"))
-        .withColumn("line_no", F.col("offset") + F.col("position"))
-        .where(is_header | ~is_blank(F.col("line")))
-        .select(*carried, "line_no", F.when(~is_header, _split_fields(F.col("line"))).alias("fields"))
+        .where(F.when(is_own, ~is_blank(F.col("line"))).otherwise(F.col("offset") == 0))
+        .select(*carried, line_no.alias("line_no"), fields.alias("fields"))
     )
 
 
-def _with_large_files(small: DataFrame, landing: LandingFolder, large: DataFrame) -> DataFrame:
-    if large.select("name").count() == 0:
-        return small
-    headers = lines_of(landing.read(large, first_line_only=True))
-    headers = stage(headers.join(landing.scan_keys().withColumnRenamed("name", "file_name"), "file_name"), "headers")
-
-    scan = landing.spark.read.csv(landing.path, "line string", **_WHOLE_LINES)
-    scan = scan.where(F.col("_metadata.file_size") > landing.split_bytes).select(scan_key(), "line")
-    some_keys = [row.scan_key for row in headers.select("scan_key").take(_FILES_IN_FILTER + 1)]
-    if len(some_keys) <= _FILES_IN_FILTER:
-        # The join below would discard the lines of other files too, but only after reading them.
-        scan = scan.where(F.col("scan_key").isin(some_keys))
-    body = lookup(scan.where(~is_blank(F.col("line"))), headers.drop("line_no", "fields"), ["scan_key"], "inner")
-    body = body.select("file_name", "header", _split_fields(F.col("line")).alias("fields"))
-    return small.unionByName(headers.drop("scan_key")).unionByName(body, allowMissingColumns=True)
+def _read_piece(file: pa.NativeFile, piece: dict) -> bytes:
+    """The header, followed by the later lines that begin in the piece's range."""
+    start, end = piece["offset"], piece["offset"] + piece["length"]
+    if piece["length"] == piece["size"]:
+        return file.read()
+    if file.size() != piece["size"]:
+        raise OSError(f"{piece['name']} was replaced while its pieces were being read")
+    reader = io.BufferedReader(file)
+    header = next(filter(_VISIBLE_BYTE.search, reader), b"")
+    if reader.tell() < start:
+        reader.seek(start - 1)
+        reader.readline()
+    if reader.tell() >= end:
+        return header
+    return header + reader.read(end - 1 - reader.tell()) + reader.readline()
 
 
 def _text_of(content: Column) -> Column:

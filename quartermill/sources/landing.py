@@ -1,13 +1,16 @@
 """The landing folder: a flat folder of source files, which is all that ingestion and refresh share.
 
-Spark's own readers load the files. It has no writer for files with given names, and its listing
-leaves out empty and hidden files, so those two jobs run in tasks through Arrow's file systems. The
+Spark has no writer for files with given names, and its listing leaves out empty and hidden files and is
+held in one process. So files are listed, read and written in tasks, through Arrow's file systems. The
 folder can be on a shared mount, HDFS, S3, GCS or Azure.
 """
 
-import io
+import math
+import os
+import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -16,8 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.functions.files import MB, basename, matches
-from quartermill.session import suit_small_files
+from quartermill.functions.files import KB, MB, basename, matches
 from quartermill.sources import filesystem
 from quartermill.sources.filesystem import connect
 from quartermill.sources.scratch import scratch_folder, stage
@@ -31,13 +33,16 @@ _UNFINISHED = ".%unfinished-"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BATCH_FILES = 10_000
 _BATCH_BYTES = 32 * MB
-_BLANK_BYTES = bytes(range(ord(" ") + 1))
+_LISTING_TASKS = 32
+_TASK_BYTES = 128 * MB
+# Opening a file costs about as much as reading so many bytes.
+_OPEN_BYTES = 256 * KB
 
 
 class LandingFolder:
     """The folder at ``path``. It must exist, so that a mistyped path is not taken for an empty source.
 
-    Data files above ``split_bytes`` are not read as one row, but line by line in several tasks.
+    Data files above ``split_bytes`` are read in several pieces, which does not affect the result.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_bytes: int = 16 * MB):
@@ -46,7 +51,6 @@ class LandingFolder:
         self.split_bytes = split_bytes
         if not filesystem.exists(spark, self.path):
             raise FileNotFoundError(f"there is no landing folder at {self.path}")
-        suit_small_files(spark)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "LandingFolder":
@@ -64,27 +68,25 @@ class LandingFolder:
             raise OSError(f"cannot restore {landing.path}: {failure}")
         return landing
 
-    def manifest(self) -> DataFrame:
-        """``name`` and ``size`` of every file as of now, empty and hidden ones included.
+    def manifest(self, pattern: str = "*") -> DataFrame:
+        """``name`` and ``size`` of every file that fits a pattern as of now, empty and hidden ones included.
 
         It is stored, so later writes cannot change it and Spark knows its size before broadcasting it.
+        On a mounted folder several tasks stream the names, and each looks up the sizes of its share.
+        Arrow lists other file systems in one call, sizes included.
         """
-        return stage(self._listing(), "manifest")
+        tasks = min(self.spark.sparkContext.defaultParallelism, _LISTING_TASKS) if self.path.startswith("file:") else 1
+        shares = self.spark.range(tasks, numPartitions=tasks)
+        listed = shares.mapInArrow(partial(_list_files, self.path, tasks), "name string, size bigint")
+        return stage(listed.withColumn("name", _source_name()).where(matches(F.col("name"), pattern)), "manifest")
 
-    def files(self, pattern: str) -> DataFrame:
-        """``name``, ``size`` and ``content`` of the non-empty files that fit a pattern."""
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-        return _named(reader.load(self.path), "content")
-
-    def scan_keys(self) -> DataFrame:
-        """``name`` and ``scan_key`` of the files above ``split_bytes``."""
-        files = _named(self.spark.read.format("binaryFile").load(self.path), scan_key())
-        return files.where(F.col("size") > self.split_bytes).drop("size")
+    def with_sizes(self, names: DataFrame) -> DataFrame:
+        """Add the ``landed_size`` of each ``name``, null if there is no such file. The folder is not listed."""
+        return names.mapInArrow(partial(_find_sizes, self.path), f"{names.schema.toDDL()}, landed_size bigint")
 
-    def empty_files(self, pattern: str) -> DataFrame:
-        """The files that ``files`` leaves out, in the same columns."""
-        empty = self._listing().where((F.col("size") == 0) & matches(F.col("name"), pattern))
-        return empty.withColumn("content", F.lit(b""))
+    def files(self, pattern: str) -> DataFrame:
+        """``name`` and ``content`` of the files that fit a pattern."""
+        return self.read(self.manifest(pattern))
 
     def stream(self, pattern: str, files_per_batch: int = 100_000) -> DataFrame:
         """A stream of the ``name`` and ``size`` of new non-empty files.
@@ -95,14 +97,23 @@ class LandingFolder:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         # By default a file is ignored if it is dated a week before the newest one.
         reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return _named(reader.load(self.path))
+        name = _source_name(basename(F.col("path")))
+        return reader.load(self.path).select(name.alias("name"), F.col("length").alias("size"))
 
-    def read(self, names: DataFrame, first_line_only: bool = False, missing_ok: bool = False) -> DataFrame:
+    def read(self, files: DataFrame, missing_ok: bool = False) -> DataFrame:
         """``name`` and ``content`` of the named files. With ``missing_ok``, an unreadable one gives null."""
-        load = partial(_read_files, self.path, partial(_read_file, first_line_only, missing_ok))
-        # Names are so much smaller than contents that Spark, left alone, would use too few tasks.
-        spread = names.select("name").repartition(self.spark.sparkContext.defaultParallelism)
-        return spread.mapInArrow(load, "name string, content binary")
+        size = F.col("size") if "size" in files.columns else F.lit(0)
+        return self.read_parts(files.select("name", size.alias("length")), _whole_file, missing_ok).drop("length")
+
+    def read_parts(self, parts: DataFrame, read: Callable[..., bytes], missing_ok: bool = False) -> DataFrame:
+        """Add the ``content`` that ``read`` takes from each open file, given the row as a dictionary.
+
+        ``parts`` has a ``name``, and the ``length`` to expect, by which the work is divided into tasks.
+        """
+        work = parts.agg(F.sum(F.col("length") + _OPEN_BYTES)).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
+        load = partial(_read_files, self.path, partial(_read_file, read, missing_ok))
+        return parts.repartition(tasks).mapInArrow(load, f"{parts.schema.toDDL()}, content binary")
 
     def write(self, files: DataFrame) -> DataFrame:
         """Store each ``content`` under its ``name``; return ``name``, ``size`` and ``error``.
@@ -112,25 +123,11 @@ class LandingFolder:
         """
         return stage(self._receipts(files), "receipts")
 
-    def _listing(self) -> DataFrame:
-        one_task = self.spark.range(1, numPartitions=1)
-        listed = one_task.mapInArrow(partial(_list_files, self.path), "name string, size bigint")
-        return listed.withColumn("name", _source_name())
-
     def _receipts(self, files: DataFrame) -> DataFrame:
         store = partial(_write_files, self.path)
         return files.select("name", "content").mapInArrow(store, "name string, size bigint, error string")
 
 
-def scan_key() -> Column:
-    """What identifies the file of a row in a Spark file scan. It is not quite the file's name."""
-    return F.col("_metadata.file_name").alias("scan_key")
-
-
-def _named(files: DataFrame, *columns: Column | str) -> DataFrame:
-    return files.select(_source_name(basename(F.col("path"))).alias("name"), F.col("length").alias("size"), *columns)
-
-
 def _source_name(stored: Column | str = "name") -> Column:
     """Undo the escaping. Any other percent sign, and any plus sign, stands for itself."""
     codes = "|".join(f"{ord(character):02X}" for character in _ESCAPED)
@@ -145,40 +142,63 @@ def _path_of(system: fs.FileSystem, folder: str, name: str) -> str:
     return f"{folder}/{name if is_literal else escaped}"
 
 
-def _list_files(path: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_files(path: str, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for share in (share for batch in batches for share in batch["id"].to_pylist()):
+        files = (file for file in _share_of_files(path, share, tasks) if not file[0].startswith(_UNFINISHED))
+        while part := list(islice(files, _BATCH_FILES)):
+            yield pa.record_batch(list(zip(*part)), names=["name", "size"])
+
+
+def _share_of_files(path: str, share: int, shares: int) -> Iterator[tuple[str, int]]:
+    system, folder = connect(path)
+    if isinstance(system, fs.LocalFileSystem):
+        ours = (entry.path for entry in os.scandir(folder) if zlib.crc32(os.fsencode(entry.name)) % shares == share)
+        entries = map(system.get_file_info, ours)
+    else:
+        entries = system.get_file_info(fs.FileSelector(folder))
+    return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+
+
+def _find_sizes(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = connect(path)
-    entries = system.get_file_info(fs.FileSelector(folder))
-    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(_UNFINISHED)]
-    for start in range(0, len(files), _BATCH_FILES):
-        part = files[start : start + _BATCH_FILES]
-        yield pa.record_batch({"name": [f.base_name for f in part], "size": [f.size for f in part]})
+
+    def size_of(name: str) -> int | None:
+        try:
+            return system.get_file_info(_path_of(system, folder, name)).size
+        except OSError:
+            # Such a name cannot be written either, which is where it is reported.
+            return None
+
+    for batch in batches:
+        yield batch.append_column("landed_size", pa.array(map(size_of, batch["name"].to_pylist()), pa.int64()))
 
 
 def _read_files(path: str, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = connect(path)
     for batch in batches:
         contents, held = [], 0
-        for end, name in enumerate(batch["name"].to_pylist(), start=1):
-            contents.append(read(system, folder, name))
+        for end, part in enumerate(batch.to_pylist(), start=1):
+            contents.append(read(system, folder, part))
             held += len(contents[-1] or b"")
             if held > _BATCH_BYTES or end == batch.num_rows:
-                names = batch["name"][end - len(contents) : end]
-                yield pa.record_batch({"name": names, "content": pa.array(contents, pa.binary())})
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                 contents, held = [], 0
 
 
-def _read_file(first_line: bool, missing_ok: bool, system: fs.FileSystem, folder: str, name: str) -> bytes | None:
+def _read_file(read: Callable, missing_ok: bool, system: fs.FileSystem, folder: str, part: dict) -> bytes | None:
     try:
-        with system.open_input_stream(_path_of(system, folder, name), compression=None) as stream:
-            if first_line:
-                return next((line for line in io.BufferedReader(stream) if line.strip(_BLANK_BYTES)), b"")
-            return stream.read()
+        with system.open_input_file(_path_of(system, folder, part["name"])) as file:
+            return read(file, part)
     except OSError:
         if missing_ok:
             return None
         raise
 
 
+def _whole_file(file: pa.NativeFile, _: dict) -> bytes:
+    return file.read()
+
+
 def _write_files(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = connect(path)
     for batch in batches:

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,8 +11,9 @@ from quartermill.sources.landing import LandingFolder
 from tests.compare import assert_rows, rows_of
 from tests.feeds import put
 
-PIECES = st.sampled_from(["a", "b ", " ", "\t", "\t", "\n", "\n", "\r\n", '"', "\\", "#", ",", "\xe5", "x\xa0"])
-TEXTS = st.lists(PIECES, min_size=1, max_size=25).map("".join)
+ODD_BYTES = ["\x00", "\x1a", "\x1c", "\x85", "\xa0", "\xe5", "x\xa0"]
+PIECES = st.sampled_from(["a", "b ", " ", "\t", "\t", "\n", "\n", "\n", "\r\n", '"', "\\", "#", ",", *ODD_BYTES])
+TEXTS = st.lists(PIECES, max_size=25).map("".join)
 
 
 def parse(name, text):
@@ -26,8 +28,17 @@ def test_files_give_the_same_lines_whole_and_in_parts(spark, tmp_path_factory, t
     folder, files = tmp_path_factory.mktemp("files"), {f"file {number}": text for number, text in enumerate(texts)}
     put(folder, {name: text.encode("latin-1") for name, text in files.items()})
     expected = [line for name, text in files.items() for line in parse(name, text)]
-    for split_bytes in (0, 1_000):
+    for split_bytes in (0, 4, 1_000):
         lines = delimited.read_lines(LandingFolder(spark, str(folder), split_bytes), "*")
         assert_rows(lines.drop("line_no"), expected)
     in_pieces = delimited.spread_lines_of(LandingFolder(spark, str(folder)).files("*"), lines_per_piece=2)
     assert_rows(in_pieces, rows_of(lines))
+
+
+def test_pieces_of_two_versions_of_a_file_are_never_mixed(spark, folder):
+    put(folder, {"file": "header\nold line\n"})
+    landing = LandingFolder(spark, str(folder), split_bytes=4)
+    lines = delimited.read_lines(landing, "*")
+    put(folder, {"file": "header\nanother line\n"})
+    with pytest.raises(Exception, match="replaced while"):
+        lines.collect()

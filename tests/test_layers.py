@@ -1,5 +1,6 @@
 """Bronze, silver and gold. All files, the corrupted ones too, are made up for the tests."""
 
+import json
 import math
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from quartermill.operators.rules import RuleViolation
 from quartermill.plans.layers import bronze, gold, queries, refresh, silver, statements
 from quartermill.plans.layers.publishing import RULE_METRICS
+from quartermill.sources import delimited
 from quartermill.sources.inputs import read_input
 from quartermill.sources.landing import LandingFolder
 from quartermill.sources.warehouse import Warehouse
@@ -98,16 +100,56 @@ def test_each_series_file_is_read_by_its_own_header(spark, warehouse, folder, sp
 
 
 def test_a_large_file_is_read_by_several_tasks(spark, folder):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
     lines = [f"S{n}\t2013\tQ01\t{n}" for n in range(5_000)]
     put(folder, {"pr.data.large": data_file(*lines, end="\r\n"), "pr.data.0": OBSERVATIONS})
-    stored = bronze.load_series(Warehouse.scratch(session), LandingFolder(session, str(folder), split_bytes=10_000))
+    stored = bronze.load_series(Warehouse.scratch(spark), LandingFolder(spark, str(folder), split_bytes=10_000))
     large = stored.where("file_name = 'pr.data.large'")
     assert_rows(large.select("series_id", "value"), [(f"S{n}", str(n)) for n in range(5_000)])
     assert large.select("_metadata.file_name").distinct().count() > 3 and stored.count() == 5_010
 
 
+@pytest.mark.parametrize("split_bytes", [10**6, 16], ids=["whole", "in parts"])
+def test_control_bytes_decide_alike_at_every_size(spark, warehouse, folder, split_bytes):
+    sound = data_file(*["A\t2013\tQ01\t1"] * 3)
+    put(folder, {"pr.data.eof": sound + b"\x1a", "pr.data.nul": sound + b"\0\0\n", "pr.data.nbsp": b"\xa0\n" + sound})
+    bronze.load_series(warehouse, LandingFolder(spark, str(folder), split_bytes))
+    expected = [("pr.data.eof", "refused", 0), ("pr.data.nul", "refused", 0), ("pr.data.nbsp", "loaded", 3)]
+    assert_rows(warehouse.read(bronze.SERIES_LOAD).select("file_name", "state", "row_count"), expected)
+
+
+def test_the_rows_that_are_stored_are_those_that_were_judged(warehouse, landing, folder):
+    put(folder, {"pr.data.0": data_file("A\t2013\tQ01\t1")})
+    load = bronze.series_load(delimited.read_lines(landing, "*"))
+    put(folder, {"pr.data.0": data_file("cut\t20")})
+    assert_rows(load.store(warehouse), [("pr.data.0", "A", "2013", "Q01", "1", None)])
+
+
+def test_a_very_wide_document_loads_beside_others(warehouse, landing, folder):
+    record = {"date": "2013", "value": 1, "extra": {f"k{number}": number for number in range(5_001)}}
+    put(folder, {"population.json": POPULATION, "population.wide.json": json.dumps([{}, [record]])})
+    assert_rows(bronze.load_population(warehouse, landing).select("extra.k5000"), [(None,)] * 6 + [(5_000,)])
+
+
+def test_a_strict_refresh_names_the_rule_and_the_file_and_changes_no_table(spark, warehouse, folder):
+    def refresh_strictly():
+        refresh.refresh(spark, str(folder), warehouse.schema, warehouse.root, ASKED, strict=True)
+
+    put(folder, {"pr.data.0": OBSERVATIONS})
+    with pytest.raises(refresh.RefreshAborted, match="no file has landed for bronze_population"):
+        refresh_strictly()
+    assert not any(map(warehouse.exists, refresh.TABLES))
+
+    put(folder, {"population.json": POPULATION})
+    refresh_strictly()
+    files = [warehouse.read(stored).inputFiles() for stored in refresh.TABLES]
+    put(folder, {"pr.data.0": OBSERVATIONS + b"AAA\t20", "population.json": document(("2013", 1))})
+    with pytest.raises(refresh.RefreshAborted, match=r"has_required_columns, such as pr\.data\.0") as caught:
+        refresh_strictly()
+    assert caught.value.unsound_files == {"bronze_series": 1, "bronze_population": 0}
+    assert [warehouse.read(stored).inputFiles() for stored in refresh.TABLES] == files
+    assert_rows(warehouse.read(gold.BEST_YEAR), BEST_YEARS)
+
+
 def test_documents_keep_every_field_and_numbers_as_written(warehouse, landing, folder):
     record = '{"date": 2013, "value": 1.50, "country": {"id": "\\u00f6", "value": "n"}, "margin": 1e2, "tags": [1.0]}'
     refused = {

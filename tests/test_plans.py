@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales, and that no result would reveal."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quartermill.plans.layers import queries as layers
 from quartermill.plans.quality import queries as quality
 from quartermill.plans.revisions import current, history
 from tests.compare import rows_of
-from tests.feeds import row, table
+from tests.feeds import put, row, table
 
 
 @pytest.fixture
@@ -96,3 +97,35 @@ def test_the_history_of_one_busy_observation_is_shared_by_tasks(strained):
     versions = history.versions(current.usable_rows(table(strained, "series_rows", rows)))
     numbers, tasks = zip(*rows_of(versions.select("version_no", F.spark_partition_id())))
     assert sorted(numbers) == list(range(1, 1_001)) and len(set(tasks)) > 1
+
+
+@pytest.mark.parametrize("through_sql", [False, True], ids=["DataFrames", "SQL"])
+def test_a_series_meets_one_area_in_place_however_large_the_population_is(spark, data_dir, plan_of, through_sql):
+    session, folder = spark.newSession(), str(Path(data_dir).with_name("sf0.1"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    clean = layers.clean_series(session, folder), layers.clean_population(session, folder)
+    if through_sql:
+        plan = plan_of(layers.sql_series_population(session, folder))
+    else:
+        plan = plan_of(gold.series_with_population(*clean, "PRS900000002", "Q01", "XX"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_the_history_parses_its_input_once(strained, plan_of):
+    reads = strained.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    raw = table(strained, "series_rows", [row("A", 2020, "Q01", number % 2) for number in range(100)])
+    versions = history.versions(current.usable_rows(raw.mapInArrow(counted, raw.schema)))
+    assert len(nodes(plan_of(versions), "Scan parquet")) <= 5
+    assert (len(rows_of(versions)), reads.value) == (100, 100)
+
+
+def test_several_tasks_share_the_listing(landing, folder):
+    put(folder, {f"file {number}": "" for number in range(400)})
+    shares = [count for _, count in rows_of(landing.manifest().groupBy("_metadata.file_name").count())]
+    assert sum(shares) == 400 and max(shares) < 300
