@@ -30,9 +30,3 @@ def period_of(quarter: Column) -> Column:
 def year_and_period(quarter: Column) -> tuple[Column, Column]:
     """A quarter number as the columns ``year`` and ``period``."""
     return year_of(quarter).alias("year"), period_of(quarter).alias("period")
-
-
-def decade_of(year: Column) -> Column:
-    """The partition of a table that is kept by year. Implausible years share the two outermost ones."""
-    first, last = PLAUSIBLE_YEARS
-    return (F.floor(F.least(F.greatest(year, F.lit(first - 10)), F.lit(last + 10)) / 10) * 10).cast("int")

@@ -4,16 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quartermill.functions.quarters import decade_of
 from quartermill.plans.layers import gold, silver
 from quartermill.plans.layers.gold import STANDARD, Questions
+from quartermill.sources.batches import MergedTable
+from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
-from quartermill.streaming.runner import computed_once, start
+from quartermill.streaming.runner import start
 
-FIGURES = Table("streamed_population", "The latest population per area and year in the range", silver.CLEAN)
+FIGURES = MergedTable.of(
+    Table("streamed_population", "The latest population per area and year in the range", silver.CLEAN),
+    keys=["area_code", "year"],
+    order=["fetched_at", "population"],
+)
 RANGE_STATS = Table("streamed_range_stats", "Population statistics over the latest figures", gold.ANSWER)
-TOTALS = Table("streamed_yearly_totals", "The sum of quarterly values per series and year", gold.ANSWER, "decade")
-BEST_YEAR = Table("streamed_best_year", "Each series' best year over all rows so far", gold.ANSWER)
+TOTALS = MergedTable.of(
+    Table("streamed_yearly_totals", "The sum of quarterly values per series and year", gold.ANSWER),
+    keys=["series_id", "year"],
+)
+BEST_YEAR = MergedTable.of(
+    Table("streamed_best_year", "Each series' best year over all rows so far", gold.ANSWER), keys=["series_id"]
+)
 
 
 def start_range_stats(
@@ -21,8 +31,9 @@ def start_range_stats(
 ) -> StreamingQuery:
     """Keep ``RANGE_STATS`` current. A newer figure replaces an older one; a late older one does nothing."""
 
-    def update(batch: DataFrame, _: int) -> None:
-        figures = warehouse.keep_latest(FIGURES, batch, ["area_code", "year"], ["fetched_at", "population"])
+    def update(batch: DataFrame, batch_id: int) -> None:
+        FIGURES.merge(warehouse, batch, batch_id)
+        figures = warehouse.read(FIGURES)
         warehouse.replace(RANGE_STATS, figures.agg(F.count("*").alias("figure_count"), *gold.population_moments()))
 
     in_range = silver.clean_population(raw).where(gold.in_years(asked.first_year, asked.last_year))
@@ -39,11 +50,9 @@ def start_best_years(
     series whose totals changed are ranked again over all their years.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
-        changed = computed_once(batch).withColumn("decade", decade_of(F.col("year")))
-        totals = warehouse.upsert(TOTALS, changed, ["series_id", "year"])
-        touched = totals.join(changed.select("series_id").distinct(), "series_id", "left_semi")
-        warehouse.upsert(BEST_YEAR, gold.leading_years(touched), ["series_id"])
+    def update(changed_totals: DataFrame, batch_id: int) -> None:
+        touched = stage(TOTALS.merge(warehouse, changed_totals, batch_id).select("series_id").distinct(), "touched")
+        BEST_YEAR.merge(warehouse, gold.leading_years(TOTALS.rows_of(warehouse, touched)), batch_id)
 
     running_totals = gold.yearly_totals(silver.clean_series(raw), asked.periods)
     return start(warehouse, BEST_YEAR, running_totals, update, "update", every)

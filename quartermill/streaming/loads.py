@@ -9,16 +9,17 @@ from quartermill.operators.relational import upsert
 from quartermill.plans.analytics.population import with_area_population
 from quartermill.plans.layers import bronze, gold, silver
 from quartermill.sources import delimited
+from quartermill.sources.batches import BatchedTable
 from quartermill.sources.inputs import LINE
 from quartermill.sources.landing import LandingFolder
 from quartermill.sources.scratch import stage
-from quartermill.sources.warehouse import Table, Warehouse
-from quartermill.streaming.runner import BATCH, append_batch, computed_once, start
+from quartermill.sources.warehouse import Warehouse
+from quartermill.streaming.runner import computed_once, start
 
-RAW_ROWS = Table("streamed_bronze_series", "Lines of series files, loaded as the files land", bronze.RAW, BATCH)
-RAW_FILES = Table("streamed_series_files", "Which streamed files were loaded or refused", partition_by=BATCH)
-CLEAN_ROWS = Table("streamed_silver_series", "Clean series rows, each delivered line once", silver.CLEAN, BATCH)
-ENRICHED = Table("streamed_series_population", "Observations with their area's population", gold.ANSWER, BATCH)
+RAW_ROWS = BatchedTable("streamed_bronze_series", "Lines of series files, loaded as the files land", bronze.RAW)
+RAW_FILES = BatchedTable("streamed_series_files", "Which streamed files were loaded or refused")
+CLEAN_ROWS = BatchedTable("streamed_silver_series", "Clean series rows, each delivered line once", silver.CLEAN)
+ENRICHED = BatchedTable("streamed_series_population", "Observations with their area's population", gold.ANSWER)
 
 
 def start_file_load(
@@ -27,12 +28,17 @@ def start_file_load(
     """Load each series file into ``RAW_ROWS`` once, when it appears. A refused file stops nothing."""
 
     def load(files: DataFrame, batch_id: int) -> None:
-        lines = delimited.read_listed_lines(landing, computed_once(files.distinct()))
-        report = append_batch(warehouse, RAW_FILES, bronze.judge_series_files(lines), batch_id)
-        rows = bronze.accepted_series_rows(lines, report, bronze.column_names(report))
-        append_batch(warehouse, RAW_ROWS, rows, batch_id)
+        judged = bronze.series_load(delimited.read_listed_lines(landing, computed_once(files.distinct())))
+        RAW_FILES.add(warehouse, judged.report, batch_id)
+        RAW_ROWS.add(warehouse, judged.rows, batch_id)
 
-    return start(warehouse, RAW_ROWS, landing.stream(pattern), load, every=every)
+    # By default Spark would look up each new file in a task of its own, and pass on only 32 names per task.
+    listing_tasks = 4 * warehouse.spark.sparkContext.defaultParallelism
+    small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return start(warehouse, RAW_ROWS, landing.stream(pattern), load, every=every, settings=small_files)
 
 
 def file_states(warehouse: Warehouse, landing: LandingFolder, pattern: str = DATA_FILES) -> DataFrame:
@@ -41,10 +47,10 @@ def file_states(warehouse: Warehouse, landing: LandingFolder, pattern: str = DAT
     Spark's file source yields nothing for an empty file. There is nothing to load, so it counts as loaded.
     """
     columns = ["file_name", "state", "row_count"]
-    empty = landing.empty_files(pattern).select("name", F.lit("loaded"), F.lit(0).cast("bigint")).toDF(*columns)
+    empty = landing.manifest(pattern).where(F.col("size") == 0).select("name", F.lit("loaded"), "size").toDF(*columns)
     if not warehouse.exists(RAW_FILES):
         return empty
-    return upsert(empty, warehouse.read(RAW_FILES).select(*columns), ["file_name"])
+    return upsert(empty, RAW_FILES.read(warehouse).select(*columns), ["file_name"])
 
 
 def start_cleaning(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -59,9 +65,9 @@ def start_cleaning(warehouse: Warehouse, raw: DataFrame, every: str | None = Non
         if warehouse.exists(CLEAN_ROWS):
             deliveries = stage(batch.select("delivery_id").distinct(), "deliveries")
             in_range = F.col("delivery_id").between(*deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first())
-            earlier = warehouse.read(CLEAN_ROWS).where((F.col(BATCH) < batch_id) & in_range)
+            earlier = CLEAN_ROWS.read(warehouse, before=batch_id).where(in_range)
             lines = lines.join(earlier.join(deliveries, "delivery_id", "left_semi"), list(LINE), "left_anti")
-        append_batch(warehouse, CLEAN_ROWS, lines, batch_id)
+        CLEAN_ROWS.add(warehouse, lines, batch_id)
 
     clean = silver.clean_series(raw).select(*LINE, *bronze.SERIES_COLUMNS)
     return start(warehouse, CLEAN_ROWS, clean, append_new_lines, every=every)
@@ -79,7 +85,7 @@ def start_enrichment(
     figures = stage(figures, "figures")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, ENRICHED, with_area_population(batch, catalog, figures), batch_id)
+        ENRICHED.add(warehouse, with_area_population(batch, catalog, figures), batch_id)
 
     rows = silver.clean_series(raw).where(F.col("period") == period)
     rows = rows.select("delivery_id", "series_id", "year", F.col("value").alias("productivity_value"))

@@ -5,31 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.operators.ordered import OrderedGroups
-from quartermill.operators.relational import upsert
+from quartermill.operators.skew import lookup
 from quartermill.plans.quality.deliveries import with_rule_outcomes
 from quartermill.plans.revisions.current import KEY, usable_rows
 from quartermill.plans.revisions.history import first_and_last
 from quartermill.sources import documents
+from quartermill.sources.batches import BatchedTable, MergedTable
 from quartermill.sources.documents import CALL_ORDER
+from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
-from quartermill.streaming.runner import BATCH, append_batch, computed_once, start
+from quartermill.streaming.runner import start
 
-ALERTS = Table("revision_alerts", "Observations whose value has moved since it was first published")
+ALERTS = MergedTable.of(
+    Table("revision_alerts", "Observations whose value has moved since it was first published"),
+    keys=KEY,
+    shown="original_value != current_value",
+)
 DAILY_QUALITY = Table("daily_quality", "Rows, rule violations and late arrivals per day of publication")
-DIGESTS = Table("response_digests", "A digest of every valid service response", partition_by=BATCH)
-CHANGE_LOG = Table("document_changes", "The service responses that changed their document")
+DIGESTS = BatchedTable("response_digests", "A digest of every valid service response")
+CHANGE_LOG = MergedTable.of(
+    Table("document_changes", "The service responses that changed their document"), keys=["name", "version_no"]
+)
 
 
 def start_revision_alerts(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``ALERTS`` current. An alert is withdrawn when its observation returns to the first value."""
 
-    def renew(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return upsert(stored, changed, KEY).where(F.col("original_value") != F.col("current_value"))
-
-    def update(batch: DataFrame, _: int) -> None:
-        warehouse.merge(ALERTS, computed_once(batch), renew)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        ALERTS.merge(warehouse, batch.where("has_moved").drop("has_moved"), batch_id)
 
-    return start(warehouse, ALERTS, first_and_last(usable_rows(raw)), update, "update", every)
+    observations = first_and_last(usable_rows(raw), has_moved=F.min("value") != F.max("value"))
+    return start(warehouse, ALERTS, observations, update, "update", every)
 
 
 def start_daily_quality(
@@ -55,16 +61,17 @@ def start_change_log(warehouse: Warehouse, responses: DataFrame, every: str | No
     """Keep ``CHANGE_LOG`` current.
 
     A late response can fall between two others and make or unmake a change. So the digests of all
-    responses are kept, and the log is rebuilt from them for the names in each batch.
+    responses are kept, and each name's log is renewed from the batch's earliest call on. A further
+    response never lowers the number of versions, so no row of the log has to be removed.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        names = append_batch(warehouse, DIGESTS, batch, batch_id).select("name").distinct()
-        calls = warehouse.read(DIGESTS).drop(BATCH).join(names, "name", "left_semi")
+        names = DIGESTS.add(warehouse, batch, batch_id).groupBy("name").agg(F.min("fetched_at").alias("since"))
+        calls = lookup(DIGESTS.read(warehouse), stage(names, "names"), ["name"], "inner")
         changes = OrderedGroups.of(calls, ["name"], CALL_ORDER, has_copies=True).changes_of("digest")
-        numbered = changes.with_position("version_no").rows()
-        log = numbered.select("name", F.col("version_no").cast("int"), "response_id", "fetched_at")
-        warehouse.upsert(CHANGE_LOG, log, ["name"])
+        renewed = changes.with_position("version_no").rows().where(F.col("fetched_at") >= F.col("since"))
+        log = renewed.select("name", F.col("version_no").cast("int"), "response_id", "fetched_at")
+        CHANGE_LOG.merge(warehouse, log, batch_id)
 
     valid = documents.with_document(responses).dropna(subset="document")
     digests = valid.select("name", *CALL_ORDER, F.sha2("document", 256).alias("digest"))

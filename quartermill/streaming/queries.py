@@ -6,7 +6,6 @@ from quartermill.plans.analytics.queries import areas_and_figures
 from quartermill.sources.inputs import restore_landing, stream_input
 from quartermill.sources.warehouse import Warehouse
 from quartermill.streaming import answers, loads, monitors
-from quartermill.streaming.runner import BATCH
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +19,14 @@ def stream_silver_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw series rows continuously, and drop lines that were delivered twice."""
     warehouse = Warehouse.scratch(spark)
     loads.start_cleaning(warehouse, stream_input(spark, data_dir, "series_rows")).awaitTermination()
-    return warehouse.read(loads.CLEAN_ROWS).drop(BATCH)
+    return loads.CLEAN_ROWS.read(warehouse)
 
 
 def stream_series_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add its area's population to each first-quarter observation as it arrives."""
     warehouse, raw = Warehouse.scratch(spark), stream_input(spark, data_dir, "series_rows")
     loads.start_enrichment(warehouse, raw, *areas_and_figures(spark, data_dir)).awaitTermination()
-    return warehouse.read(loads.ENRICHED).drop("area_code", BATCH)
+    return loads.ENRICHED.read(warehouse).drop("area_code")
 
 
 def stream_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,16 @@
 """Starting a stream whose batches update warehouse tables."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.session import supply_settings
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
-BATCH = "batch_id"
-
 # State grows with the number of keys, so it is kept on disk instead of on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,11 +29,13 @@ def start(
     apply_batch: Callable[[DataFrame, int], object],
     mode: str = "append",
     every: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Run ``apply_batch`` on each batch, with the checkpoint kept beside the ``table`` it maintains.
 
     Spark offers the last batch again after a stop, so applying a batch twice must change nothing.
-    With ``every``, such as ``"5 minutes"``, the query keeps running.
+    With ``every``, such as ``"5 minutes"``, the query keeps running. ``settings`` hold for this query
+    alone, and only where the session has none of its own.
     """
     writer = (
         stream.writeStream.outputMode(mode)
@@ -44,16 +43,10 @@ def start(
         .foreachBatch(apply_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _settings_lock, _state_on_disk(stream.sparkSession):
+    with _settings_lock, _supplied(stream.sparkSession, {**_STATE_SETTINGS, **(settings or {})}):
         return writer.start()
 
 
-def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch to a table partitioned by ``BATCH``; a repeated batch replaces itself. Return its rows."""
-    stored = warehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id)), clear=[batch_id])
-    return stored.where(F.col(BATCH) == batch_id).drop(BATCH)
-
-
 def computed_once(batch: DataFrame) -> DataFrame:
     """Store a batch that is read several times, so that its state updates are not repeated.
 
@@ -63,9 +56,9 @@ def computed_once(batch: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks. A query copies the settings when it starts."""
-    supplied = supply_settings(spark, _STATE_SETTINGS)
+def _supplied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks. A query copies the settings when it starts."""
+    supplied = supply_settings(spark, settings)
     try:
         yield
     finally:

@@ -64,7 +64,7 @@ def feed_in_parts(spark, data_dir, folder, job):
     catch_up()
     feeds.add_part(folder, source, rows[1::3])
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        catch_up(fatal=table)
+        catch_up(fatal=getattr(table, "changes", table))
     feeds.add_part(folder, source, rows[2::3])
     catch_up()
     feeds.add_part(folder, source, [])
@@ -109,6 +109,18 @@ def test_each_landed_file_is_loaded_once(spark, folder, tmp_path):
     assert_rows(stored, [("A", None)] * 9 + [("C", "x")] + [("D", None)] * 8)
 
 
+def test_a_very_wide_file_does_not_stop_the_stream_or_change_the_session(spark, warehouse, folder):
+    settings = spark.conf.getAll
+    landing, names = LandingFolder(spark, str(folder)), [f"c{number}" for number in range(5_000)]
+    wide = data_file("\t".join(["W\t2013\tQ01", *names]), header="\t".join(["series_id\tyear\tperiod", *names]))
+    put(folder, {"pr.data.wide": wide, "pr.data.0": data_file("A\t2013\tQ01\t1")})
+    loads.start_file_load(warehouse, landing).awaitTermination()
+    put(folder, {"pr.data.later": data_file("B\t2013\tQ01\t1")})
+    loads.start_file_load(warehouse, landing).awaitTermination()
+    assert_rows(warehouse.read(loads.RAW_ROWS).select("series_id", "c4999"), [("A", None), ("B", None), ("W", "c4999")])
+    assert spark.conf.getAll == settings
+
+
 def test_late_rows_can_withdraw_an_alert_and_a_lead(spark, warehouse, tmp_path):
     def deliver(*rows):
         feeds.add_part(tmp_path, "series_rows", list(rows))
