@@ -8,8 +8,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import once
-from quartermill.functions.files import LISTED_PREFIX, basename
+from quartermill.functions.columns import named_struct, once
+from quartermill.functions.files import DATA_FILES, LISTED_PREFIX, basename, matches
 from quartermill.functions.links import decode_entities, hrefs
 from quartermill.functions.text import decode_latin1
 from quartermill.operators.skew import lookup
@@ -31,11 +31,11 @@ def listed_links(pages: DataFrame, prefix: str = LISTED_PREFIX) -> DataFrame:
     def may_match(href: Column) -> Column:
         return href.contains("&") | basename(href).startswith(prefix)
 
-    targets = decode_entities(F.filter(hrefs(F.col("html")), may_match))
     names = F.filter(F.transform("targets", basename), lambda name: name.startswith(prefix))
     links = (
         pages.where(F.col("html").isNotNull())
-        .select("url", once(targets=targets))
+        .select("url", once(hrefs=F.filter(hrefs(F.col("html")), may_match)))
+        .select("url", once(targets=decode_entities(F.col("hrefs"))))
         .select("url", F.posexplode(names).alias("position", "name"))
     )
     link_no = (F.col("position") + 1).alias("link_no")
@@ -67,20 +67,42 @@ def sync_files(landing: LandingFolder, pages: DataFrame, remote: DataFrame) -> D
     Returns each listed ``name`` with its ``status`` (downloaded, skipped or failed) and ``bytes_after``.
     A failed file keeps its landed copy, and no file is ever removed.
     """
-    listed = listed_links(pages).select("name").distinct()
-    announced = listed.join(remote.select("name", "size"), "name", "left")
-    plan = stage(_compare_sizes(announced, landing.manifest()), "downloads")
+    return land_files(landing, plan_files(landing, pages, remote), remote).select("name", "status", "bytes_after")
+
+
+def plan_files(landing: LandingFolder, pages: DataFrame, remote: DataFrame) -> DataFrame:
+    """The first half of ``sync_files``, which changes nothing: each listed name with the ``reason`` to fetch it."""
+    served = remote.select("name", F.col("size").alias("remote_size"), F.lit(True).alias("is_served"))
+    announced = listed_links(pages).select("name").distinct().join(served, "name", "left")
+    return stage(landing.with_sizes(announced).withColumn("reason", _reason_to_fetch()), "downloads")
+
 
+def land_files(landing: LandingFolder, plan: DataFrame, remote: DataFrame) -> DataFrame:
+    """The second half. Its report also has ``was_landed``, and for a failed file its ``failure``."""
     wanted = plan.where(F.col("reason").isNotNull())
     receipts = landing.write(remote.where(F.col("content").isNotNull()).join(wanted, "name", "left_semi"))
-    written = receipts.where(F.col("error").isNull()).select("name", F.col("size").alias("fetched_size"))
-    report = plan.join(written, "name", "left").select(
-        "name", _status().alias("status"), F.coalesce("fetched_size", "landed_size").alias("bytes_after")
+    receipts = receipts.withColumn("fetched_size", F.when(F.col("error").isNull(), F.col("size")))
+    cause = (
+        F.when(F.col("error").isNotNull(), failure("write_failed", F.col("error")))
+        .when(F.col("is_served"), failure("download_failed", "the server sent no content"))
+        .otherwise(failure("dead_link", "a page lists the file, but the server does not have it"))
+    )
+    report = plan.join(receipts, "name", "left").select(
+        "name",
+        _status().alias("status"),
+        F.coalesce("fetched_size", "landed_size").alias("bytes_after"),
+        F.col("landed_size").isNotNull().alias("was_landed"),
+        F.when(_status() == "failed", cause).alias("failure"),
     )
     log_statuses("files", report)
     return report
 
 
+def failure(reason: str, detail: Column | str) -> Column:
+    """Why something was not mirrored: a ``reason`` for programs and a ``detail`` for people."""
+    return named_struct(reason=F.lit(reason), detail=F.lit(detail))
+
+
 def summarize_by_directory(pages: DataFrame, remote: DataFrame, manifest: DataFrame) -> DataFrame:
     """For each listing page, how many of its files a run would download, skip and fail on."""
     answers = remote.select("name", "size", F.octet_length("content").alias("fetched_size"))
@@ -96,11 +118,17 @@ def summarize_by_directory(pages: DataFrame, remote: DataFrame, manifest: DataFr
     return pages.select("url").join(counts, "url", "left").fillna(0)
 
 
-def withdrawn_files(pages: DataFrame, manifest: DataFrame, prefix: str = LISTED_PREFIX) -> DataFrame:
-    """The landed server files that no page lists. The mirror keeps them, so they still feed every refresh."""
-    return manifest.where(F.col("name").startswith(prefix)).join(
-        listed_links(pages, prefix).select("name").distinct(), "name", "left_anti"
-    )
+def withdrawn_files(pages: DataFrame, remote: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The landed data files that no fetched page lists. The mirror keeps them, so every refresh still reads them.
+
+    Any page that could not be fetched may list any of them, so they are ``confirmed`` only if there is none.
+    ``still_served`` says whether the server answers for the name all the same.
+    """
+    listed = listed_links(pages).select("name").distinct()
+    unlisted = manifest.where(matches(F.col("name"), DATA_FILES)).join(listed, "name", "left_anti")
+    unlisted = unlisted.withColumn("confirmed", F.lit(pages.where(F.col("html").isNull()).isEmpty()))
+    served = remote.select("name", F.lit(True).alias("still_served"))
+    return unlisted.join(served, "name", "left").fillna({"still_served": False})
 
 
 def status_counts(report: DataFrame) -> dict[str, int]:
@@ -109,8 +137,12 @@ def status_counts(report: DataFrame) -> dict[str, int]:
 
 
 def log_statuses(what: str, report: DataFrame) -> None:
+    """Log the counts of a sync report, and each reason for a failure with one of its messages."""
     if log.isEnabledFor(logging.INFO):
         log.info("%s: %s", what, ", ".join(f"{count} {name}" for name, count in status_counts(report).items()))
+        reasons = report.select("failure.*").dropna().groupBy("reason").agg(F.count("*"), F.max("detail"))
+        for reason, count, detail in reasons.collect():
+            log.info("%s: %d failed with %s (%s)", what, count, reason, detail)
 
 
 def as_text(remote: DataFrame) -> DataFrame:
@@ -130,14 +162,18 @@ def as_text(remote: DataFrame) -> DataFrame:
 
 
 def _compare_sizes(remote: DataFrame, manifest: DataFrame) -> DataFrame:
+    landed = manifest.select("name", F.col("size").alias("landed_size"))
+    compared = remote.withColumnRenamed("size", "remote_size").join(landed, "name", "left")
+    return compared.withColumn("reason", _reason_to_fetch())
+
+
+def _reason_to_fetch() -> Column:
     remote_size, landed_size = F.col("remote_size"), F.col("landed_size")
-    reason = (
+    return (
         F.when(landed_size.isNull(), "new")
         .when(remote_size.isNull(), "size_unknown")
         .when(remote_size != landed_size, "size_differs")
     )
-    landed = manifest.select("name", F.col("size").alias("landed_size"))
-    return remote.withColumnRenamed("size", "remote_size").join(landed, "name", "left").withColumn("reason", reason)
 
 
 def _status() -> Column:

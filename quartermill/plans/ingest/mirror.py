@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.sources.scratch import stage
-from quartermill.sources.warehouse import Table, Warehouse
+from quartermill.sources.warehouse import Table, View, Warehouse
 
-MIRROR = Table("file_mirror", "The latest fetched content of every source file")
 CONTENTS = Table("file_contents", "Every content that a mirrored file has had", partition_by="generation")
 INDEX = Table("file_index", "Size, digest and generation of every mirrored file's current content")
+MIRROR = View(
+    "file_mirror",
+    "The latest fetched content of every source file",
+    query="SELECT name, content FROM {contents} LEFT SEMI JOIN {index} USING (name, generation)",
+    tables={"contents": CONTENTS, "index": INDEX},
+)
 
 
 def with_digests(files: DataFrame) -> DataFrame:
@@ -63,16 +68,10 @@ def apply_changes(warehouse: Warehouse, remote: DataFrame) -> DataFrame:
     return compared.select("name", action.alias("action"), "size", "sha256")
 
 
-def mirror_view(warehouse: Warehouse) -> DataFrame:
-    """Define and read ``MIRROR``: the ``name`` and current ``content`` of every mirrored file."""
-    query = "SELECT name, content FROM {contents} LEFT SEMI JOIN {index} USING (name, generation)"
-    return warehouse.view(MIRROR, query, contents=CONTENTS, index=INDEX)
-
-
 def _add_generation(warehouse: Warehouse, files: DataFrame, generation: int) -> DataFrame:
     # A merge that stopped may have left contents under this number; no index entry refers to them.
     numbered = files.withColumn("generation", F.lit(generation))
     contents = warehouse.replace_partitions(CONTENTS, numbered, clear=[generation])
     index = warehouse.upsert(INDEX, contents.where(F.col("generation") == generation).drop("content"), ["name"])
-    mirror_view(warehouse)
+    warehouse.define(MIRROR)
     return index

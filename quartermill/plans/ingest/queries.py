@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.plans.ingest import files, inventory, mirror, responses
-from quartermill.plans.ingest.run import ingest
+from quartermill.plans.ingest.run import FAILURE_LOG, ingest
 from quartermill.sources.inputs import read_input, restore_landing
-from quartermill.sources.warehouse import Warehouse
+from quartermill.sources.warehouse import LOAD, Warehouse
 
 
 def discover_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the landed files that the server no longer lists, but that every refresh still loads."""
-    return files.withdrawn_files(read_input(spark, data_dir, "listing_pages"), landed_sizes(spark, data_dir))
+    """Find the landed data files that the server no longer lists, but that every refresh still reads."""
+    return files.withdrawn_files(*file_server(spark, data_dir), landed_sizes(spark, data_dir))
 
 
 def sync_api_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,13 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, restore_landing(spark, data_dir).path, *file_server(spark, data_dir), calls)
 
 
+def ingest_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror both sources, and log why each page, file or document failed and whether an old copy stays in use."""
+    warehouse, calls = Warehouse.scratch(spark), read_input(spark, data_dir, "api_responses")
+    ingest(spark, restore_landing(spark, data_dir).path, *file_server(spark, data_dir), calls, log_to=warehouse)
+    return warehouse.read(FAILURE_LOG).drop(LOAD)
+
+
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing folder in name order, with each file's size and source."""
     return inventory.inventory(restore_landing(spark, data_dir).manifest())

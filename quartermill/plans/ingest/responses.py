@@ -9,7 +9,7 @@ from quartermill.functions.text import decode_utf8
 from quartermill.operators import records
 from quartermill.operators.relational import latest
 from quartermill.operators.skew import lookup
-from quartermill.plans.ingest.files import log_statuses
+from quartermill.plans.ingest.files import failure, log_statuses
 from quartermill.sources import documents
 from quartermill.sources.documents import CALL_ORDER
 from quartermill.sources.landing import LandingFolder
@@ -25,31 +25,54 @@ def sync_documents(landing: LandingFolder, responses: DataFrame) -> DataFrame:
     Returns ``name``, ``response_id``, ``status`` (downloaded, skipped or failed) and ``record_count``.
     If the last call failed the landed copy stays; an earlier response does not stand in for it.
     """
+    report = land_documents(landing, plan_documents(landing, responses))
+    return report.select("name", "response_id", "status", "record_count")
+
+
+def plan_documents(landing: LandingFolder, responses: DataFrame) -> DataFrame:
+    """The first half of ``sync_documents``, which changes nothing: each name with the ``content`` to land, if any."""
     # The last calls are chosen without their bodies, so superseded bodies are never sorted or parsed.
-    calls = latest(responses.select("name", *CALL_ORDER), ["name"], CALL_ORDER)
+    calls = stage(latest(responses.select("name", *CALL_ORDER), ["name"], CALL_ORDER), "calls")
     answers = documents.with_document(responses.join(calls, "response_id", "left_semi"))
     landed = landing.read(calls, missing_ok=True).select(
-        "name", F.sha2(normal_form(decode_utf8(F.col("content"))), 256).alias("landed_digest")
+        "name",
+        F.col("content").isNotNull().alias("was_landed"),
+        F.sha2(normal_form(decode_utf8(F.col("content"))), 256).alias("landed_digest"),
     )
     document = F.col("document")
     unchanged = F.sha2(document, 256) == F.col("landed_digest")
     plan = answers.join(landed, "name", "left").select(
         "name",
         "response_id",
+        F.col("status").alias("http_status"),
+        "was_landed",
         documents.record_count(document).alias("record_count"),
         unchanged.alias("unchanged"),
         F.when(unchanged, None).otherwise(document.cast("binary")).alias("content"),
     )
-    plan = stage(plan, "documents")
+    return stage(plan, "documents")
 
+
+def land_documents(landing: LandingFolder, plan: DataFrame) -> DataFrame:
+    """The second half. Its report also has ``http_status``, ``was_landed``, and for a failed name its ``failure``."""
     receipts = landing.write(plan.where(F.col("content").isNotNull()))
-    written = receipts.select("name", F.col("error").isNull().alias("written"))
+    written = receipts.select("name", "error", F.col("error").isNull().alias("written"))
     status = F.when(F.col("unchanged"), "skipped").when(F.col("written"), "downloaded").otherwise("failed")
+    http_status = F.col("http_status")
+    cause = (
+        F.when(F.col("error").isNotNull(), failure("write_failed", F.col("error")))
+        .when(http_status.isNull(), failure("no_answer", "the service did not answer"))
+        .when(http_status >= 400, failure("http_error", F.format_string("the service answered %s", http_status)))
+        .otherwise(failure("not_json", "the body is missing or is not valid JSON"))
+    )
     report = plan.join(written, "name", "left").select(
         "name",
         "response_id",
         status.alias("status"),
         F.when(status != "failed", F.col("record_count")).alias("record_count"),
+        "http_status",
+        "was_landed",
+        F.when(status == "failed", cause).alias("failure"),
     )
     log_statuses("documents", report)
     return report

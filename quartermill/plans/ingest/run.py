@@ -1,20 +1,29 @@
 """The whole ingestion from one entry point."""
 
 import logging
+from collections.abc import Callable
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.files import source_label
 from quartermill.operators.relational import union_all
-from quartermill.plans.ingest.files import fetch_listed_files, sync_files
+from quartermill.plans.ingest.files import failure, fetch_listed_files, land_files, plan_files
 from quartermill.plans.ingest.inventory import totals
-from quartermill.plans.ingest.responses import sync_documents
+from quartermill.plans.ingest.responses import land_documents, plan_documents
+from quartermill.session import run_together
 from quartermill.sources.landing import LandingFolder
+from quartermill.sources.warehouse import Table, Warehouse
 from quartermill.sources.web import Client
 
 log = logging.getLogger(__name__)
 
+FAILURE_LOG = Table("ingest_failures", "Why each page, file and document failed, by ingestion run")
+
+_SERVER, _SERVICE = "file server", "population service"
+
 
 class IngestionIncomplete(Exception):
     """A whole source could not be mirrored. ``outcomes`` describes the folder after the rest was done."""
@@ -26,55 +35,95 @@ class IngestionIncomplete(Exception):
 
 
 def ingest(
-    spark: SparkSession, landing_path: str, pages: DataFrame, remote: DataFrame, responses: DataFrame
+    spark: SparkSession,
+    landing_path: str,
+    pages: DataFrame,
+    remote: DataFrame,
+    responses: DataFrame,
+    log_to: Warehouse | None = None,
 ) -> DataFrame:
     """Mirror both sources into one folder, then list it to verify what lies there.
 
     Returns each file's ``name``, ``source`` and ``outcome``: added, replaced, skipped, failed (the old
     copy was kept) or untouched. A source that fails does not stop the other; ``IngestionIncomplete`` is
     raised at the end. A run that stopped can be started again and ends with the same files.
+    With ``log_to``, every failure is added to ``FAILURE_LOG`` there, under the time of the run.
     """
     landing = LandingFolder.create(spark, landing_path)
-    before = landing.manifest()
-    sources = {
-        "file server": lambda: sync_files(landing, pages, remote),
-        "population service": lambda: sync_documents(landing, responses),
-    }
-    reports, failures = [], {}
-    for source, sync in sources.items():
+    failures = {}
+
+    def attempt(source: str, step: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame | None:
         try:
-            reports.append(sync())
+            return None if source in failures else step(landing, *inputs)
         except Exception as error:
             log.exception("could not mirror the %s", source)
             failures[source] = error
+            return None
+
+    file_plan, document_plan = run_together(
+        spark,
+        partial(attempt, _SERVER, plan_files, pages, remote),
+        partial(attempt, _SERVICE, plan_documents, responses),
+    )
+    # The writes keep their order, so a name that both sources have always ends up as the document.
+    reports = {
+        "file": attempt(_SERVER, land_files, file_plan, remote),
+        "document": attempt(_SERVICE, land_documents, document_plan),
+    }
+    reports = {kind: report for kind, report in reports.items() if report is not None}
+    if log_to and reports:
+        log_to.append(FAILURE_LOG, _failure_log(pages, reports), datetime.now(timezone.utc).isoformat())
 
     after = landing.manifest()
     found = totals(after).first()
     log.info("%s holds %d files, %.2f MB", landing.path, found.file_count, found.total_mb)
-    outcomes = _outcomes(before, after, reports)
+    outcomes = _outcomes(after, reports)
     if failures:
         raise IngestionIncomplete(failures, outcomes)
     return outcomes
 
 
 def ingest_from_web(
-    spark: SparkSession, landing_path: str, client: Client, directories: DataFrame, calls: DataFrame
+    spark: SparkSession,
+    landing_path: str,
+    client: Client,
+    directories: DataFrame,
+    calls: DataFrame,
+    log_to: Warehouse | None = None,
 ) -> DataFrame:
     """``ingest`` straight from the sources: ``directories`` has a ``url``, ``calls`` a ``name`` and ``url``."""
     pages = client.pages(directories)
     remote = fetch_listed_files(client, pages, LandingFolder.create(spark, landing_path).manifest())
-    return ingest(spark, landing_path, pages, remote, client.responses(calls))
+    return ingest(spark, landing_path, pages, remote, client.responses(calls), log_to)
+
+
+def _failure_log(pages: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    if "file" in reports:
+        missed = F.when(F.col("html").isNull(), failure("no_listing", "the directory page could not be fetched"))
+        pages = pages.select(F.col("url").alias("name"), F.lit(False).alias("was_landed"), missed.alias("failure"))
+        reports = {"page": pages, **reports}
+    return union_all(
+        report.where(F.col("failure").isNotNull()).select(
+            F.lit(kind).alias("kind"),
+            "name",
+            "failure.reason",
+            F.col("http_status") if kind == "document" else F.lit(None).cast("int").alias("http_status"),
+            F.col("was_landed").alias("old_copy_kept"),
+            "failure.detail",
+        )
+        for kind, report in reports.items()
+    )
 
 
-def _outcomes(before: DataFrame, after: DataFrame, reports: list[DataFrame]) -> DataFrame:
-    listings = [before.withColumn("status", F.lit("before")), after.withColumn("status", F.lit("after"))]
-    events = union_all(part.select("name", "status") for part in [*listings, *reports])
+def _outcomes(after: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    listing = after.withColumns({"status": F.lit("after"), "was_landed": F.lit(False)})
+    events = union_all(part.select("name", "status", "was_landed") for part in [listing, *reports.values()])
 
     def was(status: str) -> Column:
         return F.bool_or(F.col("status") == status)
 
     outcome = (
-        F.when(was("downloaded"), F.when(was("before"), "replaced").otherwise("added"))
+        F.when(was("downloaded"), F.when(F.bool_or("was_landed"), "replaced").otherwise("added"))
         .when(was("skipped"), "skipped")
         .when(was("failed"), "failed")
         .otherwise("untouched")

@@ -6,7 +6,7 @@ import pytest
 
 from quartermill.plans.ingest import files, inventory, mirror
 from quartermill.plans.ingest.responses import sync_documents
-from quartermill.plans.ingest.run import IngestionIncomplete, ingest
+from quartermill.plans.ingest.run import FAILURE_LOG, IngestionIncomplete, ingest
 from quartermill.sources.scratch import small_table
 from tests.compare import assert_rows, rows_of
 from tests.feeds import contents, document, failing, page, put, response, table
@@ -110,3 +110,41 @@ def test_inventory_is_in_code_point_order(strained):
     names = ["b", "B", "_a", ".z", "ö", "a 1", "a", "😀", "～"]
     listed = inventory.inventory(small_table(strained, [(name, 0) for name in names], "name string, size long"))
     assert rows_of(listed.select("file_no", "name")) == list(enumerate(sorted(names), start=1))
+
+
+def test_every_failure_is_logged_with_its_reason(spark, warehouse, folder):
+    put(folder, {"pr.broken": "", "pr.same": "x", "silent.json": "[]"})
+    for name in ("pr.blocked", "blocked.json"):
+        (folder / name).mkdir()
+    unfetched = table(spark, "listing_pages", [{**page("https://down.example/"), "html": None}])
+    pages = listing(spark, "broken", "same", "dead", "blocked", "fine").union(unfetched)
+    server = remote(spark, broken=(None, None), same=(1, None), blocked=(1, b"x"), fine=(1, b"x"))
+    answers = [("silent", None, None), ("refused", 503, "[]"), ("cut", 200, "["), ("blocked", 200, "[]")]
+    calls = [response(n, body, name=f"{name}.json", status=code) for n, (name, code, body) in enumerate(answers)]
+    ingest(spark, str(folder), pages, server, table(spark, "api_responses", calls), log_to=warehouse)
+
+    logged = warehouse.read(FAILURE_LOG)
+    assert_rows(
+        logged.select("kind", "name", "reason", "http_status", "old_copy_kept"),
+        [
+            ("page", "https://down.example/", "no_listing", None, False),
+            ("file", "pr.broken", "download_failed", None, True),
+            ("file", "pr.dead", "dead_link", None, False),
+            ("file", "pr.blocked", "write_failed", None, False),
+            ("document", "silent.json", "no_answer", None, True),
+            ("document", "refused.json", "http_error", 503, False),
+            ("document", "cut.json", "not_json", 200, False),
+            ("document", "blocked.json", "write_failed", 200, False),
+        ],
+    )
+    assert logged.where("reason = 'write_failed' AND detail LIKE '%directory%'").count() == 2
+
+
+def test_withdrawn_data_files_are_unconfirmed_while_a_page_is_missing(spark):
+    names = ["pr.data.listed", "pr.data.gone", "pr.data.hidden", "pr.notes"]
+    manifest = small_table(spark, [(name, 1) for name in names], "name string, size long")
+    pages, server = listing(spark, "data.listed"), remote(spark, **{"data.hidden": (1, b"x")})
+    unfetched = table(spark, "listing_pages", [{**page("https://down.example/"), "html": None}])
+    for seen, confirmed in ((pages, True), (pages.union(unfetched), False)):
+        expected = [("pr.data.gone", 1, confirmed, False), ("pr.data.hidden", 1, confirmed, True)]
+        assert_rows(files.withdrawn_files(seen, server, manifest), expected)
