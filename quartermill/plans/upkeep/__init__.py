@@ -1 +1 @@
-"""Keeping large stored tables cheap: partial reloads, archiving, compaction and new columns."""
+"""Keeping large stored tables cheap: partial reloads, archiving, compaction, clustering and new columns."""

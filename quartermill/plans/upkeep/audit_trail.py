@@ -11,10 +11,10 @@ from quartermill.sources.warehouse import Table, Warehouse
 AUDIT_TRAIL = Table("series_audit_trail", "Every raw series row as it arrived", bronze.RAW, "arrival_month")
 
 
-def append(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Add a load, dirty and repeated rows included. Nothing is shuffled."""
+def append(warehouse: Warehouse, raw: DataFrame, load_id: str) -> DataFrame:
+    """Add a load, dirty and repeated rows included. Nothing is shuffled, and a retry replaces itself."""
     month = F.trunc(F.col("arrived_at").cast("date"), "month")
-    return warehouse.append(AUDIT_TRAIL, raw.withColumn("arrival_month", month))
+    return warehouse.append(AUDIT_TRAIL, raw.withColumn("arrival_month", month), load_id)
 
 
 def compact(warehouse: Warehouse, file_bytes: int = 128 * MB) -> DataFrame:

@@ -17,21 +17,19 @@ ROWS = Table("evolving_series", "Raw series rows with every column that any file
 FILES = Table("evolving_series_files", "The header and outcome of every file offered to evolving_series")
 
 
-def append_files(warehouse: Warehouse, landing: LandingFolder, arrivals: DataFrame) -> list[str]:
+def append_files(warehouse: Warehouse, landing: LandingFolder, arrivals: DataFrame, load_id: str) -> list[str]:
     """Append the sound files in a manifest that also has ``landed_at``; return the new column names.
 
-    Earlier rows are not rewritten; they read as null in the new columns.
+    Earlier rows are not rewritten; they read as null in the new columns. A retried load replaces itself.
     """
     arrivals = stage(arrivals, "arrivals")
-    lines = delimited.read_listed_lines(landing, arrivals)
+    load = bronze.series_load(delimited.read_listed_lines(landing, arrivals))
     times = arrivals.select(F.col("name").alias("file_name"), "landed_at")
-    report = stage(bronze.judge_series_files(lines).join(times, "file_name", "left"), "report")
-    names = bronze.column_names(report)
-    known = warehouse.read(ROWS).columns if warehouse.exists(ROWS) else []
-    warehouse.append(ROWS, bronze.accepted_series_rows(lines, report, names))
-    warehouse.append(FILES, report)
+    known = set(warehouse.read(ROWS).columns) if warehouse.exists(ROWS) else set()
+    warehouse.append(ROWS, load.rows, load_id)
+    warehouse.append(FILES, load.report.join(times, "file_name", "left"), load_id)
 
-    added = [name for name in names if bronze.stored_column(name) not in known]
+    added = [name for name in bronze.column_names(load.report) if bronze.stored_column(name) not in known]
     if added:
         log.log(logging.WARNING if known else logging.INFO, "%s has new columns: %s", ROWS.name, added)
     return added
@@ -50,5 +48,4 @@ def column_coverage(warehouse: Warehouse) -> DataFrame:
         for name in bronze.column_names(report)
     ]
     filled = warehouse.read(ROWS).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    coverage = files.join(filled, "column_name", "left").fillna({"filled": 0})
-    return coverage.select("column_name", "file_count", "filled", "first_landed_at")
+    return files.join(filled, "column_name").select("column_name", "file_count", "filled", "first_landed_at")

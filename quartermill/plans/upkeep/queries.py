@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.times import before, spans
 from quartermill.plans.ingest.files import sizes_of
+from quartermill.plans.layers import silver
 from quartermill.plans.layers.queries import clean_series
 from quartermill.plans.quality.files import data_files
-from quartermill.plans.upkeep import audit_trail, evolution, tiers
+from quartermill.plans.upkeep import audit_trail, clustering, evolution, reloading, tiers
 from quartermill.sources.inputs import read_input, restore_landing
+from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Warehouse
 
 # The days of a month whose arrivals are loaded together.
@@ -38,8 +40,9 @@ def archive_cold_years(spark: SparkSession, data_dir: str, first_hot_year: int =
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw rows to the audit trail in several loads, then compact its small files."""
     warehouse, raw = Warehouse.scratch(spark), read_input(spark, data_dir, "series_rows")
-    for days in TEN_DAY_LOADS:
-        audit_trail.append(warehouse, raw.where(F.dayofmonth("arrived_at").between(*days)))
+    for first, last in TEN_DAY_LOADS:
+        load = raw.where(F.dayofmonth("arrived_at").between(first, last))
+        audit_trail.append(warehouse, load, f"days {first} to {last}")
     earlier = audit_trail.compact(warehouse)
     months = audit_trail.month_summary(warehouse).join(earlier, "arrival_month")
     return months.withColumn("files_after", F.col("file_count")).drop("file_count")
@@ -49,6 +52,27 @@ def evolve_bronze_schema(spark: SparkSession, data_dir: str, cuts: Sequence[str]
     """Load series files with changing columns into one table, and report each column's coverage."""
     warehouse, landing = Warehouse.scratch(spark), restore_landing(spark, data_dir)
     arrivals = sizes_of(data_files(read_input(spark, data_dir, "landed_files")), "landed_at")
-    for landed in spans("landed_at", cuts):
-        evolution.append_files(warehouse, landing, arrivals.where(landed))
+    for load_no, landed in enumerate(spans("landed_at", cuts), start=1):
+        evolution.append_files(warehouse, landing, arrivals.where(landed), f"load {load_no}")
     return evolution.column_coverage(warehouse)
+
+
+def reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed series files, then replace the rows of just those that the source has reissued."""
+    warehouse = Warehouse.scratch(spark)
+    reloading.offer_files(warehouse, data_files(read_input(spark, data_dir, "landed_files")))
+    earlier = warehouse.read(reloading.RAW).groupBy("file_name").agg(F.count("*").alias("rows_before"))
+    earlier = stage(earlier, "before")
+    actions = reloading.offer_files(warehouse, data_files(read_input(spark, data_dir, "remote_files")))
+    files = reloading.file_totals(warehouse).join(actions, "file_name", "left").join(earlier, "file_name", "left")
+    files = files.fillna({"action": "kept", "rows_before": 0}).withColumnRenamed("raw_rows", "rows_after")
+    return files.select("file_name", "action", "rows_before", "rows_after", "clean_rows", "value_sum")
+
+
+def cluster_silver(
+    spark: SparkSession, data_dir: str, order: Sequence[str] = ("series_id", "year"), files: int = 32
+) -> DataFrame:
+    """Lay out the clean table by series and year in files of balanced size, and describe each file."""
+    warehouse = Warehouse.scratch(spark)
+    silver.store_series(warehouse, read_input(spark, data_dir, "series_rows"))
+    return clustering.file_ranges(clustering.cluster(warehouse, silver.SERIES, order, files), order)

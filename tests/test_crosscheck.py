@@ -29,7 +29,7 @@ def query_of(sql_file: Path):
     raise AssertionError(f"{sql_file} belongs to no query")
 
 
-QUERIES = [query_of(path) for path in sorted(PACKAGE.glob("*/**/*.sql"))]
+QUERIES = [query_of(path) for area in ("plans", "streaming") for path in sorted(PACKAGE.glob(f"{area}/**/*.sql"))]
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,7 @@ def test_query_matches_its_sql(comparisons, query):
         quality.approx_series_counts,
         quality.approx_value_quantiles,
         upkeep.compact_bronze,
+        upkeep.cluster_silver,
     ],
 )
 def test_query_without_sql_accepts_empty_tables(spark, empty_dir, job):
