@@ -1,33 +1,21 @@
 """The command line: ``python -m quartermill``, or ``spark-submit quartermill/__main__.py``."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.plans.analytics import queries as analytics
-from quartermill.plans.explore import rows, storage, values
-from quartermill.plans.forecasting import queries as forecasting
-from quartermill.plans.ingest import queries as ingestion
+from quartermill.catalog import QUERIES
 from quartermill.plans.ingest.run import ingest, ingest_from_web
-from quartermill.plans.layers import queries as layers
 from quartermill.plans.layers.gold import STANDARD, Questions
 from quartermill.plans.layers.refresh import refresh
-from quartermill.plans.models import queries as models
-from quartermill.plans.quality import queries as quality
-from quartermill.plans.revisions import queries as revisions
-from quartermill.plans.upkeep import queries as upkeep
 from quartermill.session import build_session
 from quartermill.sources.inputs import read_input
 from quartermill.sources.scratch import small_table
+from quartermill.sources.warehouse import Warehouse
 from quartermill.sources.web import Client
-from quartermill.streaming import queries as streaming
-
-_JOB_MODULES = (ingestion, layers, quality, revisions, upkeep, analytics, models, forecasting, streaming)
-_EXPLORING_MODULES = (storage, rows, values)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,36 +29,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions that turn a folder of input tables into a result."""
-    return {
-        name: function
-        for module in (*_JOB_MODULES, *_EXPLORING_MODULES)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
-    }
-
-
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     directories = small_table(spark, [(url,) for url in options.directory], "url string")
     calls = small_table(spark, options.document, "name string, url string")
-    return ingest_from_web(spark, options.landing, Client(options.user_agent, options.connections), directories, calls)
+    client = Client(options.user_agent, options.connections)
+    return ingest_from_web(spark, options.landing, client, directories, calls, _log_warehouse(spark, options))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tables = (read_input(spark, options.data, name) for name in ("listing_pages", "remote_files", "api_responses"))
-    return ingest(spark, options.landing, *tables)
+    return ingest(spark, options.landing, *tables, log_to=_log_warehouse(spark, options))
+
+
+def _log_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse | None:
+    return Warehouse(spark, options.schema, options.tables) if options.tables else None
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     asked = Questions(**{field.name: getattr(options, field.name) for field in fields(Questions)})
-    return refresh(spark, options.landing, options.schema, options.tables, asked, options.run_id)
+    return refresh(spark, options.landing, options.schema, options.tables, asked, options.run_id, options.strict)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return named_queries()[options.name](spark, options.data)
+    return QUERIES[options.name](spark, options.data)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,12 +75,16 @@ def _parser() -> argparse.ArgumentParser:
     mirror = command("ingest", _ingest, "mirror already fetched tables into the landing folder")
     mirror.add_argument("--landing", required=True, help="the landing folder")
     mirror.add_argument("--data", required=True, help="the folder of input tables")
+    for mirroring in (fetch, mirror):
+        mirroring.add_argument("--tables", help="log every failure to the table ingest_failures below this folder")
+        mirroring.add_argument("--schema", default="quartermill", help="the catalog schema of that table")
 
     rebuild = command("refresh", _refresh, "rebuild the bronze, silver and gold tables from the landing folder")
     rebuild.add_argument("--landing", required=True, help="the landing folder")
     rebuild.add_argument("--tables", required=True, help="the folder that holds the tables")
     rebuild.add_argument("--schema", default="quartermill", help="the catalog schema of the tables")
     rebuild.add_argument("--run-id", help="skip the tables that an earlier start with this id finished")
+    rebuild.add_argument("--strict", action="store_true", help="fail, and change no table, if any file is unsound")
     rebuild.add_argument("--first-year", type=int, default=STANDARD.first_year)
     rebuild.add_argument("--last-year", type=int, default=STANDARD.last_year)
     rebuild.add_argument("--periods", nargs="+", default=STANDARD.periods, help="the periods of a yearly sum")
@@ -108,9 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--area-code", default=STANDARD.area_code)
     rebuild.add_argument("--any-area", dest="area_code", action="store_const", const=None, help="ignore area codes")
 
-    summaries = (f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items())
+    summaries = (f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
     listing = {"epilog": "\n".join(["queries:", *summaries]), "formatter_class": argparse.RawDescriptionHelpFormatter}
     ask = command("query", _query, "run a named query on a folder of input tables", **listing)
-    ask.add_argument("name", choices=named_queries(), metavar="NAME")
+    ask.add_argument("name", choices=QUERIES, metavar="NAME")
     ask.add_argument("--data", required=True, help="the folder of input tables")
     return parser
