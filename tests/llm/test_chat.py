@@ -48,7 +48,8 @@ def test_any_content_comes_back_and_none_forges_a_turn(spark, encoding):
     formatted = chat.format_conversations(small_table(spark, rows, TURN), encoding, learn_end=False)
     decoded = chat.read_back(formatted, encoding).orderBy("conv_id").collect()
     assert [list(map(tuple, row.turns)) for row in decoded] == chats
-    assert [row.learned for row in decoded] == [[t for role, t in turns if role == "assistant" and t] for turns in chats]
+    answers = [[text for role, text in turns if role == "assistant" and text] for turns in chats]
+    assert [row.learned for row in decoded] == answers
     assert all(row.formatted.count("<|") == 8 for row in decoded)
 
 
@@ -68,7 +69,7 @@ def test_a_conversation_of_a_third_of_the_rows_is_cut_into_parts(strained, encod
 
 def test_odd_rows_have_defined_results(spark, encoding):
     endless = " " * 1_200_000 + "x" * 100_000
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "b"), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), *[(1, 1, "user", "b")] * 2, (1, 1, "user", "a")]
     turns = small_table(spark, [*rows, (None, 0, "assistant", ""), (None, 1, "user", endless)], TURN)
     turns = with_clutter(turns, "part", "turns", "copy", "reached")
     decoded = chat.read_back(chat.format_conversations(turns, encoding, learn_end=False), encoding).collect()

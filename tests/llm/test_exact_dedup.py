@@ -23,7 +23,8 @@ def test_odd_rows_have_defined_results(spark):
     assert_rows(
         find_copies(docs, ascii_lower("text")),
         [
-            *((doc_id, 9, 4, kept, sha256("ab")) for doc_id, kept in ((1, False), (9, True), (9, False), (None, False))),
+            (9, 9, 4, True, sha256("ab")),
+            *((doc_id, 9, 4, False, sha256("ab")) for doc_id in (1, 9, None)),
             (2, 3, 2, False, sha256("")),
             (3, 3, 2, True, sha256("")),
             (4, 4, 1, True, sha256("É")),

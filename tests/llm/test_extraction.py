@@ -33,7 +33,8 @@ LAYOUTS = {
     "unmarked": f"""<div><ul>{LINKS}</ul></div><div>We use cookies to count visits.</div>
         <div><h1>{TITLE}</h1>{BODY}</div><div><h3>More</h3><ul>{LINKS}</ul></div><div>© Made up</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1>{BODY}<tr><td>Contact us</table>",
-    "breaks": f"<div><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>{FIRST}<br><br>Short.<br> <br>{SECOND}</div><div>Top</div>",
+    "breaks": f"""<div><ul>{LINKS}</ul></div>
+        <div><h1>{TITLE}</h1>{FIRST}<br><br>Short.<br> <br>{SECOND}</div><div>Top</div>""",
     "wrapped in a form": f"<form><nav><ul>{LINKS}</ul></nav><div><h1>{TITLE}</h1>{BODY}</div></form>",
     "links in the article": f"<article><h1>{TITLE}</h1>{BODY}<ul>{LINKS}</ul></article>",
 }

@@ -55,7 +55,7 @@ def test_a_capped_sample_meets_every_target_and_does_not_depend_on_partitions(sp
 
 
 def test_targets_that_ask_for_too_much_are_reported(spark, caplog):
-    docs = small_table(spark, [(1, "web", "en", "a", 90), (2, "books", "en", "a", 10), (3, "spam", "en", "a", 0)], PROFILE)
+    docs = small_table(spark, [("web", 90), ("books", 10), ("spam", 0)], "source string, tokens long")
     mixture = calibrate(docs, {"source": Shares("source", {"web": 1, "books": 1, "absent": 5})}, "tokens")
     assert_rows(mixture.cells.select("cell.source", "probability"), [("web", 25 / 90), ("books", 1.0), ("spam", 0.0)])
     assert mixture.gap == pytest.approx(0.6) and "cannot meet" in caplog.text

@@ -58,8 +58,8 @@ def test_links_connect_what_all_pairs_connect(spark, radius, comparisons):
 
 
 def test_tiles_with_distant_population_counts_are_not_paired(spark):
-    entries = spark.range(4_000).selectExpr("xxhash64(id) AS fingerprint", "0 AS lane", "bit_count(fingerprint) AS ones")
-    pairs = rows_of(tile_pairs(entries, 2, 100).select("left", "right"))
+    entries = spark.range(4_000).selectExpr("xxhash64(id) AS fingerprint", "0 AS lane")
+    pairs = rows_of(tile_pairs(entries.withColumn("ones", F.bit_count("fingerprint")), 2, 100).select("left", "right"))
     ones = [[[(value % 2**64).bit_count() for value in tile] for tile in pair] for pair in pairs]
     assert all(min(right) - max(left) <= 3 and len(left) < 150 for left, right in ones) and len(pairs) < 0.5 * 820
 
