@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.files import MB
 from quartermill.llm.columns import or_empty
+from quartermill.llm.survivors import survivors
 from quartermill.operators.skew import lookup_measured, shuffle_partitions
 from quartermill.sources.scratch import stage
 
@@ -53,6 +54,11 @@ def find_copies(docs: DataFrame, text: Column | str = "text", bucket_bytes: int
     return settled.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
+def drop_copies(docs: DataFrame, text: Column | str = "text", bucket_bytes: int = 32 * MB) -> DataFrame:
+    """The row with the largest ``doc_id`` of each group, unchanged. For odd ids, see ``survivors``."""
+    return survivors(docs, find_copies(docs, text, bucket_bytes), F.col("kept"))
+
+
 def _partition(merged: DataFrame, budget: int, level: int) -> DataFrame:
     """Spill the records, settle the buckets that fit, and recurse on the others."""
     size = F.least(F.length("content") + _RECORD_OVERHEAD, F.lit(budget // _LEAST_RECORDS))

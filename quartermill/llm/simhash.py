@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quartermill.llm.columns import or_empty, pack
+from quartermill.llm.columns import or_empty
 from quartermill.llm.components import connected_components
 from quartermill.llm.hamming import link_fingerprints
-from quartermill.operators.relational import top_per_group
-from quartermill.operators.skew import lookup, lookup_measured
+from quartermill.llm.survivors import survivors
+from quartermill.operators.skew import lookup
 from quartermill.sources.scratch import stage
 
 _SEED = 42
@@ -59,22 +59,8 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each component, unchanged.
-
-    Rows that share an id count as one document, of which the row with the first text stays. Rows without an id go.
-    """
-    is_first = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    ids = find_near_duplicates(docs, shingle, radius).groupBy("doc_id")
-    ids = ids.agg(is_first.alias("stays"), F.count("*").alias("rows"))
-    exceptions = stage(ids.where(~F.col("stays") | (F.col("rows") > 1)), "exceptions")
-
-    rows = pack(docs, doc_id=F.col("doc_id")).where(F.col("doc_id").isNotNull())
-    kept = lookup_measured(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti").select("row")
-    repeated = exceptions.where("stays").select("doc_id")
-    if not repeated.isEmpty():
-        repeats = lookup_measured(rows, repeated, ["doc_id"], "left_semi")
-        kept = kept.union(top_per_group(repeats, ["doc_id"], ["row.text"]).select("row"))
-    return kept.select("row.*")
+    """The row with the smallest ``doc_id`` of each component, unchanged. For odd ids, see ``survivors``."""
+    return survivors(docs, find_near_duplicates(docs, shingle, radius), F.col("doc_id") == F.col("component_id"))
 
 
 def _fingerprint(content: bytes, shingle: int) -> int:

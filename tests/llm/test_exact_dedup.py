@@ -7,7 +7,7 @@ import pytest
 from quartermill.crosscheck import duckdb_sql
 from quartermill.llm import exact_dedup, queries
 from quartermill.llm.columns import ascii_lower
-from quartermill.llm.exact_dedup import find_copies
+from quartermill.llm.exact_dedup import drop_copies, find_copies
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import documents, prose, with_clutter
 
@@ -35,6 +35,7 @@ def test_odd_rows_have_defined_results(spark):
             (8, 8, 1, True, sha256(f"{long}.")),
         ],
     )
+    assert_rows(drop_copies(docs, ascii_lower("text")).select("doc_id"), zip([3, 4, 5, 7, 8, 9]))
     assert find_copies(docs.limit(0)).collect() == []
 
 
