@@ -1,11 +1,11 @@
-WITH actions AS (
+WITH offers AS (
     SELECT name AS file_name,
            CASE WHEN r.content IS NULL OR r.content = l.content THEN 'kept'
                 WHEN name NOT IN (SELECT file_name FROM sound_files WHERE side = 'remote') THEN 'refused'
-                WHEN l.content IS NULL THEN 'added' ELSE 'replaced' END AS action,
-           if(action IN ('kept', 'refused'), 'landed', 'remote') AS side
+                WHEN l.content IS NULL THEN 'added' ELSE 'replaced' END AS action
     FROM landed_files l FULL JOIN (SELECT * FROM remote_files WHERE content IS NOT NULL) r USING (name)
     WHERE starts_with(name, 'pr.data.')),
+actions AS (SELECT *, if(action IN ('kept', 'refused'), 'landed', 'remote') AS side FROM offers),
 raw AS (SELECT side, file_name, count(*) AS lines FROM sound_lines GROUP BY ALL),
 clean AS (
     SELECT side, file_name, count(*) AS lines, round(sum(value) FILTER (isfinite(value)), 6) AS total
