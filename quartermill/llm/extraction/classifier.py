@@ -26,6 +26,12 @@ _NAME_WORD = re.compile(r"(?:(?:has|with|without|no|category|tag)[-_]\S*)|([a-z]
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|newsletter|advertisement|log in|sign up", re.I)
 _NOTICE_CHARS = 300
 _LONG_BLOCK_WORDS = 63
+# The share of a page's text above which an element is a wrapper around the article.
+_WRAPPED_WITH_TITLE = 0.5
+_WRAPPED_WITHOUT_TITLE = 0.9
+# The element in which running text begins after the title has its text counted so many times.
+_LEAD_FACTOR = 5
+_LEAD_CHARS = 100
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class BlockClassifier:
     link_share: float = -6.0
     length: float = 2.5
     ends_sentence: float = 0.5
-    is_title: float = 3.0
+    is_title: float = 3.5
     is_notice: float = -2.0
 
     def log_odds(self, page: Page) -> list[float]:
@@ -54,16 +60,19 @@ class BlockClassifier:
         core = _core(page, framed, articles)
         in_core = _inherited(page.elements, [index in core for index in range(len(page.elements))])
         has_article = any(articles[index] for index in core)
+        # A first-level heading outside the core can be the title only if the core has none.
+        headings = {index for index, element in enumerate(page.elements) if element.tag == "h1"}
+        titles = {index for index in headings if in_core[index]} or headings
         return [
             self.bias
             + self.in_frame * framed[element]
             + self.in_core * in_core[element]
             + self.in_article * bool(articles[element])
-            + self.beside_article * (has_article and not in_core[element])
+            + self.beside_article * (has_article and not in_core[element] and element not in titles)
             + self.link_share * linked / len(text)
             + self.length * min(1.0, math.log(2 + text.count(" "), 1 + _LONG_BLOCK_WORDS))
             + self.ends_sentence * (text[-1] in ".!?…。")
-            + self.is_title * (page.elements[element].tag == "h1")
+            + self.is_title * (element in titles)
             + self.is_notice * (len(text) < _NOTICE_CHARS and not articles[element] and bool(_NOTICE.search(text)))
             for text, linked, element, _ in page.blocks
         ]
@@ -92,6 +101,7 @@ def _frame(page: Page, words: list[frozenset], articles: list[int]) -> list[bool
         has_title[parent] |= has_title[index]
         has_main[parent] |= has_main[index]
 
+    wrapped_share = _WRAPPED_WITH_TITLE if has_title[0] else _WRAPPED_WITHOUT_TITLE
     marked, headers = [False] * len(elements), [False] * len(elements)
     for index, element in enumerate(elements):
         marks = words[index] & _FRAME_WORDS | ({element.tag} & _FRAME_TAGS)
@@ -100,7 +110,7 @@ def _frame(page: Page, words: list[frozenset], articles: list[int]) -> list[bool
         may_wrap = element.tag == "form" or element.tag not in _FRAME_TAGS
         if marks == {"header"} and articles[element.parent]:
             headers[index] = True
-        elif not (may_wrap and has_title[index] and 2 * held[index] > held[0]):
+        elif not (may_wrap and has_title[index] == has_title[0] and held[index] > wrapped_share * held[0]):
             marked[index] = True
     # Of an article's own header, the headings belong to the text.
     parts = zip(elements, _inherited(elements, marked), _inherited(elements, headers))
@@ -116,12 +126,20 @@ def _core(page: Page, framed: list[bool], articles: list[int]) -> set[int]:
         serves_as_paragraph = own_blocks[index] == 1 and articles[index] != index
         if element.tag in _TEXT_TAGS or serves_as_paragraph:
             holders[index] = holders[element.parent]
-    credit = [0.0] * len(elements)
+    credit, leads, after_title = [0.0] * len(elements), set(), False
     for text, linked, element, _ in page.blocks:
-        if not framed[element]:
-            holder = holders[element]
-            credit[holder] += len(text) - linked
-            credit[elements[holder].parent] += (len(text) - linked) / 2 if holder else 0
+        if framed[element]:
+            continue
+        holder, unlinked = holders[element], len(text) - linked
+        credit[holder] += unlinked
+        credit[elements[holder].parent] += unlinked / 2 if holder else 0
+        if elements[element].tag == "h1":
+            after_title = True
+        elif after_title and unlinked >= _LEAD_CHARS:
+            leads.add(holder)
+            after_title = False
+    for lead in leads - {0}:
+        credit[lead] *= _LEAD_FACTOR
     best = max(range(len(elements)), key=credit.__getitem__)
     best = articles[best] or best
     has_twins = elements[best].names or elements[best].tag in ("article", "section")

@@ -36,6 +36,9 @@ LAYOUTS = {
     "breaks": f"""<div><ul>{LINKS}</ul></div>
         <div><h1>{TITLE}</h1>{FIRST}<br><br>Short.<br> <br>{SECOND}</div><div>Top</div>""",
     "wrapped in a form": f"<form><nav><ul>{LINKS}</ul></nav><div><h1>{TITLE}</h1>{BODY}</div></form>",
+    "unmarked comments": f"<div><h1>{TITLE}</h1>{BODY}</div><div>{f'<div><h4>Sam</h4><p>{CHATTER}</div>' * 12}</div>",
+    "title beside the body": f'<nav>{LINKS}</nav><div><h1>{TITLE}</h1><div class="entry-content">{BODY}</div></div>',
+    "wrapper with a misleading name": f'<div class="sidebar-left"><nav>{LINKS}</nav><div><h2>{TITLE}</h2>{BODY}</div>',
     "links in the article": f"<article><h1>{TITLE}</h1>{BODY}<ul>{LINKS}</ul></article>",
 }
 
