@@ -172,10 +172,13 @@ def _quantiles(located: DataFrame, overfull: Mapping[Row, int], n_ranges: int) -
     step = F.col("step")
     bytes_per_sample = step / _SAMPLES_PER_RANGE
     weight = F.greatest("size", bytes_per_sample)
-    so_far = Window.partitionBy("range").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     quantiles = (
         located.withColumn("step", F.get(array_constant(steps, DoubleType()), "range"))
         .where(uniform("key", seed=n_ranges) * bytes_per_sample < F.col("size"))
+        # Rows with equal keys are drawn together, so a row that is repeated very often would swell the sample.
+        .groupBy("range", "step", "key")
+        .agg(F.sum("size").alias("size"))
         .withColumn("reached", F.sum(weight).over(so_far))
         .where(F.floor(F.col("reached") / step) > F.floor((F.col("reached") - weight) / step))
         .select(_boundary(F.col("key"), F.get(array_constant(one_group, BooleanType()), "range"), _BEFORE))
