@@ -102,12 +102,14 @@ class MergedTable(View):
         warehouse.define(self)
         return stored
 
-    def rows_of(self, warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    def rows_of(self, warehouse: Warehouse, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The latest rows, hidden ones included, whose first key column is among the stored values ``wanted``.
 
         Other rows are never shuffled. A few values are also handed to the scan, which can then skip most pages.
+        With ``before``, they are the rows as they stood before that batch, which must be the last.
         """
         rows, key = warehouse.read(self.changes), self.changes.keys[0]
+        rows = rows if before is None else rows.where(F.col(GENERATION) < before)
         if len(values := wanted.select(key).take(_KEYS_IN_FILTER + 1)) <= _KEYS_IN_FILTER:
             rows = rows.where(F.col(key).isin([value for (value,) in values]))
         else:

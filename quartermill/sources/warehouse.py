@@ -155,7 +155,11 @@ class Warehouse:
     def define(self, view: View) -> None:
         """Define a view anew, so that it shows the columns that its tables have now."""
         query = view.query.format(**{name: self.name_of(table) for name, table in view.tables.items()})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} {_description(view)} AS {query}")
+        with self._catalog_lock:
+            if self._is_registered(view):
+                self.spark.sql(f"ALTER VIEW {self.name_of(view)} AS {query}")
+            else:
+                self.spark.sql(f"CREATE VIEW {self.name_of(view)} {_description(view)} AS {query}")
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished writes that later ones have replaced, and that the table does not read."""

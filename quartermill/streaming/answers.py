@@ -1,13 +1,15 @@
 """Streams that keep the gold answers up to date."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.plans.layers import gold, silver
 from quartermill.plans.layers.gold import STANDARD, Questions
-from quartermill.sources.batches import MergedTable
-from quartermill.sources.scratch import stage
+from quartermill.sources.batches import BatchedTable, MergedTable
+from quartermill.sources.scratch import small_table, stage
 from quartermill.sources.warehouse import Table, Warehouse
 from quartermill.streaming.runner import start
 
@@ -16,6 +18,7 @@ FIGURES = MergedTable.of(
     keys=["area_code", "year"],
     order=["fetched_at", "population"],
 )
+SUMS = BatchedTable("streamed_population_sums", "What each batch added to the sums behind the range statistics")
 RANGE_STATS = Table("streamed_range_stats", "Population statistics over the latest figures", gold.ANSWER)
 TOTALS = MergedTable.of(
     Table("streamed_yearly_totals", "The sum of quarterly values per series and year", gold.ANSWER),
@@ -29,12 +32,19 @@ BEST_YEAR = MergedTable.of(
 def start_range_stats(
     warehouse: Warehouse, raw: DataFrame, asked: Questions = STANDARD, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``RANGE_STATS`` current. A newer figure replaces an older one; a late older one does nothing."""
+    """Keep ``RANGE_STATS`` current. A newer figure replaces an older one; a late older one does nothing.
+
+    A batch takes the old figures of its own areas out of exact integer sums, and puts their new ones in.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        FIGURES.merge(warehouse, batch, batch_id)
-        figures = warehouse.read(FIGURES)
-        warehouse.replace(RANGE_STATS, figures.agg(F.count("*").alias("figure_count"), *gold.population_moments()))
+        areas = stage(FIGURES.merge(warehouse, batch, batch_id).select("area_code").distinct(), "areas")
+        old = FIGURES.rows_of(warehouse, areas, before=batch_id).withColumn("sign", F.lit(-1))
+        new = FIGURES.rows_of(warehouse, areas).withColumn("sign", F.lit(1))
+        names = SUMS.add(warehouse, old.union(new).agg(*_power_sums()), batch_id).columns
+        statistics = _statistics(*(int(total or 0) for total in SUMS.read(warehouse).agg(*map(F.sum, names)).first()))
+        columns = "figure_count bigint, mean_population double, stddev_population double"
+        warehouse.replace(RANGE_STATS, small_table(warehouse.spark, [statistics], columns))
 
     in_range = silver.clean_population(raw).where(gold.in_years(asked.first_year, asked.last_year))
     records = in_range.select("area_code", "year", "fetched_at", "population").dropna(subset="area_code")
@@ -56,3 +66,18 @@ def start_best_years(
 
     running_totals = gold.yearly_totals(silver.clean_series(raw), asked.periods)
     return start(warehouse, BEST_YEAR, running_totals, update, "update", every)
+
+
+def _power_sums() -> list[Column]:
+    """Signed sums of the populations' powers. A square can exceed every decimal, so it is summed by its halves."""
+    population = F.col("population")
+    high = F.shiftright(population, 32).cast("decimal(10, 0)")
+    low = population.bitwiseAND(2**32 - 1).cast("decimal(10, 0)")
+    terms = {"count": 1, "total": population, "high_high": high * high, "high_low": high * low, "low_low": low * low}
+    return [F.sum(F.col("sign").cast("decimal(10, 0)") * term).alias(name) for name, term in terms.items()]
+
+
+def _statistics(count: int, total: int, high_high: int, high_low: int, low_low: int) -> tuple:
+    squares = (high_high << 64) + (high_low << 33) + low_low
+    deviation = math.sqrt((count * squares - total**2) / (count * (count - 1))) if count > 1 else None
+    return count, total / count if count else None, deviation

@@ -134,6 +134,14 @@ def test_late_rows_can_withdraw_an_alert_and_a_lead(spark, warehouse, tmp_path):
     assert deliver(row("A", 2020, "Q01", -4, "2024-01-01", "2025-01-01")) == ([], [("A", 2009, 1.0)])
 
 
+def test_a_huge_figure_leaves_no_trace_in_the_statistics_once_it_is_revised(spark, warehouse, tmp_path):
+    first = [feeds.figure("A", "2013", 2**63 - 1), feeds.figure("A", "2014", 2), feeds.figure("B", "2013", -3)]
+    for figures in (first, [feeds.figure("A", "2013", 7, "2025-02-01"), feeds.figure("A", "2014", 9, "2024-01-01")]):
+        feeds.add_part(tmp_path, "population_rows", figures)
+        answers.start_range_stats(warehouse, stream_input(spark, str(tmp_path), "population_rows")).awaitTermination()
+    assert_rows(warehouse.read(answers.RANGE_STATS), [(3, 2.0, 5.0)])
+
+
 def test_a_late_response_can_make_a_change_of_a_repeat(spark, warehouse, tmp_path):
     old, new = document(("2013", 1)), document(("2013", 2))
     feeds.add_part(tmp_path, "api_responses", [response(1, old, "2025-01-01"), response(3, old, "2025-03-01")])
