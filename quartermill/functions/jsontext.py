@@ -10,7 +10,7 @@ _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 # A double keeps a decimal number, and is printed as that number, within so many digits and powers of ten.
 _SAFE_DIGITS = 15
-_MAY_BE_UNSAFE = r"\d(?:[eE]|[\d.]{15})"
+_MAY_BE_UNSAFE = r"\d(?<![\w.]\d)(?:[\d.]{15}|[\d.]*+[eE])"
 _FRACTION = r"^(-?)(\d++)\.?(\d*+)(?:[eE](.+))?"
 
 ARRAY = "["

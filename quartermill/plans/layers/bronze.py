@@ -16,6 +16,7 @@ from quartermill.functions.columns import storage_name
 from quartermill.functions.files import DATA_FILES, DOCUMENTS
 from quartermill.operators import records
 from quartermill.operators.rules import Rules, is_broken
+from quartermill.session import run_together
 from quartermill.sources import delimited, documents
 from quartermill.sources.batches import BATCH, GENERATION
 from quartermill.sources.landing import LandingFolder
@@ -51,10 +52,15 @@ class Load:
     def store(self, warehouse: Warehouse) -> DataFrame:
         """Replace the raw table and its load report; return the stored rows."""
         seen = Observation()
-        warehouse.replace(self.report_table, self.report.observe(seen, F.count("problem").alias("refused")))
+        report = self.report.observe(seen, F.count("problem").alias("refused"))
+        stored, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(self.table, self.rows),
+            lambda: warehouse.replace(self.report_table, report),
+        )
         if refused := seen.get.get("refused"):
             log.warning("%d files were refused; %s names them", refused, warehouse.name_of(self.report_table))
-        return warehouse.replace(self.table, self.rows)
+        return stored
 
 
 def load_series(

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Series compress so well that a shuffle partition of the default 1 MB is already a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason a file is worth splitting, and small files worth packing, well below the default 4 MB.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
