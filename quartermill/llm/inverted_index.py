@@ -17,8 +17,8 @@ from quartermill.operators.relational import ranked
 from quartermill.operators.skew import is_small, lookup_measured
 from quartermill.sources.scratch import scratch_folder, stage
 
-# A word is a run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
+_WORD = r"[\p{Alnum}\P{ASCII}]++"
 
 _CANDIDATE = ("phrase_id", "doc_id", "start")
 
@@ -72,12 +72,13 @@ class PositionalIndex:
         slots = self._slots(phrases)
         gaps = F.explode(F.sequence(F.lit(0), F.lit(slack)))
 
+        rare = PositionalIndex(stage(self._lists(slots.where(F.col("rarity") <= 2)), "rare"))
         rarest = slots.where(F.col("rarity") == 1).select("term", "phrase_id", "offset")
-        anchors = lookup_measured(self.postings, rarest, ["term"], "inner").withColumn("gap", gaps)
+        anchors = lookup_measured(rare.postings, rarest, ["term"], "inner").withColumn("gap", gaps)
         starts = anchors.withColumn("start", F.col("position") - F.col("offset") - F.col("gap")).select(*_CANDIDATE)
 
         next_rarest = slots.where(F.col("rarity") == F.least(F.lit(2), "length"))
-        candidates = stage(self._intersect(starts, next_rarest, gaps).select(*_CANDIDATE).distinct(), "candidates")
+        candidates = stage(rare._intersect(starts, next_rarest, gaps).select(*_CANDIDATE).distinct(), "candidates")
         return _complete(self._narrowed_to(candidates)._intersect(candidates, slots, gaps))
 
     def _slots(self, phrases: DataFrame) -> DataFrame:
