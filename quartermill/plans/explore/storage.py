@@ -20,7 +20,7 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every landed document as JSON text, also of those that bronze would refuse."""
+    """Every record of every landed document, also of refused ones, as JSON text; null if it is no object."""
     records = documents.read_records(restore_landing(spark, data_dir).files(DOCUMENTS))
     return records.dropna(subset="record_no").select("file_name", "record_no", "record")
 

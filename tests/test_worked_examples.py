@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from quartermill.catalog import QUERIES
+from quartermill.plans.layers import bronze
 from quartermill.sources.inputs import SCHEMAS
 from tests import feeds
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.feeds import at, data_file, document, figure, page, response, row
 
 
@@ -202,11 +203,106 @@ ANSWERS_ON_FILES = {
     "api_page_completeness": [("XX", 2, 2, 3, 3, True), ("YY", 0, None, 0, None, False)],
 }
 
+HEADLINE = "PRS900000002"
+KEYED_LINES = [
+    (f"{HEADLINE}  ", "2013", "Q01", "  1.5"),
+    (HEADLINE, "2013", "Q02", "2.5"),
+    ("A", "2013", "Q05", "NaN"),
+    ("A", "213", "Q01", "2.5"),
+    ("A", "2O13", "Q01", "-"),
+]
+SPELLINGS = {
+    "series_rows": [row(*line) for line in [*KEYED_LINES, (None, "2013", "Q01", "2.5")]],
+    "series_catalog": [listed("A", sector="1"), listed("B", sector="2")],
+    "source_codes": codes(("sector", "1", "Farms"), ("measure", "2", "Hours")),
+}
+FIRST_QUARTER, SECOND_QUARTER = (HEADLINE, 2013, "Q01", 1.5, None), (HEADLINE, 2013, "Q02", 2.5, None)
+YEARLY_MEAN, TOO_EARLY = ("A", 2013, "Q05", math.nan, None), ("A", 213, "Q01", 2.5, None)
+ANSWERS_ON_SPELLINGS = {
+    "filter_not_null": [(*line, None) for line in KEYED_LINES],
+    "project_append": [(*FIRST_QUARTER, True), (*SECOND_QUARTER, True), (*YEARLY_MEAN, False), (*TOO_EARLY, True)],
+    "filter_in_list": [FIRST_QUARTER, SECOND_QUARTER, TOO_EARLY],
+    "filter_equals": [FIRST_QUARTER],
+    "expect_or_drop": [FIRST_QUARTER, SECOND_QUARTER, YEARLY_MEAN],
+    "agg_grouped_sum": [(HEADLINE, 2013, 4.0), ("A", 213, 2.5)],
+    "str_trim": [(f"{HEADLINE}  ", 1, HEADLINE), (HEADLINE, 1, HEADLINE), ("A", 3, "A"), (None, 1, None)],
+    "cast_int": [("2013", 4, 2013), ("213", 1, 213), ("2O13", 1, None)],
+    "cast_double": [("  1.5", 1, 1.5), ("2.5", 3, 2.5), ("NaN", 1, math.nan), ("-", 1, None)],
+    "join_left": [("A", "1", "Farms"), ("B", "2", None)],
+    "scan_table": [("A", None, "1", None, None, None, None), ("B", None, "2", None, None, None, None)],
+}
+
+NAMED = {"country": {"id": "Y", "value": "Yland"}, "indicator": {"id": "POP", "value": "Residents"}}
+CENSUSES = {
+    "population_rows": [
+        figure("XX", "2012", 10),
+        figure("XX", "2013", 30, "2025-02-01"),
+        figure("XX", "2013", 20, "2025-01-01"),
+        figure("YY", "2013", 30) | NAMED,
+        figure("YY", "2019", 10),
+        figure("YY", "2013Q1", 5),
+    ]
+}
+ANSWERS_ON_CENSUSES = {
+    "project_rename": [
+        *(("XX", None, None, None, year, value) for year, value in (("2012", 10), ("2013", 30), ("2013", 20))),
+        *(("YY", None, None, None, year, value) for year, value in (("2019", 10), ("2013Q1", 5))),
+        ("YY", "Y", "Yland", "POP", "2013", 30),
+    ],
+    "filter_range": [("XX", 2013, 20), ("XX", 2013, 30), ("YY", 2013, 30)],
+    "agg_mean": [(20.0,)],
+    "agg_stddev": [(10.0,)],
+    "window_row_number": [("XX", 2013, 30, 1), ("XX", 2012, 10, 2), ("YY", 2013, 30, 1), ("YY", 2019, 10, 2)],
+    "top_per_group": [("XX", 2012, 10), ("XX", 2013, 30), ("YY", 2019, 10)],
+    "sort_global": [("XX", 2012, 10), ("XX", 2013, 30), ("YY", 2013, 30), ("YY", 2019, 10)],
+    "sink_table": [("bronze_population", bronze.POPULATION.comment, "bronze", "raw", 6)],
+}
+
+RECORDS = document(("2013", 3_000_000_000), ("2014", "n/a"))
+UNSOUND = data_file("A \t2013\tQ01\t 1\tP", "\t2014", header="series_id \tyear\tperiod\t value\tfootnote_codes")
+WITHOUT_VALUES = b'[{},[{"date":"2013"},7]]'
+FOLDER = {
+    "landed_files": landed({"pr.data.a": UNSOUND.ljust(1_536), "population.json": WITHOUT_VALUES, "_": b""}),
+    "listing_pages": [page("one/", "pr.a", "pr.a", "x&amp;y"), {"url": "failed/"}],
+    "api_responses": [response(1, RECORDS), response(2, "[{}]"), response(3, None, status=None)],
+}
+ANSWERS_ON_FOLDER = {
+    "scan_delimited": [("pr.data.a", "A ", "2013", "Q01", " 1", "P"), ("pr.data.a", None, "2014", None, None, None)],
+    "scan_json_envelope": [("population.json", 1, '{"date":"2013"}'), ("population.json", 2, None)],
+    "scan_file_manifest": [("pr.data.a", 1_536), ("population.json", 24), ("_", 0)],
+    "normalize_headers": [
+        ("series_id ", "series_id", 1),
+        (" value", "value", 1),
+        *((name, name, 1) for name in ("year", "period", "footnote_codes")),
+    ],
+    "str_prefix": [("pr.data.a", 1_536)],
+    "label_source": [("BLS", 2, 1_536), ("Population", 1, 24)],
+    "size_units": [("pr.data.a", 1_536, 1.5, 0.0), ("population.json", 24, 0.02, 0.0), ("_", 0, 0.0, 0.0)],
+    "str_basename": [*[("one/", "/d/pr.a", "pr.a")] * 2, ("one/", "/d/x&y", "x&y")],
+    "str_join_path": [("one/pr.a", "landing/pr.a")],
+    "json_record_count": [(1, 2), (2, 0), (3, 0)],
+    "cast_long": [("3000000000", 1, 3_000_000_000), ("n/a", 1, None)],
+}
+
+REVISED = {
+    "series_rows": [
+        *year_of("A", 2020, 1, 1, 1),
+        *(row("A", 2020, *line, "2024-02-01", delivery=2) for line in (("Q01", 2), ("Q02", -2), ("Q03", 1))),
+        *year_of("B", 2020, 5),
+    ],
+    "series_catalog": [listed("A", measure="m", duration="1")],
+}
+ANSWERS_ON_REVISED = {"revision_bias": [("m", "1", 3, 2, -1.0, 2.0, 2.0), (None, None, 1, 0, None, None, None)]}
+
 EXAMPLES = [
     (DELIVERIES, ANSWERS_ON_DELIVERIES),
     (SERIES, ANSWERS_ON_SERIES),
     (AREAS, ANSWERS_ON_AREAS),
     (FILES, ANSWERS_ON_FILES),
+    (SPELLINGS, ANSWERS_ON_SPELLINGS),
+    (CENSUSES, ANSWERS_ON_CENSUSES),
+    (FOLDER, ANSWERS_ON_FOLDER),
+    (REVISED, ANSWERS_ON_REVISED),
 ]
 ANSWERS = {name: rows for _, answers in EXAMPLES for name, rows in answers.items()}
 
@@ -229,3 +325,7 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", ANSWERS)
 def test_query_gives_the_worked_answer(results, name):
     assert_rows(results[name].result(), ANSWERS[name])
+
+
+def test_the_sorted_query_keeps_its_order(results):
+    assert rows_of(results["sort_global"].result()) == ANSWERS["sort_global"]
