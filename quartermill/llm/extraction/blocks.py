@@ -16,7 +16,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _INLINE_CLUTTER = re.compile(r"(?<!\S)(?:ads?|advert\w*|adsby\w+|sponsored|sr-only|visually-hidden)(?!\S)")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
@@ -28,7 +29,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _WITHOUT_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
 _AROUND_PAGE = frozenset(("html", "head", "body"))
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, beside a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -37,15 +38,16 @@ _ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 
 class Element(NamedTuple):
-    """A block-level element. ``names`` are its lower-cased class, id and role; ``parent`` is an index."""
+    """A block-level element. ``names`` are its classes and roles, ``anchor`` is its id and ``parent`` an index."""
 
     tag: str
     names: str
+    anchor: str
     parent: int
 
 
@@ -62,7 +64,7 @@ class Block(NamedTuple):
 class Page:
     """Elements and blocks in page order. The first element stands for the page itself."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("body", "", 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("body", "", "", 0)])
     blocks: list[Block] = field(default_factory=list)
 
 
@@ -136,7 +138,7 @@ class _Builder:
         self._pieces, self._linked, self._after_break = [], 0, False
 
     def _start_element(self, tag: str, attributes: str) -> None:
-        names, hides, is_link = _describe(attributes) if attributes else ("", False, False)
+        names, anchor, hides, is_link = _describe(attributes) if attributes else ("", "", False, False)
         hides = hides or tag in _WITHOUT_TEXT or (tag in _INLINE and _INLINE_CLUTTER.search(names))
         if tag == "a" and is_link:
             self._link_depth = len(self._open)
@@ -151,7 +153,7 @@ class _Builder:
             return
         else:
             self._open.append((tag, len(self.page.elements)))
-            self.page.elements.append(Element(tag, names, parent))
+            self.page.elements.append(Element(tag, names, anchor, parent))
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
 
     def _close(self) -> str:
@@ -164,9 +166,14 @@ class _Builder:
         return tag
 
 
-def _describe(attributes: str) -> tuple[str, bool, bool]:
-    """An element's names, whether it hides its content, and whether it leads somewhere."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
+def _describe(attributes: str) -> tuple[str, str, bool, bool]:
+    """An element's names and id, whether it hides its content, and whether it leads somewhere."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join([values[name] for name in ("class", "role", "itemprop") if name in values])
+    anchor = values.get("id") or values.get("aria-label", "")
     hides = "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))
-    return names, bool(hides), "href" in values
+    return _hyphenated(names), _hyphenated(anchor), bool(hides), "href" in values
+
+
+def _hyphenated(names: str) -> str:
+    return _CAMEL_HUMP.sub("-", names).lower()

@@ -2,153 +2,110 @@
 
 import math
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from quartermill.llm.extraction.blocks import Element, Page
+from quartermill.llm.extraction.blocks import HEADINGS, Page
+from quartermill.llm.extraction.layout import TEXT_TAGS, Layout
 
-# Tags, and words in classes, ids and roles, that commonly mark the parts of a page.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer
-    gdpr header legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination
-    popup promo rail recommended related replies reply respond responses search share sharing side sidebar signup
-    social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
-)
-_ARTICLE_TAGS = frozenset(("article", "main"))
-_ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
-# Elements that hold a piece of running text rather than a whole article.
-_TEXT_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-
-# Classes such as has-sidebar or tag-social describe something other than their element.
-_NAME_WORD = re.compile(r"(?:(?:has|with|without|no|category|tag)[-_]\S*)|([a-z]+)")
+# Stock wording of notices, of the labels on adverts, and of the headings above comments and teasers.
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|newsletter|advertisement|log in|sign up", re.I)
+_ADVERT_LABEL = re.compile(r"\W*(?:advertisement|sponsored(?: content| links)?|anzeige|publicité|publicidad)\W*", re.I)
+_FRAME_HEADING = re.compile(
+    r"""(?: (?:\d+\s|readers?'?\s|user\s)?(?:comments?|kommentare?|commentaires?|comentarios?)(?:\s\(?\d+\)?)?
+          | \d+\s(?:comments?|responses?|reply|replies|thoughts?)(?:\s(?:on|to)\s["“].*)?
+          | (?:leave|add|post|write)\sa\s(?:comment|reply)
+          | (?:related|recommended|popular|more)\s(?:articles|posts|stories)
+          | you\s(?:may|might)\salso\slike
+          | share\sthis(?:\s\w+)?
+        )\W*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _NOTICE_CHARS = 300
 _LONG_BLOCK_WORDS = 63
-# The share of a page's text above which an element is a wrapper around the article.
-_WRAPPED_WITH_TITLE = 0.5
-_WRAPPED_WITHOUT_TITLE = 0.9
-# The element in which running text begins after the title has its text counted so many times.
-_LEAD_FACTOR = 5
-_LEAD_CHARS = 100
 
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """What each feature adds to the log odds that a block is content.
-
-    The frame is what tags or names mark as menus, adverts, comments and the like. The core is the element
-    that holds the most running text outside the frame, widened to the article around it if there is one.
-    """
+    """What each feature adds to the log odds that a block is content. For the frame and the core, see ``Layout``."""
 
     bias: float = -3.0
     in_frame: float = -14.0
+    under_frame_heading: float = -12.0
     in_core: float = 4.0
     in_article: float = 1.5
     beside_article: float = -3.0
     link_share: float = -6.0
     length: float = 2.5
     ends_sentence: float = 0.5
-    is_title: float = 3.5
+    is_title: float = 6.0
     is_notice: float = -2.0
+    is_boxed_notice: float = -3.0
+    is_advert_label: float = -8.0
 
     def log_odds(self, page: Page) -> list[float]:
-        words = [frozenset(_NAME_WORD.findall(element.names)) for element in page.elements]
-        articles = _enclosing_articles(page.elements, words)
-        framed = _frame(page, words, articles)
-        core = _core(page, framed, articles)
-        in_core = _inherited(page.elements, [index in core for index in range(len(page.elements))])
-        has_article = any(articles[index] for index in core)
-        # A first-level heading outside the core can be the title only if the core has none.
-        headings = {index for index, element in enumerate(page.elements) if element.tag == "h1"}
-        titles = {index for index in headings if in_core[index]} or headings
-        return [
-            self.bias
-            + self.in_frame * framed[element]
-            + self.in_core * in_core[element]
-            + self.in_article * bool(articles[element])
-            + self.beside_article * (has_article and not in_core[element] and element not in titles)
-            + self.link_share * linked / len(text)
-            + self.length * min(1.0, math.log(2 + text.count(" "), 1 + _LONG_BLOCK_WORDS))
-            + self.ends_sentence * (text[-1] in ".!?…。")
-            + self.is_title * (element in titles)
-            + self.is_notice * (len(text) < _NOTICE_CHARS and not articles[element] and bool(_NOTICE.search(text)))
-            for text, linked, element, _ in page.blocks
-        ]
-
-
-def _enclosing_articles(elements: list[Element], words: list[frozenset]) -> list[int]:
-    """For each element, the nearest ``article`` around it, else the nearest so named, else 0."""
-    nearest = [0] * len(elements)
-    for index, element in enumerate(elements):
-        outer = nearest[element.parent]
-        is_named = element.tag in _ARTICLE_TAGS or (element.tag not in _TEXT_TAGS and words[index] & _ARTICLE_WORDS)
-        nearest[index] = index if is_named and elements[outer].tag != "article" else outer
-    return nearest
-
-
-def _frame(page: Page, words: list[frozenset], articles: list[int]) -> list[bool]:
-    """Whether each element is part of the frame. A wrapper around the whole article is not, whatever its name."""
-    elements = page.elements
-    held = [0] * len(elements)
-    has_title, has_main = ([element.tag == tag for element in elements] for tag in ("h1", "main"))
-    for block in page.blocks:
-        held[block.element] += len(block.text) - block.linked
-    for index in range(len(elements) - 1, 0, -1):
-        parent = elements[index].parent
-        held[parent] += held[index]
-        has_title[parent] |= has_title[index]
-        has_main[parent] |= has_main[index]
-
-    wrapped_share = _WRAPPED_WITH_TITLE if has_title[0] else _WRAPPED_WITHOUT_TITLE
-    marked, headers = [False] * len(elements), [False] * len(elements)
-    for index, element in enumerate(elements):
-        marks = words[index] & _FRAME_WORDS | ({element.tag} & _FRAME_TAGS)
-        if not marks or has_main[index]:
+        layout = Layout(page)
+        titles, odds = _titles(page, layout), []
+        for (text, linked, element, _), is_announced in zip(page.blocks, _under_frame_headings(page)):
+            in_core, in_article = layout.in_core[element], bool(layout.articles[element])
+            is_notice = not in_article and (len(text) < _NOTICE_CHARS or not in_core) and bool(_NOTICE.search(text))
+            is_boxed = page.elements[element].tag not in TEXT_TAGS and layout.own_blocks[element] == 1
+            odds.append(
+                self.bias
+                + self.in_frame * layout.framed[element]
+                + self.under_frame_heading * is_announced
+                + self.in_core * in_core
+                + self.in_article * in_article
+                + self.beside_article * (layout.has_article and not in_core and element not in titles)
+                + self.link_share * (0 if in_article and element in titles else linked / len(text))
+                + self.length * min(1.0, math.log(2 + text.count(" "), 1 + _LONG_BLOCK_WORDS))
+                + self.ends_sentence * (text[-1] in ".!?…。")
+                + self.is_title * (element in titles)
+                + self.is_notice * is_notice
+                + self.is_boxed_notice * (is_notice and is_boxed)
+                + self.is_advert_label * bool(_ADVERT_LABEL.fullmatch(text))
+            )
+        return odds
+
+
+def _titles(page: Page, layout: Layout) -> set[int]:
+    """The first-level headings in the core, else those beside it in one container, else those of the page.
+
+    The heading with which the core begins takes their place if there are none, or if a frame lies between.
+    """
+    first_level = {index for index, element in enumerate(page.elements) if element.tag == "h1"}
+    if own := {index for index in first_level if layout.in_core[index]}:
+        return own
+    containers = {element.parent for element, in_core in zip(page.elements, layout.in_core) if in_core} - {0}
+    if beside := {index for index in first_level if page.elements[index].parent in containers}:
+        return beside
+    is_parted, heading = not first_level, None
+    for _, _, element, _ in page.blocks:
+        is_parted = element not in first_level and (is_parted or layout.framed[element])
+        if layout.framed[element]:
             continue
-        may_wrap = element.tag == "form" or element.tag not in _FRAME_TAGS
-        if marks == {"header"} and articles[element.parent]:
-            headers[index] = True
-        elif not (may_wrap and has_title[index] == has_title[0] and held[index] > wrapped_share * held[0]):
-            marked[index] = True
-    # Of an article's own header, the headings belong to the text.
-    parts = zip(elements, _inherited(elements, marked), _inherited(elements, headers))
-    return [framed or (in_header and element.tag not in ("h1", "h2")) for element, framed, in_header in parts]
+        before, heading = heading, element if page.elements[element].tag in HEADINGS else None
+        if layout.in_core[element]:
+            return {heading or before} if is_parted and (heading or before) else first_level
+    return first_level
 
 
-def _core(page: Page, framed: list[bool], articles: list[int]) -> set[int]:
-    """The core, with any siblings of the same kind over which its text continues."""
-    elements = page.elements
-    own_blocks = Counter(block.element for block in page.blocks)
-    holders = list(range(len(elements)))
-    for index, element in enumerate(elements):
-        serves_as_paragraph = own_blocks[index] == 1 and articles[index] != index
-        if element.tag in _TEXT_TAGS or serves_as_paragraph:
-            holders[index] = holders[element.parent]
-    credit, leads, after_title = [0.0] * len(elements), set(), False
-    for text, linked, element, _ in page.blocks:
-        if framed[element]:
-            continue
-        holder, unlinked = holders[element], len(text) - linked
-        credit[holder] += unlinked
-        credit[elements[holder].parent] += unlinked / 2 if holder else 0
-        if elements[element].tag == "h1":
-            after_title = True
-        elif after_title and unlinked >= _LEAD_CHARS:
-            leads.add(holder)
-            after_title = False
-    for lead in leads - {0}:
-        credit[lead] *= _LEAD_FACTOR
-    best = max(range(len(elements)), key=credit.__getitem__)
-    best = articles[best] or best
-    has_twins = elements[best].names or elements[best].tag in ("article", "section")
-    return {index for index, element in enumerate(elements) if element == elements[best]} if has_twins else {best}
-
+def _under_frame_headings(page: Page) -> Iterator[bool]:
+    """Whether each block is, or stands under, a heading that announces comments or teasers.
 
-def _inherited(elements: list[Element], marked: list[bool]) -> list[bool]:
-    """Whether each element or one around it is marked."""
-    marked = marked.copy()
-    for index, element in enumerate(elements):
-        marked[index] |= marked[element.parent]
-    return marked
+    Its reach ends with the element around it, or at a sibling heading that is not of a lower level.
+    """
+    last_inside = list(range(len(page.elements)))
+    for index in range(len(last_inside) - 1, 0, -1):
+        parent = page.elements[index].parent
+        last_inside[parent] = max(last_inside[parent], last_inside[index])
+    heading = None
+    for block in page.blocks:
+        element = page.elements[block.element]
+        if heading:
+            is_peer = element.parent == heading.parent and element.tag in HEADINGS and element.tag <= heading.tag
+            if is_peer or not heading.parent <= block.element <= last_inside[heading.parent]:
+                heading = None
+        if not heading and element.tag in HEADINGS[1:] and _FRAME_HEADING.fullmatch(block.text):
+            heading = element
+        yield heading is not None
