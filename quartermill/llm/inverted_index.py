@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from quartermill.functions.columns import named_struct
 from quartermill.llm.columns import ascii_lower
 from quartermill.operators.relational import ranked
-from quartermill.operators.skew import is_small, lookup_measured
+from quartermill.operators.skew import lookup_measured
 from quartermill.sources.scratch import scratch_folder, stage
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 _WORD = r"[\p{Alnum}\P{ASCII}]++"
 
 _CANDIDATE = ("phrase_id", "doc_id", "start")
+# The bitmap of candidate documents has at most so many 64-bit words, whatever the size of the corpus.
+_BITMAP_WORDS = 2**20
 
 
 def index_terms(text: Column | str) -> Column:
@@ -79,15 +81,28 @@ class PositionalIndex:
 
         next_rarest = slots.where(F.col("rarity") == F.least(F.lit(2), "length"))
         candidates = stage(rare._intersect(starts, next_rarest, gaps).select(*_CANDIDATE).distinct(), "candidates")
-        return _complete(self._narrowed_to(candidates)._intersect(candidates, slots, gaps))
+        return _complete(self.narrowed_to(candidates)._intersect(candidates, slots, gaps))
+
+    def narrowed_to(self, docs: DataFrame, bitmap_words: int = _BITMAP_WORDS) -> "PositionalIndex":
+        """All postings of these ``doc_id`` values, and those of the few documents that hash to the same bit.
+
+        That keeps the long lists of common terms out of a shuffle. The bitmap's size is fixed, so it can
+        always be broadcast; by default, ten million wanted documents let one in seven of the others through.
+        """
+        hashed = F.xxhash64("doc_id")
+        word = F.pmod(F.shiftright(hashed, 6), F.lit(bitmap_words))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        bitmap = docs.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+        return PositionalIndex(self.postings.join(F.broadcast(bitmap), is_set, "left_semi"))
 
     def _slots(self, phrases: DataFrame) -> DataFrame:
         """A row per term of each phrase, with its ``offset`` there and its ``rarity``, 1 for the rarest."""
         terms = F.posexplode("terms").alias("offset", "term")
         slots = phrases.select("phrase_id", F.size("terms").alias("length"), terms)
-        frequencies = self._lists(slots).groupBy("term").count()
+        frequencies = stage(self._lists(slots).groupBy("term").count(), "frequencies")
         order = [F.asc_nulls_first("count"), "offset"]
-        return stage(ranked(slots.join(frequencies, "term", "left"), ["phrase_id"], order, "rarity"), "slots")
+        return stage(ranked(lookup_measured(slots, frequencies, ["term"]), ["phrase_id"], order, "rarity"), "slots")
 
     def _lists(self, slots: DataFrame) -> DataFrame:
         return lookup_measured(self.postings, slots.select("term").distinct(), ["term"], "left_semi")
@@ -99,13 +114,6 @@ class PositionalIndex:
         wanted = wanted.withColumn("position", F.col("start") + F.col("offset") + F.col("gap"))
         return wanted.join(self._lists(slots), ["doc_id", "position", "term"], "left_semi")
 
-    def _narrowed_to(self, candidates: DataFrame) -> "PositionalIndex":
-        """Keep the long lists of common terms out of the shuffle when few enough documents remain."""
-        remaining = candidates.select("doc_id").distinct()
-        if not is_small(remaining):
-            return self
-        return PositionalIndex(self.postings.join(F.broadcast(remaining), "doc_id", "left_semi"))
-
 
 def _complete(found: DataFrame) -> DataFrame:
     """The candidates whose slots can all be filled in order. Taking each slot's earliest posting is enough."""

@@ -54,6 +54,14 @@ def test_search_finds_what_a_scan_finds(strained, tmp_path, slack):
     assert_rows(index.search(asked, slack), expected)
 
 
+@pytest.mark.parametrize("bitmap_words, most", [(1, 1_500), (2**20, 50)])
+def test_narrowing_loses_no_wanted_document_however_full_the_bitmap(strained, bitmap_words, most):
+    index = PositionalIndex(strained.range(-1_000, 1_000).selectExpr("id AS doc_id", "0 AS position", "'a' AS term"))
+    narrowed = index.narrowed_to(strained.range(-1_000, 1_000, 40).toDF("doc_id"), bitmap_words)
+    kept = [doc_id for doc_id, _, _ in rows_of(narrowed.postings)]
+    assert set(kept) >= set(range(-1_000, 1_000, 40)) and len(set(kept)) == len(kept) <= most
+
+
 def test_odd_rows_have_defined_results(spark):
     items = [(1, "One two three four five"), (1, "two three four"), (2, "É x"), (None, "lone"), (3, None), (4, "?!")]
     rows = [
