@@ -8,6 +8,7 @@ Nothing is ever deleted: ``superseded`` lists what a retention job may remove. A
 at a time.
 """
 
+import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -163,12 +164,20 @@ class Warehouse:
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished writes that later ones have replaced, and that the table does not read."""
+        if not self.exists(table):
+            return []
         owners = {path.rpartition("/")[0] for path in self._latest_partition_folders(table).values()}
         replaced = set(self._finished_folders(table)[:-1]) - owners
         # A job may have stopped between finishing a write and switching to it.
-        in_use = {part for path in self.read(table).inputFiles() for part in path.split("/")}
+        in_use = {part for path in self._locations(table) for part in path.split("/")}
         return sorted(folder for folder in replaced if folder.rpartition("/")[2] not in in_use)
 
+    def _locations(self, table: Table) -> list[str]:
+        """The folders that the catalog reads a table from, one for each partition. No file is listed."""
+        parts = [_partition(table, value) for value in self.partitions(table)] if table.partition_by else [""]
+        described = (self.spark.sql(f"DESCRIBE EXTENDED {self.name_of(table)} {part} AS JSON") for part in parts)
+        return [json.loads(description.first()[0])["location"] for description in described]
+
     def _partitions_of(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list]:
         """The stored rows of the partitions that ``rows`` fall into, and those partitions."""
         if not table.partition_by:

@@ -106,3 +106,13 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(root)
+
+
+def test_a_partition_that_was_never_switched_keeps_its_folder_in_use(spark, warehouse, monkeypatch):
+    assert warehouse.superseded(BY_YEAR) == []
+    warehouse.replace(BY_YEAR, years(spark, ("oldest", 1)))
+    warehouse.replace_partitions(BY_YEAR, years(spark, ("current", 1)))
+    monkeypatch.setattr(warehouse, "_switch_partitions", lambda *_: None)
+    assert_rows(warehouse.replace_partitions(BY_YEAR, years(spark, ("unseen", 1))), [("current", 1)])
+    (old_folder,) = warehouse.superseded(BY_YEAR)
+    assert_rows(spark.read.parquet(old_folder), [("oldest", 1)])
