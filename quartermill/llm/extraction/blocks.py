@@ -169,10 +169,11 @@ class _Builder:
 def _describe(attributes: str) -> tuple[str, str, bool, bool]:
     """An element's names and id, whether it hides its content, and whether it leads somewhere."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join([values[name] for name in ("class", "role", "itemprop") if name in values])
+    names = [values[name] for name in ("class", "role", "itemprop") if name in values]
+    names += [name for name in values if name.startswith("data-ad-")]
     anchor = values.get("id") or values.get("aria-label", "")
     hides = "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))
-    return _hyphenated(names), _hyphenated(anchor), bool(hides), "href" in values
+    return _hyphenated(" ".join(names)), _hyphenated(anchor), bool(hides), "href" in values
 
 
 def _hyphenated(names: str) -> str:

@@ -29,16 +29,16 @@ _LONG_BLOCK_WORDS = 63
 class BlockClassifier:
     """What each feature adds to the log odds that a block is content. For the frame and the core, see ``Layout``."""
 
-    bias: float = -3.0
+    bias: float = -4.0
     in_frame: float = -14.0
     under_frame_heading: float = -12.0
-    in_core: float = 4.0
+    in_core: float = 5.0
     in_article: float = 1.5
     beside_article: float = -3.0
     link_share: float = -6.0
     length: float = 2.5
     ends_sentence: float = 0.5
-    is_title: float = 6.0
+    is_title: float = 7.0
     is_notice: float = -2.0
     is_boxed_notice: float = -3.0
     is_advert_label: float = -8.0
@@ -71,7 +71,7 @@ class BlockClassifier:
 def _titles(page: Page, layout: Layout) -> set[int]:
     """The first-level headings in the core, else those beside it in one container, else those of the page.
 
-    The heading with which the core begins takes their place if there are none, or if a frame lies between.
+    The heading with which the core begins takes their place if there are none, or if a frame or links lie between.
     """
     first_level = {index for index, element in enumerate(page.elements) if element.tag == "h1"}
     if own := {index for index in first_level if layout.in_core[index]}:
@@ -80,8 +80,8 @@ def _titles(page: Page, layout: Layout) -> set[int]:
     if beside := {index for index in first_level if page.elements[index].parent in containers}:
         return beside
     is_parted, heading = not first_level, None
-    for _, _, element, _ in page.blocks:
-        is_parted = element not in first_level and (is_parted or layout.framed[element])
+    for text, linked, element, _ in page.blocks:
+        is_parted = element not in first_level and (is_parted or layout.framed[element] or linked == len(text))
         if layout.framed[element]:
             continue
         before, heading = heading, element if page.elements[element].tag in HEADINGS else None

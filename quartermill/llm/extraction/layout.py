@@ -8,11 +8,12 @@ from quartermill.llm.extraction.blocks import HEADINGS, Page
 # Tags, and words in classes, ids and roles, that commonly mark the parts of a page.
 _FRAME_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot
-    footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice overlay pager
-    pagination popup promo rail recommended related replies reply respond responses search share sharing side sidebar
-    signup social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+    """ad ads advert advertisement advertising adverts alert anzeige banner bio breadcrumb breadcrumbs byline
+    comentarios comment commentaires commentlist comments complementary consent contentinfo cookie cookies copyright
+    dialog discussion disqus foot footer gdpr header kommentare legal login masthead menu modal nav navbar navigation
+    newsletter notice overlay pager pagination paywall popup promo publicidad publicite rail recommended related
+    replies reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe tags
+    toc toolbar topbar trending werbung widget""".split()
 )
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
@@ -85,7 +86,8 @@ class Layout:
                 spelled = _WORD.findall(anchor)
                 if spelled != openings.get(index) or _FRAME_WORDS.issuperset(spelled):
                     names = f"{names} {anchor}"
-            words.append(frozenset(_NAME_WORD.findall(names)))
+            is_custom = "-" in tag
+            words.append(frozenset(_NAME_WORD.findall(f"{names} {tag}" if is_custom else names)))
         return words
 
     def _frame_marks(self) -> list[frozenset]:

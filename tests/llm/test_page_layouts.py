@@ -1,8 +1,14 @@
 """Pages whose tags and names mislead. All of them, with their adverts and comments, are made up for the tests."""
 
+import math
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quartermill.llm.extraction import extract_main_text
+from quartermill.llm.extraction.blocks import parse_page
+from quartermill.llm.extraction.classifier import BlockClassifier
 from quartermill.sources.scratch import small_table
 from tests.compare import rows_of
 from tests.llm.corpus import prose
@@ -58,6 +64,18 @@ PAGES = {
         f'<div><h1>Title</h1><div class="share">Share</div><div class="entry"><h2>Part</h2>{BODY}</div></div>',
         ["Title", "Part", FIRST, SECOND],
     ),
+    "advert marked by an attribute": amid(f'<div data-ad-slot="1">{OTHER}</div>'),
+    "custom elements": amid(f"<app-comments><p>{LONG}</app-comments>"),
+    "names in other languages": amid(f'<div class="werbung">{OTHER}</div><div id="comentarios"><p>{LONG}</div>'),
+    "card in a grid": (f'<div><div class="col-8">{TEXT}</div><div class="col-4"><div><p>{OTHER}</div></div>', ARTICLE),
+    "unmarked name of the site": (
+        f"<div><h1>Site</h1><p>A motto</div>{MENU.replace('nav', 'ul')}<div><h2>Title</h2>{BODY}</div>",
+        ARTICLE,
+    ),
+    "introduction before sections": (
+        f'<div>{OPENING}<section id="a"><h2>Part</h2><p>{SECOND}</section><section id="b">{f"<p>{LONG}" * 9}</div>',
+        ["Title", FIRST, "Part", SECOND, *[LONG] * 9],
+    ),
     "paragraphs in boxes": (
         f"<div><h1>Title</h1><div><p>{FIRST}</div><div><p>{SECOND}</div><div><p>End.</div></div><div>Imprint</div>",
         [*ARTICLE, "End."],
@@ -78,3 +96,16 @@ def texts(spark):
 @pytest.mark.parametrize("name", PAGES)
 def test_the_whole_article_is_kept_and_nothing_else(texts, name):
     assert texts[name].split("\n\n") == PAGES[name][1]
+
+
+TAGS = st.sampled_from("a article aside div form h1 h2 header li main nav p section td x-y".split())
+NAMES = st.sampled_from(["", " class=post", " class=ad", " id=comments", " id=-", " href=/", " hidden"])
+WORDS = st.sampled_from([FIRST, "Comments", "Reply", "?", " "])
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.builds("<{}{}>".format, TAGS, NAMES) | TAGS.map("</{}>".format) | WORDS, min_size=8, max_size=40))
+def test_every_block_of_any_jumble_of_tags_gets_a_score(pieces):
+    page = parse_page("".join(pieces))
+    odds = BlockClassifier().log_odds(page)
+    assert len(odds) == len(page.blocks) and all(map(math.isfinite, odds))
