@@ -70,9 +70,20 @@ def assign_shards(
     return placed.withColumns({"shard": shard, "slot": slot}).select("row.*", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Store the result of ``assign_shards`` in a new folder, as one Parquet file per shard in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, file_rows: int = 250_000) -> None:
+    """Store the result of ``assign_shards`` in a new folder, with a subfolder of Parquet files for each shard.
+
+    A file holds up to ``file_rows`` consecutive slots in order and has a task of its own, so no task has to
+    sort a whole shard. Without rows there are no subfolders.
+    """
+    if file_rows < 1:
+        raise ValueError("file_rows must be at least 1")
+    counts = dict(sharded.groupBy("shard").count().collect())
+    files = (math.ceil(counts.get(shard, 0) / file_rows) for shard in range(max(counts, default=0) + 1))
+    *first_files, n_files = accumulate(files, initial=0)
+    file = F.get(array_constant(map(str, first_files), IntegerType()), "shard") + F.floor(F.col("slot") / file_rows)
+    by_file = sharded.repartitionById(max(1, n_files), file.cast("int"))
+    by_file.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def plan_ranges(

@@ -59,6 +59,17 @@ def test_shards_are_written_as_one_ordered_file_each(spark, tmp_path):
     assert sorted(row[:2] for file in files for row in rows_of(file)) == list(enumerate(texts))
 
 
+def test_a_large_shard_is_written_in_bounded_files_of_consecutive_slots(spark, tmp_path):
+    sharded = spark.range(260, numPartitions=3).selectExpr("id", "int(id >= 250) AS shard", "id % 250 AS slot")
+    write_shards(sharded.orderBy(F.xxhash64("id")), str(tmp_path / "shards"), file_rows=100)
+    files = [pq.ParquetFile(path).read() for path in sorted((tmp_path / "shards").glob("shard=*/*.parquet"))]
+    bounds = [(0, 100), (100, 200), (200, 250), (250, 260)]
+    assert [file["id"].to_pylist() for file in files] == [list(range(*pair)) for pair in bounds]
+
+    write_shards(sharded.limit(0), str(tmp_path / "none"))
+    assert not list((tmp_path / "none").glob("shard=*"))
+
+
 def test_the_query_places_every_document(spark, data_dir):
     placed = queries.document_shards(spark, data_dir).toPandas()
     contents = {doc["doc_id"]: doc["text"].encode() for doc in stored(data_dir, "documents")}
