@@ -6,21 +6,19 @@ A weight, capped at 1, is the probability with which each document of the cell i
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.llm.columns import or_empty, pack, uniform
-from quartermill.operators.skew import lookup_measured
+from quartermill.operators.skew import lookup, lookup_measured
 from quartermill.sources.scratch import stage
 
 _log = logging.getLogger(__name__)
 
 _SWEEPS_PER_JOB = 4
-# So few cells are raked in one partition, which spares a shuffle for every step.
-_FEW_CELLS = 100_000
 _LARGEST_WEIGHT = 1e12
 
 
@@ -65,6 +63,8 @@ class Tempered:
 
 
 Targets = Mapping[str, Shares | Tempered]
+# Adds ``margin`` to cells: the sum of an amount over the cells that share their value of a dimension.
+_WithMargin = Callable[[DataFrame, Column, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -114,12 +114,16 @@ def calibrate(
     keep_share: float = 0.5,
     tolerance: float = 1e-4,
     max_sweeps: int = 100,
+    task_cells: int = 100_000,
 ) -> Mixture:
     """Find probabilities under which ``keep_share`` of all ``tokens`` is drawn and every target holds.
 
     No document is drawn twice, so targets can ask for more than there is. Raking then stops once it no
     longer gains, logs a warning and reports the ``gap``. Null is a value like any other. A null token
     count is 0, repeated rows count as often as they occur, and a value without tokens is never drawn.
+
+    Up to ``task_cells`` cells are raked in one task, which spares a shuffle for every step. More cells, as
+    when every web host is a source, stay spread out and only their sums move. Both ways rake alike.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("give at least one target, and a keep_share above 0 and at most 1")
@@ -127,14 +131,17 @@ def calibrate(
     cells = stage(counted.groupBy("cell").agg(F.count("*").alias("n_docs"), F.sum("tokens").alias("tokens")), "cells")
     n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
 
+    is_few = n_cells <= task_cells
+    with_margin = _margin_in_place if is_few else _margin_by_lookup
+
     def gathered(rows: DataFrame) -> DataFrame:
-        return rows.coalesce(1) if n_cells <= _FEW_CELLS else rows
+        return rows.coalesce(1) if is_few else rows
 
-    cells = _with_goals(gathered(cells), targets, total or 0, keep_share).withColumn("weight", F.lit(float(keep_share)))
-    gap = float("inf")
+    cells = _with_goals(gathered(cells), targets, total or 0, keep_share, with_margin)
+    cells, gap = cells.withColumn("weight", F.lit(float(keep_share))), float("inf")
     for done in range(0, max_sweeps, _SWEEPS_PER_JOB):
         for _ in range(min(_SWEEPS_PER_JOB, max_sweeps - done)):
-            cells = _sweep(cells, targets)
+            cells = _sweep(cells, targets, with_margin)
         cells = gathered(stage(cells, "raked"))
         before, gap = gap, cells.agg(F.max("gap")).first()[0] or 0.0
         if gap <= tolerance or gap > 0.99 * before:
@@ -152,33 +159,40 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
-def _margin(amount: Column, dimension: str) -> Column:
-    """The sum over the cells that share this cell's value of a dimension."""
-    return F.sum(amount).over(Window.partitionBy(F.col("cell")[dimension]))
+def _margin_in_place(cells: DataFrame, amount: Column, dimension: str) -> DataFrame:
+    return cells.withColumn("margin", F.sum(amount).over(Window.partitionBy(F.col("cell")[dimension])))
+
+
+def _margin_by_lookup(cells: DataFrame, amount: Column, dimension: str) -> DataFrame:
+    """No task gathers the cells of a value, however many share it. Inside a struct, null joins like any value."""
+    value = F.struct(F.col("cell")[dimension].alias("value"))
+    keyed = stage(cells.drop("margin"), "raked").withColumn("value", value)
+    margins = stage(keyed.groupBy("value").agg(F.sum(amount).alias("margin")), "margins")
+    return lookup(keyed, margins, ["value"]).drop("value")
 
 
-def _with_goals(cells: DataFrame, targets: Targets, total: float, keep_share: float) -> DataFrame:
+def _with_goals(
+    cells: DataFrame, targets: Targets, total: float, keep_share: float, with_margin: _WithMargin
+) -> DataFrame:
     """Add ``goals``: per dimension, the tokens to be drawn from all cells with this cell's value."""
-    rates = []
-    for name, target in targets.items():
-        share = F.try_divide(_margin(F.col("tokens"), name), F.lit(float(total)))
-        rates.append(F.when(share > 0, target.rate(F.col("cell")[name], share)).otherwise(0.0))
-    rated = cells.withColumn("rates", F.array(*rates))
-    scales = rated.agg(*(F.sum(F.col("tokens") * F.col("rates")[place]) for place in range(len(rates)))).first()
-    goals = (
-        _margin(F.col("tokens"), name) * F.col("rates")[place] * (keep_share * total / scale if scale else 0.0)
-        for place, (name, scale) in enumerate(zip(targets, scales))
-    )
-    return rated.withColumn("goals", F.array(*goals)).drop("rates")
-
-
-def _sweep(cells: DataFrame, targets: Targets) -> DataFrame:
+    share = F.try_divide("margin", F.lit(float(total)))
+    for place, (name, target) in enumerate(targets.items()):
+        rate = F.when(share > 0, target.rate(F.col("cell")[name], share)).otherwise(0.0)
+        cells = with_margin(cells, F.col("tokens"), name)
+        cells = cells.withColumns({f"rate{place}": rate, f"wanted{place}": F.col("margin") * rate})
+    scales = cells.agg(*(F.sum(F.col("tokens") * F.col(f"rate{place}")) for place in range(len(targets)))).first()
+    factors = (keep_share * total / scale if scale else 0.0 for scale in scales)
+    goals = F.array(*(F.col(f"wanted{place}") * factor for place, factor in enumerate(factors)))
+    return cells.select("cell", "n_docs", "tokens", goals.alias("goals"))
+
+
+def _sweep(cells: DataFrame, targets: Targets, with_margin: _WithMargin) -> DataFrame:
     """Rake to each dimension in turn, and note in ``gap`` how far off the cell's margins were."""
     cells = cells.withColumn("gap", F.lit(0.0))
     for place, name in enumerate(targets):
-        goal, drawn = F.col("goals")[place], F.col("drawn")
+        goal, drawn = F.col("goals")[place], F.col("margin")
         scaled = F.coalesce(F.col("weight") * F.try_divide(goal, drawn), F.lit(0.0))
         miss = F.abs(F.try_divide(drawn, goal) - 1)
-        cells = cells.withColumn("drawn", _margin(F.col("tokens") * _probability(), name))
+        cells = with_margin(cells, F.col("tokens") * _probability(), name)
         cells = cells.withColumns({"weight": F.least(scaled, F.lit(_LARGEST_WEIGHT)), "gap": F.greatest("gap", miss)})
-    return cells.drop("drawn")
+    return cells.drop("margin")

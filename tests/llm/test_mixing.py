@@ -6,7 +6,7 @@ import pytest
 
 from quartermill.llm import mixing, queries
 from quartermill.llm.mixing import Shares, Tempered, calibrate, keyword_topic, word_count
-from quartermill.sources.scratch import small_table
+from quartermill.sources.scratch import small_table, stage
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, larger, prose, with_clutter
 
@@ -26,18 +26,46 @@ def profiles(count=6_000):
     return [(doc_id, *cell, generator.randint(50, 150)) for doc_id, cell in enumerate(chosen)]
 
 
-def test_probabilities_equal_those_of_raking_an_array(strained, monkeypatch):
-    monkeypatch.setattr(mixing, "_FEW_CELLS", 0)
-    rows, cells = profiles(), list(itertools.product(*SHARES.values()))
+def raked_array(rows, sweeps):
+    """Each cell's probability of drawing a fifth of the tokens, after so many sweeps over an array."""
+    cells = list(itertools.product(*SHARES.values()))
     tokens = np.array([sum(row[4] for row in rows if row[1:4] == cell) for cell in cells], float).reshape(3, 2, 2)
     raked = tokens.copy()
-    for axis, shares in 50 * list(enumerate(SHARES.values())):
+    for axis, shares in sweeps * list(enumerate(SHARES.values())):
         margin = raked.sum(axis=tuple({0, 1, 2} - {axis}), keepdims=True)
         raked *= 0.2 * tokens.sum() * np.reshape(list(shares.values()), margin.shape) / margin
+    return dict(zip(cells, (raked / tokens).ravel()))
+
+
+def probabilities(session, rows, **settings):
+    mixture = calibrate(small_table(session, rows, PROFILE), TARGETS, "tokens", keep_share=0.2, **settings)
+    return {tuple(row.cell): row.probability for row in mixture.cells.collect()}
+
+
+@pytest.mark.parametrize("task_cells", [100, 0])
+def test_probabilities_equal_those_of_raking_an_array(spark, task_cells):
+    found = probabilities(spark, profiles(), tolerance=1e-6, task_cells=task_cells)
+    assert found == pytest.approx(raked_array(profiles(), sweeps=50), rel=1e-5)
+
+
+def test_a_sweep_by_salted_joins_equals_that_of_an_array(strained):
+    found = probabilities(strained, profiles(), max_sweeps=1, task_cells=0)
+    assert found == pytest.approx(raked_array(profiles(), sweeps=1), rel=1e-9)
+
+
+def test_many_cells_are_never_gathered_by_a_value_that_they_share(spark, monkeypatch):
+    plans = []
+
+    def recording_stage(rows, label):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return stage(rows, label)
 
-    mixture = calibrate(small_table(strained, rows, PROFILE), TARGETS, "tokens", keep_share=0.2, tolerance=1e-6)
-    found = {tuple(row.cell): row.probability for row in mixture.cells.collect()}
-    assert [found[cell] for cell in cells] == pytest.approx((raked / tokens).ravel(), rel=1e-5)
+    monkeypatch.setattr(mixing, "stage", recording_stage)
+    docs = spark.range(3_000).selectExpr("id AS host", "if(id % 3 = 0, NULL, 'en') AS lang", "10 AS tokens")
+    targets = {"host": Tempered("host", exponent=1.0), "lang": Tempered("lang", exponent=1.0)}
+    mixture = calibrate(docs, targets, "tokens", max_sweeps=1, task_cells=1_000)
+    assert_rows(mixture.cells.groupBy("probability").count(), [(0.5, 3_000)])
+    assert not any("Window" in plan or "Repartition 1," in plan for plan in plans)
 
 
 def test_a_capped_sample_meets_every_target_and_does_not_depend_on_partitions(spark):
