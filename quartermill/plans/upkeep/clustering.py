@@ -21,8 +21,10 @@ def cluster(warehouse: Warehouse, table: Table, order: Sequence[str], files: int
 def file_ranges(stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each file of a clustered table, numbered in order, with its first and last key and its ``row_count``."""
     key = F.struct(*order)
-    files = stored.groupBy("_metadata.file_path").agg(
-        F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("row_count")
+    # The least and greatest struct are found by a sort, which gets each key once and without its file's long path.
+    keys = stored.groupBy(F.xxhash64("_metadata.file_path").alias("_file"), *order).agg(F.count("*").alias("_rows"))
+    files = keys.groupBy("_file").agg(
+        F.min(key).alias("first"), F.max(key).alias("last"), F.sum("_rows").alias("row_count")
     )
     ends = (F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in order)
     return files.select(F.row_number().over(Window.orderBy("first")).alias("file_no"), *ends, "row_count")

@@ -14,6 +14,8 @@ from quartermill.plans.layers import gold
 from quartermill.plans.layers import queries as layers
 from quartermill.plans.quality import queries as quality
 from quartermill.plans.revisions import current, history
+from quartermill.plans.upkeep import clustering
+from quartermill.sources.scratch import stage
 from tests.compare import rows_of
 from tests.feeds import put, row, table
 
@@ -129,3 +131,11 @@ def test_several_tasks_share_the_listing(landing, folder):
     put(folder, {f"file {number}": "" for number in range(400)})
     shares = [count for _, count in rows_of(landing.manifest().groupBy("_metadata.file_name").count())]
     assert sum(shares) == 400 and max(shares) < 300
+
+
+def test_the_ends_of_files_are_found_among_counted_keys_without_sorting_paths(spark, plan_of):
+    stored = stage(spark.range(100, numPartitions=2).selectExpr("id div 10 AS key"), "test")
+    ranges = clustering.file_ranges(stored, ["key"])
+    before_sorting = re.split(r"\(\d+\) Sort\b", plan_of(ranges))[0]
+    assert nodes(before_sorting, "HashAggregate") and "xxhash64" in before_sorting
+    assert sorted(rows_of(ranges)) == [(1, 0, 4, 50), (2, 5, 9, 50)]
