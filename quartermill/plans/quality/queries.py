@@ -7,7 +7,7 @@ from quartermill.plans.layers.queries import clean_series
 from quartermill.plans.layers.silver import rejected_rows
 from quartermill.plans.quality import deliveries, distributions, files, observations, repairs, responses
 from quartermill.plans.revisions.queries import current_values, usable_rows
-from quartermill.sources.inputs import read_input
+from quartermill.sources.inputs import read_in_small_tasks, read_input
 from quartermill.sources.warehouse import Warehouse
 
 
@@ -56,7 +56,7 @@ def frequent_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of raw lines from every source file."""
-    return deliveries.sample_lines(read_input(spark, data_dir, "series_rows"))
+    return deliveries.sample_lines(read_in_small_tasks(spark, data_dir, "series_rows"))
 
 
 def recoverable_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Spark sessions with settings that suit these jobs. Any other session gives the same results."""
 
+import math
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +25,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Set this to false to keep ``size_tasks`` from changing a session.
+SIZE_TASKS_SETTING = "spark.quartermill.sizeTasks"
+
+# About a million series rows, which take some 4 bytes each in Parquet and 16 in a shuffle, but over 100 in memory.
+_SPLIT_BYTES = 4 * 2**20
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": _SPLIT_BYTES,
+    "spark.sql.files.openCostInBytes": _SPLIT_BYTES // 16,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 * _SPLIT_BYTES,
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Without ``master``, the one that ``spark-submit`` was given is used."""
@@ -38,6 +52,23 @@ def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return missing
 
 
+def size_tasks(spark: SparkSession, stored_bytes: int = 0) -> None:
+    """Make more series rows give more tasks instead of larger ones. Results do not depend on it.
+
+    Spark sizes tasks by compressed bytes, so by default one task would sort or hash tens of millions of these rows.
+    Sizes are only ever lowered, and a shuffle starts with at least one partition per split of ``stored_bytes``.
+    The settings stay in the session, because Spark consults them when a result is used, not when it is defined.
+    """
+    if spark.conf.get(SIZE_TASKS_SETTING, "true").lower() == "false":
+        return
+    for key, most in _TASK_BYTES.items():
+        if _in_bytes(spark.conf.get(key)) > most:
+            spark.conf.set(key, most)
+    partitions = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    if (splits := math.ceil(stored_bytes / _SPLIT_BYTES)) > partitions:
+        spark.conf.set(_INITIAL_PARTITIONS, splits)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that one fills the cores that another leaves idle.
 
@@ -46,3 +77,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def _in_bytes(size: str) -> int:
+    """A size as settings give it, such as ``1024``, ``16m`` or ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.functions.files import MB
 from quartermill.operators.skew import estimated_bytes
+from quartermill.session import size_tasks
 from quartermill.sources.landing import LandingFolder
 
 SCHEMAS = {
@@ -53,6 +54,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def read_in_small_tasks(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_input`` for a job whose tasks hold their rows in a sort or a hash table; see ``size_tasks``."""
+    rows = read_input(spark, data_dir, name)
+    size_tasks(spark, estimated_bytes(rows))
+    return rows
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read an input table as a stream that takes up new Parquet files as they appear."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
