@@ -2,8 +2,9 @@
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -44,12 +45,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session's owner has not chosen, and return their keys."""
+@contextmanager
+def supplied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, until the block ends, the settings that the session's owner has not chosen."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
-    return missing
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def size_tasks(spark: SparkSession, stored_bytes: int = 0) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.files import KB, MB, basename, matches
+from quartermill.session import supplied_settings
 from quartermill.sources import filesystem
 from quartermill.sources.filesystem import connect
 from quartermill.sources.scratch import scratch_folder, stage
@@ -37,6 +38,8 @@ _LISTING_TASKS = 32
 _TASK_BYTES = 128 * MB
 # Opening a file costs about as much as reading so many bytes.
 _OPEN_BYTES = 256 * KB
+# Files are written one at a time, so a worker gains nothing from holding thousands of them.
+_WRITE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 class LandingFolder:
@@ -63,7 +66,8 @@ class LandingFolder:
         """Unpack a table of ``name`` and ``content`` into a folder, by default a new scratch folder."""
         spark = snapshot.sparkSession
         landing = cls.create(spark, path or scratch_folder(spark, "landing"))
-        failure = landing._receipts(snapshot).agg(F.max("error")).first()[0]
+        with supplied_settings(spark, _WRITE_SETTINGS):
+            failure = landing._receipts(snapshot).agg(F.max("error")).first()[0]
         if failure:
             raise OSError(f"cannot restore {landing.path}: {failure}")
         return landing
@@ -121,7 +125,8 @@ class LandingFolder:
         A file appears complete or not at all, so a task that is lost or repeated does no harm.
         A file that cannot be written keeps its old content, gets an ``error``, and stops no other.
         """
-        return stage(self._receipts(files), "receipts")
+        with supplied_settings(files.sparkSession, _WRITE_SETTINGS):
+            return stage(self._receipts(files), "receipts")
 
     def _receipts(self, files: DataFrame) -> DataFrame:
         store = partial(_write_files, self.path)
@@ -202,10 +207,12 @@ def _whole_file(file: pa.NativeFile, _: dict) -> bytes:
 def _write_files(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = connect(path)
     for batch in batches:
-        contents = [content.as_buffer() for content in batch["content"]]
-        errors = [_write_file(system, folder, *file) for file in zip(batch["name"].to_pylist(), contents)]
-        sizes = pa.array([content.size for content in contents], pa.int64())
-        yield pa.record_batch({"name": batch["name"], "size": sizes, "error": pa.array(errors, pa.string())})
+        names, sizes, errors = batch["name"].to_pylist(), [], []
+        for name, content in zip(names, (item.as_buffer() for item in batch["content"])):
+            sizes.append(content.size)
+            errors.append(_write_file(system, folder, name, content))
+        receipts = [pa.array(names, batch["name"].type), pa.array(sizes, pa.int64()), pa.array(errors, pa.string())]
+        yield pa.record_batch(receipts, names=["name", "size", "error"])
 
 
 def _write_file(system: fs.FileSystem, folder: str, name: str, content: pa.Buffer) -> str | None:

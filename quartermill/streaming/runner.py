@@ -1,13 +1,12 @@
 """Starting a stream whose batches update warehouse tables."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quartermill.session import supply_settings
+from quartermill.session import supplied_settings
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Table, Warehouse
 
@@ -43,7 +42,8 @@ def start(
         .foreachBatch(apply_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _settings_lock, _supplied(stream.sparkSession, {**_STATE_SETTINGS, **(settings or {})}):
+    # A query copies the settings when it starts.
+    with _settings_lock, supplied_settings(stream.sparkSession, {**_STATE_SETTINGS, **(settings or {})}):
         return writer.start()
 
 
@@ -53,14 +53,3 @@ def computed_once(batch: DataFrame) -> DataFrame:
     Caching would not do: Spark misses the cache when a batch appears twice in one plan.
     """
     return stage(batch, "batch")
-
-
-@contextmanager
-def _supplied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks. A query copies the settings when it starts."""
-    supplied = supply_settings(spark, settings)
-    try:
-        yield
-    finally:
-        for key in supplied:
-            spark.conf.unset(key)

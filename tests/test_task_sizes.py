@@ -11,6 +11,8 @@ import pytest
 from quartermill.crosscheck import duckdb_sql
 from quartermill.plans.quality import queries as quality
 from quartermill.session import SIZE_TASKS_SETTING, size_tasks
+from quartermill.sources import landing as landing_module
+from quartermill.sources.landing import LandingFolder
 from tests.compare import assert_matches_sql, rows_of
 from tests.feeds import add_part, arrow_table, figure, row
 
@@ -83,3 +85,27 @@ def test_a_session_can_keep_its_own_task_sizes(roomy):
     settings = roomy.conf.getAll
     size_tasks(roomy, 2**30)
     assert roomy.conf.getAll == settings
+
+
+@pytest.fixture
+def small_batches_only(monkeypatch):
+    """Fails a task that is handed more than 4 MB of files to write at once."""
+    write_files = landing_module._write_files
+
+    def guarded(path, batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from write_files(path, [batch])
+
+    monkeypatch.setattr(landing_module, "_write_files", guarded)
+
+
+@pytest.mark.usefixtures("small_batches_only")
+def test_files_reach_python_in_small_batches_and_the_session_stays_as_it_was(roomy, folder):
+    files = roomy.range(100, numPartitions=1).selectExpr("string(id) AS name", "binary(space(100000)) AS content")
+    settings = roomy.conf.getAll
+    receipts = LandingFolder.restore(files, str(folder)).write(files)
+    assert set(rows_of(receipts)) == {(str(number), 100_000, None) for number in range(100)}
+    assert [path.stat().st_size for path in folder.iterdir()] == [100_000] * 100
+    assert roomy.conf.getAll == settings
