@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermill.functions.times import spans
 from quartermill.plans.layers.queries import clean_population, clean_series
 from quartermill.plans.revisions import current, history, population
-from quartermill.sources.inputs import read_input
+from quartermill.sources.inputs import read_in_small_tasks, read_input
 from quartermill.sources.warehouse import Warehouse
 
 YEARLY_LOADS = ("2024-01-01", "2025-01-01")
@@ -15,8 +15,8 @@ AUDIT_DAYS = ("2024-01-01", "2025-01-01", "2026-01-01")
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows of all deliveries that have a finite value."""
-    return current.usable_rows(read_input(spark, data_dir, "series_rows"))
+    """The clean rows of all deliveries that have a finite value, in tasks small enough to group them."""
+    return current.usable_rows(read_in_small_tasks(spark, data_dir, "series_rows"))
 
 
 def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
