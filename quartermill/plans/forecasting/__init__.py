@@ -1,4 +1,4 @@
-"""Forecasts for every series, each by the model that suits it, in windows and aggregates only.
+"""Forecasts for every series, each by the model that suits it.
 
 ``preparation`` frees a series of what would mislead a model, ``selection`` fits six models and keeps the
 best, and ``projection`` runs it forward and scores it on held-out quarters.

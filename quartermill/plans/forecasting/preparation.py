@@ -1,13 +1,17 @@
 """Getting series ready for a model: logarithms, and no spikes, seasons or obsolete past.
 
-All steps are windows over one series, so they share one shuffle and one sort.
+A series travels as one row of ``histories``, and a task prepares a few hundred of them at a time as a ``Panel``.
+Each step depends on figures of the whole series from the step before; as windows they would copy every row each time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.quarters import PERIODS, PLAUSIBLE_YEARS, QUARTERS, quarter_number
-from quartermill.plans.analytics.movements import factor_at, in_time, whole_series, with_seasonal_factors
+from quartermill.plans.analytics.movements import whole_series
+from quartermill.plans.forecasting import panel as P
+from quartermill.plans.forecasting.panel import Panel
 from quartermill.plans.layers.gold import in_periods, in_years
 from quartermill.plans.revisions.current import current_values
 from quartermill.sources.codes import ADJUSTED, INDEX_LEVEL
@@ -45,87 +49,68 @@ def forecastable(usable: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def prepare(quarters: DataFrame) -> DataFrame:
-    """The values to model, with what was done to their series.
+def indexes_in_logarithms(series: DataFrame) -> DataFrame:
+    """An index moves by percentages, so its noise is steady only in logarithms. Adds ``is_logged`` to histories."""
+    is_logged = F.col("duration_code").eqNullSafe(INDEX_LEVEL) & (F.array_min("values") > 0)
+    values = F.when(F.col("is_logged"), F.transform("values", lambda value: F.log(value))).otherwise(F.col("values"))
+    return series.withColumn("is_logged", is_logged).withColumn("values", values)
 
-    That is ``is_logged``, ``is_seasonal`` with its ``factors``, and ``break_quarter``. ``origin`` is the last
-    quarter that had a value, and a step larger than ``unusual`` is a jump.
-    """
-    return (
-        quarters.withColumn("origin", F.max("quarter").over(whole_series()))
-        .transform(_indexes_in_logarithms)
-        .transform(_without_spikes)
-        .transform(_without_season)
-        .transform(_since_break)
-    )
 
+def prepare(panel: Panel, is_adjusted: np.ndarray) -> tuple[Panel, dict[str, np.ndarray]]:
+    """The values to model, and what was done to each series.
 
-def neighbour(rows_back: int, name: str = "value") -> Column:
-    """A column of an earlier row of the series (a later one if negative), across any gap."""
-    return F.lag(name, rows_back).over(in_time())
-
-
-def _indexes_in_logarithms(rows: DataFrame) -> DataFrame:
-    """An index moves by percentages, so its noise is steady only in logarithms."""
-    is_logged = F.col("duration_code").eqNullSafe(INDEX_LEVEL) & (F.min("value").over(whole_series()) > 0)
-    value = F.when(F.col("is_logged"), F.log("value")).otherwise(F.col("value"))
-    return rows.withColumn("is_logged", is_logged).withColumn("value", value)
+    That is ``is_seasonal`` with its ``factors``, and ``break_quarter``. A step larger than ``unusual`` is a jump.
+    """
+    panel, unusual = _without_spikes(panel)
+    panel, is_seasonal, factors = _without_season(panel, is_adjusted)
+    panel, break_quarter = _since_break(panel)
+    return panel, {"unusual": unusual, "is_seasonal": is_seasonal, "factors": factors, "break_quarter": break_quarter}
 
 
-def _without_spikes(rows: DataFrame) -> DataFrame:
+def _without_spikes(panel: Panel) -> tuple[Panel, np.ndarray]:
     """Drop values that lie far to the same side of their two nearest neighbours."""
-    value, left, right = F.col("value"), F.col("above_left"), F.col("above_right")
-    moves = {
-        "step": F.abs(value - neighbour(1)),
-        "above_left": value - F.coalesce(neighbour(1), neighbour(-2)),
-        "above_right": value - F.coalesce(neighbour(-1), neighbour(2)),
-    }
-    typical = F.percentile("step", _TYPICAL_QUANTILE).over(whole_series())
-    unusual = F.when(F.count("step").over(whole_series()) >= MIN_QUARTERS, typical * _UNUSUAL_STEPS)
-    is_spike = (left * right > 0) & (F.least(F.abs(left), F.abs(right)) > F.col("unusual"))
-    return rows.withColumns(moves).withColumn("unusual", unusual).where(~is_spike.eqNullSafe(True)).drop(*moves)
-
-
-def _without_season(rows: DataFrame) -> DataFrame:
-    """Subtract the seasonal factors, unless the source has done so or they are no clearer than noise."""
-    factor, swing, seasons = factor_at(F.col("quarter")), F.col("swing"), len(QUARTERS)
-    count = F.count(swing).over(whole_series())
-    pattern = F.sum(F.when(swing.isNotNull(), factor * factor)).over(whole_series()) * (count - seasons)
-    noise = F.sum((swing - factor) * (swing - factor)).over(whole_series()) * (seasons - 1)
-    is_seasonal = ~F.col("is_adjusted") & (count >= MIN_QUARTERS) & (pattern > _SEASONAL_EVIDENCE * noise)
-    return (
-        with_seasonal_factors(rows)
-        .withColumn("is_seasonal", is_seasonal.eqNullSafe(True))
-        .withColumn("factors", F.when(F.col("is_seasonal"), F.col("factors")).otherwise(F.lit([0.0] * seasons)))
-        .withColumn("value", F.col("value") - factor)
-        .drop("swing")
-    )
+    values = panel.values
+    steps = np.abs(values - P.neighbour(values, 1))
+    left = values - P.or_else(P.neighbour(values, 1), P.neighbour(values, -2))
+    right = values - P.or_else(P.neighbour(values, -1), P.neighbour(values, 2))
+    unusual = P.when(P.count(steps) >= MIN_QUARTERS, P.quantile(steps, _TYPICAL_QUANTILE) * _UNUSUAL_STEPS)
+    is_spike = (left * right > 0) & (np.minimum(np.abs(left), np.abs(right)) > unusual)
+    return P.only(panel, ~is_spike), unusual
+
 
+def _without_season(panel: Panel, is_adjusted: np.ndarray) -> tuple[Panel, np.ndarray, np.ndarray]:
+    """Subtract the seasonal factors, unless the source has done so or they are no clearer than noise.
 
-def _since_break(rows: DataFrame) -> DataFrame:
+    They are the factors of ``movements.with_seasonal_factors``.
+    """
+    values, seasons = panel.values, len(QUARTERS)
+    lag = {steps: P.unbroken_lag(panel, steps) for steps in (2, 1, -1, -2)}
+    swing = values - (lag[2] + 2 * (lag[1] + values + lag[-1]) + lag[-2]) / 8
+    season = P.or_else(panel.quarters, 0).astype(int) % seasons
+    means = np.array([P.mean(P.when(season == position, swing)) for position in range(seasons)])
+    factors = means - sum(means) / seasons
+
+    factor, count = np.take_along_axis(factors, season, axis=0), P.count(swing)
+    pattern = P.total(P.when(~np.isnan(swing), factor**2)) * (count - seasons)
+    noise = P.total((swing - factor) ** 2) * (seasons - 1)
+    is_seasonal = ~is_adjusted & (count >= MIN_QUARTERS) & (pattern > _SEASONAL_EVIDENCE * noise)
+    adjusted = Panel(panel.quarters, np.where(is_seasonal, values - factor, values))
+    return adjusted, is_seasonal, np.where(is_seasonal, factors, 0).T
+
+
+def _since_break(panel: Panel) -> tuple[Panel, np.ndarray]:
     """Keep only the later part of a series that two levels explain better than slow drifting does."""
-    value, size, before, step = F.col("value"), F.col("size"), F.col("count_before"), F.col("step")
-    earlier = in_time().rowsBetween(Window.unboundedPreceding, -1)
-    sums = {
-        "count_before": F.count("*").over(earlier),
-        "sum_before": F.sum(value).over(earlier),
-        "step": value - neighbour(1),
-        "size": F.count("*").over(whole_series()),
-        "mean": F.avg(value).over(whole_series()),
-        "spread": F.var_pop(value).over(whole_series()),
-    }
-    # The variance that splitting the series before this row explains.
-    gain = F.when(
-        F.least(before, size - before) >= MIN_QUARTERS,
-        (F.col("sum_before") - before * F.col("mean")) ** 2 / (before * (size - before)),
+    quarters, values = panel
+    size, before = P.count(quarters), np.arange(len(values))[:, None]
+    spread = P.mean(P.deviations(values) ** 2)
+    # The variance that splitting the series before this point explains.
+    gain = P.when(
+        np.minimum(before, size - before) >= MIN_QUARTERS,
+        (P.neighbour(values.cumsum(axis=0), 1) - before * P.mean(values)) ** 2 / (before * (size - before)),
     )
-    left_by_break = 1 - F.try_divide(F.max(gain).over(whole_series()), "spread")
-    autocorrelation = 1 - F.try_divide(F.avg(step * step).over(whole_series()), 2 * F.col("spread"))
+    best_gain = np.fmax.reduce(gain)
+    autocorrelation = 1 - P.mean((values - P.neighbour(values, 1)) ** 2) / (2 * spread)
     # The information criterion charges the break for its new level and for the search for its date.
-    is_break = left_by_break * F.pow(size, 3 / size) < 1 - autocorrelation**2
-    return (
-        rows.withColumns(sums)
-        .withColumn("break_quarter", F.when(is_break, F.max_by("quarter", gain).over(whole_series())))
-        .where(F.col("quarter") >= F.zeroifnull("break_quarter"))
-        .drop(*sums)
-    )
+    is_break = (spread > 0) & ((1 - best_gain / spread) * size ** (3 / size) < 1 - autocorrelation**2)
+    break_quarter = np.fmax.reduce(P.when(is_break & (gain == best_gain), quarters))
+    return P.only(panel, quarters >= P.or_else(break_quarter, 0)), break_quarter

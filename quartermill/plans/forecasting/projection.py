@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.columns import named_struct, once
 from quartermill.functions.quarters import year_and_period, year_of
-from quartermill.plans.analytics.movements import factor_at, whole_series
-from quartermill.plans.forecasting.selection import fit_models
-from quartermill.sources.scratch import stage
+from quartermill.plans.analytics.movements import factor_at
+from quartermill.plans.forecasting.selection import fit_histories, whole_histories
 
 
-def project(fits: DataFrame, quarters_ahead: int = 4, levels: Sequence[int] = (80, 95)) -> DataFrame:
+def project(
+    fits: DataFrame, quarters_ahead: int = 4, levels: Sequence[int] = (80, 95), keep: Sequence[str] = ()
+) -> DataFrame:
     """The ``forecast`` of the quarters after each series' last, with an interval for each percent level."""
     quarter, zero = F.col("origin") + F.col("horizon"), F.lit(0.0)
     start = named_struct(
@@ -44,6 +45,7 @@ def project(fits: DataFrame, quarters_ahead: int = 4, levels: Sequence[int] = (8
         "is_seasonal",
         year_of(F.col("break_quarter")).alias("break_year"),
         "quarters_used",
+        *keep,
     )
 
 
@@ -53,20 +55,24 @@ def backtest(quarters: DataFrame, quarters_ahead: int = 4, origins: int = 4) ->
     Series share their shocks, so one origin would mostly measure how unusual that year was.
     ``naive_error`` is the mean absolute error of repeating the last value, which a model has to beat.
     """
+    origin, known, arrays = F.col("origin"), F.col("known"), ("quarters", "values")
+    tails = (F.slice(name, known + 1, F.array_size(name) - known) for name in arrays)
+    later = F.zip_with(*tails, lambda quarter, value: named_struct(ahead=quarter - origin, value=value))
     trials = (
-        quarters.withColumn("from_end", F.max("quarter").over(whole_series()) - F.col("quarter"))
-        .withColumn("hidden", F.explode(F.lit([quarters_ahead * (origin + 1) for origin in range(origins)])))
-        .withColumn("series_id", F.concat_ws(":", "hidden", "series_id"))
-        .select(*quarters.columns, (F.col("hidden") - F.col("from_end")).alias("horizon"))
+        whole_histories(quarters)
+        .withColumn("hidden", F.explode(F.lit([quarters_ahead * (number + 1) for number in range(origins)])))
+        # Forecasts count from the cut-off, like the hidden quarters, even if the quarters just before it are missing.
+        .withColumn("origin", origin - F.col("hidden"))
+        .select("*", once(known=F.array_size(F.filter("quarters", lambda quarter: quarter <= origin))))
+        .where(known > 0)
+        .withColumn("future", F.filter(later, lambda point: point["ahead"] <= quarters_ahead))
+        .withColumn("naive", F.get("values", known - 1))
+        .withColumns({name: F.slice(name, 1, known) for name in arrays})
     )
-    trials = stage(trials.where(F.col("horizon") <= quarters_ahead), "trials")
-    past, future = trials.where("horizon <= 0").drop("horizon"), trials.where("horizon > 0")
-    # Forecasts count from the cut-off, like the hidden quarters, even if the quarters just before it are missing.
-    cutoffs = future.groupBy("series_id").agg(F.max(F.col("quarter") - F.col("horizon")).alias("origin"))
     return (
-        project(fit_models(past).drop("origin").join(cutoffs, "series_id"), quarters_ahead)
-        .join(past.groupBy("series_id").agg(F.max_by("value", "quarter").alias("naive")), "series_id")
-        .join(future, ["series_id", "horizon"])
+        project(fit_histories(trials), quarters_ahead, keep=["duration_code", "naive", "future"])
+        .select("*", F.inline("future"))
+        .where(F.col("ahead") == F.col("horizon"))
         .groupBy("duration_code", "horizon")
         .agg(
             F.count("*").alias("forecast_count"),

@@ -10,14 +10,21 @@ So does one that has just jumped to a new level, if its model would pull it back
 then counts as noise, which widens the intervals.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quartermill.functions.columns import named_struct, once
-from quartermill.functions.moments import moments
 from quartermill.operators.skew import lookup
-from quartermill.plans.analytics.movements import unbroken_lag
-from quartermill.plans.forecasting.preparation import MIN_QUARTERS, neighbour, prepare
+from quartermill.plans.forecasting import panel as P
+from quartermill.plans.forecasting.preparation import MIN_QUARTERS, indexes_in_logarithms, prepare
+from quartermill.plans.models.histories import histories
 from quartermill.sources.scratch import stage
 
 # Coefficients closer to 1 than this cannot be told from a random walk, and may explode.
@@ -31,10 +38,29 @@ _MIN_STEPS = 3
 # The models that return to the mean of the past.
 _REVERTING = ("mean", "mean_reverting", "cycle")
 
+_SERIES_PER_PANEL = 500
+_SUMMARY = """
+    is_seasonal boolean, factors array<double>, break_quarter int,
+    n bigint, means array<double>, covariances array<array<double>>,
+    quarters_used int, step_variance double, jump_quarter int,
+    last_quarter int, last_value double, value_before double"""
+
 
 def fit_models(quarters: DataFrame) -> DataFrame:
     """One row per series of ``forecastable``: its ``model``, its last state and its one-step ``variance``."""
-    series = _summarize(prepare(quarters))
+    return fit_histories(whole_histories(quarters))
+
+
+def whole_histories(quarters: DataFrame) -> DataFrame:
+    """Each series of ``forecastable`` as one row. Forecasts count from ``origin``, its last quarter with a value."""
+    return histories(quarters, ["duration_code", "is_adjusted"]).withColumn("origin", F.array_max("quarters"))
+
+
+def fit_histories(rows: DataFrame) -> DataFrame:
+    """``fit_models`` for non-empty ``whole_histories``, which may have been cut short. Further columns stay."""
+    rows, summary = indexes_in_logarithms(rows), StructType.fromDDL(_SUMMARY)
+    columns = StructType([*rows.drop("quarters", "values").schema, *summary])
+    series = rows.mapInArrow(partial(_summarize_batches, to_arrow_schema(summary)), columns)
     best = F.when(F.col("n") >= MIN_QUARTERS, F.array_min(F.transform(_candidates(), _scored)))
     is_outdated = F.col("jump_quarter").isNotNull() & F.col("best.name").isin(*_REVERTING)
     fits = series.select("*", once(best=best)).withColumns(
@@ -51,32 +77,55 @@ def fit_models(quarters: DataFrame) -> DataFrame:
     return lookup(fits, usual, ["kind"]).withColumn("variance", F.coalesce("model.variance", "usual_variance"))
 
 
-def _summarize(rows: DataFrame) -> DataFrame:
-    """Per series its last state, and the moments of runs ``x0, x1, x2`` (newest first) that hold no jump.
+def _summarize_batches(summary: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SERIES_PER_PANEL):
+            part = batch.slice(start, _SERIES_PER_PANEL)
+            # A figure that a series is too short or too even for comes out as NaN, which is no cause for a warning.
+            with np.errstate(divide="ignore", invalid="ignore"):
+                panel, figures = prepare(P.panel_of(part), part["is_adjusted"].to_numpy(zero_copy_only=False))
+                figures |= _summarize(panel, figures["unusual"])
+            part = part.drop_columns(["quarters", "values"])
+            for field in summary:
+                part = part.append_column(field, _column(figures[field.name]).cast(field.type))
+            yield part
+
+
+def _summarize(panel: P.Panel, unusual: np.ndarray) -> dict[str, np.ndarray]:
+    """Per series its last state, and the moments of runs of three quarters (newest first) that hold no jump.
 
     ``jump_quarter`` dates a jump that later values confirm, but that is too recent to be fitted as a break.
     """
-    value, step, elapsed, unusual = F.col("value"), F.col("step"), F.col("elapsed"), F.col("unusual")
-    lags = {f"x{lag}": unbroken_lag(lag) for lag in range(3)}
-    largest_step = F.greatest(F.abs(step), F.abs(F.col("x1") - F.col("x2")))
-    is_run = F.col("x2").isNotNull() & ((largest_step <= unusual) | (unusual == 0))
-    is_recent_jump = (F.abs(step) > unusual * elapsed) & neighbour(1 - MIN_QUARTERS).isNull()
-    has_moved = F.abs(F.sum("jump")) > F.max(F.abs("jump")) / 2
-    return (
-        rows.withColumns({"step": value - neighbour(1), "elapsed": F.col("quarter") - neighbour(1, "quarter"), **lags})
-        .withColumns({name: F.when(is_run, F.col(name)) for name in lags})
-        .withColumn("jump", F.when(is_recent_jump, step))
-        .groupBy("series_id", "duration_code", "origin", "is_logged", "is_seasonal", "factors", "break_quarter")
-        .agg(
-            *moments(list(lags)),
-            F.count("*").cast("int").alias("quarters_used"),
-            F.avg(step * step / elapsed).alias("step_variance"),
-            F.when(has_moved, F.max(F.when(F.col("jump").isNotNull(), F.col("quarter")))).alias("jump_quarter"),
-            F.max("quarter").alias("last_quarter"),
-            F.max_by(value, "quarter").alias("last_value"),
-            F.max_by(value - F.zeroifnull(step / elapsed), "quarter").alias("value_before"),
-        )
-    )
+    quarters, values = panel
+    step, elapsed, size = values - P.neighbour(values, 1), quarters - P.neighbour(quarters, 1), P.count(quarters)
+    lags = [values, P.unbroken_lag(panel, 1), P.unbroken_lag(panel, 2)]
+    largest_step = np.maximum(np.abs(step), np.abs(lags[1] - lags[2]))
+    is_run = ~np.isnan(lags[2]) & ((largest_step <= unusual) | (unusual == 0))
+    runs = [P.when(is_run, lag) for lag in lags]
+    centred = [P.deviations(run) for run in runs]
+
+    is_recent = np.isnan(P.neighbour(quarters, 1 - MIN_QUARTERS))
+    jump = P.when(is_recent & (np.abs(step) > unusual * elapsed), step)
+    has_moved = np.abs(P.total(jump)) > np.fmax.reduce(np.abs(jump)) / 2
+    return {
+        "n": is_run.sum(axis=0),
+        "means": np.array([P.mean(run) for run in runs]).T,
+        "covariances": np.array([[P.mean(a * b) for a in centred] for b in centred]).T,
+        "quarters_used": size,
+        "step_variance": P.mean(step * step / elapsed),
+        "jump_quarter": np.fmax.reduce(P.when(has_moved & ~np.isnan(jump), quarters)),
+        "last_quarter": P.at(quarters, size - 1),
+        "last_value": P.at(values, size - 1),
+        "value_before": P.at(values - P.or_else(step / elapsed, 0), size - 1),
+    }
+
+
+def _column(figures: np.ndarray) -> pa.Array:
+    """One item per series, with NaN as null and further axes as nested lists."""
+    items = pa.array(figures.ravel(), from_pandas=True)
+    for length in reversed(figures.shape[1:]):
+        items = pa.ListArray.from_arrays(np.arange(0, len(items) + 1, length), items)
+    return items
 
 
 def _candidates() -> Column:

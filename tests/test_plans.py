@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.times import spans
 from quartermill.operators.relational import latest
 from quartermill.plans.analytics import queries as analytics
+from quartermill.plans.forecasting.projection import backtest
 from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.layers import gold
 from quartermill.plans.layers import queries as layers
@@ -139,3 +140,12 @@ def test_the_ends_of_files_are_found_among_counted_keys_without_sorting_paths(sp
     before_sorting = re.split(r"\(\d+\) Sort\b", plan_of(ranges))[0]
     assert nodes(before_sorting, "HashAggregate") and "xxhash64" in before_sorting
     assert sorted(rows_of(ranges)) == [(1, 0, 4, 50), (2, 5, 9, 50)]
+
+
+def test_a_backtest_stores_and_reads_only_its_models(spark):
+    # Made-up straight lines, more of them in one task than are prepared at once.
+    columns = "string(id div 40) series_id", "'1' duration_code", "true is_adjusted", "int(8000 + id % 40) quarter"
+    scores = backtest(spark.range(200 * 40, numPartitions=1).selectExpr(*columns, "double(id) value"))
+    assert all("quartermill-models-" in path for path in scores.inputFiles())
+    found = scores.select("horizon", "forecast_count", F.round("mean_error", 6), "naive_error")
+    assert sorted(rows_of(found)) == [(horizon, 800, 0, horizon) for horizon in range(1, 5)]
