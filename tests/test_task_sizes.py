@@ -13,8 +13,9 @@ from quartermill.plans.quality import queries as quality
 from quartermill.session import SIZE_TASKS_SETTING, size_tasks
 from quartermill.sources import landing as landing_module
 from quartermill.sources.landing import LandingFolder
+from quartermill.streaming import queries as streaming
 from tests.compare import assert_matches_sql, rows_of
-from tests.feeds import add_part, arrow_table, figure, row
+from tests.feeds import add_part, arrow_table, at, data_file, figure, row
 
 PARTS = 6
 
@@ -110,3 +111,17 @@ def test_files_reach_python_in_small_batches_and_the_session_stays_as_it_was(roo
     assert set(rows_of(receipts)) == {(str(number), 100_000, None) for number in range(100)}
     assert [path.stat().st_size for path in folder.iterdir()] == [100_000] * 100
     assert roomy.conf.getAll == settings
+
+
+@pytest.fixture
+def snapshot_dir(tmp_path):
+    """A landing snapshot of 10 MB that compresses into a single split."""
+    file = {"content": data_file("A\t2020\tQ01\t1.5\t" + " " * 100_000), "landed_at": at("2025-01-01")}
+    add_part(tmp_path, "landed_files", [{"name": f"pr.data.{number}", **file} for number in range(100)])
+    return str(tmp_path)
+
+
+@pytest.mark.usefixtures("small_batches_only")
+def test_the_files_of_a_stream_are_landed_in_small_batches(spark, snapshot_dir):
+    states = rows_of(streaming.stream_bronze_files(spark, snapshot_dir))
+    assert sorted(states) == sorted((f"pr.data.{number}", "loaded", 1) for number in range(100))
