@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quartermill.crosscheck import duckdb_sql
+from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.quality import queries as quality
 from quartermill.session import SIZE_TASKS_SETTING, size_tasks
 from quartermill.sources import landing as landing_module
@@ -125,3 +126,8 @@ def snapshot_dir(tmp_path):
 def test_the_files_of_a_stream_are_landed_in_small_batches(spark, snapshot_dir):
     states = rows_of(streaming.stream_bronze_files(spark, snapshot_dir))
     assert sorted(states) == sorted((f"pr.data.{number}", "loaded", 1) for number in range(100))
+
+
+@pytest.mark.usefixtures("small_batches_only")
+def test_the_files_of_an_inventory_are_landed_in_small_batches(spark, snapshot_dir):
+    assert_matches_sql(ingest.file_inventory(spark, snapshot_dir), snapshot_dir, duckdb_sql(ingest.file_inventory))
