@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.plans.analytics.queries import areas_and_figures
+from quartermill.session import size_tasks
 from quartermill.sources.inputs import restore_landing, stream_input
 from quartermill.sources.warehouse import Warehouse
 from quartermill.streaming import answers, loads, monitors
@@ -17,6 +18,7 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw series rows continuously, and drop lines that were delivered twice."""
+    size_tasks(spark)
     warehouse = Warehouse.scratch(spark)
     loads.start_cleaning(warehouse, stream_input(spark, data_dir, "series_rows")).awaitTermination()
     return loads.CLEAN_ROWS.read(warehouse)

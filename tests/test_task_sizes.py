@@ -60,6 +60,7 @@ def next_stage(context):
     [
         quality.audit_sample,
         quality.repeated_keys,
+        streaming.stream_silver_series,
     ],
 )
 def test_a_growing_input_gets_more_tasks_and_the_same_result(roomy, bulky_dir, job):
