@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.quarters import PLAUSIBLE_YEARS
 from quartermill.operators.asof import as_of_join
-from quartermill.operators.skew import fits_broadcast, lookup
+from quartermill.operators.skew import fits_broadcast, is_small, lookup
 from quartermill.plans.layers.gold import in_years, population_moments
 from quartermill.plans.revisions.current import current_values
 
@@ -57,11 +57,13 @@ def interpolated(figures: DataFrame) -> DataFrame:
 def with_area_population(series: DataFrame, catalog: DataFrame, figures: DataFrame) -> DataFrame:
     """Add ``area_code`` and its ``population`` in the row's year. No row is lost or multiplied.
 
-    With a catalog too large to broadcast, two joins would shuffle the rows twice. So each series is
+    With a catalog or figures too large to broadcast, two joins would shuffle the rows twice. So each series is
     first given its area's figures as a map by year, provided that no area has very many of them.
     """
     areas, by_area = catalog.select("series_id", "area_code"), figures.groupBy("area_code")
-    if fits_broadcast(areas) or not by_area.count().where(F.col("count") > _YEARS_PER_MAP).isEmpty():
+    # The figures are measured: Spark's estimate starts from compressed files, and would pass millions of them.
+    in_place = fits_broadcast(areas) and is_small(figures)
+    if in_place or not by_area.count().where(F.col("count") > _YEARS_PER_MAP).isEmpty():
         joined = lookup(lookup(series, areas, ["series_id"]), figures, ["area_code", "year"])
     else:
         maps = by_area.agg(F.map_from_entries(F.collect_list(F.struct("year", "population"))).alias("populations"))

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from quartermill.crosscheck import duckdb_sql
+from quartermill.operators import skew
+from quartermill.plans.analytics import queries as analytics
 from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.models import queries as models
 from quartermill.plans.quality import queries as quality
@@ -63,6 +65,7 @@ def next_stage(context):
         quality.repeated_keys,
         streaming.stream_silver_series,
         models.revision_risk_model,
+        analytics.series_population_correlation,
     ],
 )
 def test_a_growing_input_gets_more_tasks_and_the_same_result(roomy, bulky_dir, job):
@@ -134,3 +137,11 @@ def test_the_files_of_a_stream_are_landed_in_small_batches(spark, snapshot_dir):
 @pytest.mark.usefixtures("small_batches_only")
 def test_the_files_of_an_inventory_are_landed_in_small_batches(spark, snapshot_dir):
     assert_matches_sql(ingest.file_inventory(spark, snapshot_dir), snapshot_dir, duckdb_sql(ingest.file_inventory))
+
+
+def test_figures_that_only_look_small_travel_as_one_row_per_area(spark, bulky_dir, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "_BROADCAST_BYTES", 100)
+    result = analytics.series_population_correlation(spark.newSession(), bulky_dir)
+    result.explain()
+    assert "collect_list(struct(year" in capsys.readouterr().out
+    assert_matches_sql(result, bulky_dir, duckdb_sql(analytics.series_population_correlation))
