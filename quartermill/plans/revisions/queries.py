@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.functions.times import spans
-from quartermill.plans.layers.queries import clean_population, clean_series
+from quartermill.plans.layers import silver
+from quartermill.plans.layers.queries import clean_population
 from quartermill.plans.revisions import current, history, population
 from quartermill.sources.inputs import read_in_small_tasks, read_input
 from quartermill.sources.warehouse import Warehouse
@@ -68,7 +69,7 @@ def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def years_won_by_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the series whose best year leads only because superseded and repeated rows are added."""
-    return history.years_won_by_repeats(clean_series(spark, data_dir))
+    return history.years_won_by_repeats(silver.clean_series(read_in_small_tasks(spark, data_dir, "series_rows")))
 
 
 def merge_population_responses(spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2025-07-01",)) -> DataFrame:

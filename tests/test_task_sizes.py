@@ -14,6 +14,7 @@ from quartermill.plans.analytics import queries as analytics
 from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.models import queries as models
 from quartermill.plans.quality import queries as quality
+from quartermill.plans.revisions import queries as revisions
 from quartermill.session import SIZE_TASKS_SETTING, size_tasks
 from quartermill.sources import landing as landing_module
 from quartermill.sources.landing import LandingFolder
@@ -66,6 +67,8 @@ def next_stage(context):
         streaming.stream_silver_series,
         models.revision_risk_model,
         analytics.series_population_correlation,
+        quality.annual_average_check,
+        revisions.years_won_by_repeats,
     ],
 )
 def test_a_growing_input_gets_more_tasks_and_the_same_result(roomy, bulky_dir, job):
