@@ -69,6 +69,7 @@ def next_stage(context):
         analytics.series_population_correlation,
         quality.annual_average_check,
         revisions.years_won_by_repeats,
+        revisions.incremental_best_year,
     ],
 )
 def test_a_growing_input_gets_more_tasks_and_the_same_result(roomy, bulky_dir, job):
