@@ -70,6 +70,7 @@ def next_stage(context):
         quality.annual_average_check,
         revisions.years_won_by_repeats,
         revisions.incremental_best_year,
+        revisions.merge_revisions,
     ],
 )
 def test_a_growing_input_gets_more_tasks_and_the_same_result(roomy, bulky_dir, job):
