@@ -47,6 +47,7 @@ def stream_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the observations whose value has moved since it was first published."""
+    size_tasks(spark)
     warehouse = Warehouse.scratch(spark)
     monitors.start_revision_alerts(warehouse, stream_input(spark, data_dir, "series_rows")).awaitTermination()
     return warehouse.read(monitors.ALERTS)

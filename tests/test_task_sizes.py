@@ -71,6 +71,7 @@ def next_stage(context):
         revisions.years_won_by_repeats,
         revisions.incremental_best_year,
         revisions.merge_revisions,
+        streaming.stream_revision_alerts,
     ],
 )
 def test_a_growing_input_gets_more_tasks_and_the_same_result(roomy, bulky_dir, job):
