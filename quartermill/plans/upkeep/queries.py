@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from quartermill.functions.times import before, spans
 from quartermill.plans.ingest.files import sizes_of
 from quartermill.plans.layers import silver
-from quartermill.plans.layers.queries import clean_series
 from quartermill.plans.quality.files import data_files
 from quartermill.plans.upkeep import audit_trail, clustering, evolution, reloading, tiers
-from quartermill.sources.inputs import read_input, restore_landing
+from quartermill.sources.inputs import read_in_small_tasks, read_input, restore_landing
 from quartermill.sources.scratch import stage
 from quartermill.sources.warehouse import Warehouse
 
@@ -23,7 +22,7 @@ def replace_recent_years(
     spark: SparkSession, data_dir: str, first_year: int = 2023, first_run: str = "2025-01-01"
 ) -> DataFrame:
     """Reload the recent years of a table that an earlier run filled, and leave its history untouched."""
-    warehouse, clean = Warehouse.scratch(spark), clean_series(spark, data_dir)
+    warehouse, clean = Warehouse.scratch(spark), _clean_series(spark, data_dir)
     tiers.load(warehouse, clean.where(before("arrived_at", first_run)))
     return tiers.year_summary(tiers.reload_from(warehouse, clean, first_year))
 
@@ -31,7 +30,7 @@ def replace_recent_years(
 def archive_cold_years(spark: SparkSession, data_dir: str, first_hot_year: int = 2021) -> DataFrame:
     """Move the old years of the clean table to an archive, and describe both tables."""
     warehouse = Warehouse.scratch(spark)
-    tiers.load(warehouse, clean_series(spark, data_dir))
+    tiers.load(warehouse, _clean_series(spark, data_dir))
     tiers.archive_before(warehouse, first_hot_year)
     hot, cold = warehouse.read(tiers.HOT), warehouse.read(tiers.COLD)
     return tiers.tier_summary(hot, "hot").unionByName(tiers.tier_summary(cold, "cold"))
@@ -76,3 +75,8 @@ def cluster_silver(
     warehouse = Warehouse.scratch(spark)
     silver.store_series(warehouse, read_input(spark, data_dir, "series_rows"))
     return clustering.file_ranges(clustering.cluster(warehouse, silver.SERIES, order, files), order)
+
+
+def _clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows in small tasks, since a task that writes rows by year sorts them first."""
+    return silver.clean_series(read_in_small_tasks(spark, data_dir, "series_rows"))

@@ -15,6 +15,7 @@ from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.models import queries as models
 from quartermill.plans.quality import queries as quality
 from quartermill.plans.revisions import queries as revisions
+from quartermill.plans.upkeep import queries as upkeep
 from quartermill.session import SIZE_TASKS_SETTING, size_tasks
 from quartermill.sources import landing as landing_module
 from quartermill.sources.landing import LandingFolder
@@ -72,6 +73,8 @@ def next_stage(context):
         revisions.incremental_best_year,
         revisions.merge_revisions,
         streaming.stream_revision_alerts,
+        upkeep.archive_cold_years,
+        upkeep.replace_recent_years,
     ],
 )
 def test_a_growing_input_gets_more_tasks_and_the_same_result(roomy, bulky_dir, job):
