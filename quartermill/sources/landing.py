@@ -33,7 +33,8 @@ _UNFINISHED = ".%unfinished-"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BATCH_FILES = 10_000
-_BATCH_BYTES = 32 * MB
+# Files are read and written one at a time, so a worker gains nothing from holding many of them.
+_BATCH_BYTES = 2 * MB
 _LISTING_TASKS = 32
 _TASK_BYTES = 128 * MB
 # Opening a file costs about as much as reading so many bytes.

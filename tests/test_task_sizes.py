@@ -19,9 +19,10 @@ from quartermill.plans.upkeep import queries as upkeep
 from quartermill.session import SIZE_TASKS_SETTING, size_tasks
 from quartermill.sources import landing as landing_module
 from quartermill.sources.landing import LandingFolder
+from quartermill.streaming import loads
 from quartermill.streaming import queries as streaming
 from tests.compare import assert_matches_sql, rows_of
-from tests.feeds import add_part, arrow_table, at, data_file, figure, row
+from tests.feeds import add_part, arrow_table, at, data_file, figure, put, row
 
 PARTS = 6
 
@@ -154,3 +155,19 @@ def test_figures_that_only_look_small_travel_as_one_row_per_area(spark, bulky_di
     result.explain()
     assert "collect_list(struct(year" in capsys.readouterr().out
     assert_matches_sql(result, bulky_dir, duckdb_sql(analytics.series_population_correlation))
+
+
+def test_the_files_of_a_stream_are_read_in_small_batches(spark, folder, landing, warehouse, monkeypatch):
+    read_files, names = landing_module._read_files, range(10 * spark.sparkContext.defaultParallelism)
+
+    def guarded(path, read, batches):
+        for batch in read_files(path, read, batches):
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    monkeypatch.setattr(landing_module, "_read_files", guarded)
+    put(folder, {f"pr.data.{name}": data_file("A\t2020\tQ01\t1.5\t" + " " * 2**20) for name in names})
+    loads.start_file_load(warehouse, landing).awaitTermination()
+    states = rows_of(loads.file_states(warehouse, landing))
+    assert sorted(states) == sorted((f"pr.data.{name}", "loaded", 1) for name in names)
