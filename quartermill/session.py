@@ -58,6 +58,21 @@ def supplied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
+@contextmanager
+def limited_sizes(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """``supplied_settings`` for sizes in bytes, which also lowers larger ones of the owner's until the block ends."""
+    chosen = {key: spark.conf.get(key, None) for key in limits}
+    larger = {key: size for key, size in chosen.items() if size and _in_bytes(size) > limits[key]}
+    for key in larger:
+        spark.conf.set(key, limits[key])
+    try:
+        with supplied_settings(spark, {key: str(most) for key, most in limits.items()}):
+            yield
+    finally:
+        for key, size in larger.items():
+            spark.conf.set(key, size)
+
+
 def size_tasks(spark: SparkSession, stored_bytes: int = 0) -> None:
     """Make more series rows give more tasks instead of larger ones. Results do not depend on it.
 

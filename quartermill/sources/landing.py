@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.files import KB, MB, basename, matches
-from quartermill.session import supplied_settings
+from quartermill.session import limited_sizes
 from quartermill.sources import filesystem
 from quartermill.sources.filesystem import connect
 from quartermill.sources.scratch import scratch_folder, stage
@@ -39,8 +39,7 @@ _LISTING_TASKS = 32
 _TASK_BYTES = 128 * MB
 # Opening a file costs about as much as reading so many bytes.
 _OPEN_BYTES = 256 * KB
-# Files are written one at a time, so a worker gains nothing from holding thousands of them.
-_WRITE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+_WRITE_LIMITS = {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}
 
 
 class LandingFolder:
@@ -67,7 +66,7 @@ class LandingFolder:
         """Unpack a table of ``name`` and ``content`` into a folder, by default a new scratch folder."""
         spark = snapshot.sparkSession
         landing = cls.create(spark, path or scratch_folder(spark, "landing"))
-        with supplied_settings(spark, _WRITE_SETTINGS):
+        with limited_sizes(spark, _WRITE_LIMITS):
             failure = landing._receipts(snapshot).agg(F.max("error")).first()[0]
         if failure:
             raise OSError(f"cannot restore {landing.path}: {failure}")
@@ -126,7 +125,7 @@ class LandingFolder:
         A file appears complete or not at all, so a task that is lost or repeated does no harm.
         A file that cannot be written keeps its old content, gets an ``error``, and stops no other.
         """
-        with supplied_settings(files.sparkSession, _WRITE_SETTINGS):
+        with limited_sizes(files.sparkSession, _WRITE_LIMITS):
             return stage(self._receipts(files), "receipts")
 
     def _receipts(self, files: DataFrame) -> DataFrame:

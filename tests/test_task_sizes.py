@@ -171,3 +171,11 @@ def test_the_files_of_a_stream_are_read_in_small_batches(spark, folder, landing,
     loads.start_file_load(warehouse, landing).awaitTermination()
     states = rows_of(loads.file_states(warehouse, landing))
     assert sorted(states) == sorted((f"pr.data.{name}", "loaded", 1) for name in names)
+
+
+@pytest.mark.parametrize("chosen", ["256m", "512k"])
+@pytest.mark.usefixtures("small_batches_only")
+def test_an_inventory_lands_small_batches_whatever_size_the_session_has_chosen(roomy, snapshot_dir, chosen):
+    roomy.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    assert_matches_sql(ingest.file_inventory(roomy, snapshot_dir), snapshot_dir, duckdb_sql(ingest.file_inventory))
+    assert roomy.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == chosen
