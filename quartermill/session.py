@@ -80,7 +80,7 @@ def size_tasks(spark: SparkSession, stored_bytes: int = 0) -> None:
     Sizes are only ever lowered, and a shuffle starts with at least one partition per split of ``stored_bytes``.
     The settings stay in the session, because Spark consults them when a result is used, not when it is defined.
     """
-    if spark.conf.get(SIZE_TASKS_SETTING, "true").lower() == "false":
+    if not may_size_tasks(spark):
         return
     for key, most in _TASK_BYTES.items():
         if _in_bytes(spark.conf.get(key)) > most:
@@ -90,6 +90,11 @@ def size_tasks(spark: SparkSession, stored_bytes: int = 0) -> None:
         spark.conf.set(_INITIAL_PARTITIONS, splits)
 
 
+def may_size_tasks(spark: SparkSession) -> bool:
+    """Whether the session's owner leaves the size of tasks to the jobs."""
+    return spark.conf.get(SIZE_TASKS_SETTING, "true").lower() != "false"
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that one fills the cores that another leaves idle.
 

@@ -1,11 +1,13 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartermill.functions.files import MB
 from quartermill.operators.skew import estimated_bytes
-from quartermill.session import size_tasks
+from quartermill.session import may_size_tasks, size_tasks
 from quartermill.sources.landing import LandingFolder
+from quartermill.sources.scratch import stage
 
 SCHEMAS = {
     # Lines of delivered data files, split into fields but not cleaned.
@@ -44,6 +46,10 @@ LINE = ("delivery_id", "line_no")
 _SPREAD_BY = {"listing_pages": "url", "api_responses": "response_id"}
 _SMALLEST_SPLIT = 4 * MB
 
+_MOST_TASK_ROWS = 2_000_000
+# After ``size_tasks`` a task reads at most 16 files, however well they compress.
+_FILE_ROWS = _MOST_TASK_ROWS // 16
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -55,9 +61,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_in_small_tasks(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_input`` for a job whose tasks hold their rows in a sort or a hash table; see ``size_tasks``."""
+    """``read_input`` for a job whose tasks hold their rows in a sort or a hash table; see ``size_tasks``.
+
+    No split divides a Parquet row group, and one of the usual 128 MB has tens of millions of series rows.
+    Such a table is first copied into small files, which takes neither a sort nor a shuffle.
+    """
     rows = read_input(spark, data_dir, name)
     size_tasks(spark, estimated_bytes(rows))
+    if may_size_tasks(spark) and _rows_of_largest_task(rows) > _MOST_TASK_ROWS:
+        return stage(rows, name, rows_per_file=_FILE_ROWS)
     return rows
 
 
@@ -71,3 +83,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def restore_landing(spark: SparkSession, data_dir: str) -> LandingFolder:
     """Unpack the landing snapshot into a scratch folder that a job may change."""
     return LandingFolder.restore(read_input(spark, data_dir, "landed_files"))
+
+
+def _rows_of_largest_task(rows: DataFrame) -> int:
+    """No column is read: Parquet footers hold the counts."""
+    return rows.select().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0

@@ -23,7 +23,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/quartermill-{label}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` now, store them as Parquet and return the stored rows.
 
     The result no longer depends on its inputs, survives the loss of executors, and has a size that
@@ -31,7 +31,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """What one task holds must not grow with the input. All rows and files are made up for the tests."""
 
+import math
 import random
 import time
 from uuid import uuid4
@@ -7,6 +8,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quartermill.crosscheck import duckdb_sql
 from quartermill.operators import skew
@@ -14,10 +16,12 @@ from quartermill.plans.analytics import queries as analytics
 from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.models import queries as models
 from quartermill.plans.quality import queries as quality
+from quartermill.plans.revisions import current
 from quartermill.plans.revisions import queries as revisions
 from quartermill.plans.upkeep import queries as upkeep
 from quartermill.session import SIZE_TASKS_SETTING, size_tasks
 from quartermill.sources import landing as landing_module
+from quartermill.sources.inputs import read_in_small_tasks
 from quartermill.sources.landing import LandingFolder
 from quartermill.streaming import loads
 from quartermill.streaming import queries as streaming
@@ -179,3 +183,40 @@ def test_an_inventory_lands_small_batches_whatever_size_the_session_has_chosen(r
     roomy.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
     assert_matches_sql(ingest.file_inventory(roomy, snapshot_dir), snapshot_dir, duckdb_sql(ingest.file_inventory))
     assert roomy.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == chosen
+
+
+@pytest.fixture(scope="module")
+def row_group_dir(tmp_path_factory):
+    """One row group of 2.1 million lines, all but four of them copies of a line without a series."""
+    rows = [row("A", 2020, "Q01", 5, "2023-01-01"), row("A", 2021, "Q01", 2), row("B", 2020, "Q01", 3)]
+    rows += [row("A", 2020, "Q01", 1, "2025-01-01"), row(None, None, None, None)]
+    lines = arrow_table("series_rows", rows).take([0, 1, *[4] * 2_100_000, 2, 3])
+    folder = tmp_path_factory.mktemp("row_group")
+    pq.write_table(lines, folder / "series_rows.parquet", row_group_size=len(lines))
+    return str(folder)
+
+
+@pytest.fixture
+def task_rows(monkeypatch):
+    """Lists how many delivered lines each reading task of a job is given."""
+    usable_rows, counts = current.usable_rows, []
+
+    def counted(raw):
+        counts.extend(count for _, count in rows_of(raw.groupBy(F.spark_partition_id()).count()))
+        return usable_rows(raw)
+
+    monkeypatch.setattr(current, "usable_rows", counted)
+    return counts
+
+
+def test_tasks_share_a_large_row_group_when_revisions_are_modelled(roomy, row_group_dir, task_rows):
+    model = models.revision_risk_model(roomy, row_group_dir)
+    weights = dict(rows_of(model.where("example_count = 3").select("term", "weight")))
+    assert weights == pytest.approx({"intercept": math.log(1 / 2), "preliminary": 0, "recent": 0, "annual": 0})
+    assert sum(task_rows) == 2_100_004 and max(task_rows) <= 2_000_000
+
+
+def test_a_table_is_read_in_place_if_its_tasks_are_small_or_the_session_says_so(roomy, bulky_dir, row_group_dir):
+    assert all(bulky_dir in path for path in read_in_small_tasks(roomy, bulky_dir, "series_rows").inputFiles())
+    roomy.conf.set(SIZE_TASKS_SETTING, "false")
+    assert all(row_group_dir in path for path in read_in_small_tasks(roomy, row_group_dir, "series_rows").inputFiles())
