@@ -220,3 +220,9 @@ def test_a_table_is_read_in_place_if_its_tasks_are_small_or_the_session_says_so(
     assert all(bulky_dir in path for path in read_in_small_tasks(roomy, bulky_dir, "series_rows").inputFiles())
     roomy.conf.set(SIZE_TASKS_SETTING, "false")
     assert all(row_group_dir in path for path in read_in_small_tasks(roomy, row_group_dir, "series_rows").inputFiles())
+
+
+def test_tasks_share_a_large_row_group_when_best_years_are_updated(roomy, row_group_dir, task_rows):
+    best_years = rows_of(revisions.incremental_best_year(roomy, row_group_dir))
+    assert sorted(best_years) == [("A", 2021, 2.0, 3), ("B", 2020, 3.0, 2)]
+    assert sum(task_rows) == 2_100_004 and max(task_rows) <= 2_000_000
