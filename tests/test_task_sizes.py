@@ -226,3 +226,9 @@ def test_tasks_share_a_large_row_group_when_best_years_are_updated(roomy, row_gr
     best_years = rows_of(revisions.incremental_best_year(roomy, row_group_dir))
     assert sorted(best_years) == [("A", 2021, 2.0, 3), ("B", 2020, 3.0, 2)]
     assert sum(task_rows) == 2_100_004 and max(task_rows) <= 2_000_000
+
+
+def test_tasks_share_a_large_row_group_when_revisions_are_merged(roomy, row_group_dir, task_rows):
+    values = rows_of(revisions.merge_revisions(roomy, row_group_dir).select("series_id", "year", "value"))
+    assert sorted(values) == [("A", 2020, 1.0), ("A", 2021, 2.0), ("B", 2020, 3.0)]
+    assert sum(task_rows) == 2_100_004 and max(task_rows) <= 2_000_000
