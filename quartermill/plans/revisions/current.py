@@ -87,5 +87,5 @@ def update_best_years(warehouse: Warehouse, usable: DataFrame, batch_no: int) ->
         batches = batches.unionByName(BEST_YEAR.rows_of(warehouse, touched).select(*batches.columns))
     last_batches = batches.groupBy("series_id").agg(F.max("last_batch").alias("last_batch"))
     # A series without quarters is stored too, without a year, so that its last batch is remembered.
-    best_years = gold.best_years(CURRENT.rows_of(warehouse, touched))
+    best_years = gold.best_years(CURRENT.rows_of(warehouse, touched, grouped_by=("series_id", "year")))
     BEST_YEAR.merge(warehouse, best_years.join(last_batches, "series_id", "right"))

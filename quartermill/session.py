@@ -36,6 +36,7 @@ _TASK_BYTES = {
     "spark.sql.files.openCostInBytes": _SPLIT_BYTES // 16,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 * _SPLIT_BYTES,
 }
+_TASK_ROWS = 1_000_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -73,11 +74,12 @@ def limited_sizes(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[No
             spark.conf.set(key, size)
 
 
-def size_tasks(spark: SparkSession, stored_bytes: int = 0) -> None:
+def size_tasks(spark: SparkSession, stored_bytes: int = 0, row_count: int = 0) -> None:
     """Make more series rows give more tasks instead of larger ones. Results do not depend on it.
 
     Spark sizes tasks by compressed bytes, so by default one task would sort or hash tens of millions of these rows.
-    Sizes are only ever lowered, and a shuffle starts with at least one partition per split of ``stored_bytes``.
+    Sizes are only ever lowered, and a shuffle starts with at least one partition per split of ``stored_bytes``,
+    and one per million of ``row_count``, which holds however well the rows compress.
     The settings stay in the session, because Spark consults them when a result is used, not when it is defined.
     """
     if not may_size_tasks(spark):
@@ -86,8 +88,8 @@ def size_tasks(spark: SparkSession, stored_bytes: int = 0) -> None:
         if _in_bytes(spark.conf.get(key)) > most:
             spark.conf.set(key, most)
     partitions = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    if (splits := math.ceil(stored_bytes / _SPLIT_BYTES)) > partitions:
-        spark.conf.set(_INITIAL_PARTITIONS, splits)
+    if (needed := math.ceil(max(stored_bytes / _SPLIT_BYTES, row_count / _TASK_ROWS))) > partitions:
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
 def may_size_tasks(spark: SparkSession) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.operators.relational import latest
-from quartermill.operators.skew import lookup
+from quartermill.operators.skew import fits_broadcast, lookup
 from quartermill.sources.warehouse import Table, View, Warehouse
 
 BATCH = "batch_id"
@@ -102,11 +102,14 @@ class MergedTable(View):
         warehouse.define(self)
         return stored
 
-    def rows_of(self, warehouse: Warehouse, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def rows_of(
+        self, warehouse: Warehouse, wanted: DataFrame, before: int | None = None, grouped_by: Sequence[str] = ()
+    ) -> DataFrame:
         """The latest rows, hidden ones included, whose first key column is among the stored values ``wanted``.
 
         Other rows are never shuffled. A few values are also handed to the scan, which can then skip most pages.
         With ``before``, they are the rows as they stood before that batch, which must be the last.
+        A caller that goes on to form small groups by some key columns saves a shuffle by naming them in ``grouped_by``.
         """
         rows, key = warehouse.read(self.changes), self.changes.keys[0]
         rows = rows if before is None else rows.where(F.col(GENERATION) < before)
@@ -114,6 +117,9 @@ class MergedTable(View):
             rows = rows.where(F.col(key).isin([value for (value,) in values]))
         else:
             rows = lookup(rows, wanted, [key], "left_semi")
+        if len(values) <= _KEYS_IN_FILTER or fits_broadcast(wanted):
+            # No join has shuffled the rows. A key has few, so sorting each split first would remove next to none.
+            rows = rows.repartition(*(grouped_by or self.changes.keys))
         return latest(rows, self.changes.keys, [*self.changes.order, BATCH]).drop(BATCH, GENERATION)
 
 

@@ -67,10 +67,13 @@ def read_in_small_tasks(spark: SparkSession, data_dir: str, name: str) -> DataFr
     Such a table is first copied into small files, which takes neither a sort nor a shuffle.
     """
     rows = read_input(spark, data_dir, name)
+    if not may_size_tasks(spark):
+        return rows
+    # The splits must have their final size before their rows are counted.
     size_tasks(spark, estimated_bytes(rows))
-    if may_size_tasks(spark) and _rows_of_largest_task(rows) > _MOST_TASK_ROWS:
-        return stage(rows, name, rows_per_file=_FILE_ROWS)
-    return rows
+    row_count, in_largest_task = _count_rows(rows)
+    size_tasks(spark, row_count=row_count)
+    return stage(rows, name, rows_per_file=_FILE_ROWS) if in_largest_task > _MOST_TASK_ROWS else rows
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -85,6 +88,7 @@ def restore_landing(spark: SparkSession, data_dir: str) -> LandingFolder:
     return LandingFolder.restore(read_input(spark, data_dir, "landed_files"))
 
 
-def _rows_of_largest_task(rows: DataFrame) -> int:
-    """No column is read: Parquet footers hold the counts."""
-    return rows.select().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+def _count_rows(rows: DataFrame) -> tuple[int, int]:
+    """The rows in all, and those of the largest task. No column is read: Parquet footers hold the counts."""
+    total, largest = rows.select().groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0

@@ -16,6 +16,7 @@ from quartermill.plans.layers import queries as layers
 from quartermill.plans.quality import queries as quality
 from quartermill.plans.revisions import current, history
 from quartermill.plans.upkeep import clustering
+from quartermill.sources import batches
 from quartermill.sources.scratch import stage
 from tests.compare import rows_of
 from tests.feeds import put, row, table
@@ -149,3 +150,23 @@ def test_a_backtest_stores_and_reads_only_its_models(spark):
     assert all("quartermill-models-" in path for path in scores.inputFiles())
     found = scores.select("horizon", "forecast_count", F.round("mean_error", 6), "naive_error")
     assert sorted(rows_of(found)) == [(horizon, 800, 0, horizon) for horizon in range(1, 5)]
+
+
+@pytest.mark.parametrize("keys_in_filter", [0, 100])
+def test_best_years_are_updated_with_one_sort_and_shuffle_of_the_stored_quarters(
+    spark, warehouse, plan_of, monkeypatch, keys_in_filter
+):
+    leading_years, plans = gold.leading_years, []
+
+    def explained(totals):
+        plans.append(plan_of(totals))
+        return leading_years(totals)
+
+    monkeypatch.setattr(gold, "leading_years", explained)
+    monkeypatch.setattr(batches, "_KEYS_IN_FILTER", keys_in_filter)
+    rows = [row("A", 2020, "Q01", 2), row("A", 2020, "Q02", 2), row("A", 2021, "Q01", 3), row("A", 2021, "Q05", 9)]
+    current.update_best_years(warehouse, current.usable_rows(table(spark, "series_rows", rows)), 1)
+    assert rows_of(warehouse.read(current.BEST_YEAR)) == [("A", 2020, 4.0, 1)]
+    (plan,) = plans
+    assert len(nodes(plan, "Exchange")) == len(nodes(plan, "Sort")) == 1
+    assert any("In(period" in scan for scan in nodes(plan, "Scan parquet"))

@@ -232,3 +232,12 @@ def test_tasks_share_a_large_row_group_when_revisions_are_merged(roomy, row_grou
     values = rows_of(revisions.merge_revisions(roomy, row_group_dir).select("series_id", "year", "value"))
     assert sorted(values) == [("A", 2020, 1.0), ("A", 2021, 2.0), ("B", 2020, 3.0)]
     assert sum(task_rows) == 2_100_004 and max(task_rows) <= 2_000_000
+
+
+def test_shuffles_widen_with_the_rows_however_well_they_compress(roomy, row_group_dir):
+    roomy.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    roomy.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    lines = read_in_small_tasks(roomy, row_group_dir, "series_rows")
+    shuffled = lines.select(F.monotonically_increasing_id().alias("key")).repartition("key")
+    counts = [count for _, count in rows_of(shuffled.groupBy(F.spark_partition_id()).count())]
+    assert sum(counts) == 2_100_004 and max(counts) <= 1_000_000
