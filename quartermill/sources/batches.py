@@ -2,6 +2,9 @@
 
 A batch is a partition, and a repeated batch replaces itself. Compaction folds the newest partitions into one,
 so their number stays bounded. For upserts, a view over such a table shows the latest row of every key.
+
+A key has at most one stored row per partition. Stored rows are therefore shuffled before they are sorted:
+sorting each split first would remove next to none, in tasks that are the larger the better the files compress.
 """
 
 from collections.abc import Sequence
@@ -27,7 +30,7 @@ _KEYS_IN_FILTER = 100
 class BatchedTable(Table):
     """A table of numbered batches in at most ``most_partitions`` partitions.
 
-    With ``keys``, compaction keeps only each key's last row by ``order``, and then by batch.
+    With ``keys``, a batch has one row per key. Compaction keeps only the last by ``order``, and then by batch.
     """
 
     partition_by: str = GENERATION
@@ -68,7 +71,9 @@ class BatchedTable(Table):
 
     def _fold(self, warehouse: Warehouse, run: Sequence[int]) -> None:
         rows = self._numbered(warehouse).where(F.col(GENERATION).isin(run)).withColumn(GENERATION, F.lit(run[-1]))
-        warehouse.replace_partitions(self, latest(rows, self.keys, [*self.order, BATCH]) if self.keys else rows, run)
+        if self.keys:
+            rows = latest(rows.repartition(*self.keys), self.keys, [*self.order, BATCH])
+        warehouse.replace_partitions(self, rows, run)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -83,10 +88,11 @@ class MergedTable(View):
         comment = f"The batches behind {table.name}"
         changes = BatchedTable(f"{table.name}_changes", comment, table.properties, keys=keys, order=order)
         newest_first = ", ".join(f"{name} DESC" for name in (*order, BATCH))
+        key_columns = ", ".join(keys)
         query = f"""
             SELECT * EXCEPT (place, {BATCH}, {GENERATION})
-            FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {newest_first}) AS place
-                  FROM {{changes}})
+            FROM (SELECT *, row_number() OVER (PARTITION BY {key_columns} ORDER BY {newest_first}) AS place
+                  FROM (SELECT * FROM {{changes}} DISTRIBUTE BY {key_columns}))
             WHERE place = 1 AND ({shown})
         """
         sources = {"changes": changes}
@@ -118,7 +124,7 @@ class MergedTable(View):
         else:
             rows = lookup(rows, wanted, [key], "left_semi")
         if len(values) <= _KEYS_IN_FILTER or fits_broadcast(wanted):
-            # No join has shuffled the rows. A key has few, so sorting each split first would remove next to none.
+            # A longer list is joined by shuffle, which has already brought each key's rows together.
             rows = rows.repartition(*(grouped_by or self.changes.keys))
         return latest(rows, self.changes.keys, [*self.changes.order, BATCH]).drop(BATCH, GENERATION)
 

@@ -15,6 +15,7 @@ from quartermill.plans.layers import gold
 from quartermill.plans.layers import queries as layers
 from quartermill.plans.quality import queries as quality
 from quartermill.plans.revisions import current, history
+from quartermill.plans.revisions import queries as revisions
 from quartermill.plans.upkeep import clustering
 from quartermill.sources import batches
 from quartermill.sources.scratch import stage
@@ -170,3 +171,31 @@ def test_best_years_are_updated_with_one_sort_and_shuffle_of_the_stored_quarters
     (plan,) = plans
     assert len(nodes(plan, "Exchange")) == len(nodes(plan, "Sort")) == 1
     assert any("In(period" in scan for scan in nodes(plan, "Scan parquet"))
+
+
+def sorts_and_shuffles(plan):
+    """In the order in which they run."""
+    return re.findall(r"^\(\d+\) (Sort|Exchange)\b", plan, re.MULTILINE)
+
+
+def test_merged_rows_are_sorted_only_after_the_shuffle_and_a_key_still_reaches_the_scan(spark, data_dir, plan_of):
+    merged = revisions.merge_revisions(spark, data_dir)
+    assert sorts_and_shuffles(plan_of(merged)) == ["Exchange", "Sort"]
+    (scan,) = nodes(plan_of(merged.where("series_id = 'A'")), "Scan parquet")
+    assert "EqualTo(series_id,A)" in scan
+
+
+def test_compaction_sorts_merged_rows_only_after_the_shuffle(spark, warehouse, plan_of, monkeypatch):
+    for value, published in enumerate(["2024-02-01", "2024-01-01", "2023-01-01"]):
+        delivered = table(spark, "series_rows", [row("A", 2020, "Q01", value, published)])
+        current.merge_deliveries(warehouse, current.usable_rows(delivered))
+    replace_partitions, plans = warehouse.replace_partitions, []
+
+    def explained(changes, rows, clear):
+        plans.append(plan_of(rows))
+        return replace_partitions(changes, rows, clear)
+
+    monkeypatch.setattr(warehouse, "replace_partitions", explained)
+    current.CURRENT.changes.compact(warehouse)
+    assert list(map(sorts_and_shuffles, plans)) == [["Exchange", "Sort"]]
+    assert rows_of(warehouse.read(current.CURRENT).select("value")) == [(0.0,)]
