repeated_keys: shuffle each row once

Symptom: repeated_keys shuffled 575 MB to check 36 MB of series rows.
Evidence: Grouping sets doubled every row, and counting before the shuffle removed little, so 9.2 million rows sent 17.1 and 13.4 million through two shuffles.
Fix: Rows cross one shuffle by key, and ranks count their distinct deliveries and values. Heavy series keep the two-step count, so no task gets all rows of a hot key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 911 -> 687 s, shuffle 7.04 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.78 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 4638 -> 3076 s, shuffle 44.69 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 4.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 801 -> 680 s, shuffle 6.26 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.89 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -27,6 +27,14 @@ def is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hashes))
 
 
+def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that one task can take whole, and those of the heavy keys."""
+    # The partitions that a shuffle starts with, which ``size_tasks`` raises with the input.
+    ways = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    is_heavy = is_among(keys, heavy_keys(rows, keys, 2 * ways))
+    return rows.where(~is_heavy), rows.where(is_heavy)
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A left, inner, semi or anti equi-join in which any key, null included, may hold most of ``facts``.
 

@@ -1,11 +1,12 @@
 """Checks on the observations: their codes, their repeats and their consistency."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import settle
 from quartermill.functions.quarters import PERIODS
 from quartermill.operators.relational import union_all
+from quartermill.operators.skew import split_heavy
 from quartermill.plans.revisions.current import KEY, current_by_year
 
 
@@ -49,7 +50,41 @@ def dangling_codes(raw: DataFrame, catalog: DataFrame, population: DataFrame, co
 
 
 def repeated_keys(usable: DataFrame) -> DataFrame:
-    """The observations that occur more than once. A ``value_count`` above 1 means that they conflict."""
+    """The observations that occur more than once. A ``value_count`` above 1 means that they conflict.
+
+    An observation's few rows come in different deliveries, so counting before the shuffle only pays for heavy series.
+    They are told apart by series rather than by key, because that needs no parsed year.
+    """
+    light, heavy = split_heavy(usable, ["series_id"])
+    return _repeats_in_one_shuffle(light).unionByName(_repeats_across_tasks(heavy))
+
+
+def _repeats_in_one_shuffle(usable: DataFrame) -> DataFrame:
+    """``repeated_keys`` where a key's rows fit in one task. A column's highest dense rank is its distinct count."""
+    by_delivery = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("delivery_id"))
+    by_value = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("value"))
+    all_rows = Window.unboundedPreceding, Window.unboundedFollowing
+    numbered = usable.select(
+        *KEY,
+        "value",
+        F.when(F.col("delivery_id").isNull(), 0).otherwise(F.dense_rank().over(by_delivery)).alias("delivery_no"),
+        F.count("value").over(by_delivery.rowsBetween(*all_rows)).alias("row_count"),
+    )
+    counts = numbered.where(F.col("row_count") > 1).select(
+        *KEY,
+        "row_count",
+        F.max("delivery_no").over(by_value.rowsBetween(*all_rows)).cast("bigint").alias("delivery_count"),
+        F.dense_rank().over(by_value).cast("bigint").alias("value_count"),
+        # Adding zero turns -0.0 into 0.0, as grouping by value does.
+        (F.min("value").over(by_value.rowsBetween(*all_rows)) + 0.0).alias("min_value"),
+        (F.col("value") + 0.0).alias("max_value"),
+        F.row_number().over(by_value).alias("place"),
+    )
+    return counts.where(F.col("place") == F.col("row_count")).drop("place")
+
+
+def _repeats_across_tasks(usable: DataFrame) -> DataFrame:
+    """``repeated_keys`` for keys of any size. No task gets all rows of a key, at the price of a second shuffle."""
     # The two grouping sets find a key's distinct deliveries and distinct values in one shuffle.
     by_delivery, by_value = [*KEY, "delivery_id"], [*KEY, "value"]
     distinct = usable.groupingSets([by_delivery, by_value], *KEY, "delivery_id", "value").count()

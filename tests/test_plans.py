@@ -13,6 +13,7 @@ from quartermill.plans.forecasting.projection import backtest
 from quartermill.plans.ingest import queries as ingest
 from quartermill.plans.layers import gold
 from quartermill.plans.layers import queries as layers
+from quartermill.plans.quality import observations
 from quartermill.plans.quality import queries as quality
 from quartermill.plans.revisions import current, history
 from quartermill.plans.revisions import queries as revisions
@@ -92,6 +93,27 @@ def test_nothing_is_forced_through_one_task_or_a_broadcast(strained, data_dir, p
     assert not re.search("SinglePartition|Broadcast|Cartesian|BatchEvalPython", plan_of(job(strained, data_dir)))
 
 
+def test_repeated_keys_are_found_in_one_shuffle_of_one_narrow_row_per_line(spark, data_dir, plan_of):
+    plan = plan_of(quality.repeated_keys(spark, data_dir))
+    (shuffle,) = nodes(plan, "Exchange")
+    assert "Input [5]" in shuffle and not nodes(plan, "Expand") and len(nodes(plan, "Scan parquet")) == 1
+
+
+def test_the_repeats_of_a_heavy_series_are_not_sorted_in_one_task(strained, monkeypatch):
+    in_one_shuffle, sorted_series = observations._repeats_in_one_shuffle, []
+
+    def listed(usable):
+        sorted_series.extend(rows_of(usable.select("series_id")))
+        return in_one_shuffle(usable)
+
+    monkeypatch.setattr(observations, "_repeats_in_one_shuffle", listed)
+    rows = [row("A", 2020, "Q01", number % 7, delivery=number // 2) for number in range(1_000)]
+    usable = current.usable_rows(table(strained, "series_rows", rows + [row("B", 2020, "Q01", 1)] * 2))
+    found = sorted(rows_of(observations.repeated_keys(usable)))
+    assert found == [("A", 2020, "Q01", 1_000, 500, 7, 0.0, 6.0), ("B", 2020, "Q01", 2, 1, 1, 1.0, 1.0)]
+    assert sorted_series == [("B",), ("B",)]
+
+
 def test_a_sliced_window_broadcasts_its_summaries_and_not_its_rows(spark, data_dir, plan_of):
     plan = plan_of(ingest.file_inventory(spark, data_dir))
     assert "LeftOuter BuildRight" in plan and "BuildLeft" not in plan

@@ -5,10 +5,12 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from quartermill.operators.skew import HEAVY_ROWS_SETTING
 from quartermill.plans.layers.silver import rejected_rows
-from quartermill.plans.quality import deliveries, distributions, repairs, responses
+from quartermill.plans.quality import deliveries, distributions, observations, repairs, responses
 from quartermill.sources.scratch import small_table
 from tests.compare import assert_rows, rows_of
 from tests.feeds import document, response, row, table
@@ -61,6 +63,33 @@ def test_series_estimates_are_close_and_count_the_empty_id(spark):
     assert all(abs(estimate / len(set(spans[span])) - 1) < 0.03 for span, _, estimate in found)
 
 
+@pytest.mark.parametrize("heavy_rows", [1, 4, 100], ids=["heavy", "mixed", "light"])
+def test_repeats_are_counted_alike_in_light_and_heavy_series(spark, heavy_rows):
+    session = spark.newSession()
+    session.conf.set(HEAVY_ROWS_SETTING, heavy_rows)
+    delivered = {
+        ("A", 2020, "Q01"): [(1, 2.5), (1, 2.5), (3, -1.0), (None, 7.0), (2, 2.5)],
+        ("A", 2020, "q01"): [(1, 2.5)],
+        ("no delivery", 213, "M13"): [(None, 1.0), (None, 2.0)],
+        ("no value", 2020, "Q01"): [(1, 1.0), (2, 3.0), (3, None)],
+        ("", 2020, ""): [(1, -0.0), (2, 0.0), (2, -0.0)],
+        (None, None, None): [(1, 4.0), (1, 4.0)],
+    }
+    rows = [(*key, *line) for key, lines in delivered.items() for line in lines]
+    columns = "series_id string, year int, period string, delivery_id bigint, value double"
+    expected = [
+        ("A", 2020, "Q01", 5, 3, 3, -1.0, 7.0),
+        ("no delivery", 213, "M13", 2, 0, 2, 1.0, 2.0),
+        ("no value", 2020, "Q01", 2, 3, 2, 1.0, 3.0),
+        ("", 2020, "", 3, 2, 1, 0.0, 0.0),
+        (None, None, None, 2, 1, 1, 4.0, 4.0),
+    ]
+    found = rows_of(observations.repeated_keys(small_table(session, rows, columns)))
+    # Compared as text, which tells -0.0 from 0.0.
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert_rows(observations.repeated_keys(small_table(session, [], columns)), [])
+
+
 def test_dead_letters_keep_their_bodies_and_name_the_next_good_call(spark):
     calls = [
         response(5, " oops ", "2025-01-01", status=None),
