stream_revision_alerts: shuffle a year's periods as one row

Symptom: stream_revision_alerts shuffled 338 MB to follow 36 MB of series rows.
Evidence: An observation rarely repeats within a task, so 9.2 million rows still sent 7.9 million partial results, 326 MB, to the state store.
Fix: first_and_last groups by series and year, with aggregates per period; an unlisted period keeps a row of its own. The state has a new layout, so an existing alert stream must start again in a new tables folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1103 -> 839 s, shuffle 3.88 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 5567 -> 3035 s, shuffle 23.34 -> 14.20 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.45 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1242 -> 856 MB; with hot keys, at 1 GB of input CPU 1003 -> 776 s, shuffle 3.25 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 226 -> 143 MB.

@@ -1,11 +1,12 @@
 """What observations and answers were at earlier times."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import is_finite, settle
+from quartermill.functions.quarters import PERIODS
 from quartermill.functions.times import before
 from quartermill.operators.ordered import OrderedGroups
 from quartermill.plans.layers import gold, silver
@@ -28,12 +29,30 @@ def versions(usable: DataFrame) -> DataFrame:
     return spans.select(*KEY, version_no, "value", F.col("published_at").alias("valid_from"), "valid_to")
 
 
-def first_and_last(usable: DataFrame, **extras: Column) -> DataFrame:
-    """Each observation's ``original_value`` and ``current_value``, and further aggregates. Also works on a stream."""
-    row = F.struct(*PUBLICATION_ORDER, "value")
-    aggregates = {"first": F.min(row), "last": F.max(row), **extras}
-    ends = usable.groupBy(*KEY).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return ends.select(
+def first_and_last(usable: DataFrame, **extras: Callable[[Column], Column]) -> DataFrame:
+    """Each observation's ``original_value`` and ``current_value``, and further aggregates of its values.
+
+    Also works on a stream. A year's periods cross the shuffle, and are kept in the stream's state, as one row.
+    A period that is not among the source's codes takes the first place in a row of its own.
+    """
+    codes, value, row = F.lit(list(PERIODS)), F.col("value"), F.struct(*PUBLICATION_ORDER, "value")
+    is_listed = gold.in_periods(PERIODS)
+    placed = usable.select(
+        "*",
+        F.when(is_listed, F.array_position(codes, F.col("period"))).otherwise(1).alias("place"),
+        F.when(is_listed, None).otherwise(F.array("period")).alias("unlisted"),
+    )
+
+    def per_period(aggregate: Callable[[Column], Column], column: Column) -> Column:
+        return F.array(*(aggregate(F.when(F.col("place") == place, column)) for place in range(1, len(PERIODS) + 1)))
+
+    aggregates = {"first": per_period(F.min, row), "last": per_period(F.max, row)}
+    aggregates |= {name: per_period(aggregate, value) for name, aggregate in extras.items()}
+    years = placed.groupBy("series_id", "year", "unlisted").agg(
+        F.coalesce("unlisted", codes).alias("period"), *(cells.alias(name) for name, cells in aggregates.items())
+    )
+    ends = years.select("series_id", "year", F.inline(F.arrays_zip("period", *aggregates)))
+    return ends.where(F.col("first").isNotNull()).select(
         *KEY,
         F.col("first.value").alias("original_value"),
         F.col("last.value").alias("current_value"),

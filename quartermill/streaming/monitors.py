@@ -32,9 +32,9 @@ def start_revision_alerts(warehouse: Warehouse, raw: DataFrame, every: str | Non
     """Keep ``ALERTS`` current. An alert is withdrawn when its observation returns to the first value."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        ALERTS.merge(warehouse, batch.where("has_moved").drop("has_moved"), batch_id)
+        ALERTS.merge(warehouse, batch.where("lowest != highest").drop("lowest", "highest"), batch_id)
 
-    observations = first_and_last(usable_rows(raw), has_moved=F.min("value") != F.max("value"))
+    observations = first_and_last(usable_rows(raw), lowest=F.min, highest=F.max)
     return start(warehouse, ALERTS, observations, update, "update", every)
 
 

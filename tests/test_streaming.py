@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quartermill.crosscheck import duckdb_sql
+from quartermill.functions.quarters import PERIODS
 from quartermill.plans.analytics.queries import areas_and_figures
 from quartermill.sources.inputs import stream_input
 from quartermill.sources.landing import LandingFolder
@@ -134,6 +135,36 @@ def test_late_rows_can_withdraw_an_alert_and_a_lead(spark, warehouse, tmp_path):
     assert deliver(row("A", 2020, "Q01", -4, "2024-01-01", "2025-01-01")) == ([], [("A", 2009, 1.0)])
 
 
+def test_the_periods_of_a_year_share_one_row_of_state(spark, warehouse, tmp_path):
+    rows = [row("A", year, period, value) for year in (2020, 2021) for period in PERIODS for value in (1, 2)]
+    feeds.add_part(tmp_path, "series_rows", rows)
+    running = monitors.start_revision_alerts(warehouse, stream_input(spark, str(tmp_path), "series_rows"))
+    running.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in running.recentProgress) == 2
+    alerts = warehouse.read(monitors.ALERTS).select("year", "period", "revision")
+    assert_rows(alerts, [(year, period, 1.0) for year in (2020, 2021) for period in PERIODS])
+
+
+def test_each_period_of_a_year_keeps_its_own_alert_whatever_its_code(spark, warehouse, tmp_path):
+    # The damaged keys and values are made up for the test.
+    keys = [("A", 2020, period) for period in ("Q01", "Q02", "Q05", "q01", "M13", "", None)]
+    keys += [(None, 2020, "Q01"), ("A", None, "Q01")]
+    first = [row(*key, number + rise) for rise in (0, 10) for number, key in enumerate(keys)] * 2
+    revised = {"Q01": "n/a", "Q02": "1.0", "Q03": 9, "Q05": None, "M13": 20}
+    for rows in (first, [row("A", 2020, period, value, "2024-06-01") for period, value in revised.items()], []):
+        feeds.add_part(tmp_path, "series_rows", rows)
+        monitors.start_revision_alerts(warehouse, stream_input(spark, str(tmp_path), "series_rows")).awaitTermination()
+    january, june = feeds.at("2024-01-01"), feeds.at("2024-06-01")
+    expected = [
+        ("A", 2020, "Q01", 0.0, 10.0, 10.0, january),
+        ("A", 2020, "Q05", 2.0, 12.0, 10.0, january),
+        ("A", 2020, "q01", 3.0, 13.0, 10.0, january),
+        ("A", 2020, "M13", 4.0, 20.0, 16.0, june),
+        ("A", 2020, "", 5.0, 15.0, 10.0, january),
+    ]
+    assert_rows(warehouse.read(monitors.ALERTS), expected)
+
+
 def test_a_huge_figure_leaves_no_trace_in_the_statistics_once_it_is_revised(spark, warehouse, tmp_path):
     first = [feeds.figure("A", "2013", 2**63 - 1), feeds.figure("A", "2014", 2), feeds.figure("B", "2013", -3)]
     for figures in (first, [feeds.figure("A", "2013", 7, "2025-02-01"), feeds.figure("A", "2014", 9, "2024-01-01")]):
