@@ -29,9 +29,7 @@ def is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that one task can take whole, and those of the heavy keys."""
-    # The partitions that a shuffle starts with, which ``size_tasks`` raises with the input.
-    ways = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-    is_heavy = is_among(keys, heavy_keys(rows, keys, 2 * ways))
+    is_heavy = is_among(keys, heavy_keys(rows, keys, 2 * initial_partitions(rows.sparkSession)))
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
@@ -82,6 +80,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def initial_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, which ``size_tasks`` raises with the input."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

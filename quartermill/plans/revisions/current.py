@@ -81,11 +81,14 @@ def merge_deliveries(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
 
 def update_best_years(warehouse: Warehouse, usable: DataFrame, batch_no: int) -> None:
     """Merge a batch into ``CURRENT``, and recompute ``BEST_YEAR`` for the series in the batch only."""
-    touched = stage(merge_deliveries(warehouse, usable).select("series_id").distinct(), "touched")
+    is_first = not warehouse.exists(CURRENT)
+    touched = merge_deliveries(warehouse, usable).select("series_id").distinct()
+    # A first batch touches every stored series. They need no lookup, so their list is read once and is not stored.
+    touched = touched if is_first else stage(touched, "touched")
     batches = touched.withColumn("last_batch", F.lit(batch_no))
     if warehouse.exists(BEST_YEAR):
         batches = batches.unionByName(BEST_YEAR.rows_of(warehouse, touched).select(*batches.columns))
     last_batches = batches.groupBy("series_id").agg(F.max("last_batch").alias("last_batch"))
+    values = CURRENT.rows_of(warehouse, None if is_first else touched, grouped_by=("series_id", "year"))
     # A series without quarters is stored too, without a year, so that its last batch is remembered.
-    best_years = gold.best_years(CURRENT.rows_of(warehouse, touched, grouped_by=("series_id", "year")))
-    BEST_YEAR.merge(warehouse, best_years.join(last_batches, "series_id", "right"))
+    BEST_YEAR.merge(warehouse, gold.best_years(values).join(last_batches, "series_id", "right"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.operators.relational import latest
-from quartermill.operators.skew import fits_broadcast, lookup
+from quartermill.operators.skew import estimated_bytes, fits_broadcast, initial_partitions, lookup
 from quartermill.sources.warehouse import Table, View, Warehouse
 
 BATCH = "batch_id"
@@ -24,6 +24,8 @@ BATCH = "batch_id"
 GENERATION = "generation"
 
 _KEYS_IN_FILTER = 100
+# Enough for a key that is stored in a Parquet file of its own.
+_MOST_KEY_BYTES = 2**10
 
 
 @dataclass(frozen=True)
@@ -109,24 +111,38 @@ class MergedTable(View):
         return stored
 
     def rows_of(
-        self, warehouse: Warehouse, wanted: DataFrame, before: int | None = None, grouped_by: Sequence[str] = ()
+        self, warehouse: Warehouse, wanted: DataFrame | None, before: int | None = None, grouped_by: Sequence[str] = ()
     ) -> DataFrame:
         """The latest rows, hidden ones included, whose first key column is among the stored values ``wanted``.
 
         Other rows are never shuffled. A few values are also handed to the scan, which can then skip most pages.
+        ``None`` asks for every key, which takes no lookup.
         With ``before``, they are the rows as they stood before that batch, which must be the last.
         A caller that goes on to form small groups by some key columns saves a shuffle by naming them in ``grouped_by``.
         """
         rows, key = warehouse.read(self.changes), self.changes.keys[0]
         rows = rows if before is None else rows.where(F.col(GENERATION) < before)
-        if len(values := wanted.select(key).take(_KEYS_IN_FILTER + 1)) <= _KEYS_IN_FILTER:
-            rows = rows.where(F.col(key).isin([value for (value,) in values]))
+        groups, order = grouped_by or self.changes.keys, self.changes.order
+        if wanted is None:
+            # In a single partition no two rows of a key compete, so the columns that order them need not be read.
+            order = order if len(self.changes.generations(warehouse)) > 1 else ()
+            # Without a number, Spark would merge tasks by bytes and so give each more of these narrow rows.
+            rows = rows.repartition(initial_partitions(warehouse.spark), *groups)
+        elif (values := _values_if_few(wanted.select(key))) is not None:
+            rows = rows.where(F.col(key).isin(values)).repartition(*groups)
         else:
             rows = lookup(rows, wanted, [key], "left_semi")
-        if len(values) <= _KEYS_IN_FILTER or fits_broadcast(wanted):
             # A longer list is joined by shuffle, which has already brought each key's rows together.
-            rows = rows.repartition(*(grouped_by or self.changes.keys))
-        return latest(rows, self.changes.keys, [*self.changes.order, BATCH]).drop(BATCH, GENERATION)
+            rows = rows.repartition(*groups) if fits_broadcast(wanted) else rows
+        return latest(rows, self.changes.keys, [*order, BATCH]).drop(BATCH, GENERATION)
+
+
+def _values_if_few(keys: DataFrame) -> list | None:
+    """The stored keys, if they fit in a filter. A list whose size on disk rules that out is not read."""
+    if estimated_bytes(keys) > _KEYS_IN_FILTER * _MOST_KEY_BYTES:
+        return None
+    values = [value for (value,) in keys.take(_KEYS_IN_FILTER + 1)]
+    return values if len(values) <= _KEYS_IN_FILTER else None
 
 
 def _newest_run(generations: list[int]) -> list[int]:

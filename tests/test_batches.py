@@ -2,7 +2,7 @@ import pytest
 
 from quartermill.sources import batches
 from quartermill.sources.batches import BatchedTable, MergedTable
-from quartermill.sources.scratch import small_table
+from quartermill.sources.scratch import small_table, stage
 from quartermill.sources.warehouse import Table
 from tests.compare import assert_rows
 
@@ -27,6 +27,13 @@ def test_merging_keeps_the_latest_row_of_each_key_and_compaction_only_those(spar
         assert_rows(MERGED.rows_of(warehouse, small_table(spark, ["a", "b"], "k string")), expected[:2])
 
 
+def test_a_long_list_of_wanted_keys_is_read_only_by_the_join(spark, warehouse, monkeypatch):
+    MERGED.merge(warehouse, small_table(spark, [("7", 1), ("other", 1), (None, 1)], "k string, t int"))
+    wanted = stage(spark.range(100_000).selectExpr("string(nullif(id, 0)) AS k"), "test")
+    monkeypatch.setattr(type(wanted), "take", lambda *_: pytest.fail("the list was read beforehand"))
+    assert_rows(MERGED.rows_of(warehouse, wanted), [("7", 1)])
+
+
 def test_partitions_stay_few_and_a_stopped_compaction_doubles_nothing(spark, warehouse, reopen, monkeypatch):
     for number in range(8):
         if number == 3:

@@ -195,6 +195,26 @@ def test_best_years_are_updated_with_one_sort_and_shuffle_of_the_stored_quarters
     assert any("In(period" in scan for scan in nodes(plan, "Scan parquet"))
 
 
+@pytest.mark.parametrize(("keys_in_filter", "restriction"), [(0, "LeftSemi"), (100, "EqualTo(series_id,A)")])
+def test_series_are_looked_up_only_after_the_first_batch(
+    spark, warehouse, plan_of, monkeypatch, keys_in_filter, restriction
+):
+    leading_years, plans = gold.leading_years, []
+
+    def explained(totals):
+        plans.append(plan_of(totals))
+        return leading_years(totals)
+
+    monkeypatch.setattr(gold, "leading_years", explained)
+    monkeypatch.setattr(batches, "_KEYS_IN_FILTER", keys_in_filter)
+    for batch_no in (1, 2):
+        delivered = table(spark, "series_rows", [row("A", 2020, f"Q0{batch_no}", 2)])
+        current.update_best_years(warehouse, current.usable_rows(delivered), batch_no)
+    assert rows_of(warehouse.read(current.BEST_YEAR)) == [("A", 2020, 4.0, 2)]
+    assert [restriction in plan for plan in plans] == ["published_at" in plan for plan in plans] == [False, True]
+    assert list(map(sorts_and_shuffles, plans)) == [["Exchange", "Sort"]] * 2
+
+
 def sorts_and_shuffles(plan):
     """In the order in which they run."""
     return re.findall(r"^\(\d+\) (Sort|Exchange)\b", plan, re.MULTILINE)

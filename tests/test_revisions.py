@@ -26,6 +26,18 @@ def test_batches_may_repeat_and_come_in_any_order(spark, warehouse, order):
     assert_rows(warehouse.read(current.BEST_YEAR), [("A", 2009, 5.0, 3), ("B", 2020, 1.0, 1)])
 
 
+@pytest.mark.parametrize("earlier", [[], [[]], [[row("D", 2020, "Q01", 8)]]], ids=["nothing", "empty", "other series"])
+def test_best_years_start_from_odd_rows_whatever_was_merged_before(spark, warehouse, earlier):
+    # The damaged keys and values are made up for the test.
+    odd = [row(None, 2020, "Q01", 9), row("A", None, "Q01", 9), row("A", 2021, None, 9), row("A", 2021, "Q01", "NaN")]
+    rows = [row("A", 2020, "Q01", 2), row(" ", 2020, "Q01", 3), row("C", 2020, "Q05", 9), *odd] * 2
+    for batch in earlier:
+        current.merge_deliveries(warehouse, usable(spark, batch))
+    current.update_best_years(warehouse, usable(spark, rows), 2)
+    current.update_best_years(warehouse, usable(spark, [row("C", 2019, "Q01", 1)]), 1)
+    assert_rows(warehouse.read(current.BEST_YEAR), [("A", 2020, 2.0, 2), ("", 2020, 3.0, 2), ("C", 2019, 1.0, 2)])
+
+
 def test_a_stopped_merge_leaves_the_table(spark, warehouse):
     current.merge_deliveries(warehouse, usable(spark, FIRST))
     with pytest.raises(Exception, match="made-up crash"):
